@@ -30,14 +30,15 @@ TEXTS += ['"', '12" tall', '"a"']
 NUMBERS = [None, *"1|2|3|5|15|20|0|-1|+10|007|1.005|0.5|-2.5|.5|7.|4.9525|14.995|20.004".split("|")]
 NUMBERS += "| 2 |\t2|2\n|1e2|12,50|$1|n/a|.|-|１|0.0000005|2147483647|2147483648|NaN".split("|")
 DATES = [None, "", "2010-12-31", "2011-12-31 23:59:59", " 2011-03-13 02:30:00 ", "2012-02-29"]
-DATES += ["2011-02-29", "2011-01-01 24:00:00", "2011-1-5", "01/12/2010 12:29", "2011-01-05T10:00:00"]
+DATES += ["2011-02-29", "2011-01-01 24:00:00", "2011-1-5", "01/12/2010 12:29"]
+DATES += ["2011-01-05T10:00:00"]
 STATES = [None, "", "MA", "MA", "MA", "ma", "MA ", " MA", "AK", "KY"]
 PRODUCT_IDS = [None, "", "  ", " 12345 ", "12345X", "1234", "123456", "１２３４５", "12345\n"]
 PRODUCT_IDS += [str(number) for number in range(12340, 12348)]
 POSTAL_CODES = [None, "", "7", "75001", "75001", "75002", "06000", " 7500", "N/A", "%2", "=*", "é1"]
-HASHTAGS = ["#", "#promo", "#Promo", "#a,", "(#a)", "x\n#b", "#😀", "#￿", "#a\xa0#b"]
+HASHTAGS = ["#", "#promo", "#Promo", "#a,", "(#a)", "x\n#b", "#😀", "#\uffff", "#a\xa0#b"]
 HASHTAGS += [f"#t{number}" for number in range(40)]
-WORDS = ["", "", "la", "banane", "Banane", "BANANES", "straße", "a,1)", "x\ty", "é\r", "a b"]
+WORDS = ["", "", "la", "banane", "Banane", "BANANES", "straße", "a,1)", "x\ty", "é\r", "a\u2028b"]
 EVENT_DATES = ["2020-04-09T09:14:59.999Z", "2020-04-09T09:15:00Z", "2020-04-09T11:29:59+02:00"]
 EVENT_DATES += ["2020-04-09T23:45:00", "2020-04-10", "1969-12-31T23:59:59.5Z", None, 17, ""]
 EVENT_DATES += ["2020-02-30", "09/04/2020", "2020-04-09 09:00:00", "2020-04-09T09:00Z"]
@@ -94,7 +95,7 @@ class _Maker(random.Random):
 
     def shop_orders(self):
         times = [None, START, START - timedelta(microseconds=1), utc("2020-04-13 00:10:00")]
-        times += [utc("1969-12-31 23:55:00"), utc("2019-03-10 02:30:00"), utc("2019-11-03 04:00:00")]
+        times += [utc("1969-12-31 23:55"), utc("2019-03-10 02:30"), utc("2019-11-03 04:00")]
         prices = [None, 0.0, -3.5, 1.005, 2.675, 0.495, 15.0, 2.0, 1e7, float("nan"), float("inf")]
         counts = [None, 0, 1, 1, 2, 3, -1, -7, 14, 15, -(2**31)]
         ids = [*range(1, 70), *[1] * 10, BIG_ID]

@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from tillflow.cli import main
 from tillflow.sources.inline import inline_rows
 from tillflow.sources.tables import SCHEMAS, table_path
 
@@ -63,6 +64,40 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(frame, rows)
 
 
+def final_plan(frame: DataFrame) -> str:
+    """Run a frame and list the operators that did run, those of subqueries included."""
+    frame.collect()
+    lines, pending = [], [frame._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        elif not node.nodeName().startswith("Reused"):
+            lines.append(node.simpleString(100))
+            for nodes in (node.children(), node.subqueries()):
+                pending += [nodes.apply(position) for position in range(nodes.size())]
+    return "\n".join(lines)
+
+
+def data_files(folder: Path) -> list[Path]:
+    """The files that Spark's tasks have written at or below a folder."""
+    return sorted(folder.rglob("part-*"))
+
+
+def run_command(name: str, /, *flags: str, **options) -> None:
+    main([name, *flags, *(f"--{key.replace('_', '-')}={value}" for key, value in options.items())])
+
+
+def forget_last_commit(job_folder: str) -> None:
+    """Leave a checkpoint as if the job had died between a batch's writes and its commit."""
+    commits = Path(job_folder, "checkpoint", "commits")
+    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in settings}
@@ -77,7 +112,7 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
 
 def _plain(value):
     if isinstance(value, datetime):
-        return value.astimezone(timezone.utc) if value.tzinfo else value.replace(tzinfo=timezone.utc)
+        return value.astimezone(timezone.utc) if value.tzinfo else utc(value.isoformat())
     if isinstance(value, float) and math.isnan(value):
         return "NaN"
     if isinstance(value, dict):

@@ -91,6 +91,7 @@ SQL_OF_REPORT = {
     tweet_feed.hashtag_clusters: tweet_feed_sql.HASHTAG_CLUSTERS,
     tweet_feed.contributor_rank: tweet_feed_sql.CONTRIBUTOR_RANK,
     tweet_messages.tweets_parsed: tweet_messages_sql.TWEETS_PARSED,
+    tweet_messages.kpi_quarter_hour: tweet_messages_sql.KPI_QUARTER_HOUR,
     tweet_messages.tweet_lateness: tweet_messages_sql.TWEET_LATENESS,
     consumer.consumer_resume: consumer_sql.CONSUMER_RESUME,
     hashtags.tweet_hashtags: hashtags_sql.TWEET_HASHTAGS,

@@ -46,10 +46,9 @@ def orders_report(
     products: str,
     table: str = sales.REPORT_TABLE,
     location: str | None = None,
-    line_breaks: bool = True,
 ) -> None:
     """Save the sales per state and city of tab-separated exports as a catalogue table."""
-    shop = sales.Shop.from_files(spark, orders, lines, products, line_breaks)
+    shop = sales.Shop.from_files(spark, orders, lines, products)
     sales.save_orders_report(shop, table, location)
 
 
@@ -62,10 +61,9 @@ def state_sales(
     products: str,
     output: str,
     single_file: bool = False,
-    line_breaks: bool = True,
 ) -> None:
     """Export every sold line with the total sales of its state as CSV."""
-    shop = sales.Shop.from_files(spark, orders, lines, products, line_breaks)
+    shop = sales.Shop.from_files(spark, orders, lines, products)
     sales.export_state_sales(shop, output, single_file)
 
 
@@ -76,10 +74,9 @@ def invoice_enrich(
     paths: Sequence[str],
     output: str,
     run_time: datetime | None = None,
-    line_breaks: bool = True,
 ) -> None:
     """Give the lines of invoice files their amounts, discounts and net income, as Parquet."""
-    lines = invoice_files.read_by_header(spark, list(paths), line_breaks)
+    lines = invoice_files.read_by_header(spark, list(paths))
     invoices.enriched(lines, run_time or datetime.now(timezone.utc)).write.parquet(output)
 
 
@@ -90,18 +87,15 @@ def invoice_calendar(
     paths: Sequence[str],
     output: str,
     run_time: datetime | None = None,
-    line_breaks: bool = True,
 ) -> None:
     """Derive calendar columns from the dates in invoice files, as Parquet."""
-    lines = invoice_files.read_by_position(spark, list(paths), line_breaks)
+    lines = invoice_files.read_by_position(spark, list(paths))
     invoices.calendar(lines, run_time or datetime.now(timezone.utc)).write.parquet(output)
 
 
-def invoice_types(
-    spark: SparkSession, settings: Settings, *, folder: str, output: str, line_breaks: bool = True
-) -> None:
+def invoice_types(spark: SparkSession, settings: Settings, *, folder: str, output: str) -> None:
     """Infer the column types of each invoice file and of their folder, as Parquet."""
-    invoice_files.infer_folder_types(spark, folder, line_breaks).write.parquet(output)
+    invoice_files.infer_folder_types(spark, folder).write.parquet(output)
 
 
 def invoice_load(
@@ -132,12 +126,9 @@ def address_split(
     source: str,
     destination: str,
     rows_per_file: int = addresses.ROWS_PER_FILE,
-    line_breaks: bool = True,
 ) -> None:
     """Split the address file into one CSV folder per department."""
-    addresses.split_by_department(
-        spark, source, destination, rows_per_file=rows_per_file, line_breaks=line_breaks
-    )
+    addresses.split_by_department(spark, source, destination, rows_per_file)
 
 
 def word_count(
@@ -197,7 +188,8 @@ def order_store_copy(
 ) -> None:
     """Copy the newest version of the orders in a Parquet table of cells to a new store table."""
     orders = ORDER_CATALOGUE.to_rows(spark.read.parquet(cells))
-    WideColumnTable(spark, root, ORDER_CATALOGUE).create(orders, regions, datetime.now(timezone.utc))
+    table = WideColumnTable(spark, root, ORDER_CATALOGUE)
+    table.create(orders, regions, datetime.now(timezone.utc))
 
 
 def journey_load(

@@ -17,7 +17,7 @@ from tillflow.streaming import tweet_relay as relay
 from tillflow.streaming.consumer import Consumer, deliver_records
 from tillflow.streaming.hashtags import HashtagWindows
 from tillflow.streaming.places import PLACE_TOPIC, consume_places
-from tillflow.streaming.runner import CATCH_UP, Pace
+from tillflow.streaming.runner import CATCH_UP, Pace, store_rows
 from tillflow.streaming.tweet_kpi import follow_running_kpi, write_kpi_files
 
 # The results that need nothing but a stream of records, and the topics they follow by default.
@@ -156,11 +156,19 @@ def hashtag_windows(
     language: str = HashtagWindows.language,
     length_seconds: int = HashtagWindows.length_seconds,
     slide_seconds: int = HashtagWindows.slide_seconds,
+    close_after_seconds: int | None = None,
     once: bool = False,
 ) -> None:
-    """Count the hashtags of the tweets that land in a Parquet folder over sliding windows."""
+    """Count the hashtags of the tweets that land in a Parquet folder over sliding windows.
+
+    With --close-after-seconds each window is written once, that long after its end.
+    """
     windows = HashtagWindows(language, length_seconds, slide_seconds)
-    windows.follow(_feed(spark, feed), output, _pace(slide_seconds, once))
+    tweets, pace = _feed(spark, feed), _pace(slide_seconds, once)
+    if close_after_seconds is None:
+        windows.follow(tweets, output, pace)
+    else:
+        store_rows(windows.closed(tweets, close_after_seconds), output, pace)
 
 
 def spool_ingest(

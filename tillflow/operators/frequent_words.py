@@ -5,11 +5,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.operators.layout import materialize
-
 
 def frequent_words(texts: DataFrame, column: str, support: float, error: float) -> DataFrame:
-    """Each ``word`` with a share of at least ``support``, its ``count_estimate`` and ``total_words``.
+    """Each ``word`` whose share of ``total_words`` reaches ``support``, with a ``count_estimate``.
 
     Words are the non-empty pieces between spaces and line feeds. An estimate is never too high and
     at most ``error`` times the total too low, so words down to a share of ``support - error`` may
@@ -43,12 +41,11 @@ def frequent_words(texts: DataFrame, column: str, support: float, error: float)
         yield from summary.to_batches()
         yield pa.record_batch([[None], [total]], schema=schema)
 
-    # The row without a word carries the exact total.
+    # The row without a word carries the exact total. Both are picked out after the aggregation,
+    # not by filters that would be pushed below it, so they share one pass over the texts.
     summaries = texts.select(column).mapInArrow(summarize, "word string, uses bigint")
-    estimates = materialize(summaries.groupBy("word").agg(F.sum("uses").alias("count_estimate")))
-    total = estimates.where(F.col("word").isNull()).select("count_estimate").scalar()
-    return (
-        estimates.where(F.col("word").isNotNull())
-        .withColumn("total_words", total)
-        .where(F.col("count_estimate") >= (support - error) * F.col("total_words"))
-    )
+    estimates = summaries.groupBy("word").agg(F.sum("uses").alias("count_estimate"))
+    is_word, count = F.col("word").isNotNull(), F.col("count_estimate")
+    total = estimates.agg(F.sum(F.when(~is_word, count))).scalar()
+    frequent = F.when(is_word, count) >= (support - error) * F.col("total_words")
+    return estimates.withColumn("total_words", total).where(frequent)

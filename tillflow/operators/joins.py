@@ -1,10 +1,16 @@
-"""Adding per-key figures to rows without gathering a key's rows in one task."""
+"""Joins that never gather the rows of a hot key in one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.functions.strings import look_up
+from tillflow.operators.layout import estimated_bytes
+
+_SAMPLED_ROWS_PER_SHARD = 100
+_MOST_SALTED_KEYS = 100
+
 
 def attach(rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join ``figures``, which has one row per key. Null is a key like any other.
@@ -19,6 +25,31 @@ def attach(rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFram
     return rows.join(figures.withColumnsRenamed(theirs), same_key, "left").drop(*theirs.values())
 
 
+def salted_join(
+    many: DataFrame, few: DataFrame, key: str, salt_by: str, rows_per_shard: int = 50_000
+) -> DataFrame:
+    """An inner join in which the keys that are hot in ``many`` are shared by several tasks.
+
+    A sample finds the hottest keys. Their rows are dealt into shards by the column ``salt_by``,
+    and their partners in ``few`` are copied to each shard. All other keys join as usual, with
+    Spark's own skew handling behind them, and the result is that of a plain join.
+    """
+    conf = many.sparkSession._jsparkSession.sessionState().conf()
+    if estimated_bytes(few) <= conf.autoBroadcastJoinThreshold():
+        return many.join(few, key)
+    fraction = min(_SAMPLED_ROWS_PER_SHARD / rows_per_shard, 1.0)
+    sampled = count_by(many.select(key).dropna().sample(fraction, seed=0), [key], "sampled")
+    needed = F.ceil(F.col("sampled") / fraction / rows_per_shard)
+    hottest = sampled.where(needed > 1).orderBy(F.desc("sampled")).limit(_MOST_SALTED_KEYS)
+    hot = dict(hottest.select(key, F.least(needed, F.lit(conf.numShufflePartitions()))).collect())
+    if not hot:
+        return many.join(few, key)
+    shards = F.coalesce(look_up(F.col(key), hot), F.lit(1))
+    dealt = many.withColumn("_shard", F.pmod(F.xxhash64(salt_by), shards))
+    copied = few.withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+    return dealt.join(copied, [key, "_shard"]).drop("_shard")
+
+
 def count_by(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """The number of rows per key, in a column called ``name``."""
     return rows.groupBy(*keys).agg(F.count("*").alias(name))

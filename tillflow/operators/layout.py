@@ -13,6 +13,9 @@ from tillflow import filesystem
 # About 100 MB as a hash table, for rows of a few fixed-width columns.
 MAX_BROADCAST_ROWS = 1_000_000
 
+_BYTES_WORTH_A_TASK = 256 * 2**10
+_BYTES_OF_A_SPLIT = 128 * 2**20
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -42,13 +45,19 @@ def broadcast_if_few(rows: DataFrame, row_count: int | None = None) -> DataFrame
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size of rows. For a scan it comes from the files' sizes."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than cores before costly per-row work.
+    """Spread a scan that is too small to be split, before costly per-row work.
 
-    A large scan already has enough splits and is left as it is.
+    A larger scan has enough splits of its own and is not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    size = estimated_bytes(rows)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size < _BYTES_OF_A_SPLIT else rows
 
 
 def once(value: Column) -> Column:

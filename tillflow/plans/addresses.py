@@ -43,8 +43,7 @@ def labelled(addresses: DataFrame) -> DataFrame:
 def department_sizes(addresses: DataFrame) -> DataFrame:
     """Each department's number of addresses, next to the size of the whole file."""
     sizes = count_by(labelled(addresses), ["code_departement"], "address_count")
-    sizes = materialize(sizes)
-    file_total = sizes.agg(F.sum("address_count")).scalar()
+    file_total = addresses.agg(F.count("*")).scalar()
     return sizes.dropna(subset="code_departement").withColumn("file_total", file_total)
 
 
@@ -68,26 +67,21 @@ def commune_names(addresses: DataFrame, suffix: str) -> DataFrame:
     ``suffix_total`` is the number of addresses in all communes that have it.
     """
     name = F.col("commune")
-    communes = count_by(addresses.select(F.col("nom_commume").alias("commune")), ["commune"], "address_count")
-    communes = materialize(communes)
-    with_suffix = communes.where(name.endswith(suffix)).agg(F.sum("address_count")).scalar()
+    named = addresses.withColumnRenamed("nom_commume", "commune")
+    communes = count_by(named, ["commune"], "address_count")
+    with_suffix = communes.agg(F.sum(F.when(name.endswith(suffix), F.col("address_count"))))
     return communes.withColumns(
         {
             "trimmed_length": trimmed_length(name),
             "capitalized": capitalize_first(name),
             f"ends_in_{suffix}": name.endswith(suffix),
-            "suffix_total": F.coalesce(with_suffix, F.lit(0)),
+            "suffix_total": F.coalesce(with_suffix.scalar(), F.lit(0)),
         }
     )
 
 
 def split_by_department(
-    spark: SparkSession,
-    source: str,
-    destination: str,
-    *,
-    rows_per_file: int = ROWS_PER_FILE,
-    line_breaks: bool = True,
+    spark: SparkSession, source: str, destination: str, rows_per_file: int = ROWS_PER_FILE
 ) -> DataFrame:
     """Overwrite ``destination`` with a folder ``departement=<code>`` for each department.
 
@@ -95,7 +89,7 @@ def split_by_department(
     than ``rows_per_file`` addresses is shared by several tasks, and so gets several files.
     Addresses without a postal code are left out. Returns what the folders then hold.
     """
-    addresses = labelled(read_csv(spark, source, SCHEMAS["addresses"], line_breaks=line_breaks))
+    addresses = labelled(read_csv(spark, source, SCHEMAS["addresses"]))
     addresses = addresses.withColumn("departement", F.col("code_departement"))
     sizes = materialize(count_by(addresses, ["departement"], "size"))
     file_no = F.pmod("salt", F.ceil(F.col("size") / rows_per_file))

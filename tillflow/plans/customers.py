@@ -75,7 +75,7 @@ def with_segments(habits: DataFrame, segments: int = 5, seed: int = 7) -> DataFr
     if point is None:
         return habits.withColumn("segment", F.lit(0))
     points = habits.withColumn("features", array_to_vector(point))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment").fit(points)
+    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")
 
 

@@ -12,7 +12,7 @@ from tillflow import filesystem
 from tillflow.functions.strings import look_up
 from tillflow.operators import type_inference
 from tillflow.operators.layout import materialize
-from tillflow.sources.files import read_csv, source_file_name
+from tillflow.sources.files import read_csv
 from tillflow.sources.tables import SCHEMAS, read_table
 
 # The fields of an invoice file, in order. The header cell of the first is blank.
@@ -34,20 +34,15 @@ TYPED_VIEW = "typed_invoices"
 logger = logging.getLogger(__name__)
 
 
-def read_by_position(
-    spark: SparkSession, paths: str | list[str], line_breaks: bool = True
-) -> DataFrame:
+def read_by_position(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """The lines of invoice files as text, with their ``file_name``, whatever their headers say."""
     schema = ", ".join(f"{name} string" for name in INVOICE_FIELDS)
-    lines = read_csv(spark, paths, schema, line_breaks=line_breaks)
-    return lines.select(source_file_name().alias("file_name"), *INVOICE_FIELDS)
+    return read_csv(spark, paths, schema, with_file_name=True)
 
 
-def read_by_header(
-    spark: SparkSession, paths: str | list[str], line_breaks: bool = True
-) -> DataFrame:
-    """The lines of invoice files that share one header, which may list the fields in any order."""
-    lines = read_csv(spark, paths, line_breaks=line_breaks)
+def read_by_header(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The lines of invoice files that share one header, which may order the named fields freely."""
+    lines = read_csv(spark, paths)
     named = lines.toDF(INVOICE_FIELDS[0], *(name.lower() for name in lines.columns[1:]))
     return named.select(*INVOICE_FIELDS)
 
@@ -64,13 +59,13 @@ def read_named(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFr
     return read_by_position(spark, paths)
 
 
-def infer_folder_types(spark: SparkSession, folder: str, line_breaks: bool = True) -> DataFrame:
+def infer_folder_types(spark: SparkSession, folder: str) -> DataFrame:
     """Per file and column: the type its own values need, and the type the whole folder needs.
 
     Where the two are equal and wider than in other files, that file forces the wider type. The
     folder's lines under the folder's types are offered to SQL as the view ``typed_invoices``.
     """
-    lines = read_by_position(spark, folder, line_breaks)
+    lines = read_by_position(spark, folder)
     masks = materialize(type_inference.type_masks(lines, INVOICE_FIELDS, by=["file_name"]))
     types = type_inference.combined_types(masks, INVOICE_FIELDS)
     type_inference.apply_types(lines, types).createOrReplaceTempView(TYPED_VIEW)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillflow.operators.gaps import find_gaps
 from tillflow.operators.joins import attach
-from tillflow.operators.layout import materialize
 from tillflow.sources.group_offsets import GROUP_PARTITION
 from tillflow.sources.tables import read_table
 
@@ -32,7 +31,7 @@ def group_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     """
     cuts = commits.groupBy(*PARTITION).agg(F.collect_set("committed_offset").alias("cuts"))
     stretch = F.array_max(F.filter("cuts", lambda cut: cut <= F.col("record_offset")))
-    stretches = materialize(
+    stretches = (
         attach(records, cuts, PARTITION)
         .groupBy(*PARTITION, stretch.alias("stretch"))
         .agg(

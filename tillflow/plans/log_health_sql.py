@@ -6,14 +6,14 @@ CONSUMER_LAG = f"""
 WITH offered AS (
     SELECT * FROM (SELECT DISTINCT group_id, topic FROM group_offsets)
     JOIN topic_records USING (topic)
-), judged AS (
+), marked AS (
     SELECT *, record_offset >= coalesce(committed_offset, record_offset) AS unread
     FROM offered FULL JOIN group_offsets USING (group_id, topic, partition_no)
 )
 SELECT group_id, topic, partition_no, committed_offset, max(record_offset) + 1 AS end_offset,
        count(*) FILTER (unread) AS unread_records,
        min({sql.utc("record_ts")}) FILTER (unread) AS oldest_unread
-FROM judged
+FROM marked
 GROUP BY group_id, topic, partition_no, committed_offset
 """
 

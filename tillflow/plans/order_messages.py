@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from tillflow.functions.numbers import is_finite
 from tillflow.functions.times import utc_day
 from tillflow.operators.json_messages import json_object, with_message
-from tillflow.sources.message_log import MessageLog, as_messages, empty_log, publish_with_retries
+from tillflow.sources.message_log import (
+    MessageLog,
+    ParquetLog,
+    as_messages,
+    empty_log,
+    publish_with_retries,
+)
 from tillflow.sources.tables import read_table
 
 # The order topic, the fields of its messages and the form of their dates.
@@ -57,9 +63,15 @@ def publish_orders(
     return batch_key
 
 
-def receipts(records: DataFrame) -> DataFrame:
-    """Where and when each published order was stored."""
-    return with_message(records, "orderid string, customerid string").select(
+def publish_acknowledged(
+    orders: DataFrame, log: ParquetLog, topic: str = ORDER_TOPIC, batch_key: str | None = None
+) -> DataFrame:
+    """Like `publish_orders`, but return where and when each order was stored.
+
+    The receipts are read from the stored records, so none exists before its message does.
+    """
+    stored = log.stored_batch(topic, publish_orders(orders, log, topic, batch_key))
+    return with_message(stored, "orderid string, customerid string").select(
         "topic",
         F.col("message.orderid").try_cast("bigint").alias("orderid"),
         F.col("message.customerid").try_cast("bigint").alias("customerid"),

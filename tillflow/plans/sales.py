@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.numbers import rounded_product, to_bigint
 from tillflow.operators.groups import sum_per_key, top_per_key
-from tillflow.operators.joins import attach, count_by
+from tillflow.operators.joins import attach, count_by, salted_join
 from tillflow.operators.layout import materialize
 from tillflow.sources.files import read_csv, write_csv
 from tillflow.sources.tables import SCHEMAS, read_table
@@ -41,23 +41,23 @@ class Shop:
         return cls(*(read_table(spark, data_dir, name) for name in names))
 
     @classmethod
-    def from_files(
-        cls, spark: SparkSession, orders: str, lines: str, products: str, line_breaks: bool = True
-    ) -> "Shop":
+    def from_files(cls, spark: SparkSession, orders: str, lines: str, products: str) -> "Shop":
         """Read the tab-separated exports: orders by their fixed schema, the others by header."""
 
         def read(path: str, schema: str | None = None) -> DataFrame:
-            rows = read_csv(spark, path, schema, separator="\t", line_breaks=line_breaks)
+            rows = read_csv(spark, path, schema, separator="\t")
             return rows.toDF(*(name.lower() for name in rows.columns))
 
         ids = {name: to_bigint(F.trim(name)) for name in ("orderlineid", "orderid")}
-        return cls(read(orders, SCHEMAS["shop_orders"]), read(lines).withColumns(ids), read(products))
+        typed_orders = read(orders, SCHEMAS["shop_orders"])
+        return cls(typed_orders, read(lines).withColumns(ids), read(products))
 
 
 def joined_sales(shop: Shop) -> DataFrame:
     """One row per matching line, order and product. The order's total is ``totalprice_order``."""
     orders = shop.orders.withColumnRenamed("totalprice", "totalprice_order")
-    joined = shop.lines.join(orders, "orderid").join(shop.products, "productid")
+    ordered = salted_join(shop.lines, orders, "orderid", salt_by="orderlineid")
+    joined = ordered.join(shop.products, "productid")
     return joined.select(*dict.fromkeys(shop.lines.columns + orders.columns + joined.columns))
 
 
@@ -76,7 +76,8 @@ def sales_totals(shop: Shop, by: list[str], places: int) -> DataFrame:
         .where(F.col("line_count").isNotNull())
         .select(*line_keys, "line_count", (amount * F.col("line_count")).alias("amount"))
     )
-    placed = sum_per_key(sold, line_keys).join(count_by(shop.orders, order_keys, "copies"), "orderid")
+    orders = count_by(shop.orders, order_keys, "copies")
+    placed = sum_per_key(sold, line_keys).join(orders, "orderid")
     weighted = [(F.col(name) * F.col("copies")).alias(name) for name in ("line_count", "amount")]
     return sum_per_key(placed.select(*by, *weighted), by)
 
@@ -84,19 +85,18 @@ def sales_totals(shop: Shop, by: list[str], places: int) -> DataFrame:
 def lines_with_state_sales(shop: Shop) -> DataFrame:
     """Each sold line with the total sales of its state.
 
-    The totals are attached to the orders, the smaller table, before the lines are joined.
+    The totals are stored first, so that Spark knows their size and need not shuffle the lines by
+    state to add them.
     """
     totals = sales_totals(shop, ["state"], places=3)
     totals = totals.select("state", F.col("amount").cast("double").alias("state_sales"))
-    sales = joined_sales(Shop(attach(shop.orders, totals, ["state"]), shop.lines, shop.products))
-    return sales.select("orderlineid", "zipcode", "productgroupname", "state", "state_sales")
+    sales = joined_sales(shop).select("orderlineid", "zipcode", "productgroupname", "state")
+    return attach(sales, materialize(totals), ["state"])
 
 
 def best_sellers(shop: Shop, places: int = 5) -> DataFrame:
     """Each state's products with the highest sales, and their share of the state's sales."""
-    sales = materialize(
-        sales_totals(shop, ["state", "productid"], places=3).dropna(subset="amount")
-    )
+    sales = sales_totals(shop, ["state", "productid"], places=3).dropna(subset="amount")
     best = top_per_key(sales, ["state"], [F.desc("amount"), F.asc("productid")], places)
     totals = sales.groupBy("state").agg(F.sum("amount").cast("double").alias("state_sales"))
     product_sales = F.col("amount").cast("double")

@@ -33,8 +33,10 @@ def trends(tweets: DataFrame, languages: Sequence[str] = LANGUAGES, places: int
         Window.partitionBy("lang", "hashtag").orderBy(quarter)
     )
     adjacent = add_seconds(before["quarter_start"], QUARTER_HOUR_SECONDS) == quarter
-    counts = counts.withColumn("previous_count", F.when(adjacent, before["tweet_count"]).otherwise(0))
-    best = top_per_key(counts, ["quarter_start", "lang"], [F.desc("tweet_count"), "hashtag"], places)
+    previous = F.when(adjacent, before["tweet_count"]).otherwise(0)
+    counts = counts.withColumn("previous_count", previous)
+    order = [F.desc("tweet_count"), F.asc("hashtag")]
+    best = top_per_key(counts, ["quarter_start", "lang"], order, places)
     return best.select(quarter, "lang", "place", "hashtag", "tweet_count", "previous_count")
 
 

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from tillflow.functions import times
 from tillflow.functions.numbers import floor_quotient, percentage
+from tillflow.operators.groups import sum_per_key
 from tillflow.operators.json_messages import json_object, with_message
 from tillflow.operators.layout import once
+from tillflow.operators.numbering import repeat_rows
 from tillflow.sources.message_log import archived_log
 
 TWEET_TOPIC = "tweets"
@@ -68,9 +70,7 @@ def tweet_message() -> Column:
         "userid": F.col("user_id").cast("string"),
         "retweetCount": F.col("retweet_count"),
     }
-    return json_object(
-        *(known.get(name, F.lit(None).cast(kind)).alias(name) for name, kind in TWEET_FIELDS.items())
-    )
+    return json_object(*(F.lit(known.get(name)).alias(name) for name in TWEET_FIELDS))
 
 
 def refused_records(records: DataFrame) -> DataFrame:
@@ -133,6 +133,16 @@ def kpi_columns(run_time: datetime) -> list[Column]:
     ]
 
 
+def kpi_per_tweet(records: DataFrame, run_time: datetime) -> DataFrame:
+    """One row per tweet with the figures of its whole quarter hour, sorted by ``quarter_hour``.
+
+    A quarter's rows are all alike, so they are made from its counts, without shuffling tweets.
+    """
+    counts = sum_per_key(kpi_terms(records, F.lit(1).alias("rows")), ["quarter_start"])
+    figures = counts.select(*kpi_columns(run_time), "rows")
+    return repeat_rows(figures, "rows", order=["quarter_hour", "event_day"])
+
+
 def lateness(records: DataFrame, batch_seconds: int = KPI_BATCH_SECONDS) -> DataFrame:
     """Per quarter hour: how late its tweets were published, and over how many batches."""
     delay = F.unix_micros("record_ts") - F.unix_micros("event_date")
@@ -161,6 +171,11 @@ def tweets_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return tweets.select("partition_no", "record_offset", *map(str.lower, TWEET_FIELDS))
 
 
+def kpi_quarter_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-tweet KPI rows of the whole tweet topic, undivided by batches, for backfills."""
+    return kpi_per_tweet(archived_log(spark, data_dir).read([TWEET_TOPIC]), times.REPORTING_TIME)
+
+
 def tweet_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late the tweets of each quarter hour reach the tweet topic."""
     return lateness(archived_log(spark, data_dir).read([TWEET_TOPIC]))

@@ -20,8 +20,22 @@ KEPT_TWEETS = f"""
     WHERE lang IN ('en', 'fr')
 """
 
+QUARTER_COLUMNS = """
+    coalesce(strftime(event_date, '%Y-%m-%d'), '2020-04-12 00:00:00') AS event_day,
+    printf('%02d:%02d - %02d:%02d', hour(event_date), minute(event_date) // 15 * 15,
+           hour(event_date), minute(event_date) // 15 * 15 + 15) AS quarter_hour
+"""
+RATE_COLUMN = "floor(retweet_count * 10000 / nullif(tweet_count, 0) + 0.5) / 100 AS retweet_rate"
+
 TWEETS_PARSED = f"SELECT * EXCLUDE (record_ts) FROM ({KEPT_TWEETS})"
 
+KPI_QUARTER_HOUR = f"""
+SELECT event_day, quarter_hour, count(id) OVER peers AS tweet_count,
+       count(*) FILTER (retweetcount > 0) OVER peers AS retweet_count, {RATE_COLUMN}
+FROM (SELECT *, {QUARTER_COLUMNS} FROM ({KEPT_TWEETS}))
+WINDOW peers AS (PARTITION BY event_day, quarter_hour)
+"""
+
 TWEET_LATENESS = f"""
 SELECT quarter_start, count(*) AS tweet_count,
        count(DISTINCT {sql.floor_time("record_ts", 600)}) AS batch_count,

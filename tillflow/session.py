@@ -4,13 +4,19 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Joins on hot keys depend on adaptive execution to split their oversized partitions.
 DEFAULTS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Split the partitions of hot join keys, and do so before they dwarf the others.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128MB",
+    # Let batches and iterations reuse the code generated for the ones before them.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line of every expression costs more than running a small batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillflow.functions.fields import is_well_quoted
+from tillflow.operators.layout import estimated_bytes
+
 # Quotes inside a field are doubled, white space is data and times are UTC.
 CSV_DIALECT = {
     "header": "true",
@@ -16,14 +19,9 @@ CSV_DIALECT = {
 }
 
 
-def source_file_name() -> Column:
-    """The name of the file that a row was read from, with spaces and accents unescaped."""
-    return unescape_path(F.col("_metadata.file_name"))
-
-
-def unescape_path(uri: Column) -> Column:
-    """Undo the percent-encoding of a path. Unlike in a web form, ``+`` stands for itself."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+def file_name_of(uri: Column) -> Column:
+    """The last part of a file's URI, unescaped. Unlike in a web form, ``+`` stands for itself."""
+    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
 
 
 def read_csv(
@@ -32,17 +30,40 @@ def read_csv(
     schema: StructType | str | None = None,
     *,
     separator: str = ",",
-    line_breaks: bool = True,
+    with_file_name: bool = False,
+    split_above_bytes: int = 8 * 2**20,
 ) -> DataFrame:
     """Read separated files that start with a header. Empty and unreadable values are null.
 
     With a ``schema`` the fields are taken by position; without one they are text and named by the
-    header. A file whose fields may hold line breaks has to be read by one task, so pass
-    ``line_breaks=False`` for very large files known to have none: they are then split.
+    header. Quoted fields may hold line breaks, which forces Spark to read a file in one task. So
+    files large enough to hold up the job are first checked, in parallel, and split if they can be.
     """
-    return spark.read.options(**CSV_DIALECT).csv(
-        paths, schema=schema, sep=separator, multiLine=line_breaks
-    )
+
+    def read(whole_files: bool, wanted: Column) -> DataFrame:
+        reader = spark.read.options(**CSV_DIALECT)
+        rows = reader.csv(paths, schema, sep=separator, multiLine=whole_files).where(wanted)
+        return rows.select(_source_file_name(), "*") if with_file_name else rows
+
+    unsplit = read(True, F.lit(True))
+    size = estimated_bytes(unsplit)
+    if size <= split_above_bytes:
+        return unsplit
+    fair_share = int(1.5 * size / spark.sparkContext.defaultParallelism)
+    oversized = F.col("_metadata.file_size") > max(split_above_bytes, fair_share)
+    lines = spark.read.text(paths, recursiveFileLookup=True).where(oversized)
+    if not lines.where(~_is_whole_record(F.col("value"), separator)).isEmpty():
+        return unsplit
+    return read(False, oversized).union(read(True, ~oversized))
+
+
+def _is_whole_record(line: Column, separator: str) -> Column:
+    """Whether a line reads the same in a split file, where lines of only blanks are skipped."""
+    return is_well_quoted(line, separator) & ~line.rlike(r"\A[\x00-\x20]++\z")
+
+
+def _source_file_name() -> Column:
+    return file_name_of(F.col("_metadata.file_name")).alias("file_name")
 
 
 def write_csv(
@@ -70,7 +91,7 @@ def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
     Only a line feed ends a line.
     """
     lines = spark.read.text(pattern, lineSep="\n")
-    return lines.select(source_file_name().alias("file_name"), F.col("value").alias("line_text"))
+    return lines.select(_source_file_name(), F.col("value").alias("line_text"))
 
 
 def write_lines(lines: DataFrame, folder: str, *, single_file: bool = False) -> None:

@@ -93,7 +93,7 @@ class ParquetLog:
                 records.write.parquet(draft, compression=self.compression)
                 filesystem.write_text(self.spark, f"{draft}/{_END_OFFSETS}", json.dumps(ends))
 
-    def acknowledgements(self, topic: str, batch_key: str) -> DataFrame:
+    def stored_batch(self, topic: str, batch_key: str) -> DataFrame:
         """The records that a batch was stored as; none unless it is stored."""
         folder = self._batch_folder(topic, batch_key)
         if folder is None:

@@ -75,7 +75,8 @@ def stream_parquet(
 ) -> DataFrame:
     """Follow the Parquet files at or below a path."""
     options = file_stream_options(spark, files_per_batch)
-    return spark.readStream.schema(schema).options(**options).parquet(path, recursiveFileLookup=True)
+    reader = spark.readStream.schema(schema).options(**options)
+    return reader.parquet(path, recursiveFileLookup=True)
 
 
 def file_stream_options(spark: SparkSession, files_per_batch: int | None) -> dict[str, str]:

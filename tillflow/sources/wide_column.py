@@ -11,14 +11,13 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.times import utc_text
-from tillflow.operators.layout import cached
-from tillflow.operators.type_inference import PARSERS, apply_types
+from tillflow.functions.times import parse_timestamp, utc_text
 from tillflow.sources.tables import SCHEMAS
 
 CELL_SCHEMA = SCHEMAS["order_cells"]
 
 _KEY_FAMILY = "rowkey"
+_COLUMN_TYPES = {"string", "boolean", "int", "bigint", "double", "date", "timestamp"}
 _SAMPLED_KEYS_PER_REGION = 100
 
 
@@ -35,6 +34,12 @@ class CellColumn:
         """Whether a cell belongs to this column."""
         return (F.col("cf") == self.family) & (F.col("qualifier") == self.qualifier)
 
+    def typed(self) -> Column:
+        """This column's text as its type; null if it is unreadable."""
+        text = F.col(self.name)
+        value = parse_timestamp(text) if self.type == "timestamp" else text.try_cast(self.type)
+        return value.alias(self.name)
+
 
 @dataclass(frozen=True)
 class Catalogue:
@@ -57,7 +62,7 @@ class Catalogue:
         columns = tuple(entry for entry in entries if entry.family != _KEY_FAMILY)
         if [key.qualifier for key in keys] != [spec["rowkey"]] or not columns:
             raise ValueError("a catalogue needs one column for its row key and at least one more")
-        if unknown := {entry.type for entry in entries} - {"string", *PARSERS}:
+        if unknown := {entry.type for entry in entries} - _COLUMN_TYPES:
             raise ValueError(f"unsupported column types: {sorted(unknown)}")
         table = spec["table"]
         return cls(table.get("namespace", "default"), table["name"], keys[0], columns)
@@ -77,21 +82,15 @@ class Catalogue:
             for column in self.columns
         ]
         rows = self.mapped_cells(cells).groupBy(F.col("rowkey").alias(self.key.name)).agg(*newest)
-        return apply_types(rows, {column.name: column.type for column in (self.key, *self.columns)})
+        return rows.select([column.typed() for column in (self.key, *self.columns)])
 
     def to_cells(self, rows: DataFrame) -> DataFrame:
-        """One cell per key and non-null column. Where a key's rows differ the greatest text wins."""
-        types = dict(rows.dtypes)
-
-        def text(name: str) -> Column:
-            value = F.col(name)
-            return utc_text(value) if types[name] == "timestamp" else value.cast("string")
-
+        """One cell per key and non-null column. If a key's rows differ, the greatest text wins."""
         merged = rows.groupBy(self.key.name).agg(
-            *(F.max(text(column.name)).alias(column.name) for column in self.columns)
+            *(F.max(_as_text(rows, column)).alias(column.name) for column in self.columns)
         )
         cells = self.unpivot(lambda column: F.col(column.name))
-        return merged.select(text(self.key.name).alias("rowkey"), cells).dropna()
+        return merged.select(_as_text(rows, self.key).alias("rowkey"), cells).dropna()
 
     def unpivot(self, value_of: Callable[[CellColumn], Column]) -> Column:
         """A generator of one ``cf``, ``qualifier`` and ``cell_value`` row for each column."""
@@ -124,11 +123,12 @@ class WideColumnTable:
 
         Every task writes its own share of each region, so few regions don't mean few writers.
         """
-        with cached(self.catalogue.to_cells(rows)) as cells:
-            passed = [(F.col("rowkey") >= key).cast("int") for key in _split_keys(cells, regions)]
-            cells.withColumns(
-                {"cell_ts": F.lit(written_at), "region_no": sum(passed, F.lit(0))}
-            ).write.partitionBy("region_no").parquet(self.path)
+        keys = rows.select(_as_text(rows, self.catalogue.key).alias("rowkey")).dropna()
+        passed = [(F.col("rowkey") >= key).cast("int") for key in _split_keys(keys, regions)]
+        cells = self.catalogue.to_cells(rows).withColumns(
+            {"cell_ts": F.lit(written_at), "region_no": sum(passed, F.lit(0))}
+        )
+        cells.write.partitionBy("region_no").parquet(self.path)
 
     def cells(self) -> DataFrame:
         """The stored cells, each with its ``region_no``."""
@@ -139,9 +139,14 @@ class WideColumnTable:
         return self.catalogue.to_rows(self.cells())
 
 
-def _split_keys(cells: DataFrame, regions: int) -> list[str]:
-    """The first key of each region but the lowest, judged from a sample of fixed size."""
-    shuffled = cells.orderBy(F.xxhash64("rowkey", "cf", "qualifier"))
-    sample = shuffled.select("rowkey").take(regions * _SAMPLED_KEYS_PER_REGION)
-    keys = sorted(row.rowkey for row in sample)
-    return [keys[len(keys) * region // regions] for region in range(1, regions) if keys]
+def _as_text(rows: DataFrame, column: CellColumn) -> Column:
+    value = F.col(column.name)
+    is_instant = dict(rows.dtypes)[column.name] == "timestamp"
+    return utc_text(value) if is_instant else value.cast("string")
+
+
+def _split_keys(keys: DataFrame, regions: int) -> list[str]:
+    """The first key of each region but the lowest, taken from a sample of fixed size."""
+    shuffled = keys.orderBy(F.xxhash64("rowkey"))
+    sample = sorted(row.rowkey for row in shuffled.take(regions * _SAMPLED_KEYS_PER_REGION))
+    return [sample[len(sample) * region // regions] for region in range(1, regions) if sample]

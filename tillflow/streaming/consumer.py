@@ -3,13 +3,12 @@
 import logging
 import posixpath
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.filesystem import new_work_folder
-from tillflow.operators.layout import cached
 from tillflow.plans.log_health import offset_ranges
 from tillflow.sources.batch_tables import AppendTable
 from tillflow.sources.group_offsets import GROUP_PARTITION, OffsetStore
@@ -20,7 +19,7 @@ from tillflow.streaming.runner import CATCH_UP, MicroBatch, Pace, run_stream
 
 START_POSITIONS = ("earliest", "latest")
 
-_START_SCHEMA = "group_id string, topic string, partition_no int, committed_offset bigint"
+_OFFSET_SCHEMA = "group_id string, topic string, partition_no int, committed_offset bigint"
 _DELIVERY_SCHEMA = (
     "group_id string, topic string, partition_no int, record_offset bigint, record_key string, "
     "record_value string"
@@ -74,15 +73,15 @@ class Consumer:
         offsets = self.offsets(folder)
 
         def consume(batch: MicroBatch) -> None:
-            with cached(batch.rows) as records, cached(offset_ranges(records, ["group_id"])) as read:
-                ranges = read.collect()
-                if not ranges:
-                    on_idle()
-                    return
-                handle(replace(batch, rows=records))
-                offsets.commit(read.withColumnRenamed("until_offset", "committed_offset"))
+            ranges = sorted(offset_ranges(batch.rows, ["group_id"]).collect())
+            if not ranges:
+                on_idle()
+                return
+            handle(batch)
+            ends = [(row.group_id, row.topic, row.partition_no, row.until_offset) for row in ranges]
+            offsets.commit(inline_rows(self.log.spark, ends, _OFFSET_SCHEMA))
             logger.info("batch %d: %d records", batch.id, sum(row.record_count for row in ranges))
-            for row in sorted(ranges):
+            for row in ranges:
                 logger.info("group %s read %s-%d from offset %d until %d: %d records", *row)
 
         commit = F.col("committed_offset")
@@ -100,7 +99,7 @@ class Consumer:
 
         Files need not arrive in offset order, so filtering by later commits could skip records.
         """
-        pinned = AppendTable(self.log.spark, posixpath.join(folder, "start"), _START_SCHEMA)
+        pinned = AppendTable(self.log.spark, posixpath.join(folder, "start"), _OFFSET_SCHEMA)
         if not pinned.has_batch(0):
             if self.start == "latest":
                 ends = self.subscriptions.join(offset_ranges(self.log.read(self.topics)), "topic")
@@ -124,7 +123,8 @@ def deliver_records(consumer: Consumer, folder: str, pace: Pace = CATCH_UP) -> N
 def consumer_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that each known group receives when it resumes from its committed offsets."""
     commits = read_table(spark, data_dir, "group_offsets")
-    consumer = Consumer(archived_log(spark, data_dir), commits.select("group_id", "topic").distinct())
+    subscriptions = commits.select("group_id", "topic").distinct()
+    consumer = Consumer(archived_log(spark, data_dir), subscriptions)
     folder = new_work_folder(spark, "resume")
     consumer.offsets(folder).commit(commits)
     deliver_records(consumer, folder)

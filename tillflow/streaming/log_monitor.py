@@ -78,7 +78,9 @@ def watch_for_silence(
     run_stream(records.select(period_no.alias("period_no")), record, folder, pace, notify)
 
 
-def silences(spark: SparkSession, folder: str, period_seconds: int = KPI_BATCH_SECONDS) -> DataFrame:
+def silences(
+    spark: SparkSession, folder: str, period_seconds: int = KPI_BATCH_SECONDS
+) -> DataFrame:
     """Each unbroken run of empty periods between those that `watch_for_silence` has recorded."""
     gaps = find_gaps(_ACTIVE_PERIODS.table(spark, folder).versions(), [], "period_no")
     return gaps.select(

@@ -2,6 +2,7 @@
 
 import math
 import posixpath
+import threading
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -51,26 +52,34 @@ def run_stream(
     An error in ``handle`` stops the job with the batch uncommitted, so a restart runs it again.
     Spark makes no batch when there is no input; ``on_idle`` is called for such an interval or run.
     """
+    had_batch = threading.Event()
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(MicroBatch(rows, batch_id, f"{stream_id}-{batch_id}"))
+        had_batch.set()
 
-    _run_writer(stream.writeStream.foreachBatch(on_batch), folder, pace, on_idle)
+    def on_interval(query: StreamingQuery) -> None:
+        busy = query.isActive and query.status["isDataAvailable"]
+        if not busy and not had_batch.is_set():
+            on_idle()
+        had_batch.clear()
+
+    _run(stream.writeStream.foreachBatch(on_batch), folder, pace, on_interval)
 
 
 def store_rows(stream: DataFrame, folder: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Append a stream to Parquet files through Spark's own exactly-once sink, and return them."""
     path = posixpath.join(folder, "rows")
-    _run_writer(stream.writeStream.format("parquet").option("path", path), folder, pace)
+    _run(stream.writeStream.format("parquet").option("path", path), folder, pace)
     return stream.sparkSession.read.schema(stream.schema).parquet(path)
 
 
-def _run_writer(
+def _run(
     writer: DataStreamWriter,
     folder: str,
-    pace: Pace = CATCH_UP,
-    on_idle: Callable[[], None] = lambda: None,
+    pace: Pace,
+    on_interval: Callable[[StreamingQuery], None] = lambda query: None,
 ) -> None:
     writer = writer.option("checkpointLocation", posixpath.join(folder, "checkpoint"))
     if pace.batch_seconds is None:
@@ -79,23 +88,17 @@ def _run_writer(
         query = writer.trigger(processingTime=f"{pace.batch_seconds} seconds").start()
     deadline = time.monotonic() + pace.stop_after_seconds
     try:
-        last_seen, stopped = None, False
-        while not stopped and time.monotonic() < deadline:
+        stopped = False
+        while not stopped:
             query.awaitTermination(pace.batch_seconds)
-            stopped = not query.isActive
-            latest = _latest_batch_with_input(query)
-            busy = not stopped and query.status["isDataAvailable"]
-            if latest in (None, last_seen) and not busy:
-                on_idle()
-            last_seen = latest
+            stopped = not query.isActive or time.monotonic() >= deadline
+            on_interval(query)
+        if failure := query.exception():
+            raise failure
     finally:
         query.stop()
 
 
-def _latest_batch_with_input(query: StreamingQuery) -> int | None:
-    return max((p.batchId for p in query.recentProgress if p.numInputRows), default=None)
-
-
 @dataclass(frozen=True)
 class RunningResult:
     """A keyed table that a stream keeps up to date; see `KeyedTable` for ``fold``."""

@@ -75,8 +75,8 @@ def department_activity(addresses: DataFrame, folder: str) -> DataFrame:
     never read the addresses, and a new address file applies to past tweets as well.
     """
     tweets = _POSTAL_CODES.table(addresses.sparkSession, folder).read()
-    codes = count_by(addresses, ["code_postal"], "address_count").join(tweets, "code_postal", "left")
-    codes = codes.select(
+    known_codes = count_by(addresses, ["code_postal"], "address_count")
+    codes = known_codes.join(tweets, "code_postal", "left").select(
         department(F.col("code_postal")).alias("code_departement"),
         "tweet_count",
         "retweet_count",

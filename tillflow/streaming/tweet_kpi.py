@@ -75,7 +75,7 @@ def write_kpi_files(
 def kpi_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that `write_kpi_files` has written."""
     schema = f"{_KPI_FILE}, period string"
-    return read_csv(spark, _kpi_folder(folder), schema, line_breaks=False).drop("period")
+    return read_csv(spark, _kpi_folder(folder), schema).drop("period")
 
 
 def follow_running_kpi(records: DataFrame, folder: str, pace: Pace = CATCH_UP) -> None:
@@ -110,7 +110,8 @@ def tweet_kpi_running(spark: SparkSession, data_dir: str) -> DataFrame:
 def tweet_feed_to_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures of the tracked tweets, from two streams that meet only in a new tweet topic."""
     log = empty_log(spark)
-    tracked = tweet_relay.tracked(stream_table(spark, data_dir, "tweets"), tweet_relay.TRACKED_TERMS)
+    feed = stream_table(spark, data_dir, "tweets")
+    tracked = tweet_relay.tracked(feed, tweet_relay.TRACKED_TERMS)
     relay_folder = filesystem.new_work_folder(spark, "feed-relay")
     tweet_relay.relay(tweet_relay.json_messages(tracked), log, TWEET_TOPIC, relay_folder)
     folder = filesystem.new_work_folder(spark, "feed-kpi")

@@ -1,30 +1,29 @@
 """The quarter-hour figures in DuckDB SQL."""
 
 from tillflow.functions import duckdb_sql as sql
-from tillflow.plans.tweet_messages_sql import KEPT_TWEETS
+from tillflow.plans.tweet_messages_sql import KEPT_TWEETS, QUARTER_COLUMNS, RATE_COLUMN
 from tillflow.streaming.tweet_relay_sql import TRACKED_TWEETS
 
-_QUARTER = """
-    coalesce(strftime(event_date, '%Y-%m-%d'), '2020-04-12 00:00:00') AS event_day,
-    printf('%02d:%02d - %02d:%02d', hour(event_date), minute(event_date) // 15 * 15,
-           hour(event_date), minute(event_date) // 15 * 15 + 15) AS quarter_hour
+_FIGURES = f"""
+    count(id) AS tweet_count, count(*) FILTER (retweetcount > 0) AS retweet_count, {RATE_COLUMN}
 """
-_RATE = "floor(retweet_count * 10000 / nullif(tweet_count, 0) + 0.5) / 100 AS retweet_rate"
-_FIGURES = f"count(id) AS tweet_count, count(*) FILTER (retweetcount > 0) AS retweet_count, {_RATE}"
 
 TWEET_KPI_STREAM_JOB = f"""
 SELECT batch_start, event_day, quarter_hour, count(id) OVER peers AS tweet_count,
-       count(*) FILTER (retweetcount > 0) OVER peers AS retweet_count, {_RATE}
-FROM (SELECT *, {sql.floor_time("record_ts", 600)} AS batch_start, {_QUARTER} FROM ({KEPT_TWEETS}))
+       count(*) FILTER (retweetcount > 0) OVER peers AS retweet_count, {RATE_COLUMN}
+FROM (
+    SELECT *, {sql.floor_time("record_ts", 600)} AS batch_start, {QUARTER_COLUMNS}
+    FROM ({KEPT_TWEETS})
+)
 WINDOW peers AS (PARTITION BY batch_start, event_day, quarter_hour)
 """
 
 TWEET_KPI_RUNNING = f"""
-SELECT {_QUARTER}, {_FIGURES} FROM ({KEPT_TWEETS}) GROUP BY event_day, quarter_hour
+SELECT {QUARTER_COLUMNS}, {_FIGURES} FROM ({KEPT_TWEETS}) GROUP BY event_day, quarter_hour
 """
 
 TWEET_FEED_TO_KPI = f"""
-SELECT {_QUARTER}, {_FIGURES}
+SELECT {QUARTER_COLUMNS}, {_FIGURES}
 FROM (
     SELECT {sql.utc("created_at")} AS event_date, status_id AS id, retweet_count AS retweetcount
     FROM ({TRACKED_TWEETS}) WHERE lang IN ('en', 'fr')
