@@ -8,6 +8,9 @@ import pytest
 from tests import odd_tables
 from tillflow.session import build_session
 
+# Thousands of tiny jobs finish sooner with the quick compiler and the simple collector.
+SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +20,7 @@ def spark(tmp_path_factory):
         master="local[*,2]",
         conf={
             "spark.checkpoint.dir": str(work / "shared"),
+            "spark.driver.extraJavaOptions": SHORT_RUN_JVM,
             "spark.driver.memory": "4g",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.shuffle.partitions": "8",

@@ -147,6 +147,15 @@ def test_silence_is_noticed_inside_a_batch_too(log, run_once, tmp_path, seconds,
     assert (tmp_path / "job" / log_monitor.NOTICE_FILE).exists() == noticed
 
 
+def test_a_changed_order_leaves_its_former_city(spark, log, run_once, tmp_path):
+    for offset, (city, seconds) in enumerate([("Lyon", 0), ("Nice", 20), ("late", 10)]):
+        order = {"orderid": 1, "city": city, "numunit": 100, "totalprice": 1.005}
+        arrive(log, "orderline", offset, value=json.dumps(order), seconds=seconds)
+        folder = run_once("follow", result="city-report")
+    run_command("export-result", result="city-report", folder=folder, output=tmp_path / "out")
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), [(None, "Nice", 1, 101.0)])
+
+
 def test_a_live_job_reports_idle_intervals_and_picks_up_new_input(spark, log, tmp_path):
     events = []
 

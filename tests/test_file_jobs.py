@@ -129,8 +129,8 @@ def test_loads_remember_their_files_until_a_full_load(spark, tmp_path):
 
 def test_invoice_keys_are_written_under_their_headings(spark, tmp_path):
     line = {"invoiceno": "", "stockcode": "00417"}
-    invoices.export_keys(table_rows(spark, "invoice_lines", line), str(tmp_path))
-    written = spark.read.orc(str(tmp_path))
+    invoices.export_keys(table_rows(spark, "invoice_lines", line), f"{tmp_path}/keys")
+    written = spark.read.orc(f"{tmp_path}/keys")
     headings = ["InvoiceNo", "ID du client", "code de la marchandise", "ID de la commande"]
     assert (written.columns, rows_of(written)) == (headings, [("", None, 417, "")])
 
@@ -156,7 +156,7 @@ def test_only_an_oversized_department_gets_several_files(spark, tmp_path):
     run_command("address-split", source=source, destination=tmp_path / "out", rows_per_file=20)
     assert len(data_files(tmp_path / "out" / "departement=13")) == 1
     paris = data_files(tmp_path / "out" / "departement=75")
-    assert len(paris) > 1 or spark.sparkContext.defaultParallelism == 1
+    assert len(paris) > 1
     assert len(lines_of(tmp_path / "out" / "departement=75")) == 200 + len(paris)
 
 

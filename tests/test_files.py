@@ -15,6 +15,7 @@ from tillflow.sources.listing import list_folders
 from tillflow.sources.raw_lines import data_lines
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "2000"}
+SEVERAL_FILES_PER_TASK = {"spark.sql.files.openCostInBytes": "0"}
 
 
 @pytest.mark.parametrize("separator", [",", ";", "\t"])
@@ -48,9 +49,9 @@ def test_lines_end_only_at_line_feeds(spark, tmp_path):
 @pytest.mark.parametrize(("single_file", "file_count"), [(True, 1), (False, 3)])
 def test_text_goes_to_one_file_or_many(spark, tmp_path, single_file, file_count):
     lines = spark.range(0, 9, 1, 3).select(F.col("id").cast("string"))
-    files.write_lines(lines, str(tmp_path), single_file=single_file)
+    files.write_lines(lines, f"{tmp_path}/out", single_file=single_file)
     assert len(data_files(tmp_path)) == file_count
-    assert_rows(files.read_lines(spark, str(tmp_path)).drop("file_name"), rows_of(lines))
+    assert_rows(files.read_lines(spark, f"{tmp_path}/out").drop("file_name"), rows_of(lines))
 
 
 def test_orc_options_reach_the_files(spark, tmp_path):
@@ -62,14 +63,15 @@ def test_orc_options_reach_the_files(spark, tmp_path):
     assert_rows(spark.read.orc(f"{tmp_path}/bloom"), rows_of(rows))
 
 
-def test_only_the_first_line_of_a_file_is_its_header(spark, tmp_path):
+@pytest.mark.parametrize("settings", [TINY_SPLITS, SEVERAL_FILES_PER_TASK])
+def test_only_the_first_line_of_a_file_is_its_header(spark, tmp_path, settings):
     body = [line for number in range(500) for line in ("header", f"line {number}")]
     (tmp_path / "long.csv").write_text("\n".join(["header", *body, "", " "]))
     (tmp_path / "blank first.csv").write_text("\nheader\n")
     (tmp_path / "only header.csv").write_text("header\n")
     expected = [("long.csv", line) for line in [*body, " "]] + [("blank first.csv", "header")]
-    with session_settings(spark, TINY_SPLITS), data_lines(spark, str(tmp_path)) as lines:
-        assert_rows(lines, expected)
+    with session_settings(spark, settings | {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert_rows(data_lines(spark, str(tmp_path)), expected)
 
 
 @pytest.mark.parametrize("scheme", ["", "file:", "file://"])

@@ -34,7 +34,7 @@ def test_components_of_long_chains_stars_and_loops(spark):
 
 
 @pytest.mark.parametrize("seed", range(3))
-def test_confirmed_links_span_what_all_pairs_would(spark, seed):
+def test_confirmed_links_span_what_all_pairs_would(spark, tmp_path, seed):
     draw = random.Random(seed)
     baskets = [
         (draw.randrange(4), [100 * island + draw.randrange(25) for _ in range(size)])
@@ -47,14 +47,15 @@ def test_confirmed_links_span_what_all_pairs_would(spark, seed):
         for pair in combinations(sorted(set(items)), 2):
             owners[pair].add(owner)
     expected = components_of(pair for pair, seen in owners.items() if len(seen) > 1)
-    found = rows_of(confirmed_links(inline_rows(spark, [*baskets, (1, None)], BASKETS)))
+    frame = inline_rows(spark, [*baskets, (1, None)], BASKETS)
+    found = rows_of(confirmed_links(frame, str(tmp_path)))
     assert components_of(found) == expected
 
 
-def test_huge_baskets_and_popular_items_give_few_links(spark):
+def test_huge_baskets_and_popular_items_give_few_links(spark, tmp_path):
     baskets = [(1, list(range(20_000))), (2, list(range(10_000, 30_000)))]
     baskets += [(owner, [-1, owner]) for owner in range(3, 20_000)]
-    found = rows_of(confirmed_links(inline_rows(spark, baskets, BASKETS)))
+    found = rows_of(confirmed_links(inline_rows(spark, baskets, BASKETS), str(tmp_path)))
     assert sorted(found) == [(10_000, item) for item in range(10_000, 20_000)]
 
 

@@ -61,12 +61,11 @@ def test_salted_join_equals_a_plain_join_and_spreads_the_hot_key(spark):
         assert largest_task(joined) < 10_000
 
 
-def test_broadcast_is_only_asked_for_within_the_limit(spark):
-    rows = spark.range(10)
-    with session_settings(spark, SHUFFLE_JOINS):
-        assert "Broadcast" in final_plan(rows.join(layout.broadcast_if_few(rows), "id"))
-        too_many = layout.broadcast_if_few(rows, layout.MAX_BROADCAST_ROWS + 1)
-        assert "Broadcast" not in final_plan(rows.join(too_many, "id"))
+def test_only_a_small_scan_is_spread_over_the_cores(spark):
+    small, large = (spark.range(0, rows, 1, 1) for rows in (10**5, 10**12))
+    tasks = layout.use_all_cores(small).rdd.getNumPartitions()
+    assert tasks == min(3, spark.sparkContext.defaultParallelism)
+    assert layout.use_all_cores(large) is large
 
 
 def test_latest_row_wins_whole_with_its_nulls(spark):

@@ -96,6 +96,7 @@ SQL_OF_REPORT = {
     consumer.consumer_resume: consumer_sql.CONSUMER_RESUME,
     hashtags.tweet_hashtags: hashtags_sql.TWEET_HASHTAGS,
     hashtags.french_hashtag_window_job: hashtags_sql.FRENCH_HASHTAG_WINDOW_JOB,
+    hashtags.sliding_3min_hashtags: hashtags_sql.SLIDING_3MIN_HASHTAGS,
     log_monitor.batch_offset_ranges: log_monitor_sql.BATCH_OFFSET_RANGES,
     log_monitor.empty_batch_notices: log_monitor_sql.EMPTY_BATCH_NOTICES,
     order_topic.order_consumer_job: order_topic_sql.ORDER_CONSUMER_JOB,

@@ -150,17 +150,18 @@ def test_hashtag_windows(spark, stage):
 
 
 def test_element_relay(stage):
-    messages = tweet_relay.element_messages(stage.feed())
-    stage.run(lambda: tweet_relay.relay(messages, stage.output_log, "t", stage.folder), "tweets")
+    route = (tweet_relay.element_messages, stage.output_log, "elements", stage.folder)
+    stage.run(lambda: tweet_relay.relay(stage.feed(), *route), "tweets")
     counts = count_by(stage.output_log.read(), ["record_key", "record_value"], "message_count")
     stage.expect(counts, tweet_relay_sql.TWEET_ELEMENTS_RELAY_JOB)
 
 
 def test_feed_to_figures(spark, stage, tmp_path):
-    messages = tweet_relay.json_messages(tweet_relay.tracked(stage.feed(), ["banane", "#promo"]))
+    tracked = tweet_relay.tracked(stage.feed(), ["banane", "#promo"])
+    route = (tweet_relay.json_messages, stage.output_log, "tweets", stage.folder)
 
     def both_streams():
-        tweet_relay.relay(messages, stage.output_log, "tweets", stage.folder)
+        tweet_relay.relay(tracked, *route)
         tweet_kpi.follow_running_kpi(stage.output_log.stream(["tweets"]), f"{tmp_path}/kpi")
 
     stage.run(both_streams, "tweets")

@@ -5,6 +5,7 @@ They run until they are interrupted, or with ``--once`` until they have caught u
 
 from collections.abc import Sequence
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,7 @@ from tillflow.streaming.consumer import Consumer, deliver_records
 from tillflow.streaming.hashtags import HashtagWindows
 from tillflow.streaming.places import PLACE_TOPIC, consume_places
 from tillflow.streaming.runner import CATCH_UP, Pace, store_rows
-from tillflow.streaming.tweet_kpi import follow_running_kpi, write_kpi_files
+from tillflow.streaming.tweet_kpi import follow_running_kpi, running_kpi, write_kpi_files
 
 # The results that need nothing but a stream of records, and the topics they follow by default.
 _RESULTS = {
@@ -143,8 +144,8 @@ def tweet_relay(
     With --terms only tweets that contain one are sent. The form is text, json or elements.
     """
     tweets = relay.tracked(_feed(spark, feed), terms) if terms else _feed(spark, feed)
-    messages = _choose(_MESSAGE_FORMS, form)(tweets)
-    relay.relay(messages, settings.message_log(spark), topic, output, _pace(batch_seconds, once))
+    to_messages, log = _choose(_MESSAGE_FORMS, form), settings.message_log(spark)
+    relay.relay(tweets, to_messages, log, topic, output, _pace(batch_seconds, once))
 
 
 def hashtag_windows(
@@ -202,6 +203,44 @@ def spool_income(
     spool.follow_country_income(watched, _pace(batch_seconds, once))
 
 
+def export_result(
+    spark: SparkSession,
+    settings: Settings,
+    *,
+    result: str,
+    folder: str,
+    output: str,
+    addresses: str | None = None,
+    length_seconds: int = HashtagWindows.length_seconds,
+    slide_seconds: int = HashtagWindows.slide_seconds,
+) -> None:
+    """Save what a streaming job has so far computed in its folder, as new Parquet files.
+
+    The results are running-kpi, authors, departments (from postal-codes, with --addresses),
+    first-deliveries, silences, city-report, offset-ranges, orders, hashtag-windows and income.
+    """
+
+    def departments(spark: SparkSession, folder: str) -> DataFrame:
+        if addresses is None:
+            raise SystemExit("the departments need --addresses")
+        return tweet_audience.department_activity(spark.read.parquet(addresses), folder)
+
+    windows = HashtagWindows(length_seconds=length_seconds, slide_seconds=slide_seconds)
+    readers = {
+        "running-kpi": partial(running_kpi, run_time=datetime.now(timezone.utc)),
+        "authors": tweet_audience.author_estimates,
+        "departments": departments,
+        "first-deliveries": tweet_quality.first_deliveries,
+        "silences": log_monitor.silences,
+        "city-report": order_topic.city_report,
+        "offset-ranges": log_monitor.recorded_offset_ranges,
+        "orders": order_topic.upserted_orders,
+        "hashtag-windows": windows.read,
+        "income": spool.country_income,
+    }
+    _choose(readers, result)(spark, folder).write.parquet(output)
+
+
 def _pace(batch_seconds: float, once: bool) -> Pace:
     return CATCH_UP if once else Pace(batch_seconds)
 

@@ -60,7 +60,7 @@ def contains_any(text: Column, terms: Iterable[str]) -> Column:
 def look_up(code: Column, labels: Mapping) -> Column:
     """The label of a code in a short fixed list; null for unknown codes."""
     pairs = [F.lit(item) for pair in labels.items() for item in pair]
-    return F.try_element_at(F.create_map(*pairs), code)
+    return F.try_element_at(F.create_map(*pairs), code) if pairs else F.lit(None)
 
 
 def tuple_text(*values: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillflow import filesystem
 from tillflow.operators.joins import attach, count_by
-from tillflow.operators.layout import cached, materialize
+from tillflow.operators.layout import cached, materialize, task_count
 
 
 def page_rank(
@@ -31,7 +31,7 @@ def page_rank(
         sharded = (
             attach(links, sources, ["source"])
             .select("source", F.pmod(F.xxhash64("target"), shards).alias("shard"), "target")
-            .repartition("source", "shard")
+            .repartition(task_count(links), "source", "shard")
             .sortWithinPartitions("source", "shard")
         )
         ranks = nodes.withColumn("score", F.lit(1 / node_count))
@@ -85,8 +85,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     with filesystem.scratch_folder(links.sparkSession, "components") as scratch:
         edges = materialize(edges.distinct(), scratch)
         while not _is_forest_of_stars(edges):
-            edges = materialize(_large_star(edges), scratch)
-            edges = materialize(_small_star(edges), scratch)
+            edges = materialize(_small_star(_large_star(edges)), scratch)
         return materialize(edges.toDF("node", "component"))
 
 
@@ -110,27 +109,28 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.select(child.alias("child"), F.col("least").alias("parent")).distinct()
 
 
-def confirmed_links(baskets: DataFrame) -> DataFrame:
+def confirmed_links(baskets: DataFrame, scratch: str) -> DataFrame:
     """Links that connect the ``items`` which share a basket for at least two ``owner`` values.
 
     The links span the same components as all such pairs would, without listing the pairs of a big
     basket or the baskets of a popular item. Two items in two baskets are a 4-cycle in the graph of
     baskets and items. As in Chiba and Nishizeki, "Arboricity and Subgraph Listing Algorithms"
     (1985), each cycle is sought from its corner of highest degree, so the search only ever fans
-    out through the smaller of a basket and an item.
+    out through the smaller of a basket and an item. The result reads tables below ``scratch``.
     """
     distinct = materialize(
         baskets.select("owner", F.sort_array(F.array_distinct("items")).alias("items"))
         .where(F.size("items") > 1)
         .groupBy("items")
         .agg(F.min("owner").alias("owner"), (F.min("owner") != F.max("owner")).alias("shared"))
-        .withColumn("basket", F.monotonically_increasing_id())
+        .withColumn("basket", F.monotonically_increasing_id()),
+        scratch,
     )
     members = distinct.where("NOT shared").select(
         "basket", "owner", F.size("items").alias("size"), F.explode("items").alias("item")
     )
     members = attach(members, count_by(members, ["item"], "uses"), ["item"])
-    members = materialize(members.where("uses > 1"))
+    members = materialize(members.where("uses > 1"), scratch)
     return (
         _stars(distinct.where("shared"))
         .union(_cycles_led_by_item(members))

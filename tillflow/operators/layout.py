@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 from tillflow import filesystem
 
-# About 100 MB as a hash table, for rows of a few fixed-width columns.
-MAX_BROADCAST_ROWS = 1_000_000
-
 _BYTES_WORTH_A_TASK = 256 * 2**10
 _BYTES_OF_A_SPLIT = 128 * 2**20
 
@@ -39,25 +36,26 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def broadcast_if_few(rows: DataFrame, row_count: int | None = None) -> DataFrame:
-    """Mark narrow rows for broadcast if their count allows it; more of them join by shuffle."""
-    row_count = rows.count() if row_count is None else row_count
-    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
-
-
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the size of rows. For a scan it comes from the files' sizes."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many tasks suit a scan: one per core if that pays, and more if they would be huge."""
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(cores, size // _BYTES_WORTH_A_TASK), size // _BYTES_OF_A_SPLIT)
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan that is too small to be split, before costly per-row work.
 
     A larger scan has enough splits of its own and is not shuffled.
     """
-    size = estimated_bytes(rows)
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size < _BYTES_OF_A_SPLIT else rows
+    if rows.isStreaming or estimated_bytes(rows) >= _BYTES_OF_A_SPLIT:
+        return rows
+    tasks = task_count(rows)
+    return rows.repartition(tasks) if tasks > 1 else rows
 
 
 def once(value: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow import filesystem
-from tillflow.operators.layout import broadcast_if_few, cached, materialize
+from tillflow.operators.layout import materialize
 
 
 @contextmanager
@@ -27,14 +27,12 @@ def dense_numbers(rows: DataFrame, key: str, name: str) -> Iterator[tuple[DataFr
             F.min("_position").alias("first"), F.count("*").alias("length")
         )
         end = F.sum("length").over(Window.partitionBy(key).orderBy("_task"))
-        with cached(lengths.withColumn("_shift", end - F.col("length") - F.col("first"))) as runs:
-            per_key = runs.groupBy(key).agg(F.sum("length"), F.count("*")).collect()
-            run_count = sum(count for _, _, count in per_key)
-            shifts = broadcast_if_few(runs.select(key, "_task", "_shift"), run_count)
-            numbered = stored.join(shifts, [key, "_task"]).select(
-                *rows.columns, (F.col("_position") + F.col("_shift")).alias(name)
-            )
-            yield numbered, {value: length for value, length, _ in per_key}
+        shift = end - F.col("length") - F.col("first")
+        runs = materialize(lengths.withColumn("_shift", shift), scratch)
+        numbered = stored.join(runs.select(key, "_task", "_shift"), [key, "_task"]).select(
+            *rows.columns, (F.col("_position") + F.col("_shift")).alias(name)
+        )
+        yield numbered, dict(runs.groupBy(key).sum("length").collect())
 
 
 def repeat_rows(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.numbers import to_double
 from tillflow.functions.strings import capitalize_first, look_up, null_if_empty, trimmed_length
 from tillflow.operators.joins import count_by
-from tillflow.operators.layout import materialize
+from tillflow.operators.layout import task_count
 from tillflow.sources.files import read_csv, write_csv
 from tillflow.sources.tables import SCHEMAS, read_table
 
@@ -89,15 +89,16 @@ def split_by_department(
     than ``rows_per_file`` addresses is shared by several tasks, and so gets several files.
     Addresses without a postal code are left out. Returns what the folders then hold.
     """
-    addresses = labelled(read_csv(spark, source, SCHEMAS["addresses"]))
-    addresses = addresses.withColumn("departement", F.col("code_departement"))
-    sizes = materialize(count_by(addresses, ["departement"], "size"))
-    file_no = F.pmod("salt", F.ceil(F.col("size") / rows_per_file))
+    raw = read_csv(spark, source, SCHEMAS["addresses"])
+    addresses = labelled(raw).dropna(subset="code_departement")
+    code, size = F.col("code_departement"), F.col("size")
+    oversized = count_by(addresses, ["code_departement"], "size").where(size > rows_per_file)
+    file_counts = dict(oversized.select(code, F.ceil(size / rows_per_file)).collect())
+    file_no = F.pmod(F.xxhash64("id_bano", F.spark_partition_id()), look_up(code, file_counts))
     files = (
-        addresses.withColumn("salt", F.xxhash64("id_bano", F.spark_partition_id()))
-        .join(sizes, "departement")
-        .repartition(spark.sparkContext.defaultParallelism, "departement", file_no)
-        .select(*addresses.columns)
+        addresses.withColumns({"departement": code, "file_no": file_no})
+        .repartition(task_count(raw) + sum(file_counts.values()), "departement", "file_no")
+        .drop("file_no")
     )
     write_csv(files, destination, separator=";", partition_by=["departement"])
     written = read_csv(spark, destination, f"{_SPLIT_SCHEMA}, departement string", separator=";")

@@ -135,7 +135,7 @@ def integer_quantities(lines: DataFrame) -> DataFrame:
 
 
 def export_keys(lines: DataFrame, folder: str, **orc_options) -> DataFrame:
-    """Overwrite an ORC folder with the key columns of the lines, and return what it then holds.
+    """Write the key columns of the lines to a new ORC folder, and return what it then holds.
 
     By default invoice numbers get a bloom filter, and client ids, which hardly repeat, get no
     dictionary. ``orc_options`` are passed to `write_orc` and take precedence.

@@ -42,15 +42,14 @@ def index_order_files(spark: SparkSession, pattern: str, index: DocumentIndex) -
     A column becomes JSON numbers if all its values in all the files are numbers, and otherwise
     stays text, so nothing is lost. Names and codes always stay text and keep their leading zeros.
     """
-    with data_lines(spark, pattern) as lines:
-        fields = lines.select(raw_fields(F.col("line_text"), ";").alias("fields"))
-        orders = fields.select(
-            [field_value(F.col("fields"), at).alias(name) for at, name in enumerate(FIELD_TYPES)]
-        )
-        figures = [name for name, kind in FIELD_TYPES.items() if kind in ("bigint", "double")]
-        inferred = infer_types(orders, figures)
-        typed = {name: _document_value(name, kind) for name, kind in inferred.items()}
-        index.storage.write(orders.withColumns(typed), index.name, mode="append")
+    fields = data_lines(spark, pattern).select(raw_fields(F.col("line_text"), ";").alias("fields"))
+    orders = fields.select(
+        [field_value(F.col("fields"), at).alias(name) for at, name in enumerate(FIELD_TYPES)]
+    )
+    figures = [name for name, kind in FIELD_TYPES.items() if kind in ("bigint", "double")]
+    inferred = infer_types(orders, figures)
+    typed = {name: _document_value(name, kind) for name, kind in inferred.items()}
+    index.storage.write(orders.withColumns(typed), index.name, mode="append")
 
 
 def _document_value(name: str, inferred: str) -> Column:

@@ -122,7 +122,7 @@ def unit_lists(lines: DataFrame) -> DataFrame:
 
 
 def export_as_text(orders: DataFrame, folder: str, single_file: bool = False) -> DataFrame:
-    """Overwrite a folder with one line ``(city,state,orderid)`` per order, and return its lines."""
+    """Write one line ``(city,state,orderid)`` per order to a new folder, and return its lines."""
     line = tuple_text(F.col("city"), F.col("state"), F.col("orderid"))
     write_lines(orders.select(F.translate(line, "\r\n", "  ")), folder, single_file=single_file)
     return read_lines(orders.sparkSession, folder).select("line_text")

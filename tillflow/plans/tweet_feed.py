@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillflow.filesystem import scratch_folder
 from tillflow.functions.strings import hashtags
 from tillflow.functions.times import QUARTER_HOUR_SECONDS, add_seconds, floor_time
 from tillflow.operators import graphs
@@ -45,7 +46,8 @@ def topics(tweets: DataFrame) -> DataFrame:
     baskets = tweets.select(
         F.col("status_id").alias("owner"), hashtags(F.col("tweet_text")).alias("items")
     )
-    members = graphs.connected_components(graphs.confirmed_links(baskets))
+    with scratch_folder(tweets.sparkSession, "hashtag-links") as scratch:
+        members = graphs.connected_components(graphs.confirmed_links(baskets, scratch))
     members = members.toDF("hashtag", "cluster_tag")
     tags = baskets.select(F.explode("items").alias("hashtag")).distinct()
     labelled = tags.join(members, "hashtag", "left").withColumn(

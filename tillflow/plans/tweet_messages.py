@@ -133,12 +133,17 @@ def kpi_columns(run_time: datetime) -> list[Column]:
     ]
 
 
-def kpi_per_tweet(records: DataFrame, run_time: datetime) -> DataFrame:
+def kpi_per_tweet(records: DataFrame, run_time: datetime, date_only: bool = False) -> DataFrame:
     """One row per tweet with the figures of its whole quarter hour, sorted by ``quarter_hour``.
 
     A quarter's rows are all alike, so they are made from its counts, without shuffling tweets.
+    With ``date_only`` the time of day is ignored, so each day's first quarter gets all its tweets.
     """
-    counts = sum_per_key(kpi_terms(records, F.lit(1).alias("rows")), ["quarter_start"])
+    terms = kpi_terms(records, F.lit(1).alias("rows"))
+    if date_only:
+        day = times.utc_day(F.col("quarter_start"))
+        terms = terms.withColumn("quarter_start", times.midnight(day))
+    counts = sum_per_key(terms, ["quarter_start"])
     figures = counts.select(*kpi_columns(run_time), "rows")
     return repeat_rows(figures, "rows", order=["quarter_hour", "event_day"])
 

@@ -95,8 +95,8 @@ def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
 
 
 def write_lines(lines: DataFrame, folder: str, *, single_file: bool = False) -> None:
-    """Overwrite a folder with UTF-8 text files, one line for each row of a one-column frame."""
-    _laid_out(lines, single_file).write.mode("overwrite").text(folder)
+    """Write a new folder of UTF-8 text files, one line for each row of a one-column frame."""
+    _laid_out(lines, single_file).write.text(folder)
 
 
 def write_orc(
@@ -107,13 +107,13 @@ def write_orc(
     direct_encoding_columns: Sequence[str] = (),
     dictionary_threshold: float = 1.0,
 ) -> None:
-    """Overwrite a folder with ORC files tuned for point lookups."""
+    """Write a new folder of ORC files tuned for point lookups."""
     options = {
         "orc.bloom.filter.columns": ",".join(bloom_filter_columns),
         "orc.dictionary.key.threshold": str(dictionary_threshold),
         "orc.column.encoding.direct": ",".join(direct_encoding_columns),
     }
-    rows.write.options(**options).orc(folder, mode="overwrite")
+    rows.write.options(**options).orc(folder)
 
 
 def _laid_out(rows: DataFrame, single_file: bool) -> DataFrame:

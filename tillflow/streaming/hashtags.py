@@ -59,21 +59,28 @@ class HashtagWindows:
         uses = self._uses(tweets).withWatermark("received_at", f"{wait_seconds} seconds")
         return self._per_window(uses, "received_at", F.count("*"))
 
+    def contents(self, tweets: DataFrame) -> DataFrame:
+        """Each use of a hashtag, once for every window that holds it. This needs no state."""
+        placed = self._uses(tweets).select(self._window("received_at"), "hashtag", "status_id")
+        return _with_bounds(placed)
+
     def _uses(self, tweets: DataFrame) -> DataFrame:
         return with_hashtag(tweets.where(F.col("lang") == self.language))
 
+    def _window(self, time: str) -> Column:
+        return F.window(time, f"{self.length_seconds} seconds", f"{self.slide_seconds} seconds")
+
     def _per_window(self, rows: DataFrame, time: str, occurrences: Column) -> DataFrame:
-        window = F.window(time, f"{self.length_seconds} seconds", f"{self.slide_seconds} seconds")
-        return (
-            rows.groupBy(window, "hashtag")
-            .agg(occurrences.alias("occurrences"))
-            .select(
-                F.col("window.start").alias("window_start"),
-                F.col("window.end").alias("window_end"),
-                "hashtag",
-                "occurrences",
-            )
-        )
+        groups = rows.groupBy(self._window(time), "hashtag")
+        return _with_bounds(groups.agg(occurrences.alias("occurrences")))
+
+
+def _with_bounds(windowed: DataFrame) -> DataFrame:
+    return windowed.select(
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        *windowed.drop("window").columns,
+    )
 
 
 def with_hashtag(tweets: DataFrame) -> DataFrame:
@@ -98,3 +105,9 @@ def french_hashtag_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
     windows, folder = HashtagWindows(), new_work_folder(spark, "hashtag-windows")
     windows.follow(stream_table(spark, data_dir, "tweets"), folder)
     return windows.read(spark, folder)
+
+
+def sliding_3min_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The content of each three-minute window: which French tweets use which hashtags in it."""
+    contents = HashtagWindows().contents(stream_table(spark, data_dir, "tweets"))
+    return store_rows(contents, new_work_folder(spark, "window-contents"))

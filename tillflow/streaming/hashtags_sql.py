@@ -7,13 +7,17 @@ TWEET_HASHTAGS = f"""
 SELECT status_id, lang, hashtag, coalesce(lang = 'fr', false) AS is_french FROM ({HASHTAG_USES})
 """
 
-FRENCH_HASHTAG_WINDOW_JOB = f"""
-SELECT window_start, window_start + INTERVAL 3 MINUTE AS window_end, hashtag,
-       count(*) AS occurrences
+SLIDING_3MIN_HASHTAGS = f"""
+SELECT window_start, window_start + INTERVAL 3 MINUTE AS window_end, hashtag, status_id
 FROM (
-    SELECT hashtag,
+    SELECT hashtag, status_id,
            {sql.floor_time("received_at", 15)} - to_seconds(15 * unnest(range(12))) AS window_start
     FROM ({HASHTAG_USES}) WHERE lang = 'fr'
 )
-GROUP BY window_start, hashtag
+"""
+
+FRENCH_HASHTAG_WINDOW_JOB = f"""
+SELECT window_start, window_end, hashtag, count(*) AS occurrences
+FROM ({SLIDING_3MIN_HASHTAGS})
+GROUP BY window_start, window_end, hashtag
 """

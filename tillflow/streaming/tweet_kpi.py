@@ -113,7 +113,7 @@ def tweet_feed_to_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = stream_table(spark, data_dir, "tweets")
     tracked = tweet_relay.tracked(feed, tweet_relay.TRACKED_TERMS)
     relay_folder = filesystem.new_work_folder(spark, "feed-relay")
-    tweet_relay.relay(tweet_relay.json_messages(tracked), log, TWEET_TOPIC, relay_folder)
+    tweet_relay.relay(tracked, tweet_relay.json_messages, log, TWEET_TOPIC, relay_folder)
     folder = filesystem.new_work_folder(spark, "feed-kpi")
     follow_running_kpi(log.stream([TWEET_TOPIC]), folder)
     return running_kpi(spark, folder, REPORTING_TIME)

@@ -1,6 +1,6 @@
 """Relaying the live tweet feed to the message log."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillflow.filesystem import new_work_folder
 from tillflow.functions.strings import characters, contains_any
 from tillflow.operators.joins import count_by
+from tillflow.operators.layout import use_all_cores
 from tillflow.plans.tweet_messages import tweet_message
 from tillflow.sources.message_log import MessageLog, as_messages, empty_log, publish_with_retries
 from tillflow.sources.tables import stream_table
@@ -50,34 +51,40 @@ def element_messages(tweets: DataFrame) -> DataFrame:
         for key, elements in ((None, text), (FEED_KEY, everything))
     ]
     return (
-        tweets.select(F.inline(F.array(*flows)))
+        use_all_cores(tweets)
+        .select(F.inline(F.array(*flows)))
         .select("record_key", F.explode("elements").alias("record_value"))
         .dropna(subset="record_value")
     )
 
 
 def relay(
-    messages: DataFrame, log: MessageLog, topic: str, folder: str, pace: Pace = CATCH_UP
+    tweets: DataFrame,
+    to_messages: Callable[[DataFrame], DataFrame],
+    log: MessageLog,
+    topic: str,
+    folder: str,
+    pace: Pace = CATCH_UP,
 ) -> None:
-    """Publish a stream of messages to a topic, batch by batch. Empty batches publish nothing."""
+    """Publish a stream of tweets to a topic, batch by batch. Empty batches publish nothing."""
 
     def publish(batch: MicroBatch) -> None:
-        publish_with_retries(log, batch.rows, topic, batch.key)
+        publish_with_retries(log, to_messages(batch.rows), topic, batch.key)
 
-    run_stream(messages, publish, folder, pace)
+    run_stream(tweets, publish, folder, pace)
 
 
 def tweet_relay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of a new topic to which the text of every tracked tweet was relayed."""
     log = empty_log(spark)
     tweets = tracked(stream_table(spark, data_dir, "tweets"), TRACKED_TERMS)
-    relay(text_messages(tweets), log, TEXT_TOPIC, new_work_folder(spark, "text-relay"))
+    relay(tweets, text_messages, log, TEXT_TOPIC, new_work_folder(spark, "text-relay"))
     return log.read([TEXT_TOPIC]).select("topic", "record_key", "record_value")
 
 
 def tweet_elements_relay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each message occurs in a new topic to which all tweets' elements were relayed."""
     log = empty_log(spark)
-    messages = element_messages(stream_table(spark, data_dir, "tweets"))
-    relay(messages, log, ELEMENT_TOPIC, new_work_folder(spark, "element-relay"))
+    tweets = stream_table(spark, data_dir, "tweets")
+    relay(tweets, element_messages, log, ELEMENT_TOPIC, new_work_folder(spark, "element-relay"))
     return count_by(log.read([ELEMENT_TOPIC]), ["record_key", "record_value"], "message_count")
