@@ -43,6 +43,8 @@ def test_credentials_come_from_the_environment_when_they_are_needed(spark, monke
     assert settings.database().options == {"user": "someone", "password": "made-${UP}"}
 
 
-def test_kafka_options_select_the_kafka_log(spark):
-    options = {"kafka.bootstrap.servers": "broker.example:9093"}
-    assert Settings({"log": {"kafka": options}}).message_log(spark) == KafkaLog(spark, options)
+def test_kafka_options_select_the_kafka_log_however_they_are_quoted(spark, tmp_path):
+    path = tmp_path / "settings.toml"
+    path.write_text('[log.kafka]\nkafka.bootstrap.servers = "broker.example"\n"kafka.acks" = "1"')
+    options = {"kafka.bootstrap.servers": "broker.example", "kafka.acks": "1"}
+    assert Settings.load(str(path)).message_log(spark) == KafkaLog(spark, options)

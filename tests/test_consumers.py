@@ -147,6 +147,14 @@ def test_silence_is_noticed_inside_a_batch_too(log, run_once, tmp_path, seconds,
     assert (tmp_path / "job" / log_monitor.NOTICE_FILE).exists() == noticed
 
 
+def test_silence_between_runs_is_noticed_but_a_late_record_is_none(log, run_once, tmp_path):
+    for seconds, noticed in [([6000], False), ([0, 6600], False), ([7800], True)]:
+        for second in seconds:
+            arrive(log, "tweets", second, seconds=second)
+        run_once("follow", result="silences")
+        assert (tmp_path / "job" / log_monitor.NOTICE_FILE).exists() == noticed
+
+
 def test_a_changed_order_leaves_its_former_city(spark, log, run_once, tmp_path):
     for offset, (city, seconds) in enumerate([("Lyon", 0), ("Nice", 20), ("late", 10)]):
         order = {"orderid": 1, "city": city, "numunit": 100, "totalprice": 1.005}

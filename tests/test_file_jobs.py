@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -52,6 +53,10 @@ def shop_files(tmp_path):
 
 
 def test_orders_report_overwrites_its_catalogue_table(spark, shop_files):
+    run_command("orders-report", **shop_files)
+    # A new process would find the files but not the table.
+    spark.sql("DROP TABLE report_orders")
+    assert data_files(Path(spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:")))
     for _ in range(2):
         run_command("orders-report", **shop_files)
     assert_rows(spark.table("report_orders"), [("MA", "Lyon", 2.0), (None, "Nice", None)])

@@ -15,7 +15,7 @@ from tillflow.operators.groups import sum_per_key, top_per_key
 from tillflow.operators.joins import attach, count_by, salted_join
 from tillflow.operators.layout import materialize
 from tillflow.sources.files import read_csv, write_csv
-from tillflow.sources.tables import SCHEMAS, read_table
+from tillflow.sources.tables import SCHEMAS, overwrite_catalogue_table, read_table
 
 SALES_VIEW = "sales"
 REPORT_TABLE = "report_orders"
@@ -116,13 +116,13 @@ def save_orders_report(
     """Overwrite a catalogue table with the sales per state and city, and return that table.
 
     Amounts are rounded to whole numbers line by line. The joined rows behind the report stay
-    available to SQL as the view ``sales``. Without a ``location`` the catalogue picks one.
+    available to SQL as the view ``sales``.
     """
     joined_sales(shop).createOrReplaceTempView(SALES_VIEW)
     report = sales_totals(shop, ["state", "city"], places=0).select(
         "state", "city", F.col("amount").cast("double").alias("commandes_totales")
     )
-    report.write.saveAsTable(table, mode="overwrite", **({"path": location} if location else {}))
+    overwrite_catalogue_table(report, table, location)
     return report.sparkSession.table(table)
 
 

@@ -1,4 +1,4 @@
-"""The Parquet tables of a data folder, each stored as ``<name>.parquet`` (a file or a folder)."""
+"""Named tables. A data folder stores each of its own as ``<name>.parquet``, a file or a folder."""
 
 import posixpath
 
@@ -65,6 +65,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def overwrite_catalogue_table(rows: DataFrame, name: str, location: str | None = None) -> None:
+    """Save rows under a name in Spark's catalogue, by default in their database's folder.
+
+    The location is always stated. A catalogue without a metastore forgets its tables between
+    runs, and would refuse to create a managed table where the last run's files lie.
+    """
+    catalog = rows.sparkSession.catalog
+    if location is None:
+        database, _, table = name.rpartition(".")
+        folder = catalog.getDatabase(database or catalog.currentDatabase()).locationUri
+        location = posixpath.join(folder, table.lower())
+    rows.write.saveAsTable(name, mode="overwrite", path=location)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the data folder as a stream of the files that are added to it."""
     return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name])

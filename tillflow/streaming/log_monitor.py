@@ -68,16 +68,22 @@ def watch_for_silence(
 
     def record(batch: MicroBatch) -> None:
         table.upsert(batch.rows, batch.id)
-        # A batch that catches up spans many periods, and may skip some.
-        span = F.max("period_no") - F.min("period_no") + 1
-        (unbroken,) = table.versions(since=batch.id).agg(F.count("*") == span).first()
-        if not unbroken:
+        arrived, known = table.versions(since=batch.id), table.versions(before=batch.id)
+        if arrived.isEmpty() or _skips_a_period(arrived, known):
             notify()
 
     period_no = floor_quotient(F.unix_seconds("record_ts"), period_seconds)
     run_stream(records.select(period_no.alias("period_no")), record, folder, pace, notify)
 
 
+def _skips_a_period(arrived: DataFrame, known: DataFrame) -> bool:
+    """Whether a batch leaves a period empty after the newest known one. Late records don't."""
+    newest = known.agg(F.max("period_no"))
+    since = arrived.where(F.coalesce(F.col("period_no") > newest.scalar(), F.lit(True)))
+    span = F.max("period_no") - F.min("period_no") + 1
+    return bool(since.union(newest).agg(F.count("period_no") < span).first()[0])
+
+
 def silences(
     spark: SparkSession, folder: str, period_seconds: int = KPI_BATCH_SECONDS
 ) -> DataFrame:
