@@ -48,6 +48,11 @@ def empty_dir(tmp_path_factory) -> str:
     return odd_tables.write_folder(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def data_dirs(sample_dir, odd_dir, empty_dir) -> list[str]:
+    return [sample_dir, odd_dir, empty_dir]
+
+
 @pytest.fixture(params=["sample", "odd", "empty"])
 def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")

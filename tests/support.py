@@ -2,7 +2,8 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
@@ -64,6 +65,22 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(frame, rows)
 
 
+def assert_report_matches_sql(
+    spark: SparkSession, report: Callable, sql: str, data_dirs: Iterable[str]
+) -> None:
+    """Check a report on several data folders side by side, each in a session of its own."""
+
+    def check(data_dir: str) -> None:
+        try:
+            assert_matches_sql(report(spark.newSession(), data_dir), sql, data_dir)
+        except Exception as error:
+            error.add_note(f"on the tables in {data_dir}")
+            raise
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, data_dirs))
+
+
 def final_plan(frame: DataFrame) -> str:
     """Run a frame and list the operators that did run, those of subqueries included."""
     frame.collect()

@@ -4,10 +4,20 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_matches_sql, run_command
+from tests.support import assert_matches_sql, assert_rows, run_command
+from tillflow.functions.times import REPORTING_TIME
+from tillflow.plans.journeys import journey_catalogue
+from tillflow.plans.journeys_sql import JOURNEY_TTL_UPSERT_JOB
 from tillflow.plans.orders_sql import ORDER_SIZE_BANDS
 from tillflow.settings import Settings, SettingsError
+from tillflow.sources.batch_tables import Storage
 from tillflow.sources.message_log import KafkaLog
+from tillflow.sources.tables import table_path
+from tillflow.streaming.consumer import deliveries
+from tillflow.streaming.log_monitor_sql import BATCH_OFFSET_RANGES
+from tillflow.streaming.order_topic_sql import ORDER_TOPIC_UPSERT
+from tillflow.streaming.tweet_audience_sql import TWEET_DEPARTMENT_ACTIVITY
+from tillflow.streaming.tweet_kpi_sql import TWEET_KPI_RUNNING
 
 EXAMPLE = str(Path(__file__).parents[1] / "settings.example.toml")
 
@@ -19,6 +29,67 @@ def test_a_report_is_listed_and_runs_by_name(spark, sample_dir, tmp_path, capsys
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), ORDER_SIZE_BANDS, sample_dir)
 
 
+@pytest.fixture
+def on_odd_log(spark, odd_dir, tmp_path):
+    """Run a streaming command over the odd message log, and return a result that it keeps."""
+    settings = tmp_path / "settings.toml"
+    settings.write_text(f'log.path = "{table_path(odd_dir, "topic_records")}"')
+
+    def run(command, exported, **options):
+        run_command(command, "--once", settings=settings, output=tmp_path / "job", **options)
+        paths = {"folder": tmp_path / "job", "addresses": table_path(odd_dir, "addresses")}
+        paths["output"] = tmp_path / "out"
+        run_command("export-result", result=exported, run_time=REPORTING_TIME, **paths)
+        return spark.read.parquet(f"{tmp_path}/out")
+
+    return run
+
+
+@pytest.mark.parametrize(
+    "followed, exported, sql",
+    [
+        ("running-kpi", "running-kpi", TWEET_KPI_RUNNING),
+        ("postal-codes", "departments", TWEET_DEPARTMENT_ACTIVITY),
+        ("offset-ranges", "offset-ranges", BATCH_OFFSET_RANGES),
+    ],
+    ids=["running-kpi", "departments", "offset-ranges"],
+)
+def test_a_followed_result_can_be_exported(on_odd_log, odd_dir, followed, exported, sql):
+    assert_matches_sql(on_odd_log("follow", exported, result=followed), sql, odd_dir)
+
+
+def test_order_messages_are_merged_into_the_store(on_odd_log, odd_dir):
+    orders = on_odd_log("order-upsert", "orders", cells=table_path(odd_dir, "order_cells"))
+    assert_matches_sql(orders, ORDER_TOPIC_UPSERT, odd_dir)
+
+
+def test_published_orders_reach_a_consumer_once(spark, odd_dir, tmp_path):
+    settings = tmp_path / "settings.toml"
+    settings.write_text(f'log = {{ path = "{tmp_path}/log", partitions = 2 }}')
+    orders = table_path(odd_dir, "shop_orders")
+    for _ in range(2):
+        run_command("order-publish", orders=orders, batch_key="monday", settings=settings)
+    run_command("order-consumer", "--once", group="g", output=tmp_path / "job", settings=settings)
+    delivered = deliveries(spark, f"{tmp_path}/job").read()
+    assert delivered.count() == spark.read.parquet(orders).count()
+    assert_rows(delivered.select("partition_no").distinct(), [(0,), (1,)])
+
+
+def test_the_store_is_copied_and_its_files_listed(spark, odd_dir, tmp_path):
+    run_command("order-store-copy", cells=table_path(odd_dir, "order_cells"), root=tmp_path)
+    run_command("list-files", root=tmp_path / "default" / "table_orders", output=tmp_path / "out")
+    folders = spark.read.parquet(f"{tmp_path}/out").select("folder").distinct()
+    assert_rows(folders, [("region_no=0",), ("region_no=1",), ("region_no=2",)])
+
+
+def test_journeys_are_stored_in_the_format_of_the_settings(spark, odd_dir, tmp_path):
+    settings = tmp_path / "settings.toml"
+    settings.write_text(f'journeys = {{ path = "{tmp_path}/journeys", format = "orc" }}')
+    run_command("journey-load", writes=table_path(odd_dir, "journey_writes"), settings=settings)
+    alive = journey_catalogue(spark, f"{tmp_path}/journeys", Storage("orc")).read(REPORTING_TIME)
+    assert_matches_sql(alive.drop("write_id"), JOURNEY_TTL_UPSERT_JOB, odd_dir)
+
+
 def test_an_unknown_report_is_refused(spark, sample_dir):
     with pytest.raises(SystemExit, match="no report"):
         run_command("report", name="nothing", data_dir=sample_dir)

@@ -14,6 +14,7 @@ from tillflow.streaming import log_monitor, places, tweet_kpi
 from tillflow.streaming.consumer import Consumer, deliver_records, deliveries
 from tillflow.streaming.hashtags import HashtagWindows
 from tillflow.streaming.runner import Pace, run_stream
+from tillflow.streaming.tweet_quality import quarantine_tweets
 
 START = utc("2020-04-09 09:00")
 
@@ -164,6 +165,12 @@ def test_a_changed_order_leaves_its_former_city(spark, log, run_once, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/out"), [(None, "Nice", 1, 101.0)])
 
 
+def test_jobs_on_a_log_without_files_have_empty_results(spark, log, tmp_path):
+    assert quarantine_tweets(log.stream(), f"{tmp_path}/quarantine").isEmpty()
+    tweet_kpi.write_kpi_files(Consumer.of_group(log, "g", ["t"]), f"{tmp_path}/kpi", START)
+    assert tweet_kpi.kpi_rows(spark, f"{tmp_path}/kpi").isEmpty()
+
+
 def test_a_live_job_reports_idle_intervals_and_picks_up_new_input(spark, log, tmp_path):
     events = []
 

@@ -88,6 +88,11 @@ def test_product_equals_decimal_arithmetic(check, places):
     check(lambda x, y: numbers.rounded_product(x, y, places), cases, "x string, y string")
 
 
+def test_a_multiple_takes_the_price_as_it_is_written(check):
+    cases = {(100, 1.005): 101, (1, -2.5): -3, (3, 1e12 + 0.5): 3 * 10**12 + 2, (None, 1.0): None}
+    check(numbers.rounded_multiple, cases | {(2, 1e21): 2 * 10**21}, "x int, y double")
+
+
 def test_timestamps_need_a_valid_day_and_clock(check):
     cases = {"2012-02-29": utc("2012-02-29"), "2019-03-10 02:30:00": utc("2019-03-10 02:30")}
     refused = ["2011-02-29", "2011-1-5", "2011-01-05 24:00:00", "2011-01-05T10:00:00", "2011", ""]

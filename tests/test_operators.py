@@ -117,11 +117,11 @@ def test_dense_numbers_count_each_key_from_zero(spark):
         assert sorted(number for _, owner, number in found if owner == key) == list(range(count))
 
 
-def test_repeated_rows_are_sorted_and_shared_by_tasks(spark):
-    rows = inline_rows(spark, [("c", 1), ("b", 1_005), ("a", 0), (None, 2)], "key string, n bigint")
-    repeated = repeat_rows(rows, "n", order=["key"], chunk_rows=10)
-    assert rows_of(repeated) == [(None,)] * 2 + [("b",)] * 1_005 + [("c",)]
-    assert largest_task(repeated) < 1_005 or spark.sparkContext.defaultParallelism == 1
+def test_repeated_rows_are_sorted_and_shared_evenly(spark):
+    counts = [("c", 1), ("b", 50_001), ("a", 0), (None, 2)]
+    repeated = repeat_rows(inline_rows(spark, counts, "key string, n bigint"), "n", order=["key"])
+    assert rows_of(repeated) == [(None,)] * 2 + [("b",)] * 50_001 + [("c",)]
+    assert largest_task(repeated) < 2 * 50_001 / spark.sparkContext.defaultParallelism
 
 
 def test_only_one_complete_object_is_a_message(spark):

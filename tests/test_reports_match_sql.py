@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_report_matches_sql
 from tillflow.plans import (
     addresses,
     addresses_sql,
@@ -115,5 +115,5 @@ SQL_OF_REPORT = {
 
 
 @pytest.mark.parametrize("report", SQL_OF_REPORT)
-def test_report_matches_its_sql(spark, data_dir, report):
-    assert_matches_sql(report(spark, data_dir), SQL_OF_REPORT[report], data_dir)
+def test_report_matches_its_sql(spark, data_dirs, report):
+    assert_report_matches_sql(spark, report, SQL_OF_REPORT[report], data_dirs)

@@ -108,15 +108,14 @@ def invoice_load(
     full: bool = False,
 ) -> None:
     """Append a folder's new invoice files to a table, or replace its content with --full."""
-    if names:
-        lines = invoice_files.read_named(spark, folder, names)
-    else:
-        lines = invoice_files.read_by_position(spark, folder)
     stored = invoice_files.InvoiceTable(spark, table)
-    if full:
-        stored.replace(lines)
+    if not full:
+        names = names or stored.new_files_in(folder)
+        stored.append_new_files(invoice_files.read_named(spark, folder, names))
+    elif names:
+        stored.replace(invoice_files.read_named(spark, folder, names))
     else:
-        stored.append_new_files(lines)
+        stored.replace(invoice_files.read_by_position(spark, folder))
 
 
 def address_split(

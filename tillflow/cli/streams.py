@@ -211,6 +211,7 @@ def export_result(
     folder: str,
     output: str,
     addresses: str | None = None,
+    run_time: datetime | None = None,
     length_seconds: int = HashtagWindows.length_seconds,
     slide_seconds: int = HashtagWindows.slide_seconds,
 ) -> None:
@@ -227,7 +228,7 @@ def export_result(
 
     windows = HashtagWindows(length_seconds=length_seconds, slide_seconds=slide_seconds)
     readers = {
-        "running-kpi": partial(running_kpi, run_time=datetime.now(timezone.utc)),
+        "running-kpi": partial(running_kpi, run_time=run_time or datetime.now(timezone.utc)),
         "authors": tweet_audience.author_estimates,
         "departments": departments,
         "first-deliveries": tweet_quality.first_deliveries,

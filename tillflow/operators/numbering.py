@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tillflow import filesystem
 from tillflow.operators.layout import materialize
 
+_CHUNKS_PER_CORE = 1_000
+
 
 @contextmanager
 def dense_numbers(rows: DataFrame, key: str, name: str) -> Iterator[tuple[DataFrame, dict]]:
@@ -35,20 +37,21 @@ def dense_numbers(rows: DataFrame, key: str, name: str) -> Iterator[tuple[DataFr
         yield numbered, dict(runs.groupBy(key).sum("length").collect())
 
 
-def repeat_rows(
-    rows: DataFrame, times: str, order: Sequence[str], chunk_rows: int = 100_000
-) -> DataFrame:
+def repeat_rows(rows: DataFrame, times: str, order: Sequence[str]) -> DataFrame:
     """Emit each row as often as its column ``times`` says, sorted by ``order``.
 
-    Rows are cut into chunks and the chunks are spread before they are expanded. So only one row
-    per chunk is shuffled, and a row with billions of copies is shared by many tasks.
+    The copies are cut into chunks of equal size, which are spread before they are expanded. So
+    only one row per chunk is shuffled, and a row with most of the copies is shared by many tasks.
+    ``rows`` is read more than once and should be cheap to compute.
     """
     count, start = F.col(times), F.col("_start")
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    copies = F.array_repeat(F.lit(True), F.least(count - start, F.lit(chunk_rows)).cast("int"))
+    (total,) = rows.agg(F.sum(count)).first()
+    chunk = F.lit(1 + (total or 0) // (cores * _CHUNKS_PER_CORE))
+    copies = F.array_repeat(F.lit(True), F.least(count - start, chunk).cast("int"))
     return (
         rows.where(count > 0)
-        .withColumn("_start", F.explode(F.sequence(F.lit(0), count - 1, F.lit(chunk_rows))))
+        .withColumn("_start", F.explode(F.sequence(F.lit(0), count - 1, chunk)))
         .repartitionByRange(cores, *order, "_start")
         .withColumn("_copy", F.explode(copies))
         .drop(times, "_start", "_copy")

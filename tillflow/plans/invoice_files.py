@@ -93,14 +93,16 @@ class InvoiceTable:
 
     def append_new_files(self, lines: DataFrame) -> None:
         """A later load: add the lines of the files not loaded yet, all of them or none."""
-        names = filesystem.matching_names(self.spark, self.path, "load_no=*")
-        loads = [int(name.removeprefix("load_no=")) for name in names]
-        if loads:
-            reader = self.spark.read.schema("file_name string")
-            lines = lines.join(reader.parquet(*map(self._file_list, loads)), "file_name", "anti")
-        folder = self._load_folder(max(loads, default=0) + 1)
+        new_lines = lines.join(self._loaded_files(), "file_name", "anti")
+        folder = self._load_folder(max(self._loads(), default=0) + 1)
         with filesystem.atomic_folder(self.spark, folder) as draft:
-            lines.write.parquet(draft)
+            new_lines.write.parquet(draft)
+
+    def new_files_in(self, folder: str) -> list[str]:
+        """The names of a folder's files that are not loaded yet, so that only those are read."""
+        listing = self.spark.read.format("binaryFile").load(folder)
+        names = listing.select(F.substring_index("path", "/", -1).alias("file_name"))
+        return [name for (name,) in names.join(self._loaded_files(), "file_name", "anti").collect()]
 
     def read(self) -> DataFrame:
         """The stored lines, each with the ``load_no`` that stored it."""
@@ -113,6 +115,14 @@ class InvoiceTable:
             F.count("*").alias("line_count"), F.count_distinct("invoiceno").alias("invoice_count")
         )
 
+    def _loads(self) -> list[int]:
+        names = filesystem.matching_names(self.spark, self.path, "load_no=*")
+        return [int(name.removeprefix("load_no=")) for name in names]
+
+    def _loaded_files(self) -> DataFrame:
+        lists = [self._file_list(load_no) for load_no in self._loads()]
+        return self.spark.read.schema("file_name string").parquet(*lists)
+
     def _load_folder(self, load_no: int) -> str:
         return posixpath.join(self.path, f"load_no={load_no}")
 

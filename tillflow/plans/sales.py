@@ -21,10 +21,6 @@ SALES_VIEW = "sales"
 REPORT_TABLE = "report_orders"
 STATE_SALES_HEADING = "Ventes_par_département"
 
-_EXPORT_SCHEMA = (
-    "orderlineid bigint, zipcode string, productgroupname string, state string, state_sales double"
-)
-
 
 @dataclass(frozen=True)
 class Shop:
@@ -53,10 +49,16 @@ class Shop:
         return cls(typed_orders, read(lines).withColumns(ids), read(products))
 
 
-def joined_sales(shop: Shop) -> DataFrame:
-    """One row per matching line, order and product. The order's total is ``totalprice_order``."""
+def joined_sales(shop: Shop, salted: bool = True) -> DataFrame:
+    """One row per matching line, order and product. The order's total is ``totalprice_order``.
+
+    Salting looks for dominant orders right away; without it nothing runs until the rows are used.
+    """
     orders = shop.orders.withColumnRenamed("totalprice", "totalprice_order")
-    ordered = salted_join(shop.lines, orders, "orderid", salt_by="orderlineid")
+    if salted:
+        ordered = salted_join(shop.lines, orders, "orderid", salt_by="orderlineid")
+    else:
+        ordered = shop.lines.join(orders, "orderid")
     joined = ordered.join(shop.products, "productid")
     return joined.select(*dict.fromkeys(shop.lines.columns + orders.columns + joined.columns))
 
@@ -118,7 +120,7 @@ def save_orders_report(
     Amounts are rounded to whole numbers line by line. The joined rows behind the report stay
     available to SQL as the view ``sales``.
     """
-    joined_sales(shop).createOrReplaceTempView(SALES_VIEW)
+    joined_sales(shop, salted=False).createOrReplaceTempView(SALES_VIEW)
     report = sales_totals(shop, ["state", "city"], places=0).select(
         "state", "city", F.col("amount").cast("double").alias("commandes_totales")
     )
@@ -130,8 +132,7 @@ def export_state_sales(shop: Shop, folder: str, single_file: bool = False) -> Da
     """Overwrite a CSV folder with `lines_with_state_sales`, and return what it then holds."""
     export = lines_with_state_sales(shop).withColumnRenamed("state_sales", STATE_SALES_HEADING)
     write_csv(export, folder, single_file=single_file)
-    written = _EXPORT_SCHEMA.replace("state_sales", f"`{STATE_SALES_HEADING}`")
-    rows = read_csv(export.sparkSession, folder, written)
+    rows = read_csv(export.sparkSession, folder, export.schema)
     return rows.withColumnRenamed(STATE_SALES_HEADING, "state_sales")
 
 

@@ -10,7 +10,7 @@ from tillflow.functions import times
 from tillflow.functions.numbers import floor_quotient, percentage
 from tillflow.operators.groups import sum_per_key
 from tillflow.operators.json_messages import json_object, with_message
-from tillflow.operators.layout import once
+from tillflow.operators.layout import materialize, once
 from tillflow.operators.numbering import repeat_rows
 from tillflow.sources.message_log import archived_log
 
@@ -143,7 +143,7 @@ def kpi_per_tweet(records: DataFrame, run_time: datetime, date_only: bool = Fals
     if date_only:
         day = times.utc_day(F.col("quarter_start"))
         terms = terms.withColumn("quarter_start", times.midnight(day))
-    counts = sum_per_key(terms, ["quarter_start"])
+    counts = materialize(sum_per_key(terms, ["quarter_start"]))
     figures = counts.select(*kpi_columns(run_time), "rows")
     return repeat_rows(figures, "rows", order=["quarter_hour", "event_day"])
 
