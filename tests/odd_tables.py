@@ -104,7 +104,8 @@ class _Maker(random.Random):
 
     def order_lines(self):
         orders = [None, *range(1, 80), *[1] * 40, BIG_ID]
-        return self.rows(600, range(300), orders, PRODUCT_IDS, NUMBERS, NUMBERS[:-3])
+        line_ids = range(-(10**5), 10**6, 4_000)
+        return self.rows(600, line_ids, orders, PRODUCT_IDS, NUMBERS, NUMBERS[:-3])
 
     def products(self):
         return self.rows(25, PRODUCT_IDS, TEXTS, [None, "", "AR", "Él"], [None, "", "Y"])
@@ -162,7 +163,7 @@ class _Maker(random.Random):
             "Tweets": {"lang": ["fr"], "id": ids},
         }
         seconds = [0, 0, 14.999, 15, 599.999, 600, 900, 3000, 3000, 86_400]
-        offsets = [*range(60), *range(2**20 - 3, 2**20 + 3), 2**21, 2**42 - 1, 2**42, 2**60]
+        offsets = [*range(60), *range(2**22 - 3, 2**22 + 3), 2**23, 2**43 - 1, 2**43, 2**60]
         return [
             (topic, partition, offset, self.choice([None, "", "1"]), self.message(values), time)
             for topic, values in fields.items()
@@ -173,7 +174,7 @@ class _Maker(random.Random):
 
     def group_offsets(self):
         commits = [("a", "tweets", 0, 30), ("a", "tweets", 1, -5), ("a", "places", 0, 2**61)]
-        commits += [("b", "tweets", 0, 2**20), ("b", "tweets", 9, 3), ("b", "gone", 0, 1)]
+        commits += [("b", "tweets", 0, 2**22), ("b", "tweets", 9, 3), ("b", "gone", 0, 1)]
         commits += [("c", "tweets", 0, 30), ("A", "orderline", 1, 0)]
         return [(*commit, START) for commit in commits]
 

@@ -95,8 +95,9 @@ def test_difference_refuses_other_columns(spark, schema):
 
 def test_gaps_are_found_within_and_between_blocks(spark):
     draw = random.Random(3)
-    edges = [0, 64, 2**20, 2**21, 2**42, 2**43, -(2**42), 2**63 - 8, 8 - 2**63]
+    edges = [0, 64, 2**22, 2**23, 2**43, 2**44, -(2**43), 2**63 - 8, 8 - 2**63]
     rows = [(key, edge + draw.randint(-8, 7)) for key in ("a", None) for edge in edges * 9]
+    rows += [("a", value) for value in range(1_000, 1_400) if value != 1_216]
     expected = [
         (key, low + 1, high)
         for key in ("a", None)

@@ -44,6 +44,7 @@ def test_nothing_is_broadcast_or_gathered_when_no_table_is_small(spark, sample_d
         (sales.top_products_by_state, "numunits"),
         (addresses.commune_name_features, "nom_commume"),
         (log_health.consumer_lag, "record_offset"),
+        (log_health.offset_gaps, "record_offset"),
     ],
 )
 def test_the_large_table_is_scanned_once(spark, sample_dir, report, column):

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Neighbours are compared within blocks of 2**20 values, then of 2**42, then of all values.
-_BLOCK_BITS = (20, 42, None)
+# Neighbours are compared within blocks of 2**22 values, then of 2**43, then of all values.
+_BLOCK_BITS = (22, 43, None)
 
 
 def find_gaps(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -14,19 +14,44 @@ def find_gaps(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
     One window per key would sort a whole sequence in one task. Instead each block of values
     settles the gaps inside it and hands on only its lowest and highest value, to be compared with
-    those of the neighbouring blocks. No window ever holds more than about four million rows.
+    those of the neighbouring blocks. No window ever holds more than 2**21 rows.
     """
-    number = F.col(value).cast("bigint")
-    spans = rows.where(number.isNotNull()).select(*keys, number.alias("low"), number.alias("high"))
+    spans = _runs(rows, keys, F.col(value).cast("bigint"))
     gaps = None
     for bits in _BLOCK_BITS:
         block = [*keys, F.shiftright("low", bits)] if bits else list(keys)
         following = F.lead("low").over(Window.partitionBy(*block).orderBy("low"))
         found = (
             spans.withColumn("gap_until", following)
-            .where(F.try_subtract("gap_until", F.lit(1)) > F.col("high"))
+            .where(F.col("gap_until") - 1 > F.col("high"))
             .select(*keys, (F.col("high") + 1).alias("gap_from"), "gap_until")
         )
         gaps = found if gaps is None else gaps.union(found)
         spans = spans.groupBy(*block).agg(F.min("low").alias("low"), F.max("high").alias("high"))
     return gaps
+
+
+def _runs(rows: DataFrame, keys: Sequence[str], number: Column) -> DataFrame:
+    """The values as unbroken runs from ``low`` to ``high``.
+
+    Each 64 neighbouring values are packed into one bit mask before they are shuffled.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(63).cast("int"))
+    masks = (
+        rows.where(number.isNotNull())
+        .groupBy(*keys, number.bitwiseAND(-64).alias("base"))
+        .agg(F.bit_or(bit).alias("mask"))
+    )
+    mask = F.col("mask")
+    starts = mask.bitwiseAND(F.bitwise_not(F.shiftleft(mask, 1)))
+    ends = mask.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(mask, 1)))
+    return masks.withColumn("run", F.explode(F.sequence(F.lit(1), F.bit_count(starts)))).select(
+        *keys,
+        (F.col("base") + _nth_set_bit(starts, F.col("run"))).alias("low"),
+        (F.col("base") + _nth_set_bit(ends, F.col("run"))).alias("high"),
+    )
+
+
+def _nth_set_bit(mask: Column, n: Column) -> Column:
+    """The position of a mask's n-th lowest set bit, which is the number of bits below it."""
+    return F.length(F.call_function("substring_index", F.reverse(F.bin(mask)), F.lit("1"), n))

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.filesystem import new_work_folder
@@ -100,16 +100,16 @@ def value_quantiles(orders: DataFrame, accuracy: int = 2_000) -> DataFrame:
 def unit_lists(lines: DataFrame) -> DataFrame:
     """Each order's readable quantities as a list in line order, and values derived from it.
 
-    Copies of a line are counted before the shuffle and only expanded in the finished list. The
-    list itself is one value, so it is bounded by the size of a Spark row.
+    A huge order is sorted in pieces, by blocks of line ids, and only the bare quantities come
+    together at the end. The list is one value, so it is bounded by the size of a Spark row.
     """
     quantities = lines.select("orderid", "orderlineid", to_int(F.col("numunits")).alias("units"))
-    runs = count_by(quantities.dropna(subset=["orderid", "units"]), quantities.columns, "copies")
-    in_order = F.sort_array(F.collect_list(F.struct("orderlineid", "units", "copies")))
-    expanded = F.transform(in_order, lambda run: F.array_repeat(run.units, run.copies.cast("int")))
     return (
-        runs.groupBy("orderid")
-        .agg(F.flatten(expanded).alias("units"))
+        quantities.dropna(subset=["orderid", "units"])
+        .groupBy("orderid", F.shiftright("orderlineid", 16).alias("block"))
+        .agg(_units_sorted_by("orderlineid").alias("units"))
+        .groupBy("orderid")
+        .agg(F.flatten(_units_sorted_by("block")).alias("units"))
         .withColumns(
             {
                 "doubled": F.transform("units", lambda units: units.cast("bigint") * 2),
@@ -121,6 +121,10 @@ def unit_lists(lines: DataFrame) -> DataFrame:
     )
 
 
+def _units_sorted_by(position: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(position, "units")))["units"]
+
+
 def export_as_text(orders: DataFrame, folder: str, single_file: bool = False) -> DataFrame:
     """Write one line ``(city,state,orderid)`` per order to a new folder, and return its lines."""
     line = tuple_text(F.col("city"), F.col("state"), F.col("orderid"))
