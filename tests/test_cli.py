@@ -90,6 +90,19 @@ def test_journeys_are_stored_in_the_format_of_the_settings(spark, odd_dir, tmp_p
     assert_matches_sql(alive.drop("write_id"), JOURNEY_TTL_UPSERT_JOB, odd_dir)
 
 
+def test_transfer_appends_by_format_and_options(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("a|b\n1|x\n")
+    settings = tmp_path / "settings.toml"
+    settings.write_text(f"""
+        source.format = "csv"
+        source.options = {{ path = "{tmp_path}/in.csv", sep = "|", header = true }}
+        target = {{ format = "json", options.path = "{tmp_path}/out" }}
+    """)
+    for _ in range(2):
+        run_command("transfer", settings=settings)
+    assert_rows(spark.read.json(f"{tmp_path}/out"), [("1", "x")] * 2)
+
+
 def test_an_unknown_report_is_refused(spark, sample_dir):
     with pytest.raises(SystemExit, match="no report"):
         run_command("report", name="nothing", data_dir=sample_dir)

@@ -6,7 +6,9 @@ A command's keyword-only parameters are its options, and its docstring is its he
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+import signal
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from types import UnionType
 from typing import get_args, get_origin
@@ -26,19 +28,30 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         settings = Settings.load(settings_path) if settings_path else Settings()
         spark = build_session(f"tillflow {command.__name__}", master, settings.spark_conf())
-        command(spark, settings, **options)
+        with _ending_on_interrupt():
+            command(spark, settings, **options)
     except SettingsError as error:
         parser.error(str(error))
 
 
+@contextmanager
+def _ending_on_interrupt() -> Iterator[None]:
+    """Let Ctrl-C end the process. PySpark's own handler fails while a call to the JVM is open."""
+    previous = signal.signal(signal.SIGINT, signal.SIG_DFL)
+    try:
+        yield
+    finally:
+        signal.signal(signal.SIGINT, previous)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillflow", description="Run a batch or streaming job.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for module in (batch, streams):
         for name, function in vars(module).items():
-            if inspect.isfunction(function) and inspect.getmodule(function) is module:
-                if not name.startswith("_"):
-                    _add_command(commands, function)
+            is_own = inspect.isfunction(function) and inspect.getmodule(function) is module
+            if is_own and not name.startswith("_"):
+                _add_command(commands, function)
     return parser
 
 

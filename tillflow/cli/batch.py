@@ -198,3 +198,9 @@ def journey_load(
     storage = settings.storage("journeys", "parquet")
     catalogue = journeys.journey_catalogue(spark, settings.get("journeys", "path"), storage)
     catalogue.upsert(spark.read.schema(SCHEMAS["journey_writes"]).parquet(writes), ttl_seconds)
+
+
+def transfer(spark: SparkSession, settings: Settings) -> None:
+    """Append the rows of [source] to [target], each given by a connector's format and options."""
+    rows = settings.storage("source", "parquet").read(spark)
+    settings.storage("target", "parquet").write(rows, mode="append")

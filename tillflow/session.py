@@ -15,7 +15,7 @@ DEFAULTS = {
     # Let batches and iterations reuse the code generated for the ones before them.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python line of every expression costs more than running a small batch.
+    # Streams build their plans anew for each batch; spare them recording every Python line.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
