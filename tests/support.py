@@ -1,7 +1,8 @@
 """Helpers for building small frames and comparing results as bags of rows."""
 
 import math
-from collections import Counter
+import uuid
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -68,11 +69,14 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
 def assert_report_matches_sql(
     spark: SparkSession, report: Callable, sql: str, data_dirs: Iterable[str]
 ) -> None:
-    """Check a report on several data folders side by side, each in a session of its own."""
+    """Check a report on several folders side by side, each in its own session and database."""
 
     def check(data_dir: str) -> None:
+        session, database = spark.newSession(), f"test_{uuid.uuid4().hex}"
+        session.sql(f"CREATE DATABASE {database}")
+        session.catalog.setCurrentDatabase(database)
         try:
-            assert_matches_sql(report(spark.newSession(), data_dir), sql, data_dir)
+            assert_matches_sql(report(session, data_dir), sql, data_dir)
         except Exception as error:
             error.add_note(f"on the tables in {data_dir}")
             raise
@@ -81,6 +85,14 @@ def assert_report_matches_sql(
         list(pool.map(check, data_dirs))
 
 
+def assert_dense_offsets(records: DataFrame) -> None:
+    """Assert that the offsets of each partition run 0, 1, 2 and so on."""
+    offsets = defaultdict(list)
+    for partition, offset in rows_of(records.select("partition_no", "record_offset")):
+        offsets[partition].append(offset)
+    assert all(sorted(found) == list(range(len(found))) for found in offsets.values())
+
+
 def final_plan(frame: DataFrame) -> str:
     """Run a frame and list the operators that did run, those of subqueries included."""
     frame.collect()

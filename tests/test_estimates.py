@@ -2,7 +2,6 @@
 
 import json
 import random
-import re
 from bisect import bisect_left, bisect_right
 from collections import Counter
 
@@ -10,8 +9,16 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql, table_rows
-from tillflow.plans import customers, customers_sql, orders, retweets, texts
-from tillflow.plans.tweet_messages_sql import KEPT_TWEETS
+from tillflow.plans import (
+    customers,
+    customers_sql,
+    orders,
+    orders_sql,
+    retweets,
+    retweets_sql,
+    texts,
+    texts_sql,
+)
 from tillflow.sources.inline import inline_rows
 from tillflow.sources.message_log import ParquetLog
 from tillflow.streaming import tweet_audience, tweet_audience_sql
@@ -35,9 +42,7 @@ def assert_near_quantiles(values: list[float], estimates: list[float]) -> None:
 
 
 def test_quantiles_are_values_near_their_position(spark, data_dir):
-    prices = """SELECT state, list(totalprice ORDER BY totalprice) FROM shop_orders
-                WHERE isfinite(totalprice) GROUP BY state"""
-    values = dict(run_sql(prices, data_dir)[1])
+    values = dict(run_sql(orders_sql.SORTED_ORDER_VALUES, data_dir)[1])
     found = rows_of(orders.order_value_quantiles_approx(spark, data_dir))
     assert {row[0]: row[1] for row in found} == {state: len(v) for state, v in values.items()}
     for state, _, *estimates in found:
@@ -52,9 +57,8 @@ def test_quantiles_hold_when_many_sketches_are_merged(spark):
 
 
 def test_frequent_words_meet_their_bounds(spark, data_dir):
-    _, rows = run_sql("SELECT text FROM documents WHERE text IS NOT NULL", data_dir)
-    truth = Counter(word for (text,) in rows for word in re.findall("[^ \n]+", text))
-    total = truth.total()
+    truth = dict(run_sql(texts_sql.EXACT_WORD_COUNTS, data_dir)[1])
+    total = sum(truth.values())
     found = rows_of(texts.frequent_words_approx(spark, data_dir))
     assert {word for word in truth if truth[word] >= 0.001 * total} <= {row[0] for row in found}
     for word, estimate, total_words in found:
@@ -111,16 +115,13 @@ def test_fewer_kinds_of_customer_than_segments(spark):
 
 
 def test_every_tweet_is_labelled_and_scored(spark, data_dir):
-    labels = f"""SELECT partition_no, record_offset, coalesce(retweetcount > 0, false) AS retweeted,
-                        coalesce(right(id, 1) IN ('0', '1'), false) AS held_out
-                 FROM ({KEPT_TWEETS})"""
     scored = retweets.retweet_model(spark, data_dir).where(F.col("score").between(0, 1))
-    assert_matches_sql(scored.drop("score"), labels, data_dir)
+    assert_matches_sql(scored.drop("score"), retweets_sql.TWEET_LABELS, data_dir)
 
 
 def test_model_ranks_held_out_tweets_as_well_as_followers_do(spark, sample_dir):
-    counts = f"SELECT partition_no, record_offset, coalesce(followerscount, 0) FROM ({KEPT_TWEETS})"
-    followers = {row[:2]: row[2] for row in run_sql(counts, sample_dir)[1]}
+    _, counts = run_sql(retweets_sql.FOLLOWER_COUNTS, sample_dir)
+    followers = {row[:2]: row[2] for row in counts}
     held_out = rows_of(retweets.retweet_model(spark, sample_dir).where("held_out"))
     by_model = area_under_curve([(row[2], row[4]) for row in held_out])
     by_followers = area_under_curve([(row[2], followers[row[:2]]) for row in held_out])

@@ -2,6 +2,7 @@
 
 import os
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,7 +85,7 @@ def test_listing_includes_empty_and_hidden_files(spark, tmp_path, scheme):
         os.utime(path, (0, utc("2020-04-09 10:00").timestamp()))
     (tmp_path / "nothing here").mkdir()
     expected = [
-        (folder, name, size, f"{scheme}{tmp_path}/{folder}/{name}", utc("2020-04-09 10:00"))
+        (folder, name, size, f"file:{tmp_path}/{folder}/{name}", utc("2020-04-09 10:00"))
         for (folder, name), size in sizes.items()
     ]
     assert_rows(list_folders(spark, f"{scheme}{tmp_path}"), expected)
@@ -111,3 +112,10 @@ def test_scratch_folders_are_shared_and_removed(spark):
         assert folder.startswith(spark.conf.get("spark.checkpoint.dir"))
         filesystem.write_text(spark, f"{folder}/note", "é")
     assert not Path(folder).exists()
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    session = Mock(conf={}, sparkContext=Mock(master=master, getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        filesystem.new_work_folder(session, "test")

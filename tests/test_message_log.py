@@ -1,15 +1,22 @@
 """Publishing to a log, and reading it back."""
 
 import json
-from collections import defaultdict
-from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_rows, data_files, rows_of, table_rows, utc
+from tests.support import (
+    assert_dense_offsets,
+    assert_matches_sql,
+    assert_rows,
+    data_files,
+    rows_of,
+    table_rows,
+    utc,
+)
 from tillflow.plans import order_messages, order_messages_sql
+from tillflow.sources import message_log
 from tillflow.sources.inline import inline_rows
 from tillflow.sources.message_log import KafkaLog, ParquetLog, as_messages, publish_with_retries
 
@@ -18,13 +25,6 @@ def numbers(spark, start, stop, key=None):
     return as_messages(spark.range(start, stop, 1, 4), F.col("id").cast("string"), key)
 
 
-def assert_dense_offsets(records):
-    offsets = defaultdict(list)
-    for partition, offset in rows_of(records.select("partition_no", "record_offset")):
-        offsets[partition].append(offset)
-    assert all(sorted(found) == list(range(len(found))) for found in offsets.values())
-
-
 def unreliable_log(spark, path, failures):
     """A log that stores each batch, but reports the first sends as failed."""
     errors = [ConnectionError("no acknowledgement")] * failures
@@ -87,6 +87,19 @@ def test_receipts_match_the_topic_after_three_lost_acknowledgements(spark, tmp_p
     assert_dense_offsets(receipts)
 
 
+def test_a_publisher_that_was_overtaken_numbers_its_batch_again(spark, tmp_path, monkeypatch):
+    def overtake(*arguments):
+        monkeypatch.undo()
+        log.publish(numbers(spark, 10, 20), "t", "other")
+        return message_log.dense_numbers(*arguments)
+
+    log = ParquetLog(spark, str(tmp_path))
+    monkeypatch.setattr(message_log, "dense_numbers", overtake)
+    publish_with_retries(log, numbers(spark, 0, 10), "t", "batch", pause_seconds=0)
+    assert log.read().count() == 20
+    assert_dense_offsets(log.read())
+
+
 def test_a_fourth_failure_is_reported(spark, tmp_path):
     log = unreliable_log(spark, tmp_path, failures=4)
     with pytest.raises(ConnectionError):
@@ -100,7 +113,7 @@ def test_order_messages_hold_the_eleven_fields_in_order(spark, data_dir):
         assert list(json.loads(value).items()) == list(zip(published.columns[3:], fields))
 
 
-def test_kafka_columns_are_mapped_both_ways(spark, tmp_path: Path):
+def test_kafka_columns_are_mapped_both_ways(spark, tmp_path):
     """Parquet files with the connector's columns stand in for a broker."""
     schema = (
         "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"

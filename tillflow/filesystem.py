@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path made absolute, with the scheme and authority of its file system."""
+    fs, location = _resolve(spark, path)
+    return fs.makeQualified(location).toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder, unless it exists."""
     fs, location = _resolve(spark, path)

@@ -2,6 +2,9 @@
 
 import math
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +24,6 @@ def frequent_words(texts: DataFrame, column: str, support: float, error: float)
     counters = math.ceil(1 / error)
 
     def summarize(batches):
-        import numpy as np
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
         schema = pa.schema([("word", pa.string()), ("uses", pa.int64())])
         summary, total = schema.empty_table(), 0
         for batch in batches:

@@ -58,9 +58,10 @@ def _degrees(links: DataFrame) -> DataFrame:
 
 def _next_ranks(ranks: DataFrame, sent: DataFrame, node_count: int, damping: float) -> DataFrame:
     unlinked = ranks.where("out_degree = 0").agg(F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
+    arriving = sent.select(F.col("target").alias("node"), "share")
     received = F.coalesce("received", F.lit(0.0)) + unlinked / node_count
     return (
-        ranks.unionByName(sent.select(F.col("target").alias("node"), "share"), True)
+        ranks.unionByName(arriving, allowMissingColumns=True)
         .groupBy("node")
         .agg(
             F.max("out_degree").alias("out_degree"),
@@ -159,10 +160,12 @@ def _cycles_led_by_item(members: DataFrame) -> DataFrame:
 
 def _cycles_led_by_basket(members: DataFrame) -> DataFrame:
     lower = F.expr("(other.size, other.basket) < (lead.size, lead.basket)")
+    # Items too popular for any basket to lead stay out of the join, hot ones included.
+    rare = members.where(F.col("uses") < members.agg(F.max("size")).scalar())
     common_items = (
         members.where("uses < size")
         .alias("lead")
-        .join(members.alias("other"), "item")
+        .join(rare.alias("other"), "item")
         .where(lower & (F.col("lead.owner") != F.col("other.owner")))
         .groupBy("lead.basket", "other.basket")
         .agg(F.collect_list("item").alias("items"))

@@ -50,12 +50,12 @@ def task_count(rows: DataFrame) -> int:
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan that is too small to be split, before costly per-row work.
 
-    A larger scan has enough splits of its own and is not shuffled.
+    A scan of more bytes or of more files has enough splits of its own, and is not shuffled.
     """
     if rows.isStreaming or estimated_bytes(rows) >= _BYTES_OF_A_SPLIT:
         return rows
     tasks = task_count(rows)
-    return rows.repartition(tasks) if tasks > 1 else rows
+    return rows.repartition(tasks) if tasks > max(1, len(rows.inputFiles())) else rows
 
 
 def once(value: Column) -> Column:

@@ -59,3 +59,10 @@ SELECT regexp_replace(
     '[\r\n]', ' ', 'g') AS line_text
 FROM shop_orders
 """
+
+SORTED_ORDER_VALUES = """
+SELECT state, list(totalprice ORDER BY totalprice) AS prices
+FROM shop_orders
+WHERE isfinite(totalprice)
+GROUP BY state
+"""

@@ -21,3 +21,9 @@ SELECT doc_id, line_no::INTEGER AS line_no, generate_subscripts(pieces, 1)::INTE
        unnest(pieces) AS word, 1 AS weight
 FROM (SELECT doc_id, line_no, {sql.words("line")} AS pieces FROM lines)
 """
+
+EXACT_WORD_COUNTS = r"""
+SELECT word, count(*) AS occurrences
+FROM (SELECT unnest(regexp_extract_all(text, '[^ \n]+')) AS word FROM documents)
+GROUP BY word
+"""

@@ -1,7 +1,12 @@
 """File listings as a table."""
 
+from urllib.parse import quote
+
+import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow import filesystem
 from tillflow.sources.inline import inline_rows
 
 LISTING_SCHEMA = (
@@ -15,31 +20,24 @@ def list_folders(spark: SparkSession, root: str) -> DataFrame:
     Spark's ``binaryFile`` source hides empty files and names that start with ``.`` or ``_``, which
     are the very files one looks for in a landing area. Arrow's file systems show them all.
     """
+    root = filesystem.qualified(spark, root)
 
     # The helpers are nested so that they travel with the tasks and need no installed package.
     def entries(location):
-        from pyarrow import fs
-
-        scheme, remote, path = location.partition("://")
-        if remote and scheme != "file":
-            authority, _, inside = path.partition("/")
-            system, base = fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{authority}")
-            path = f"{base.rstrip('/')}/{inside}"
+        if location.startswith("file:"):
+            system, path = fs.LocalFileSystem(), location.removeprefix("file:")
         else:
-            system, path = fs.LocalFileSystem(), path or location.removeprefix("file:")
+            uri = quote(location.replace("s3a://", "s3://", 1), safe=":/@")
+            system, path = fs.FileSystem.from_uri(uri)
         return system.get_file_info(fs.FileSelector(path))
 
     def folders_of(roots):
-        import pandas as pd
-
         for batch in roots:
             for location in batch["root"]:
                 names = [entry.base_name for entry in entries(location) if not entry.is_file]
                 yield pd.DataFrame({"folder": pd.Series(names, dtype=object)})
 
     def files_of(folders):
-        import pandas as pd
-
         for batch in folders:
             for folder in batch["folder"]:
                 location = f"{root.rstrip('/')}/{folder}"

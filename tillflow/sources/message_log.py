@@ -67,7 +67,8 @@ class ParquetLog:
         """Append a batch, all of it or nothing. Sending the same ``batch_key`` again adds nothing.
 
         Messages with equal keys share a partition and the others are dealt out in turn. Each
-        partition's offsets carry on without gaps, and a partition may be written by many tasks.
+        partition's offsets carry on without gaps. Many tasks may write one partition, so batches
+        keep their order but the messages within a batch need not.
         """
         if self._batch_folder(topic, batch_key):
             return
@@ -92,6 +93,8 @@ class ParquetLog:
             with filesystem.atomic_folder(self.spark, folder) as draft:
                 records.write.parquet(draft, compression=self.compression)
                 filesystem.write_text(self.spark, f"{draft}/{_END_OFFSETS}", json.dumps(ends))
+                if self._position(topic) != (sequence, starts):
+                    raise RuntimeError(f"another publisher has appended to {topic!r} meanwhile")
 
     def stored_batch(self, topic: str, batch_key: str) -> DataFrame:
         """The records that a batch was stored as; none unless it is stored."""

@@ -33,9 +33,9 @@ class Consumer:
     """Reads a log for the ``group_id`` and ``topic`` pairs in ``subscriptions``, in one pass.
 
     A group starts at its committed offsets, and where it has none at the ``start`` position. The
-    offsets are kept in the job's folder, or at ``offsets_path`` so that a later job can take the
-    group over. Like Spark's Kafka source, a job consults them only when it first starts: from
-    then on its checkpoint knows best.
+    offsets are kept in the job's folder, or at ``offsets_path`` so that another job can take the
+    group over once this one has caught up. Like Spark's Kafka source, a job consults them only
+    when it first starts: from then on its checkpoint knows best.
     """
 
     log: MessageLog
