@@ -1,5 +1,6 @@
 """The command line and the settings file."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from tillflow.functions.times import REPORTING_TIME
 from tillflow.plans.journeys import journey_catalogue
 from tillflow.plans.journeys_sql import JOURNEY_TTL_UPSERT_JOB
 from tillflow.plans.orders_sql import ORDER_SIZE_BANDS
+from tillflow.reports import all_reports
 from tillflow.settings import Settings, SettingsError
 from tillflow.sources.batch_tables import Storage
 from tillflow.sources.message_log import KafkaLog
@@ -19,7 +21,7 @@ from tillflow.streaming.order_topic_sql import ORDER_TOPIC_UPSERT
 from tillflow.streaming.tweet_audience_sql import TWEET_DEPARTMENT_ACTIVITY
 from tillflow.streaming.tweet_kpi_sql import TWEET_KPI_RUNNING
 
-EXAMPLE = str(Path(__file__).parents[1] / "settings.example.toml")
+ROOT = Path(__file__).parents[1]
 
 
 def test_a_report_is_listed_and_runs_by_name(spark, sample_dir, tmp_path, capsys):
@@ -32,11 +34,10 @@ def test_a_report_is_listed_and_runs_by_name(spark, sample_dir, tmp_path, capsys
 @pytest.fixture
 def on_odd_log(spark, odd_dir, tmp_path):
     """Run a streaming command over the odd message log, and return a result that it keeps."""
-    settings = tmp_path / "settings.toml"
-    settings.write_text(f'log.path = "{table_path(odd_dir, "topic_records")}"')
+    log = table_path(odd_dir, "topic_records")
 
     def run(command, exported, **options):
-        run_command(command, "--once", settings=settings, output=tmp_path / "job", **options)
+        run_command(command, "--once", log=log, output=tmp_path / "job", **options)
         paths = {"folder": tmp_path / "job", "addresses": table_path(odd_dir, "addresses")}
         paths["output"] = tmp_path / "out"
         run_command("export-result", result=exported, run_time=REPORTING_TIME, **paths)
@@ -103,6 +104,11 @@ def test_transfer_appends_by_format_and_options(spark, tmp_path):
     assert_rows(spark.read.json(f"{tmp_path}/out"), [("1", "x")] * 2)
 
 
+def test_every_report_is_documented():
+    listed = re.findall(r"^\| `(\w+)`", (ROOT / "docs" / "reports.md").read_text(), re.MULTILINE)
+    assert sorted(listed) == sorted(all_reports())
+
+
 def test_an_unknown_report_is_refused(spark, sample_dir):
     with pytest.raises(SystemExit, match="no report"):
         run_command("report", name="nothing", data_dir=sample_dir)
@@ -115,7 +121,7 @@ def test_a_missing_setting_is_named(spark, tmp_path, capsys):
 
 
 def test_credentials_come_from_the_environment_when_they_are_needed(spark, monkeypatch):
-    settings = Settings.load(EXAMPLE)
+    settings = Settings.load(str(ROOT / "settings.example.toml"))
     monkeypatch.delenv("DATABASE_USER", raising=False)
     assert settings.message_log(spark).partitions == 6
     assert "GROUP BY state, city" in settings.file_text("database", "summary_query")

@@ -31,11 +31,8 @@ def log(spark, tmp_path):
 
 @pytest.fixture
 def run_once(log, tmp_path):
-    settings = tmp_path / "settings.toml"
-    settings.write_text(f'log.path = "{log.path}"')
-
     def run(command, output="job", **options):
-        run_command(command, "--once", settings=settings, output=tmp_path / output, **options)
+        run_command(command, "--once", log=log.path, output=tmp_path / output, **options)
         return str(tmp_path / output)
 
     return run

@@ -22,11 +22,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     parser = _parser()
     options = vars(parser.parse_args(argv))
-    command, settings_path, master = (options.pop(key) for key in ("run", "settings", "master"))
+    command, settings_path, log, master = map(options.pop, ("run", "settings", "log", "master"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillflow").setLevel(logging.INFO)
     try:
         settings = Settings.load(settings_path) if settings_path else Settings()
+        if log:
+            settings = settings.with_log_folder(log)
         spark = build_session(f"tillflow {command.__name__}", master, settings.spark_conf())
         with _ending_on_interrupt():
             command(spark, settings, **options)
@@ -64,6 +66,7 @@ def _add_command(commands, function: Callable) -> None:
         if parameter.kind is parameter.KEYWORD_ONLY:
             parser.add_argument("--" + parameter.name.replace("_", "-"), **_option(parameter))
     parser.add_argument("--settings", metavar="FILE", help="TOML file of addresses and credentials")
+    parser.add_argument("--log", metavar="FOLDER", help="Parquet log to use in place of [log]'s")
     parser.add_argument("--master", help="Spark master, if spark-submit doesn't give one")
 
 

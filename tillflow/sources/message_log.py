@@ -45,7 +45,11 @@ class MessageLog(Protocol):
 
 @dataclass(frozen=True)
 class ParquetLog:
-    """A log kept as Parquet files at or below ``path``. A topic takes one publisher at a time."""
+    """A log kept as Parquet files at or below ``path``.
+
+    A topic takes one publisher at a time. One that was overtaken while writing fails and can send
+    again, but there is no lock against two that finish in the same instant.
+    """
 
     spark: SparkSession
     path: str
@@ -70,9 +74,9 @@ class ParquetLog:
         partition's offsets carry on without gaps. Many tasks may write one partition, so batches
         keep their order but the messages within a batch need not.
         """
+        sequence, starts = self._position(topic)
         if self._batch_folder(topic, batch_key):
             return
-        sequence, starts = self._position(topic)
         placed = messages.select(
             F.col("record_key").cast("string"), F.col("record_value").cast("string")
         ).withColumn("partition_no", self._partition_no())
