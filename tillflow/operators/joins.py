@@ -10,6 +10,7 @@ from tillflow.operators.layout import estimated_bytes
 
 _SAMPLED_ROWS_PER_SHARD = 100
 _MOST_SALTED_KEYS = 100
+_BYTES_OF_A_HASHED_ROW = 48
 
 
 def attach(rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -25,6 +26,15 @@ def attach(rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFram
     return rows.join(figures.withColumnsRenamed(theirs), same_key, "left").drop(*theirs.values())
 
 
+def broadcast_if_small(rows: DataFrame, most_bytes: int = 16 * 2**20) -> DataFrame:
+    """Mark stored rows for broadcast if they measure ``most_bytes`` or less; else they shuffle."""
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _BYTES_OF_A_HASHED_ROW
+    if estimated_bytes(rows) > most_bytes:
+        return rows
+    measured = rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(rows) if measured <= most_bytes else rows
+
+
 def salted_join(
     many: DataFrame, few: DataFrame, key: str, salt_by: str, rows_per_shard: int = 50_000
 ) -> DataFrame:

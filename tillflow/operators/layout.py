@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow import filesystem
+from tillflow.session import setting
 
 _BYTES_WORTH_A_TASK = 256 * 2**10
 _BYTES_OF_A_SPLIT = 128 * 2**20
@@ -28,11 +29,13 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write rows to shared storage and read them back, by default in a new work folder.
 
     This cuts lineage in a way that survives the loss of executors, freezes values that would
-    differ if computed again, and gives the optimizer the true size of the rows.
+    differ if computed again, and gives the optimizer the true size of the rows. The shuffle files
+    that led to them are freed at once, since nothing can read those again.
     """
     spark = rows.sparkSession
     path = posixpath.join(folder or filesystem.new_work_folder(spark, "table"), uuid.uuid4().hex)
-    rows.write.parquet(path)
+    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

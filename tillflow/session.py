@@ -1,9 +1,17 @@
 """Spark session set-up."""
 
-from collections.abc import Mapping
+import io
+import posixpath
+import zipfile
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from pathlib import Path
+from weakref import WeakSet
 
 from pyspark.sql import SparkSession
 
+from tillflow import filesystem
+
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -19,6 +27,8 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_contexts_with_package = WeakSet()
+
 
 def build_session(
     app_name: str = "tillflow", master: str | None = None, conf: Mapping[str, str] | None = None
@@ -28,3 +38,29 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a session setting another value for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors import this package, unless it was submitted as an archive already."""
+    package, context = Path(__file__).parent, spark.sparkContext
+    if context in _contexts_with_package or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    path = posixpath.join(filesystem.new_work_folder(spark, "package"), "tillflow-modules.zip")
+    filesystem.write_bytes(spark, path, content.getvalue())
+    context.addPyFile(filesystem.qualified(spark, path))
+    _contexts_with_package.add(context)
