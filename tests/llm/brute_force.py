@@ -77,7 +77,11 @@ def contamination(docs: list[tuple], items: list[tuple], window: int = 13) -> li
 
 def pattern_secrets(text: str | None) -> list[tuple[str, int, int]]:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
-    kinds = (("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24))
+    kinds = (
+        ("assign", assign, 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    )
     spans = [
         (kind, *match.span(group))
         for kind, pattern, group, least in kinds

@@ -96,7 +96,9 @@ class AttentionModel:
         tensors["output"][:] = 0
         tensors["bias"][:] = np.log(np.where(class_shares > 0, class_shares, 1))
 
-    def windows(self, ids: np.ndarray, bounds: np.ndarray, mixed: bool = False) -> Iterator[Windows]:
+    def windows(
+        self, ids: np.ndarray, bounds: np.ndarray, mixed: bool = False
+    ) -> Iterator[Windows]:
         """Overlapping windows that predict each id of each text, and then its end, exactly once."""
         window, stride = self.shape.window, self.shape.stride
         lengths, lead = np.diff(bounds), window - stride + 1

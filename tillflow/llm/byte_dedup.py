@@ -60,7 +60,8 @@ def remove_repeated_bytes(
             contested = _contested(variants, stretches, scratch)
             sizes = dict(contested.groupBy(crowded).agg(F.sum("size")).collect())
             shards = shard_count(docs, sizes.get(False, 0), shard_bytes)
-            found += [_copied(pieces, variants), _matched(contested.where(~crowded), length, shards)]
+            found.append(_copied(pieces, variants))
+            found.append(_matched(contested.where(~crowded), length, shards))
             stretches = contested.where(crowded).select(*_STRETCH, "text")
             reach = max(1, reach // _REACH_DIVISOR) if sizes.get(True) else 0
         spans = materialize(merged_spans(reduce(DataFrame.union, found), ROW_KEY))

@@ -53,7 +53,7 @@ class EncodedCorpus:
     def train(
         self, shape: Shape = Shape(), epochs: int = 1, steps: int = 3, rate: float = 0.02
     ) -> AttentionModel:
-        """Learn from every token of every row, averaging the tasks' weights ``steps`` times an epoch.
+        """Learn from every token, averaging the tasks' weights ``steps`` times an epoch.
 
         Repeated rows count each time. Without rows, all subwords are equally likely. The weights
         depend a little on how the rows are dealt to tasks.

@@ -28,14 +28,7 @@ from xxhash import xxh3_128_digest
 
 from tillflow import filesystem
 from tillflow.llm.arrays import bounds_of, ranges, row_sums, run_bounds
-from tillflow.llm.batches import (
-    Columns,
-    map_cogroups,
-    map_groups,
-    pack,
-    shard_count,
-    unpack,
-)
+from tillflow.llm.batches import Columns, map_cogroups, map_groups, pack, shard_count, unpack
 from tillflow.llm.documents import ROW_KEY, keyed_texts, with_keys, without_keys
 from tillflow.llm.incidence import Block, overlaps
 from tillflow.operators.graphs import connected_components
@@ -89,7 +82,8 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     Of rows with the same id and text any one stays. Rows without words all stay.
     """
     classes = near_duplicate_classes(docs, **options).where("n_shingles > 0")
-    keys = materialize(count_by(classes, [*ROW_KEY, "first"], "rows").where("rows > 1 OR NOT first"))
+    counted = count_by(classes, [*ROW_KEY, "first"], "rows")
+    keys = materialize(counted.where("rows > 1 OR NOT first"))
     kept, twins = without_keys(docs, keys), keys.where("first")
     if twins.isEmpty():
         return kept
@@ -109,7 +103,7 @@ def _matrix_rows(docs: DataFrame, words: int, least: Fraction, block_bytes: int)
 
 
 def _families(distinct: DataFrame, tile_rows: int, scratch: str) -> DataFrame:
-    """The rows that have kin, with their ``family``, its ``leader`` and its number of ``blocks``."""
+    """The rows that have kin, with their ``family``, its ``leader`` and its count of ``blocks``."""
     uses = distinct.select(F.col("node").alias("source"), F.explode("rarest").alias("column"))
     firsts = uses.groupBy("column").agg(F.min("source").alias("target"))
     kin = connected_components(attach(uses, firsts, ["column"])).toDF("node", "family")
@@ -150,7 +144,10 @@ def _links(members: DataFrame, least: Fraction, tile_rows: int, scratch: str) ->
         return links
     sizes = materialize(rest.groupBy("family").agg(_block_count(tile_rows).alias("open")), scratch)
     left = rest.join(sizes, "family").select(
-        *row, F.lit(True).alias("left"), own("open").alias("i"), F.explode(every("blocks")).alias("j")
+        *row,
+        F.lit(True).alias("left"),
+        own("open").alias("i"),
+        F.explode(every("blocks")).alias("j"),
     )
     right = large.join(sizes, "family").select(
         *row, F.lit(False), F.explode(every("open")), own("blocks")
@@ -182,7 +179,8 @@ def _count_block(words: int, bands: int, block: pa.Table) -> Columns:
     slots, counts = slots[runs[:-1]], np.diff(runs).clip(max=255).astype(np.uint8)
     bounds = run_bounds(slots >> 32)
     numbers = pa.repeat(block["block"][0], len(bounds) - 1)
-    return numbers, slots[bounds[:-1]] >> 32, pack(slots.astype("<u4"), bounds), pack(counts, bounds)
+    columns = pack(slots.astype("<u4"), bounds)
+    return numbers, slots[bounds[:-1]] >> 32, columns, pack(counts, bounds)
 
 
 def _total_band(band: pa.Table) -> Columns:

@@ -26,6 +26,7 @@ SEQUENCE_LENGTH = 4096
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _ISLANDS = "shard long, island int, sizes array<int>, population array<binary>, cost double"
+_ITEMS = "number long, size int, sequence_id long"
 _BYTES_READ_AT_ONCE = 4 * 2**20
 _ISLANDS_PER_TASK = 16
 
@@ -108,7 +109,7 @@ def _place(rows: DataFrame, count: int, capacity: int, effort: Evolution) -> Dat
         islands = map_groups(arrived.repartition(tasks, *keys), keys, breed, _ISLANDS)
     elite = F.struct("cost", F.col("population")[0].alias("packing"))
     best = islands.groupBy("shard").agg(F.min(elite)["packing"].alias("packing"))
-    items = map_batches(shards.join(best, "shard"), _bins, "number long, size int, sequence_id long")
+    items = map_batches(shards.join(best, "shard"), _bins, _ITEMS)
     in_order = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "number")
     offset = F.sum("size").over(in_order) - F.col("size")
     return items.select("number", "sequence_id", offset.alias("offset"))

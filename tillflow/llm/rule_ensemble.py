@@ -57,7 +57,7 @@ class RuleEnsemble:
         depth: int = 3,
         penalty: float = 0.001,
     ) -> "RuleEnsemble":
-        """Learn from labels 0 and 1. Without both, there is no rule and only their smoothed odds."""
+        """Learn from labels 0 and 1. Without both, the model is just their smoothed odds."""
         prior = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
         if len(np.unique(labels)) < 2:
             return cls(prior, {})

@@ -1,4 +1,4 @@
-"""A growing suffix index, kept as a logarithmic family of suffix arrays (Bentley and Saxe, 1980)."""
+"""A growing suffix index: a logarithmic family of suffix arrays (Bentley and Saxe, 1980)."""
 
 from typing import NamedTuple
 

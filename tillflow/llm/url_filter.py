@@ -95,8 +95,8 @@ def judge_urls(
     """The ``verdict`` on each row's ``url``, with its ``page_id``, ``host`` and ``path``.
 
     The longest fitting ``rule`` of the policy decides, and of equally long ones the first. Failing
-    that, the ``mined_rule`` of greatest ``confidence`` decides whose tokens the URL all has; ties go
-    to more support, then to blocking. A URL that nothing fits, a null one too, gets ``otherwise``.
+    that, the ``mined_rule`` of greatest ``confidence`` decides whose tokens the URL all has; ties
+    go to more support, then to blocking. A null URL, or one that nothing fits, gets ``otherwise``.
     """
     urls = pages.select(
         "page_id",

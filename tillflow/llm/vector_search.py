@@ -38,6 +38,7 @@ from tillflow.operators.layout import materialize
 _MOST_REGIONS = 1024
 _LEAST_TREE_SIZE = 1024
 _LARGEST_COMPONENT = 1e150
+_NO_FLOOR = {"floor": -np.inf, "floor_id": 0}
 _TREE = ["region", "tree"]
 _PLACED = "vec_id long, vector binary, region int, distance double"
 _PAGES = (
@@ -100,11 +101,11 @@ class VectorIndex:
         with filesystem.scratch_folder(queries.sparkSession, "vector-search") as scratch:
             queries = _usable(queries).withColumn("query_no", F.monotonically_increasing_id())
             queries = materialize(queries, scratch)
-            unbounded = queries.withColumns({"floor": F.lit(-np.inf), "floor_id": F.lit(0)})
+            unbounded = queries.withColumns({name: F.lit(low) for name, low in _NO_FLOOR.items()})
             first = materialize(self._visit(unbounded, True, k, block_size, scratch), scratch)
-            floors = _ranked(first).where(F.col("rank") == k)
-            floors = floors.select("query_no", "score", "vec_id").toDF("query_no", "floor", "floor_id")
-            bounded = queries.join(floors, "query_no", "left").fillna({"floor": -np.inf, "floor_id": 0})
+            last = _ranked(first).where(F.col("rank") == k).select("query_no", "score", "vec_id")
+            floors = last.toDF("query_no", *_NO_FLOOR)
+            bounded = queries.join(floors, "query_no", "left").fillna(_NO_FLOOR)
             hits = first.union(self._visit(bounded, False, k, block_size, scratch))
             best = _ranked(hits).where(F.col("rank") <= k)
             return materialize(best.select("query_id", "rank", "vec_id", "score"))
@@ -122,12 +123,12 @@ class VectorIndex:
             visits = visits.withColumn("tree", first_tree)
         else:
             visits = visits.withColumn("tree", F.explode(F.sequence(F.lit(0), tree_count - 1)))
-            visits = visits.where((F.col("region") != F.col("home")) | (F.col("tree") != first_tree))
+            visits = visits.where(F.expr("region != home") | (F.col("tree") != first_tree))
 
         loads = broadcast_if_small(materialize(count_by(visits, _TREE, "visitors"), scratch))
         blocks = F.ceil(F.col("visitors") / block_size)
-        visits = visits.join(loads, _TREE).withColumn("block", F.pmod(F.xxhash64("query_no"), blocks))
-        pages = self.pages.join(loads, _TREE)
+        visits, pages = visits.join(loads, _TREE), self.pages.join(loads, _TREE)
+        visits = visits.withColumn("block", F.pmod(F.xxhash64("query_no"), blocks))
         pages = pages.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
         search = partial(_search_tree, self.sphere, k)
         keys = [*_TREE, "block"]
