@@ -55,9 +55,12 @@ class RuleEnsemble:
         labels: np.ndarray,
         trees: int = 30,
         depth: int = 3,
-        penalty: float = 0.001,
+        penalty: float = 0.12,
     ) -> "RuleEnsemble":
-        """Learn from labels 0 and 1. Without both, the model is just their smoothed odds."""
+        """Learn from labels 0 and 1. Without both, the model is just their smoothed odds.
+
+        The lasso's ``penalty`` is divided by the root of the number of rows, as noise would be.
+        """
         prior = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
         if len(np.unique(labels)) < 2:
             return cls(prior, {})
@@ -67,7 +70,8 @@ class RuleEnsemble:
         rules = list(by_rows.values())
         columns = [np.ones(len(labels), bool), *(_holds(rule, features) for rule in rules)]
         # Longer rules cost a little more, so that of two which explain the same the simpler stays.
-        penalties = np.array([0, *(penalty * (1 + len(rule) / 10) for rule in rules)])
+        costs = np.array([0, *(1 + len(rule) / 10 for rule in rules)])
+        penalties = costs * penalty / np.sqrt(len(labels))
         intercept, *weights = _lasso(np.column_stack(columns), labels, penalties).tolist()
         return cls(intercept, {rule: weight for rule, weight in zip(rules, weights) if weight})
 
