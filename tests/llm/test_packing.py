@@ -19,7 +19,7 @@ from tillflow.llm.bin_evolution import Island
 from tillflow.llm.packing import Evolution, cut_pieces, pack_pieces, sequences
 from tillflow.llm.subwords import Encoder, default_tokenizer
 
-AWKWARD = [*" \n\x0b\x00\x01\x1c\x85\xa0'sAΣİ1.😀", "e\u0301", "\u0301", "<|endoftext|>", "word"]
+AWKWARD = [*" \n\x0b\x00\x01\x1c\x85\xa0'sJΣİ1.!😀", "e\u0301", "\u030c", "<|endoftext|>", "word"]
 
 
 def expected_pieces(docs, capacity):

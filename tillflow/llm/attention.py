@@ -46,9 +46,11 @@ class Shape:
 
     def split(self, flat: np.ndarray) -> dict[str, np.ndarray]:
         """Views of a flat vector as the weight matrices."""
-        shapes = self.tensors()
-        parts = np.split(flat, np.cumsum([rows * columns for rows, columns in shapes.values()]))
-        return {name: part.reshape(shape) for (name, shape), part in zip(shapes.items(), parts)}
+        views, start = {}, 0
+        for name, (rows, columns) in self.tensors().items():
+            views[name] = flat[start : start + rows * columns].reshape(rows, columns)
+            start += rows * columns
+        return views
 
 
 class Windows(NamedTuple):
@@ -64,11 +66,11 @@ class _Pass(NamedTuple):
 
     rows: np.ndarray
     read: np.ndarray
+    turned: np.ndarray
     asking: np.ndarray
     queries: np.ndarray
-    keys: np.ndarray
-    values: np.ndarray
     attention: np.ndarray
+    gathered: np.ndarray
     hidden: np.ndarray
     odds: np.ndarray
 
@@ -87,14 +89,16 @@ class AttentionModel:
         self._classes = (before * shape.classes).astype(int).clip(max=shape.classes - 1)[ranks]
         class_shares = np.bincount(self._classes, shares, shape.classes)
         self._within_class = np.log10(shares / class_shares[self._classes])
-        self._inhabited = (class_shares > 0).astype(np.float32)
+        self._ones = np.ones(shape.classes, np.float32)
+        # The usual root of the width lets so small a head fix on one place before it has learnt.
+        self._scale = 1 / shape.width
         self._causal = np.tri(shape.window, dtype=np.float32)[-shape.stride :]
 
         size = sum(rows * columns for rows, columns in shape.tensors().values())
         self.weights = np.random.default_rng(seed).normal(0, 0.2, size).astype(np.float32)
         tensors = shape.split(self.weights)
         tensors["output"][:] = 0
-        tensors["bias"][:] = np.log(np.where(class_shares > 0, class_shares, 1))
+        tensors["bias"][:] = np.log(class_shares + np.exp(-_LARGEST_LOGIT))
 
     def windows(
         self, ids: np.ndarray, bounds: np.ndarray, mixed: bool = False
@@ -123,7 +127,7 @@ class AttentionModel:
     def token_scores(self, batch: Windows) -> np.ndarray:
         """The log10 probability of each target, and 0 for padding."""
         odds = self._forward(batch.inputs).odds
-        of_class = odds.ravel()[self._target_cells(batch)] / (odds @ self._inhabited)
+        of_class = odds.ravel()[self._target_cells(batch)] / (odds @ self._ones)
         scores = np.log10(of_class).reshape(batch.real.shape) + self._within_class[batch.targets]
         return scores * batch.real
 
@@ -131,44 +135,50 @@ class AttentionModel:
         """The gradient of the mean cross-entropy of a batch, as a flat vector."""
         seen, w = self._forward(batch.inputs), self.shape.split(self.weights)
         share = (batch.real.ravel() / batch.real.sum()).astype(self.weights.dtype)
-        d_logits = seen.odds * np.outer(share / (seen.odds @ self._inhabited), self._inhabited)
+        d_logits = seen.odds * (share / (seen.odds @ self._ones))[:, None]
         d_logits.ravel()[self._target_cells(batch)] -= share
         d_hidden = (d_logits @ w["output"].T).reshape(seen.hidden.shape)
-        d_scores = d_hidden @ seen.values.mT * seen.attention
-        d_scores -= seen.attention * _spread_sums(d_scores)
-        d_queries, d_keys = d_scores @ seen.keys, d_scores.mT @ seen.queries
-        d_values = seen.attention.mT @ d_hidden
-        d_read = _times(d_keys, w["key"].T) + _times(d_values, w["value"].T)
-        d_read[:, -self.shape.stride :] += d_hidden + _times(d_queries, w["query"].T)
+        d_gathered = _times(d_hidden, w["value"].T)
+        d_scores = d_gathered @ seen.turned
+        d_scores -= _spread_sums(d_scores * seen.attention)
+        d_scores *= seen.attention
+        d_queries = d_scores @ seen.read
+        d_read = seen.attention.mT @ d_gathered
+        d_read += d_scores.mT @ seen.queries
+        d_read[:, -self.shape.stride :] += _times(d_queries, self._affinity(w).T) + d_hidden
+        d_affinity = _flat(seen.asking).T @ _flat(d_queries) * self._scale
 
         flat = np.empty_like(self.weights)
         d = self.shape.split(flat)
         for column, changes in enumerate(_flat(d_read).T):
             d["embedding"][:, column] = np.bincount(seen.rows, changes, self.shape.embeddings)
         d["position"][:] = d_read.sum(axis=0)
-        d["query"][:] = _flat(seen.asking).T @ _flat(d_queries)
-        d["key"][:] = _flat(seen.read).T @ _flat(d_keys)
-        d["value"][:] = _flat(seen.read).T @ _flat(d_values)
+        d["query"][:], d["key"][:] = d_affinity @ w["key"], d_affinity.T @ w["query"]
+        d["value"][:] = _flat(seen.gathered).T @ _flat(d_hidden)
         d["output"][:] = _flat(seen.hidden).T @ d_logits
         d["bias"][:] = np.ones_like(share) @ d_logits
         return flat
 
     def _forward(self, inputs: np.ndarray) -> _Pass:
+        """Masked attention, with keys folded into the queries and values projected afterwards."""
         w, rows = self.shape.split(self.weights), self._rows[inputs]
         read = w["embedding"].take(rows, axis=0)
         read += w["position"]
-        asking = np.ascontiguousarray(read[:, -self.shape.stride :])
-        queries = _times(asking, w["query"])
-        keys, values = _times(read, w["key"]), _times(read, w["value"])
-        attention = _odds(queries @ keys.mT)
+        turned, asking = read.mT.copy(), read[:, -self.shape.stride :].copy()
+        queries = _times(asking, self._affinity(w))
+        attention = _odds(queries @ turned)
         attention *= self._causal
         attention /= _spread_sums(attention)
-        hidden = attention @ values
+        gathered = attention @ read
+        hidden = _times(gathered, w["value"])
         hidden += asking
         logits = _flat(hidden) @ w["output"]
         logits += w["bias"]
         odds = _odds(logits)
-        return _Pass(rows.ravel(), read, asking, queries, keys, values, attention, hidden, odds)
+        return _Pass(rows.ravel(), read, turned, asking, queries, attention, gathered, hidden, odds)
+
+    def _affinity(self, w: dict[str, np.ndarray]) -> np.ndarray:
+        return w["query"] @ w["key"].T * self._scale
 
     def _target_cells(self, batch: Windows) -> np.ndarray:
         classes = self._classes[batch.targets].ravel()
@@ -198,7 +208,7 @@ def _flat(tensor: np.ndarray) -> np.ndarray:
 
 
 def _times(tensor: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    return (_flat(tensor) @ matrix).reshape(*tensor.shape[:-1], -1)
+    return (_flat(tensor) @ np.ascontiguousarray(matrix)).reshape(*tensor.shape[:-1], -1)
 
 
 def _spread_sums(tensor: np.ndarray) -> np.ndarray:

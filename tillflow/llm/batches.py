@@ -4,16 +4,17 @@ The functions given to the ``map_`` helpers return or yield columns in the order
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillflow.llm.arrays import portions
-from tillflow.session import ship_package
+from tillflow.session import setting, ship_package
 
 type Columns = Sequence[np.ndarray | pa.Array | list]
 type ArrowColumn = pa.Array | pa.ChunkedArray
@@ -29,6 +30,8 @@ def map_batches(
     def per_task(batches):
         for columns in function(batches):
             yield from pa.table(list(columns), schema=fields).to_batches()
+        # The worker lives on, and should not sit on this task's peak memory.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(per_task, schema)
 
@@ -65,6 +68,11 @@ def map_cogroups(
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(per_cogroup, schema)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Have the actions of a block send Python a few megabytes at a time, to bound its memory."""
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "7m")
+
+
 def shard_count(rows: DataFrame, total: int, per_shard: int) -> int:
     """Enough shards for ``total`` units, and smaller ones while cores would otherwise be idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

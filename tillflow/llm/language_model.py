@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.attention import Adam, AttentionModel, Shape
-from tillflow.llm.batches import Columns, map_batches, nest, pack, slices, unpack
+from tillflow.llm.batches import Columns, map_batches, nest, pack, slices, small_batches, unpack
 from tillflow.llm.documents import ROW_KEY, keyed_texts
 from tillflow.llm.subwords import encoder_for
 from tillflow.operators.layout import materialize
@@ -44,7 +44,8 @@ class EncodedCorpus:
         """Store the ids of every whole ``text``, given a tokenizer file. A null text is empty."""
         definition = Path(tokenizer).read_text(encoding="utf-8")
         rows = map_batches(keyed_texts(docs), partial(_encode, definition), _ENCODED)
-        return cls(materialize(rows, folder), encoder_for(definition).size)
+        with small_batches(docs.sparkSession):
+            return cls(materialize(rows, folder), encoder_for(definition).size)
 
     def where(self, condition: Column) -> "EncodedCorpus":
         """The documents that meet a condition on ``doc_id``."""

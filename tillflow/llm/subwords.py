@@ -1,26 +1,31 @@
 """Subword ids from a ``tokenizers`` file, looked up word by word.
 
 Most words of a corpus are repeats, so each worker remembers the ids of the words it has seen. That
-is exact for tokenizers that drop white space; any other tokenizer is given whole texts.
+is exact for tokenizers that drop white space, fold case and part letters from punctuation. Any
+other tokenizer fails a probe and is given whole texts.
 """
 
 import os
+import string
 from array import array
 from functools import lru_cache
-from itertools import batched, pairwise
+from itertools import batched, islice, pairwise
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tillflow.llm.arrays import bounds_of, ranges, row_sums
-from tillflow.llm.batches import ArrowColumn, unpack
-from tillflow.llm.words import split_words
+from tillflow.llm.arrays import bounds_of, ranges
+from tillflow.llm.batches import ArrowColumn, pack, unpack
+from tillflow.llm.words import among, split_words
 
 ID_TYPE = np.dtype("<u4")
-_MOST_REMEMBERED_WORDS = 700_000
+_MOST_REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED_WORD = 32
 _WORDS_PER_CALL = 128
 _DIVIDER = "\x01"
+_MARKS = b".,;:!?"
+_PROBE = f"One two,\n\nThree\t{_DIVIDER}  4 five. six; seven: eight! nine? "
 
 
 def default_tokenizer() -> str:
@@ -39,25 +44,31 @@ class Encoder:
         self._tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
         self.size = self._tokenizer.get_vocab_size()
-        probe = f"One two,\n\nthree\t{_DIVIDER}  4 "
-        whole, self._divider, *parts = self._ids([probe, _DIVIDER, *probe.split()])
-        self._by_word = whole == b"".join(parts) and len(self._divider) == ID_TYPE.itemsize
+        whole, self._divider = self._ids([_PROBE, _DIVIDER])
+        divisible = len(self._divider) == ID_TYPE.itemsize
+        self._by_word = divisible and self._encode_words(pa.array([_PROBE]))[0].tobytes() == whole
 
     def encode(self, texts: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text."""
-        if not self._by_word:
-            data, bounds = unpack(texts)
-            whole = [data[a:b].tobytes().decode(errors="replace") for a, b in pairwise(bounds)]
-            return _concatenated(self._ids(whole))
+        if self._by_word:
+            return self._encode_words(texts)
+        data, bounds = unpack(texts)
+        whole = [data[a:b].tobytes().decode(errors="replace") for a, b in pairwise(bounds)]
+        return _concatenated(self._ids(whole))
+
+    def _encode_words(self, texts: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts, lower=False)
         distinct, codes = words.encode()
-        ids, bounds = _concatenated(self._look_up(distinct.to_numpy(zero_copy_only=False)))
-        lengths = np.diff(bounds)[codes]
-        return ids[ranges(bounds[codes], lengths)], bounds_of(row_sums(lengths, words.bounds))
+        parts = _stems_and_marks(distinct).dictionary_encode()
+        found = _concatenated(self._look_up(parts.dictionary.to_numpy(zero_copy_only=False)))
+        ids, bounds = _take_rows(*found, parts.indices.to_numpy())
+        ids, bounds = _take_rows(ids, bounds[::2], codes)
+        return ids, bounds[words.bounds]
 
     def _look_up(self, words: np.ndarray) -> list[bytes]:
         if len(self._known) > _MOST_REMEMBERED_WORDS:
-            self._known.clear()
+            # Common words are met early, so the later half is the one to forget.
+            self._known = dict(islice(self._known.items(), _MOST_REMEMBERED_WORDS // 2))
         found = list(map(self._known.get, words))
         for places in batched((i for i, ids in enumerate(found) if ids is None), _WORDS_PER_CALL):
             new = [words[place].decode(errors="replace") for place in places]
@@ -86,6 +97,24 @@ def encoder_for(definition: str) -> Encoder:
     return Encoder(definition)
 
 
+def _stems_and_marks(words: pa.Array) -> pa.Array:
+    """Each word as two parts, so that ``Word`` and ``word,`` are looked up like ``word``."""
+    data, bounds = unpack(words)
+    data, starts, last = data.copy(), bounds[:-1], bounds[1:] - 1
+    letters = np.append(among(data.tobytes(), string.ascii_letters.encode()), False)
+    data[starts[letters[starts] & letters[starts + 1]]] |= ord("a") - ord("A")
+    marked = among(data[last].tobytes(), _MARKS) & letters[last - 1]
+    cuts = np.column_stack([starts, last + 1 - marked]).ravel()
+    return pack(data, np.append(cuts, len(data)))
+
+
+def _take_rows(
+    values: np.ndarray, bounds: np.ndarray, rows: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    lengths = np.diff(bounds)[rows]
+    return values[ranges(bounds[rows], lengths)], bounds_of(lengths)
+
+
 def _concatenated(rows: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.fromiter(map(len, rows), np.int64, len(rows)) // ID_TYPE.itemsize
     return np.frombuffer(b"".join(rows), ID_TYPE), bounds_of(lengths)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillflow import filesystem
 from tillflow.llm.arrays import bounds_of, row_sums
-from tillflow.llm.batches import Columns, map_batches, nest, slices
+from tillflow.llm.batches import Columns, map_batches, nest, slices, small_batches
 from tillflow.llm.documents import ROW_KEY, keyed_texts
 from tillflow.llm.words import split_words
 from tillflow.operators.layout import materialize
@@ -26,7 +26,7 @@ _PARTLY_SCORED = (
     "n_tokens long, n_known long, log_counts double, rare array<binary>"
 )
 _LONGEST_COMMON_WORD = 32
-_BYTES_READ_AT_ONCE = 8 * 2**20
+_BYTES_READ_AT_ONCE = 4 * 2**20
 
 
 def token_counts(docs: DataFrame) -> DataFrame:
@@ -43,7 +43,8 @@ def unigram_scores(docs: DataFrame, training: DataFrame, common_words: int = 2**
     number of distinct tokens. A null text is empty and has only its end. Repeated rows count each
     time. Without training rows every score is 0. ``common_words`` does not change the result.
     """
-    with filesystem.scratch_folder(docs.sparkSession, "unigrams") as scratch:
+    spark = docs.sparkSession
+    with filesystem.scratch_folder(spark, "unigrams") as scratch, small_batches(spark):
         counts = materialize(token_counts(training), scratch)
         total, distinct, common = _summary(counts, common_words)
         scored = map_batches(keyed_texts(docs), partial(_score_common, common), _PARTLY_SCORED)
