@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillflow.cli import main
 from tillflow.sources.inline import inline_rows
-from tillflow.sources.tables import SCHEMAS, table_path
+from tillflow.sources.tables import SCHEMAS
 
 
 def utc(text: str) -> datetime:
@@ -42,10 +42,9 @@ def evaluate(spark: SparkSession, expression: Column, schema: str, inputs: Itera
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for a query on a data folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(table_path(data_dir, name))
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         result = connection.sql(sql)
         return result.columns, [tuple(map(_plain, row)) for row in result.fetchall()]
 

@@ -2,17 +2,30 @@
 
 import json
 import logging
+import re
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_rows, data_files, run_command, table_rows, utc
+from tests.support import (
+    assert_rows,
+    data_files,
+    final_plan,
+    forget_last_commit,
+    rows_of,
+    run_command,
+    session_settings,
+    table_rows,
+    utc,
+)
+from tillflow.sources.files import write_csv
 from tillflow.sources.group_offsets import OffsetStore
 from tillflow.sources.message_log import ParquetLog
 from tillflow.streaming import log_monitor, places, tweet_kpi
 from tillflow.streaming.consumer import Consumer, deliver_records, deliveries
-from tillflow.streaming.hashtags import HashtagWindows
+from tillflow.streaming.hashtags import ClosingWindows, HashtagWindows
 from tillflow.streaming.runner import Pace, run_stream
 from tillflow.streaming.tweet_quality import quarantine_tweets
 
@@ -87,6 +100,75 @@ def test_a_new_job_takes_over_a_group_from_its_offsets(spark, log, run_once, tmp
     assert_rows(consume("fourth", "another group"), [(0, 0), (0, 1), (0, 2)])
 
 
+def test_no_commit_passes_records_that_still_wait(spark, log, tmp_path):
+    def stop_after_one(batch):
+        if batch.id:
+            raise OSError("disk full")
+
+    arrive(log, "t", *range(5, 10))
+    arrive(log, "t", *range(5))
+    file_by_file = replace(log, files_per_batch=1)
+    consumer = Consumer.of_group(file_by_file, "g", ["t"], offsets_path=f"{tmp_path}/offsets")
+    with pytest.raises(StreamingQueryException, match="disk full"):
+        consumer.run(stop_after_one, f"{tmp_path}/first")
+    deliver_records(consumer, f"{tmp_path}/second")
+    assert_rows(delivered(spark, f"{tmp_path}/second"), [(0, offset) for offset in range(10)])
+    assert_rows(committed(consumer.offsets(f"{tmp_path}/second")), [(0, 10)])
+
+
+def test_a_live_consumer_commits_after_its_backlog_and_after_each_batch(log, tmp_path):
+    consumer, folder, seen = Consumer.of_group(log, "g", ["t"]), f"{tmp_path}/job", []
+
+    def handle(batch):
+        seen.append(rows_of(committed(consumer.offsets(folder))))
+        if batch.id == 2:
+            raise InterruptedError("seen enough")
+        arrive(log, "t", batch.id + 1)
+
+    arrive(log, "t", 0)
+    with pytest.raises(StreamingQueryException, match="seen enough"):
+        consumer.run(handle, folder, Pace(batch_seconds=0.3, stop_after_seconds=120))
+    assert seen == [[], [(0, 1)], [(0, 2)]]
+
+
+def test_start_offsets_reach_the_scan_and_a_batch_is_read_once(spark, log, tmp_path):
+    arrive(log, "t", 3, 4)
+    consumer, plans = Consumer.of_group(log, "g", ["t"]), []
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(consumer.unread(log.read(), [("g", "t", 0, 4)]))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(record_offset,4\)", plan)
+    consumer.run(lambda batch: plans.append(final_plan(batch.rows.select("topic"))), str(tmp_path))
+    assert "InMemoryTableScan" in plans[0] and "ExistingRDD" not in plans[0]
+
+
+def test_a_backlog_of_many_batches_writes_each_kpi_row_once(spark, log, tmp_path, monkeypatch):
+    def counting_write(rows, *args, **options):
+        written.append(rows.count())
+        write_csv(rows, *args, **options)
+
+    written, folder = [], f"{tmp_path}/job"
+    monkeypatch.setattr(tweet_kpi, "write_csv", counting_write)
+    consumer = Consumer.of_group(replace(log, files_per_batch=1), "g", ["tweets"])
+    for offsets, seconds in ((range(8), 0), ([8], 600), ([], 0)):
+        for offset in offsets:
+            arrive(log, "tweets", offset, value='{"lang": "en", "id": 1}', seconds=seconds)
+        tweet_kpi.write_kpi_files(consumer, folder, START)
+    assert written == [8, 1]
+    assert_rows(tweet_kpi.kpi_rows(spark, folder).select("tweet_count"), [(8,)] * 8 + [(1,)])
+
+
+def test_kpi_files_and_report_can_carry_the_business_headings(log, tmp_path):
+    arrive(log, "tweets", 0, value='{"lang": "en"}')
+    flag, source = "--business-headings", {"log": log.path}
+    run_command("tweet-kpi", "--once", flag, group="g", output=tmp_path / "job", **source)
+    run_command("kpi-report", flag, output=tmp_path / "report", **source)
+    for folder in (tmp_path / "job" / "kpi", tmp_path / "report"):
+        assert data_files(folder)[0].read_text().splitlines()[0].endswith(
+            "Date de l'event,Quart d'heure de l'event,Nbre de Tweets par QH,"
+            "Nbre de Retweets par QH,Niveau de ReTweet (en %)"
+        )
+
+
 def test_latest_skips_only_what_has_no_commit_and_was_there(spark, log, run_once, tmp_path):
     store = OffsetStore(spark, f"{tmp_path}/job/offsets")
     commit = {"group_id": "g", "topic": "orderline", "partition_no": 0, "committed_offset": 1}
@@ -207,7 +289,10 @@ def test_windows_whose_length_is_no_multiple_of_their_slide(spark, run_once, tmp
 
 def test_closed_windows_wait_for_late_tweets_and_are_written_once(spark, run_once, tmp_path):
     shape = {"language": "de", "length_seconds": 60, "slide_seconds": 60, "close_after_seconds": 30}
-    for tweets in ([(0, "#a"), (80, "#b")], [(59, "#a"), (95, "#b")], [(1, "#a")]):
-        post(spark, tmp_path / "feed", *tweets)
+    for minute, tweets in enumerate([{0: "#a", 80: "#b"}, {59: "#a", 95: "#b"}, {1: "#a"}]):
+        shared = {"lang": "de", "received_at": at(60 * minute)}
+        rows = [shared | {"created_at": at(s), "tweet_text": text} for s, text in tweets.items()]
+        table_rows(spark, "tweets", *rows).write.parquet(f"{tmp_path}/feed", "append")
         folder = run_once("hashtag-windows", feed=tmp_path / "feed", **shape)
-    assert_rows(spark.read.parquet(f"{folder}/rows"), [(at(0), at(60), "#a", 2)])
+        forget_last_commit(folder)
+    assert_rows(ClosingWindows().read(spark, folder), [(at(0), at(60), "#a", 2)])

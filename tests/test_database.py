@@ -10,6 +10,7 @@ import pytest
 from tests.support import assert_rows, rows_of
 from tillflow.cli import main
 from tillflow.plans.database import snapshot_rows
+from tillflow.sources.inline import inline_rows
 from tillflow.sources.jdbc import Database
 from tillflow.sources.message_log import ParquetLog
 
@@ -23,8 +24,16 @@ ORDERS = [
     (50, "MA ", "Lyon ", -1.25, 2),
     (None, "MA", " Lyon", 0.495, 1),
     (2**53 + 1, None, None, None, 3),
+    (60, "NY", "vast", 2e16, 2),
+    (61, "NY", "near tie", 1.00499999999, 1),
+]
+TOTALS = [
+    ("MA", "Lyon", 199.0, 199.5),
+    ("MA", " Lyon", 1.0, 0.5),
+    (None, None, None, None),
+    ("NY", "vast", 4e16, 4e16),
+    ("NY", "near tie", 1.0, 1.0),
 ]
-TOTALS = [("MA", "Lyon", 199.0, 199.5), ("MA", " Lyon", 1.0, 0.5), (None, None, None, None)]
 INSERT_ORDERS = "INSERT INTO orders VALUES " + ", ".join(map(repr, ORDERS)).replace("None", "NULL")
 
 
@@ -76,10 +85,15 @@ def test_the_database_totals_its_orders(spark, settings, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/summary"), TOTALS)
 
 
-def test_the_query_for_other_databases_gives_the_same_totals():
+def test_the_query_for_other_databases_gives_the_same_totals(spark):
+    not_finite = [(70, "MA", "Lyon", float(price), 1) for price in ("nan", "inf", "-inf")]
+    schema = "orderid bigint, state string, city string, totalprice double, numunit int"
+    session = spark.newSession()
+    inline_rows(session, ORDERS + not_finite, schema).createTempView("orders")
+    sql = (files("tillflow.plans") / "order_totals_by_city.sql").read_text()
+    assert_rows(session.sql(sql), TOTALS)
     with duckdb.connect() as connection:
         connection.execute(f"{CREATE_ORDERS}; {INSERT_ORDERS}")
-        sql = (files("tillflow.plans") / "order_totals_by_city.sql").read_text()
         assert set(connection.sql(sql).fetchall()) == set(TOTALS)
 
 

@@ -6,7 +6,15 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_rows, data_files, rows_of, run_command, table_rows, utc
+from tests.support import (
+    assert_rows,
+    data_files,
+    rows_of,
+    run_command,
+    session_settings,
+    table_rows,
+    utc,
+)
 from tillflow.plans import invoice_files, invoices, orders, sales, texts
 from tillflow.plans.order_index import DocumentIndex, indexed_orders
 from tillflow.sources.files import read_lines
@@ -116,6 +124,19 @@ def test_folder_types_show_the_file_that_widens_them(spark, tmp_path):
     assert_rows(typed, [(1, 2.0), (2, None), (3, 2.5)])
 
 
+def test_typed_rows_are_stored_typed_and_shown_in_plain_forms(spark, tmp_path):
+    first = f"+01,{2**40},,text,+07,2011-01-02,-0.0,,,2011-01-02"
+    second = "-0,1,,007,.00001,,123456789,,,2011-01-02 03:04:05"
+    write(tmp_path / "in" / "a.csv", INVOICE_HEADER, first, second)
+    run_command("invoice-typed", folder=tmp_path / "in", output=tmp_path / "out")
+    shown = invoice_files.shown_as_text(spark.read.parquet(f"{tmp_path}/out"))
+    types = "int,bigint,string,string,double,date,double,string,string,timestamp"
+    assert sorted(",".join(value or "" for value in row) for row in rows_of(shown)) == [
+        f"a.csv,0,1,,007,0.00001,,123456789.0,,,2011-01-02 03:04:05,{types}",
+        f"a.csv,1,{2**40},,text,7.0,2011-01-02,0.0,,,2011-01-02 00:00:00,{types}",
+    ]
+
+
 def test_loads_remember_their_files_until_a_full_load(spark, tmp_path):
     def load(*flags):
         run_command("invoice-load", *flags, folder=tmp_path / "in", table=tmp_path / "table")
@@ -155,14 +176,20 @@ def test_each_department_gets_one_file_and_old_ones_go(spark, tmp_path):
     assert row == 'a;1;" rue; ""x"" ";06000;Nice;O+O;;;06;OpenData OSM'
 
 
-def test_only_an_oversized_department_gets_several_files(spark, tmp_path):
-    rows = [f"{code}-{n},,,{code},,,," for code, size in ((75, 200), (13, 20)) for n in range(size)]
+@pytest.mark.parametrize("flags", [[], ["--no-single-file"]])
+def test_a_large_department_gets_several_files_only_on_request(spark, tmp_path, flags):
+    rows = [f"{code}-{n},,,{code},,,," for code, size in ((13, 20), (75, 900)) for n in range(size)]
     source = write(tmp_path / "addresses.csv", "header", *rows)
-    run_command("address-split", source=source, destination=tmp_path / "out", rows_per_file=20)
+    tiny_tasks = {
+        "spark.sql.files.maxPartitionBytes": "2000",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2000",
+    }
+    with session_settings(spark, tiny_tasks):
+        run_command("address-split", *flags, source=source, destination=tmp_path / "out")
     assert len(data_files(tmp_path / "out" / "departement=13")) == 1
     paris = data_files(tmp_path / "out" / "departement=75")
-    assert len(paris) > 1
-    assert len(lines_of(tmp_path / "out" / "departement=75")) == 200 + len(paris)
+    assert (len(paris) > 1) == bool(flags)
+    assert len(lines_of(tmp_path / "out" / "departement=75")) == 900 + len(paris)
 
 
 def test_word_counts_are_saved_as_one_text_file(spark, tmp_path):

@@ -1,10 +1,13 @@
 """Reading, writing and listing files."""
 
 import os
+import random
+from collections import Counter
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.odd_tables import TEXTS
@@ -16,6 +19,7 @@ from tillflow.sources.listing import list_folders
 from tillflow.sources.raw_lines import data_lines
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "2000"}
+UNMERGED_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 SEVERAL_FILES_PER_TASK = {"spark.sql.files.openCostInBytes": "0"}
 
 
@@ -29,15 +33,52 @@ def test_csv_keeps_any_text_and_instant(spark, tmp_path, separator):
     assert_rows(found, [(first or None, time, last or None) for first, time, last in rows])
 
 
-@pytest.mark.parametrize("last_value, splits", [("x,y", True), ("x\ny", False), ("x\ry", False)])
-def test_a_large_csv_file_is_split_unless_a_field_spans_lines(spark, tmp_path, last_value, splits):
+@pytest.mark.parametrize("last_value", ["x,y", "x\ny", "x\ry"])
+def test_a_large_csv_file_is_split_whatever_its_fields_hold(spark, tmp_path, last_value):
     values = [f"value {number}" for number in range(1_000)] + [last_value]
     (tmp_path / "large.csv").write_text("n,v\n" + "".join(f'1,"{v}"\n' for v in values), newline="")
     (tmp_path / "small.csv").write_text('n,v\n2,"a\nb"\n')
-    with session_settings(spark, TINY_SPLITS):
-        found = files.read_csv(spark, str(tmp_path), with_file_name=True, split_above_bytes=100)
+    with session_settings(spark, TINY_SPLITS | UNMERGED_TASKS):
+        found = files.read_csv(spark, str(tmp_path), with_file_name=True)
         assert_rows(found, [("large.csv", "1", v) for v in values] + [("small.csv", "2", "a\nb")])
-        assert (len(set(rows_of(found.select(F.spark_partition_id())))) > 2) == splits
+        assert max(Counter(rows_of(found.select(F.spark_partition_id()))).values()) < 600
+
+
+@pytest.mark.parametrize("settings", [{}, {"spark.sql.files.maxPartitionBytes": "150"}])
+def test_records_are_the_same_wherever_a_file_is_cut(spark, tmp_path, settings):
+    draw, text = random.Random(0), '\r\nn,v\r\n1,x\ry\n2,12.5\r\n\n \n3,5" tall\nn,v\n'
+    rows = [("1", "x\ry"), ("2", "12.5"), (" ", None), ("3", '5" tall'), ("n", "v")]
+    for _ in range(150):
+        rows.append(["".join(draw.choices('a,"\n\n\r', k=draw.choice([1, 3, 30]))) for _ in "nv"])
+        quoted = ['"' + value.replace('"', '""') + '"' for value in rows[-1]]
+        text += ",".join(quoted) + draw.choice(["\n", "\r\n", "\n\n"])
+    (tmp_path / "mixed.csv").write_text(text + '4,"' + "line\n" * 200 + '"', newline="")
+    (tmp_path / "plain.csv").write_text("n,v\r\n5,a\r\n\r\n6,b\n", newline="")
+    with session_settings(spark, settings):
+        found = files.read_csv(spark, str(tmp_path), "n string, v string")
+        assert_rows(found, [*rows, ("4", "line\n" * 200), ("5", "a"), ("6", "b")])
+
+
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(",price,customer\n1,2.55,17850\n")
+    (tmp_path / "b.csv").write_text(",Customer,Price\n2,13047,3.39\n")
+    found = files.read_csv(spark, str(tmp_path)).select("_c0", "price", "customer")
+    assert_rows(found, [("1", "2.55", "17850"), ("2", "3.39", "13047")])
+    (tmp_path / "c.csv").write_text(",price,country\n3,1.00,Peru\n")
+    with pytest.raises(AnalysisException, match="customer"):
+        files.read_csv(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("pattern", ["", "/*", "/*.{txt,log}"])
+def test_no_file_is_lost_to_its_name(spark, tmp_path, pattern):
+    names = ["a.txt", "_b.txt", ".c.txt", "notes 10:30 +%41.txt", "~escaped~1~d.txt"]
+    for name in [*names, "_SUCCESS"]:
+        (tmp_path / name).write_text("header\nline\n")
+    (tmp_path / "_temporary").mkdir()
+    lines = files.read_lines(spark, f"{tmp_path}{pattern}").where("line_text = 'line'")
+    records = files.read_csv(spark, f"{tmp_path}{pattern}", with_file_name=True)
+    for found in (lines, records):
+        assert_rows(found, [(name, "line") for name in names])
 
 
 def test_lines_end_only_at_line_feeds(spark, tmp_path):

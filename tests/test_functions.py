@@ -4,7 +4,7 @@ import csv
 import io
 import random
 from datetime import date
-from decimal import ROUND_HALF_UP, Decimal, localcontext
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,36 +61,10 @@ def test_percentage_takes_exact_halves_up(check):
     check(numbers.percentage, cases, "x bigint, y bigint")
 
 
-def test_product_is_rounded_once_and_away_from_zero(check):
-    cases = {
-        ("1", "1.005"): Decimal("1.01"),
-        (" -1 ", "2.675"): Decimal("-2.68"),
-        ("1", "0.00499999999999999999999999999"): Decimal("0.00"),
-        ("4000000123", "9999999999.99"): Decimal("40000001229959999998.77"),
-        ("1." + "0" * 60, "2.5"): Decimal("2.50"),
-    }
-    unreadable = dict.fromkeys([("n/a", "1"), ("1", "12,50"), ("\t2", "1"), ("1", None)])
-    check(lambda x, y: numbers.rounded_product(x, y, 2), cases | unreadable, "x string, y string")
-
-
-@pytest.mark.parametrize("places", [0, 2, 3])
-def test_product_equals_decimal_arithmetic(check, places):
-    draw = random.Random(places)
-
-    def factor():
-        digits = draw.randint(-(10 ** draw.randint(1, 16)), 10 ** draw.randint(1, 16))
-        return f"{Decimal(digits).scaleb(-draw.randint(0, 8)):f}"
-
-    with localcontext(prec=80, rounding=ROUND_HALF_UP):
-        pairs = [(factor(), factor()) for _ in range(500)]
-        unit = Decimal(1).scaleb(-places)
-        cases = {(x, y): (Decimal(x) * Decimal(y)).quantize(unit) for x, y in pairs}
-    check(lambda x, y: numbers.rounded_product(x, y, places), cases, "x string, y string")
-
-
-def test_a_multiple_takes_the_price_as_it_is_written(check):
-    cases = {(100, 1.005): 101, (1, -2.5): -3, (3, 1e12 + 0.5): 3 * 10**12 + 2, (None, 1.0): None}
-    check(numbers.rounded_multiple, cases | {(2, 1e21): 2 * 10**21}, "x int, y double")
+def test_doubles_are_written_without_exponent(check):
+    finite = [0.0, 1.005, -2.5, 1e7, -12345678.5, 1e21, 1e-4, -2.5e-10]
+    texts = {x: f"{Decimal(repr(x)):f}" for x in finite} | {1e21: f"{10**21}.0"}
+    check(numbers.as_plain_decimal, texts | {float("inf"): None, None: None}, "x double")
 
 
 def test_timestamps_need_a_valid_day_and_clock(check):

@@ -12,9 +12,11 @@ from tests.support import (
     assert_rows,
     data_files,
     rows_of,
+    run_command,
     table_rows,
     utc,
 )
+from tillflow import filesystem
 from tillflow.plans import order_messages, order_messages_sql
 from tillflow.sources import message_log
 from tillflow.sources.inline import inline_rows
@@ -59,6 +61,28 @@ def test_one_key_is_written_by_many_tasks_and_compressed(spark, tmp_path):
     assert all(path.name.endswith(".zstd.parquet") for path in written)
 
 
+def test_publishing_lists_no_history_but_survives_a_stale_marker(spark, tmp_path, monkeypatch):
+    log = ParquetLog(spark, str(tmp_path))
+    log.publish(numbers(spark, 0, 9), "t", "first")
+    with monkeypatch.context() as patch:
+        patch.delattr(filesystem, "last_matching_name")
+        for key in ("second", "first"):
+            log.publish(numbers(spark, 9, 20), "t", key)
+    for marker in ("head", "key-third"):
+        filesystem.write_marker(spark, f"{tmp_path}/topic-t/_markers/{marker}", "0000000002=third")
+    log.publish(numbers(spark, 20, 30), "t", "third")
+    assert log.read().count() == 30
+    assert_dense_offsets(log.read())
+
+
+def test_the_publish_command_can_save_its_receipts(spark, odd_dir, tmp_path):
+    orders = f"{odd_dir}/shop_orders.parquet"
+    run_command("order-publish", orders=orders, log=tmp_path / "log", receipts=tmp_path / "out")
+    receipts = spark.read.parquet(f"{tmp_path}/out")
+    assert receipts.count() == spark.read.parquet(orders).count()
+    assert_dense_offsets(receipts)
+
+
 def test_an_empty_batch_publishes_nothing(spark, tmp_path):
     ParquetLog(spark, str(tmp_path)).publish(numbers(spark, 0, 0), "t", "batch")
     assert not list(tmp_path.iterdir())

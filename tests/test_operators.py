@@ -13,7 +13,7 @@ from tillflow.operators.diff import bag_difference
 from tillflow.operators.frequent_words import frequent_words
 from tillflow.operators.gaps import find_gaps
 from tillflow.operators.groups import latest_per_key, top_per_key
-from tillflow.operators.joins import attach, count_by, salted_join
+from tillflow.operators.joins import attach, broadcast_if_small, count_by, salted_join
 from tillflow.operators.json_messages import json_object, with_message
 from tillflow.operators.numbering import dense_numbers, repeat_rows
 from tillflow.sources.inline import inline_rows
@@ -139,6 +139,25 @@ def test_only_one_complete_object_is_a_message(spark):
     assert_rows(with_message(records, "n int, s string"), cases.items())
 
 
+def test_numbers_in_text_fields_keep_their_digits_and_no_tail_is_accepted(spark):
+    tokens = ["12345678.5", "0.0001", "1.50", "1.5", "-0", "1e2", "1E+999", "7"]
+    cases = {f'{{"n": 2.50, "id" : {token}}}': (token, 2.5) for token in tokens} | {
+        '{"id": "1.0", "other": {"id": 2.00}}': ("1.0", None),
+        '{"id":"7"},null] junk': None,
+        '{"id":"7"},{}] junk': None,
+    }
+    rows = inline_rows(spark, [(text,) for text in cases], "record_value string")
+    assert_rows(with_message(rows, "id string, n double"), cases.items())
+
+
+def test_only_measured_small_rows_are_marked_for_broadcast(spark):
+    small = layout.materialize(spark.range(1_000).withColumn("text", F.repeat(F.lit("x"), 1_000)))
+    with session_settings(spark, SHUFFLE_JOINS):
+        for most_bytes, expected in ((2_000_000, True), (500_000, False)):
+            joined = spark.range(5).join(broadcast_if_small(small, most_bytes), "id")
+            assert ("Broadcast" in final_plan(joined)) == expected
+
+
 def test_json_objects_keep_nulls_and_microseconds(spark):
     rows = inline_rows(spark, [(None, utc("2020-04-09 10:00:00.000001"))], "n int, t timestamp")
     assert_rows(rows.select(json_object("*")), [('{"n":null,"t":"2020-04-09T10:00:00.000001Z"}',)])

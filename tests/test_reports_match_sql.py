@@ -92,11 +92,13 @@ SQL_OF_REPORT = {
     tweet_feed.contributor_rank: tweet_feed_sql.CONTRIBUTOR_RANK,
     tweet_messages.tweets_parsed: tweet_messages_sql.TWEETS_PARSED,
     tweet_messages.kpi_quarter_hour: tweet_messages_sql.KPI_QUARTER_HOUR,
+    tweet_messages.kpi_daily_report_job: tweet_messages_sql.KPI_DAILY_REPORT_JOB,
     tweet_messages.tweet_lateness: tweet_messages_sql.TWEET_LATENESS,
     consumer.consumer_resume: consumer_sql.CONSUMER_RESUME,
     hashtags.tweet_hashtags: hashtags_sql.TWEET_HASHTAGS,
     hashtags.french_hashtag_window_job: hashtags_sql.FRENCH_HASHTAG_WINDOW_JOB,
     hashtags.sliding_3min_hashtags: hashtags_sql.SLIDING_3MIN_HASHTAGS,
+    hashtags.closed_hashtag_windows: hashtags_sql.CLOSED_HASHTAG_WINDOWS,
     log_monitor.batch_offset_ranges: log_monitor_sql.BATCH_OFFSET_RANGES,
     log_monitor.empty_batch_notices: log_monitor_sql.EMPTY_BATCH_NOTICES,
     order_topic.order_consumer_job: order_topic_sql.ORDER_CONSUMER_JOB,

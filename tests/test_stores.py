@@ -13,7 +13,7 @@ from tests.support import assert_matches_sql, assert_rows, rows_of, table_rows,
 from tillflow.operators.groups import sum_per_key
 from tillflow.plans import order_store, order_store_sql
 from tillflow.plans.journeys import journey_catalogue
-from tillflow.sources.batch_tables import AppendTable, KeyedTable, Storage
+from tillflow.sources.batch_tables import AppendTable, KeyedTable, Storage, looked_up_by
 from tillflow.sources.inline import inline_rows
 from tillflow.sources.wide_column import Catalogue, WideColumnTable
 
@@ -91,6 +91,32 @@ def test_rows_expire_exactly_and_never_uncover_older_writes(spark, tmp_path, sto
     assert list(tmp_path.rglob(f"*.{storage.format}"))
 
 
+def test_shedding_frees_expired_content_and_uncovers_no_older_write(spark, tmp_path):
+    def write(journey, days_ago, ttl_days):
+        row = {"journey_id": journey, "summary": "text", "written_at": NOW - timedelta(days_ago)}
+        catalogue.upsert(table_rows(spark, "journey_writes", row), ttl_days * 86_400)
+
+    catalogue = journey_catalogue(spark, str(tmp_path))
+    write("expired", days_ago=5, ttl_days=1)
+    write("live", days_ago=5, ttl_days=9)
+    freed = catalogue.shed_expired(NOW)
+    (kept,) = {str(path) for path in tmp_path.glob("batches-*")} - set(freed)
+    stored = spark.read.parquet(kept).select("journey_id", "summary")
+    assert_rows(stored, [("expired", None), ("live", "text")])
+    write("expired", days_ago=6, ttl_days=99)
+    assert_rows(catalogue.read(NOW).select("journey_id"), [("live",)])
+
+
+def test_a_look_up_reads_only_the_batches_that_hold_its_keys(spark, tmp_path):
+    table = counter(spark, tmp_path, storage=looked_up_by("key"))
+    for batch in range(4):
+        table.upsert(spark.range(batch, 4_000, 4).selectExpr("string(id) AS key", "1 AS n"))
+    found = table.versions().where(F.col("key").isin([str(key) for key in range(0, 4_000, 200)]))
+    assert len(found.collect()) == 20
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 1_000
+
+
 def test_typed_rows_survive_the_trip_through_cells(spark, tmp_path):
     rows = [(1, 2.5, NOW), (2, None, NOW), (3, 1e-9, None), (4, 1e22, None)]
     schema = "parcel bigint, weight double, seen timestamp"

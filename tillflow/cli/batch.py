@@ -8,11 +8,13 @@ from pyspark.sql import SparkSession
 
 from tillflow.plans import addresses, database, invoice_files, invoices, journeys, sales, texts
 from tillflow.plans.order_index import DocumentIndex, index_order_files
-from tillflow.plans.order_messages import ORDER_TOPIC, publish_orders
+from tillflow.plans.order_messages import ORDER_TOPIC, publish_acknowledged, publish_orders
 from tillflow.plans.order_store import ORDER_CATALOGUE, REGIONS
+from tillflow.plans.tweet_messages import TWEET_TOPIC, export_kpi_report
 from tillflow.reports import all_reports
 from tillflow.settings import Settings
 from tillflow.sources.listing import list_folders
+from tillflow.sources.message_log import ParquetLog
 from tillflow.sources.tables import SCHEMAS
 from tillflow.sources.wide_column import WideColumnTable
 
@@ -98,6 +100,11 @@ def invoice_types(spark: SparkSession, settings: Settings, *, folder: str, outpu
     invoice_files.infer_folder_types(spark, folder).write.parquet(output)
 
 
+def invoice_typed(spark: SparkSession, settings: Settings, *, folder: str, output: str) -> None:
+    """Save the lines of all invoice files under the types of their folder, as Parquet."""
+    invoice_files.load_typed(spark, folder, output)
+
+
 def invoice_load(
     spark: SparkSession,
     settings: Settings,
@@ -124,10 +131,10 @@ def address_split(
     *,
     source: str,
     destination: str,
-    rows_per_file: int = addresses.ROWS_PER_FILE,
+    single_file: bool = True,
 ) -> None:
     """Split the address file into one CSV folder per department."""
-    addresses.split_by_department(spark, source, destination, rows_per_file)
+    addresses.split_by_department(spark, source, destination, single_file)
 
 
 def word_count(
@@ -170,10 +177,34 @@ def order_publish(
     orders: str,
     topic: str = ORDER_TOPIC,
     batch_key: str | None = None,
+    receipts: str | None = None,
 ) -> None:
-    """Publish a Parquet table of orders as JSON messages to a topic of [log]."""
+    """Publish a Parquet table of orders as JSON messages to a topic of [log].
+
+    With --receipts each order's partition, offset and time are saved there as new Parquet files.
+    """
     rows = spark.read.schema(SCHEMAS["shop_orders"]).parquet(orders)
-    publish_orders(rows, settings.message_log(spark), topic, batch_key)
+    log = settings.message_log(spark)
+    if receipts is None:
+        publish_orders(rows, log, topic, batch_key)
+    elif isinstance(log, ParquetLog):
+        publish_acknowledged(rows, log, topic, batch_key).write.parquet(receipts)
+    else:
+        raise SystemExit("Spark's Kafka sink gives no receipts")
+
+
+def kpi_report(
+    spark: SparkSession,
+    settings: Settings,
+    *,
+    output: str,
+    topic: str = TWEET_TOPIC,
+    business_headings: bool = False,
+    run_time: datetime | None = None,
+) -> None:
+    """Export the tweet figures of a topic of [log] per day and quarter hour as CSV."""
+    records = settings.message_log(spark).read([topic])
+    export_kpi_report(records, output, run_time or datetime.now(timezone.utc), business_headings)
 
 
 def order_index(spark: SparkSession, settings: Settings, *, pattern: str) -> None:
@@ -186,9 +217,8 @@ def order_store_copy(
     spark: SparkSession, settings: Settings, *, cells: str, root: str, regions: int = REGIONS
 ) -> None:
     """Copy the newest version of the orders in a Parquet table of cells to a new store table."""
-    orders = ORDER_CATALOGUE.to_rows(spark.read.parquet(cells))
     table = WideColumnTable(spark, root, ORDER_CATALOGUE)
-    table.create(orders, regions, datetime.now(timezone.utc))
+    table.copy_from(spark.read.parquet(cells), regions, datetime.now(timezone.utc))
 
 
 def journey_load(
@@ -200,6 +230,16 @@ def journey_load(
     catalogue.upsert(spark.read.schema(SCHEMAS["journey_writes"]).parquet(writes), ttl_seconds)
 
 
+def journey_compact(
+    spark: SparkSession, settings: Settings, *, as_of: datetime | None = None
+) -> None:
+    """Rewrite the catalogue in [journeys] without expired content, and print the folders freed."""
+    storage = settings.storage("journeys", "parquet")
+    catalogue = journeys.journey_catalogue(spark, settings.get("journeys", "path"), storage)
+    for folder in catalogue.shed_expired(as_of or datetime.now(timezone.utc)):
+        print(folder)
+
+
 def transfer(spark: SparkSession, settings: Settings) -> None:
     """Append the rows of [source] to [target], each given by a connector's format and options."""
     rows = settings.storage("source", "parquet").read(spark)

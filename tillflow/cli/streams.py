@@ -16,9 +16,9 @@ from tillflow.sources.tables import SCHEMAS, stream_parquet
 from tillflow.streaming import log_monitor, order_topic, spool, tweet_audience, tweet_quality
 from tillflow.streaming import tweet_relay as relay
 from tillflow.streaming.consumer import Consumer, deliver_records
-from tillflow.streaming.hashtags import HashtagWindows
+from tillflow.streaming.hashtags import ClosingWindows, HashtagWindows
 from tillflow.streaming.places import PLACE_TOPIC, consume_places
-from tillflow.streaming.runner import CATCH_UP, Pace, store_rows
+from tillflow.streaming.runner import CATCH_UP, Pace
 from tillflow.streaming.tweet_kpi import follow_running_kpi, running_kpi, write_kpi_files
 
 # The results that need nothing but a stream of records, and the topics they follow by default.
@@ -50,12 +50,13 @@ def tweet_kpi(
     offsets: str | None = None,
     run_time: datetime | None = None,
     batch_seconds: int = KPI_BATCH_SECONDS,
+    business_headings: bool = False,
     once: bool = False,
 ) -> None:
     """Write quarter-hour tweet and retweet figures as CSV, a folder for each batch period."""
     consumer = _consumer(spark, settings, group, topics, start, offsets)
-    run_time = run_time or datetime.now(timezone.utc)
-    write_kpi_files(consumer, output, run_time, _pace(batch_seconds, once), batch_seconds)
+    run_time, pace = run_time or datetime.now(timezone.utc), _pace(batch_seconds, once)
+    write_kpi_files(consumer, output, run_time, pace, batch_seconds, business_headings)
 
 
 def place_consumer(
@@ -158,18 +159,20 @@ def hashtag_windows(
     length_seconds: int = HashtagWindows.length_seconds,
     slide_seconds: int = HashtagWindows.slide_seconds,
     close_after_seconds: int | None = None,
+    batch_seconds: int = ClosingWindows.batch_seconds,
     once: bool = False,
 ) -> None:
     """Count the hashtags of the tweets that land in a Parquet folder over sliding windows.
 
-    With --close-after-seconds each window is written once, that long after its end.
+    With --close-after-seconds the windows follow the time of writing, and each is appended once,
+    that long after its end.
     """
-    windows = HashtagWindows(language, length_seconds, slide_seconds)
-    tweets, pace = _feed(spark, feed), _pace(slide_seconds, once)
+    shape = (language, length_seconds, slide_seconds)
     if close_after_seconds is None:
-        windows.follow(tweets, output, pace)
+        windows = HashtagWindows(*shape)
     else:
-        store_rows(windows.closed(tweets, close_after_seconds), output, pace)
+        windows = ClosingWindows(*shape, batch_seconds, close_after_seconds)
+    windows.follow(_feed(spark, feed), output, _pace(batch_seconds, once))
 
 
 def spool_ingest(
@@ -185,7 +188,15 @@ def spool_ingest(
 ) -> None:
     """Publish the good lines of the invoice files that land in a folder to a topic of [log]."""
     watched = spool.Spool(spark, inbox, output, pattern)
-    spool.publish_invoices(watched, settings.message_log(spark), topic, _pace(batch_seconds, once))
+    spool.publish_lines(watched, settings.message_log(spark), topic, _pace(batch_seconds, once))
+
+
+def spool_load(
+    spark: SparkSession, settings: Settings, *, batch_seconds: float = 15, once: bool = False
+) -> None:
+    """Publish the good lines of the folder and typed layout in [spool] to a topic of [log]."""
+    watched, topic = spool.Spool.from_settings(spark, settings), settings.get("spool", "topic")
+    spool.publish_lines(watched, settings.message_log(spark), topic, _pace(batch_seconds, once))
 
 
 def spool_income(

@@ -1,14 +1,19 @@
 """Path operations on whichever file system Spark uses. No table data passes through here."""
 
+import json
 import posixpath
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import SparkSession
 
+_MOVES_AT_ONCE = 8
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
@@ -16,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is an existing folder."""
+    fs, location = _resolve(spark, path)
+    return fs.isDirectory(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A path made absolute, with the scheme and authority of its file system."""
     fs, location = _resolve(spark, path)
@@ -44,6 +55,22 @@ def last_matching_name(spark: SparkSession, folder: str, pattern: str) -> str |
     return entries[len(entries) - 1].getPath().getName() if entries else None
 
 
+def matching_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths of the folders that match a glob."""
+    fs, location = _resolve(spark, pattern)
+    entries = fs.globStatus(location) or []
+    return [entry.getPath().toString() for entry in entries if entry.isDirectory()]
+
+
+def entry_names(spark: SparkSession, folder: str) -> list[str]:
+    """All names in a folder, sorted. Unlike a glob this copes with colons in them."""
+    fs, location = _resolve(spark, folder)
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(fs.listStatus(location))
+    # One call fetches all paths, where asking each for its name would take two calls per file.
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(posixpath.basename(path) for path in joined.split("\0") if path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 control file."""
     fs, location = _resolve(spark, path)
@@ -69,16 +96,38 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def read_marker(spark: SparkSession, path: str) -> Any:
+    """The value of a JSON note that a job can do without: None if it is missing or half written."""
+    try:
+        return json.loads(read_text(spark, path)) if exists(spark, path) else None
+    except json.JSONDecodeError:
+        return None
+
+
+def write_marker(spark: SparkSession, path: str, value: Any) -> None:
+    """Leave a note for `read_marker`."""
+    write_text(spark, path, json.dumps(value))
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder. An existing target is never replaced."""
     fs, destination = _resolve(spark, target)
     if fs.exists(destination):
         raise FileExistsError(target)
     fs.mkdirs(destination.getParent())
+    # The local file system's checksum layer cannot spell the side file of a name with a colon.
+    if fs.getScheme() == "file" and ":" in posixpath.basename(source) + posixpath.basename(target):
+        fs = fs.getRaw()
     if not fs.rename(_hadoop_path(spark, source), destination):
         raise OSError(f"cannot move {source} to {target}")
 
 
+def move_all(spark: SparkSession, targets: Mapping[str, str]) -> None:
+    """`move` each source to its target, several at a time."""
+    with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+        list(pool.map(lambda route: move(spark, *route), targets.items()))
+
+
 @contextmanager
 def atomic_folder(spark: SparkSession, target: str) -> Iterator[str]:
     """Yield a hidden draft folder that becomes ``target`` once the block has succeeded.

@@ -1,4 +1,4 @@
-"""Strict splitting of one line of a separated file.
+"""Strict splitting of the text of separated files.
 
 A field that starts with a double quote runs to its closing quote, quotes inside it are doubled,
 and a backslash means nothing. Spark's CSV reader repairs broken lines silently; these expressions
@@ -30,6 +30,21 @@ def is_well_quoted(line: Column, separator: str) -> Column:
     return ~line.contains('"') | line.rlike(rf"\A{field}(?:{sep}{field})*+\z")
 
 
+def raw_records(text: Column, separator: str) -> Column:
+    """The records of a text that are not empty. A line feed outside quotes ends a record."""
+    sep = re.escape(separator)
+    field = rf'(?:"{_QUOTED_TEXT})?+[^{sep}\n]*+'
+    record = rf"\n(?!\r?(?:\n|\z))({field}(?:{sep}{field})*+)"
+    return F.regexp_extract_all(F.concat(F.lit("\n"), text), F.lit(record), 1)
+
+
+def ends_inside_quotes(text: Column, separator: str) -> Column:
+    """Whether a text of any number of lines ends in a quoted field that is still open."""
+    sep = re.escape(separator)
+    field = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^{sep}\n]*+'
+    return text.contains('"') & ~text.rlike(rf"\A{field}(?:[{sep}\n]{field})*+\z")
+
+
 def field_value(fields: Column, position: int) -> Column:
     """The text of the raw field at a position counted from 0; null if it is empty or missing."""
     raw = F.get(fields, position)

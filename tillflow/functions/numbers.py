@@ -1,8 +1,7 @@
-"""Strict parsing of numbers typed as text, and money arithmetic without binary rounding."""
+"""Strict parsing of numbers typed as text, and exact arithmetic on counts."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _PLAIN_DECIMAL = r"\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)\z"
@@ -61,40 +60,13 @@ def percentage(part: Column, whole: Column) -> Column:
     return F.when(whole > 0, hundredths / 100)
 
 
-def rounded_product(left: Column, right: Column, places: int) -> Column:
-    """Multiply two plain decimals given as text and round once, half away from zero.
-
-    Outer spaces are ignored; any other text gives null. Casting the factors to a fixed scale
-    would round them before they are multiplied, so their digits are multiplied as integers and
-    the point is put back afterwards. Only products of more than 38 significant digits fall back
-    to floating point. The result is a decimal, so that sums of it stay exact.
-    """
-    left, right = F.trim(left), F.trim(right)
-    digits = F.coalesce(
-        *(
-            F.try_multiply(_digits(left, width), _digits(right, width)).cast("string")
-            for width in ("bigint", "decimal(38,0)")
-        )
-    )
-    exact = F.concat(digits, F.lit("E-"), (_decimals(left) + _decimals(right)).cast("string"))
-    nearest = left.try_cast("double") * right.try_cast("double")
-    money = DecimalType(38, places)
-    return F.when(
-        is_plain_decimal(left) & is_plain_decimal(right),
-        F.coalesce(exact.try_cast(money), nearest.try_cast(money)),
-    )
-
-
-def rounded_multiple(count: Column, price: Column) -> Column:
-    """A 32-bit count times a double as it is written, rounded half away from zero to a whole."""
-    exact = F.round(count * price.try_cast("decimal(27,18)"))
-    large = F.round(count * price.try_cast("decimal(27,8)"))
-    return F.coalesce(exact, large, (count * price).try_cast("decimal(38,0)"))
-
-
-def _digits(text: Column, width: str) -> Column:
-    return F.replace(text, F.lit(".")).try_cast(width)
-
-
-def _decimals(text: Column) -> Column:
-    return F.when(text.contains("."), F.length(text) - F.instr(text, ".")).otherwise(0)
+def as_plain_decimal(number: Column) -> Column:
+    """A double as it prints, but without an exponent; null unless it is finite."""
+    text = F.abs(number).cast("string")
+    digits = F.rtrim(F.replace(F.substring_index(text, "E", 1), F.lit(".")), F.lit("0"))
+    before = F.substring_index(text, "E", -1).cast("int") + 1
+    padded = F.rpad(digits, F.greatest(F.length(digits), before + 1), "0")
+    large = F.concat(F.left(padded, before), F.lit("."), F.substr(padded, before + 1))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -before), digits)
+    unsigned = F.when(~text.contains("E"), text).when(before > 0, large).otherwise(small)
+    return F.when(is_finite(number), F.concat(F.when(number < 0, "-").otherwise(""), unsigned))

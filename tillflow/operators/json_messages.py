@@ -1,10 +1,15 @@
 """Strict JSON messages: one complete object per value."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from tillflow.operators.layout import once
 
+_SEAL = f"seal_{uuid.uuid4().hex}"
+_RESPELLED = r'\A(?:-?[0-9]++\.[0-9]++(?:E-?[0-9]++)?|0|"-?Infinity")\z'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _LOSSLESS = {
     "ignoreNullFields": "false",
@@ -18,16 +23,28 @@ def with_message(rows: DataFrame, schema: str, source: str = "record_value") ->
 
     The struct is null unless the text is exactly one complete object. Names are case-sensitive.
     A missing field, or one of the wrong type, is null without costing the others; a string field
-    takes any value as its JSON text. Fields left out of ``schema`` are skipped, not decoded.
+    takes any value as its JSON text, and a number as it is written. Fields left out of ``schema``
+    are skipped, not decoded.
     """
     # from_json stops after the first value and would accept trailing garbage. As the first item
-    # of a list, the object must be followed by the closing null and by nothing else.
-    as_list = F.concat(F.lit("["), F.col(source), F.lit(",null]"))
-    items = F.col("message")
-    is_one_object = (F.size(items) == 2) & F.get(items, 1).isNull()
-    return rows.withColumn(
-        "message", once(F.from_json(as_list, f"array<struct<{schema}>>", _STRICT))
-    ).withColumn("message", F.when(is_one_object, F.get(items, 0)))
+    # of a list, the object must be followed by the seal, which no message can know.
+    as_list = F.concat(F.lit("["), F.col(source), F.lit(f',{{"{_SEAL}":true}}]'))
+    items = F.from_json(as_list, f"array<struct<{schema}, {_SEAL} boolean>>", _STRICT)
+    sealed = f"size(message) = 2 AND get(message, 1).{_SEAL}"
+    message = F.expr(f"if({sealed}, get(message, 0), NULL)").dropFields(_SEAL)
+    for field in StructType.fromDDL(schema):
+        if field.dataType == StringType():
+            message = message.withField(field.name, _as_written(field.name, source))
+    return rows.withColumn("message", once(items)).withColumn("message", once(message))
+
+
+def _as_written(field: str, source: str) -> Column:
+    """A text field, with the digits that the message has where Spark has respelled a number."""
+    parsed = f"get(message, 0).{field}"
+    token = rf"""regexp_extract({source}, r'"{field}"\s*:\s*(-?[0-9][-+.0-9eE]*)')"""
+    same = f"""try_cast({token} AS DOUBLE) = try_cast(btrim({parsed}, '"') AS DOUBLE)"""
+    respelled = f"{parsed} < ':' AND {parsed} RLIKE r'{_RESPELLED}' AND {same}"
+    return F.expr(f"if({respelled}, {token}, {parsed})")
 
 
 def json_object(*fields: Column | str) -> Column:

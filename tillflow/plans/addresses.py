@@ -19,9 +19,8 @@ SOURCE_LABELS = {
     "C+O": "Cadastre OSM",
 }
 
-# About 5 GB of CSV, and nearly twice as many addresses as all of France has.
-ROWS_PER_FILE = 50_000_000
-
+# Far more than there are departments, so that few of them share a task.
+_MOST_WRITERS = 2048
 _SPLIT_SCHEMA = f"{SCHEMAS['addresses']}, code_departement string, libelle_source string"
 
 
@@ -81,28 +80,27 @@ def commune_names(addresses: DataFrame, suffix: str) -> DataFrame:
 
 
 def split_by_department(
-    spark: SparkSession, source: str, destination: str, rows_per_file: int = ROWS_PER_FILE
-) -> DataFrame:
+    spark: SparkSession, source: str, destination: str, single_file: bool = True
+) -> None:
     """Overwrite ``destination`` with a folder ``departement=<code>`` for each department.
 
-    One job writes all folders, each with one semicolon-separated file. Only a department with more
-    than ``rows_per_file`` addresses is shared by several tasks, and so gets several files.
-    Addresses without a postal code are left out. Returns what the folders then hold.
+    One job writes all folders, each with one semicolon-separated file and so through one task.
+    Without ``single_file`` a department is shared by as many tasks and files as its size calls
+    for. Addresses without a postal code are left out.
     """
     raw = read_csv(spark, source, SCHEMAS["addresses"])
-    addresses = labelled(raw).dropna(subset="code_departement")
-    code, size = F.col("code_departement"), F.col("size")
-    oversized = count_by(addresses, ["code_departement"], "size").where(size > rows_per_file)
-    file_counts = dict(oversized.select(code, F.ceil(size / rows_per_file)).collect())
-    file_no = F.pmod(F.xxhash64("id_bano", F.spark_partition_id()), look_up(code, file_counts))
-    files = (
-        addresses.withColumns({"departement": code, "file_no": file_no})
-        .repartition(task_count(raw) + sum(file_counts.values()), "departement", "file_no")
-        .drop("file_no")
-    )
-    write_csv(files, destination, separator=";", partition_by=["departement"])
-    written = read_csv(spark, destination, f"{_SPLIT_SCHEMA}, departement string", separator=";")
-    return written.drop("departement")
+    rows = labelled(raw).dropna(subset="code_departement")
+    rows = rows.withColumn("departement", F.col("code_departement"))
+    if single_file:
+        rows = rows.repartition(min(task_count(raw), _MOST_WRITERS), "departement")
+    else:
+        rows = rows.hint("rebalance", "departement")
+    write_csv(rows, destination, separator=";", partition_by=["departement"])
+
+
+def read_departments(spark: SparkSession, folder: str) -> DataFrame:
+    """The addresses in all the folders that `split_by_department` has written."""
+    return read_csv(spark, folder, _SPLIT_SCHEMA, separator=";")
 
 
 def address_departments(spark: SparkSession, data_dir: str) -> DataFrame:

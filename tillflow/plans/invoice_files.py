@@ -13,6 +13,8 @@ from tillflow.functions.strings import look_up
 from tillflow.operators import type_inference
 from tillflow.operators.layout import materialize
 from tillflow.sources.files import read_csv
+from tillflow.sources.inline import inline_rows
+from tillflow.sources.inputs import input_names
 from tillflow.sources.tables import SCHEMAS, read_table
 
 # The fields of an invoice file, in order. The header cell of the first is blank.
@@ -41,7 +43,7 @@ def read_by_position(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 
 def read_by_header(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """The lines of invoice files that share one header, which may order the named fields freely."""
+    """The lines of invoice files, each of whose headers may order the named fields freely."""
     lines = read_csv(spark, paths)
     named = lines.toDF(INVOICE_FIELDS[0], *(name.lower() for name in lines.columns[1:]))
     return named.select(*INVOICE_FIELDS)
@@ -49,13 +51,10 @@ def read_by_header(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 def read_named(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
     """The lines of the named files of a folder. A day without trade has no file and adds none."""
-    paths = []
-    for name in sorted(set(names)):
-        path = posixpath.join(folder, name)
-        if filesystem.exists(spark, path):
-            paths.append(filesystem.escape_glob(path))
-        else:
-            logger.warning("no invoice file %s", path)
+    present = set(names).intersection(input_names(spark, folder))
+    for name in sorted(set(names) - present):
+        logger.warning("no invoice file %s", posixpath.join(folder, name))
+    paths = [filesystem.escape_glob(posixpath.join(folder, name)) for name in sorted(present)]
     return read_by_position(spark, paths)
 
 
@@ -78,6 +77,21 @@ def infer_folder_types(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def load_typed(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Store a folder's lines as a new Parquet table under the types that all of them fit."""
+    lines = read_by_position(spark, folder)
+    typed = type_inference.apply_types(lines, type_inference.infer_types(lines, INVOICE_FIELDS))
+    typed.write.parquet(table)
+    return spark.read.schema(typed.schema).parquet(table)
+
+
+def shown_as_text(typed: DataFrame) -> DataFrame:
+    """A table of `load_typed` in a form that is the same for any types, which it lists."""
+    types = dict(typed.select(*INVOICE_FIELDS).dtypes)
+    texts = {name: type_inference.as_text(F.col(name), kind) for name, kind in types.items()}
+    return typed.withColumns({**texts, "column_types": F.lit(",".join(types.values()))})
+
+
 @dataclass(frozen=True)
 class InvoiceTable:
     """Invoice lines as a Parquet table partitioned by ``load_no``, holding each file once."""
@@ -100,8 +114,8 @@ class InvoiceTable:
 
     def new_files_in(self, folder: str) -> list[str]:
         """The names of a folder's files that are not loaded yet, so that only those are read."""
-        listing = self.spark.read.format("binaryFile").load(folder)
-        names = listing.select(F.substring_index("path", "/", -1).alias("file_name"))
+        listing = [(name,) for name in input_names(self.spark, folder)]
+        names = inline_rows(self.spark, listing, "file_name string")
         return [name for (name,) in names.join(self._loaded_files(), "file_name", "anti").collect()]
 
     def read(self) -> DataFrame:

@@ -7,12 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.filesystem import new_work_folder
-from tillflow.functions.numbers import rounded_product, to_int
+from tillflow.functions.money import Money
+from tillflow.functions.numbers import to_int
 from tillflow.functions.times import midnight, parse_timestamp, utc_day
-from tillflow.operators.layout import once
+from tillflow.operators.groups import sum_per_key
 from tillflow.sources.files import write_orc
 from tillflow.sources.tables import read_table
 
+TOTAL_AMOUNT, NET_INCOME = Money("total_amount", 2), Money("net_income", 2)
+
 # The discount scale: nothing below 15, 3 from 15 to 20 inclusive, and 4 above.
 DISCOUNT_FROM, SMALL_DISCOUNT_UP_TO = 15, 20
 SMALL_DISCOUNT, LARGE_DISCOUNT = 3, 4
@@ -31,19 +34,22 @@ KEY_HEADINGS = {
 
 
 def with_income(lines: DataFrame) -> DataFrame:
-    """Add each line's exact ``total_amount``, its ``reduction`` and its ``net_income``.
+    """Add each line's `TOTAL_AMOUNT`, its ``reduction`` and its `NET_INCOME`.
 
     All three are null if the quantity or the unit price is unreadable.
     """
-    amount = F.col("total_amount")
+    amount = TOTAL_AMOUNT.value()
     reduction = (
         F.when(amount > SMALL_DISCOUNT_UP_TO, LARGE_DISCOUNT)
         .when(amount >= DISCOUNT_FROM, SMALL_DISCOUNT)
         .when(amount.isNotNull(), 0)
     )
-    product = rounded_product(F.col("quantity"), F.col("unitprice"), places=2)
-    return lines.withColumn("total_amount", once(product)).withColumns(
-        {"reduction": reduction, "net_income": amount - reduction}
+    return TOTAL_AMOUNT.of_product(lines, "quantity", "unitprice").withColumns(
+        {
+            "reduction": reduction,
+            NET_INCOME.name: F.col(TOTAL_AMOUNT.name) - reduction,
+            NET_INCOME.high: F.col(TOTAL_AMOUNT.high),
+        }
     )
 
 
@@ -52,7 +58,7 @@ def enriched(lines: DataFrame, run_time: datetime) -> DataFrame:
 
     ``reduction_test`` is what a flat discount on amounts above the threshold would give.
     """
-    flat_discount = F.when(F.col("total_amount") > DISCOUNT_FROM, SMALL_DISCOUNT).otherwise(0)
+    flat_discount = F.when(TOTAL_AMOUNT.value() > DISCOUNT_FROM, SMALL_DISCOUNT).otherwise(0)
     return with_income(lines).select(
         F.col("row_label").alias("id_client"),
         "invoiceno",
@@ -66,11 +72,11 @@ def enriched(lines: DataFrame, run_time: datetime) -> DataFrame:
         "invoicetimestamp",
         F.lit(CONSTANT_VALUE).alias("valeur_constante"),
         F.concat_ws("|", "invoiceno", "row_label").alias("id_commande"),
-        F.col("total_amount").cast("double"),
+        TOTAL_AMOUNT.value(),
         F.lit(run_time).alias("created_dt"),
         flat_discount.alias("reduction_test"),
         "reduction",
-        F.col("net_income").cast("double"),
+        NET_INCOME.value(),
     )
 
 
@@ -104,23 +110,18 @@ def undiscounted(lines: DataFrame, countries: Sequence[str]) -> DataFrame:
             F.col("row_label").alias("id_client"),
             "invoiceno",
             "country",
-            F.col("total_amount").cast("double"),
+            TOTAL_AMOUNT.value(),
         )
     )
 
 
 def monthly_income(lines: DataFrame) -> DataFrame:
     """Lines, amounts, discounts and net income per month of invoice and country."""
-    return (
-        with_income(lines)
-        .groupBy(F.trunc(_invoice_day(), "month").alias("month_start"), "country")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.sum("total_amount").cast("double").alias("total_amount"),
-            F.sum("reduction").alias("reduction"),
-            F.sum("net_income").cast("double").alias("net_income"),
-        )
-    )
+    month = F.trunc(_invoice_day(), "month").alias("month_start")
+    figures = [F.lit(1).alias("line_count"), *TOTAL_AMOUNT.parts, "reduction", *NET_INCOME.parts]
+    keys = ["month_start", "country"]
+    totals = sum_per_key(with_income(lines).select(month, "country", *figures), keys)
+    return totals.select(*keys, "line_count", TOTAL_AMOUNT.value(), "reduction", NET_INCOME.value())
 
 
 def integer_quantities(lines: DataFrame) -> DataFrame:

@@ -4,19 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.filesystem import new_work_folder
+from tillflow.functions.money import Money
 from tillflow.functions.numbers import is_plain_decimal
+from tillflow.operators.groups import sum_per_key
 from tillflow.operators.joins import attach, count_by
 from tillflow.plans.sales import Shop
 from tillflow.sources.tables import read_table
 
+_LINE_TOTAL = Money("line_total", 18)
+
 
 def disagreeing_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """The orders whose stated line count is wrong, or whose total is off by a cent or more."""
     stated = orders.select("orderid", "numorderlines", "totalprice")
     compared = attach(stated, _line_totals(lines), ["orderid"])
-    exact = F.when(F.col("line_count").isNull(), 0).otherwise(F.col("exact_total"))
-    line_count = F.coalesce("line_count", F.lit(0))
-    line_total = F.coalesce(exact.cast("double"), "nearest_total")
+    compared = compared.fillna(0, ["line_count", *_LINE_TOTAL.parts])
+    line_count, exact, line_total = F.col("line_count"), _LINE_TOTAL.exact(), _LINE_TOTAL.value()
 
     cents, one_cent = F.col("totalprice").try_cast("decimal(21,2)"), F.expr("0.01")
     total_differs = F.coalesce(
@@ -34,15 +37,9 @@ def disagreeing_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _line_totals(lines: DataFrame) -> DataFrame:
-    """Per order: its lines and their total, exact unless it outgrows a decimal."""
-    text = F.trim("totalprice")
-    prices = lines.select("orderid", F.when(is_plain_decimal(text), text).otherwise("0").alias("p"))
-    exact = F.col("p").try_cast("decimal(38,18)")
-    return prices.groupBy("orderid").agg(
-        F.count("*").alias("line_count"),
-        F.when(F.count(exact) == F.count("*"), F.try_sum(exact)).alias("exact_total"),
-        F.sum(F.col("p").try_cast("double")).alias("nearest_total"),
-    )
+    priced = _LINE_TOTAL.of_product(lines, F.lit("1"), "totalprice")
+    figures = priced.select("orderid", F.lit(1).alias("line_count"), *_LINE_TOTAL.parts)
+    return sum_per_key(figures, ["orderid"])
 
 
 def suspect_lines(shop: Shop) -> DataFrame:

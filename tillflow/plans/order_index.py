@@ -10,6 +10,7 @@ from tillflow.functions.numbers import to_bigint, to_double
 from tillflow.functions.times import parse_day_and_clock
 from tillflow.operators.type_inference import infer_types
 from tillflow.sources.batch_tables import Storage
+from tillflow.sources.inputs import readable_paths
 from tillflow.sources.raw_lines import data_lines
 
 # The fields of an order file, in order, and the types that readers of the index expect.
@@ -42,7 +43,8 @@ def index_order_files(spark: SparkSession, pattern: str, index: DocumentIndex) -
     A column becomes JSON numbers if all its values in all the files are numbers, and otherwise
     stays text, so nothing is lost. Names and codes always stay text and keep their leading zeros.
     """
-    fields = data_lines(spark, pattern).select(raw_fields(F.col("line_text"), ";").alias("fields"))
+    lines = data_lines(spark, readable_paths(spark, pattern))
+    fields = lines.select(raw_fields(F.col("line_text"), ";").alias("fields"))
     orders = fields.select(
         [field_value(F.col("fields"), at).alias(name) for at, name in enumerate(FIELD_TYPES)]
     )

@@ -57,8 +57,7 @@ def wide_orders_in_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def wide_orders_copy_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of a new store table into which the newest version of every order was copied."""
     copy = WideColumnTable(spark, new_work_folder(spark, "order-store"), ORDER_CATALOGUE)
-    orders = ORDER_CATALOGUE.to_rows(read_table(spark, data_dir, "order_cells"))
-    copy.create(orders, REGIONS, REPORTING_TIME)
+    copy.copy_from(read_table(spark, data_dir, "order_cells"), REGIONS, REPORTING_TIME)
     return copy.read()
 
 

@@ -7,19 +7,21 @@ a key that is hot in two tables costs the sum of its rows, not their product.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.numbers import rounded_product, to_bigint
+from tillflow.functions.money import Money
+from tillflow.functions.numbers import to_bigint
 from tillflow.operators.groups import sum_per_key, top_per_key
 from tillflow.operators.joins import attach, count_by, salted_join
-from tillflow.operators.layout import materialize
-from tillflow.sources.files import read_csv, write_csv
+from tillflow.operators.layout import cached, materialize
+from tillflow.sources.files import read_csv, read_written_csv, write_csv
 from tillflow.sources.tables import SCHEMAS, overwrite_catalogue_table, read_table
 
 SALES_VIEW = "sales"
 REPORT_TABLE = "report_orders"
 STATE_SALES_HEADING = "Ventes_par_département"
+TO_THOUSANDTHS, TO_WHOLES = Money("amount", 3), Money("amount", 0)
 
 
 @dataclass(frozen=True)
@@ -63,25 +65,25 @@ def joined_sales(shop: Shop, salted: bool = True) -> DataFrame:
     return joined.select(*dict.fromkeys(shop.lines.columns + orders.columns + joined.columns))
 
 
-def sales_totals(shop: Shop, by: list[str], places: int) -> DataFrame:
+def sales_totals(shop: Shop, by: list[str], amount: Money) -> DataFrame:
     """The ``line_count`` and exact ``amount`` of the matched lines, per group.
 
     ``by`` may hold order columns and ``productid``. Each line's amount is its units times its
-    price, rounded to ``places`` decimals before it is summed; unreadable figures add nothing.
+    price, rounded as ``amount`` says before it is summed; unreadable figures add nothing.
     """
     line_keys = ["orderid", *(name for name in by if name == "productid")]
     order_keys = ["orderid", *(name for name in by if name != "productid")]
     listings = count_by(shop.products.dropna(subset="productid"), ["productid"], "line_count")
-    amount = rounded_product(F.col("numunits"), F.col("totalprice"), places)
-    sold = (
-        attach(shop.lines, listings, ["productid"])
-        .where(F.col("line_count").isNotNull())
-        .select(*line_keys, "line_count", (amount * F.col("line_count")).alias("amount"))
-    )
+    listed = attach(shop.lines, listings, ["productid"]).where(F.col("line_count").isNotNull())
+    sold = amount.of_product(listed, "numunits", "totalprice")
+    sold = sold.select(*line_keys, "line_count", *_times(amount.parts, "line_count"))
     orders = count_by(shop.orders, order_keys, "copies")
     placed = sum_per_key(sold, line_keys).join(orders, "orderid")
-    weighted = [(F.col(name) * F.col("copies")).alias(name) for name in ("line_count", "amount")]
-    return sum_per_key(placed.select(*by, *weighted), by)
+    return sum_per_key(placed.select(*by, *_times(["line_count", *amount.parts], "copies")), by)
+
+
+def _times(figures: list[str], weight: str) -> list[Column]:
+    return [(F.col(name) * F.col(weight)).alias(name) for name in figures]
 
 
 def lines_with_state_sales(shop: Shop) -> DataFrame:
@@ -90,18 +92,19 @@ def lines_with_state_sales(shop: Shop) -> DataFrame:
     The totals are stored first, so that Spark knows their size and need not shuffle the lines by
     state to add them.
     """
-    totals = sales_totals(shop, ["state"], places=3)
-    totals = totals.select("state", F.col("amount").cast("double").alias("state_sales"))
+    totals = sales_totals(shop, ["state"], TO_THOUSANDTHS)
+    totals = totals.select("state", TO_THOUSANDTHS.value().alias("state_sales"))
     sales = joined_sales(shop).select("orderlineid", "zipcode", "productgroupname", "state")
     return attach(sales, materialize(totals), ["state"])
 
 
 def best_sellers(shop: Shop, places: int = 5) -> DataFrame:
     """Each state's products with the highest sales, and their share of the state's sales."""
-    sales = sales_totals(shop, ["state", "productid"], places=3).dropna(subset="amount")
-    best = top_per_key(sales, ["state"], [F.desc("amount"), F.asc("productid")], places)
-    totals = sales.groupBy("state").agg(F.sum("amount").cast("double").alias("state_sales"))
-    product_sales = F.col("amount").cast("double")
+    sales = sales_totals(shop, ["state", "productid"], TO_THOUSANDTHS).dropna(subset="amount")
+    product_sales = TO_THOUSANDTHS.value()
+    best = top_per_key(sales, ["state"], [product_sales.desc(), F.asc("productid")], places)
+    totals = sum_per_key(sales.select("state", *TO_THOUSANDTHS.parts), ["state"])
+    totals = totals.select("state", TO_THOUSANDTHS.value().alias("state_sales"))
     return attach(best, totals, ["state"]).select(
         "state",
         "place",
@@ -121,18 +124,27 @@ def save_orders_report(
     available to SQL as the view ``sales``.
     """
     joined_sales(shop, salted=False).createOrReplaceTempView(SALES_VIEW)
-    report = sales_totals(shop, ["state", "city"], places=0).select(
-        "state", "city", F.col("amount").cast("double").alias("commandes_totales")
+    report = sales_totals(shop, ["state", "city"], TO_WHOLES).select(
+        "state", "city", TO_WHOLES.value().alias("commandes_totales")
     )
     overwrite_catalogue_table(report, table, location)
     return report.sparkSession.table(table)
 
 
 def export_state_sales(shop: Shop, folder: str, single_file: bool = False) -> DataFrame:
-    """Overwrite a CSV folder with `lines_with_state_sales`, and return what it then holds."""
-    export = lines_with_state_sales(shop).withColumnRenamed("state_sales", STATE_SALES_HEADING)
-    write_csv(export, folder, single_file=single_file)
-    rows = read_csv(export.sparkSession, folder, export.schema)
+    """Overwrite a CSV folder with `lines_with_state_sales`, and return what it then holds.
+
+    Each table is needed more than once, so the columns used are kept and parsed only once.
+    """
+    with (
+        cached(shop.orders.select("orderid", "zipcode", "state")) as orders,
+        cached(shop.lines) as lines,
+        cached(shop.products.select("productid", "productgroupname")) as products,
+    ):
+        sales = lines_with_state_sales(Shop(orders, lines, products))
+        export = sales.withColumnRenamed("state_sales", STATE_SALES_HEADING)
+        write_csv(export, folder, single_file=single_file)
+    rows = read_written_csv(export.sparkSession, folder, export.schema)
     return rows.withColumnRenamed(STATE_SALES_HEADING, "state_sales")
 
 
@@ -143,8 +155,8 @@ def order_lines_joined(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of sold lines and their total, to three decimals, per state and city."""
-    totals = sales_totals(Shop.from_tables(spark, data_dir), ["state", "city"], places=3)
-    total_amount = F.col("amount").cast("double").alias("total_amount")
+    totals = sales_totals(Shop.from_tables(spark, data_dir), ["state", "city"], TO_THOUSANDTHS)
+    total_amount = TO_THOUSANDTHS.value().alias("total_amount")
     return totals.select("state", "city", "line_count", total_amount)
 
 

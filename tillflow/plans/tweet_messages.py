@@ -6,12 +6,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.filesystem import new_work_folder
 from tillflow.functions import times
 from tillflow.functions.numbers import floor_quotient, percentage
 from tillflow.operators.groups import sum_per_key
 from tillflow.operators.json_messages import json_object, with_message
 from tillflow.operators.layout import materialize, once
 from tillflow.operators.numbering import repeat_rows
+from tillflow.sources.files import read_csv, write_csv
 from tillflow.sources.message_log import archived_log
 
 TWEET_TOPIC = "tweets"
@@ -40,6 +42,15 @@ REQUIRED_FIELDS = ("id", "userid", "name", "followersCount", "retweetCount", "fa
 LANGUAGES = ("en", "fr")
 KPI_BATCH_SECONDS = 600
 
+# The headings under which business readers know the figures.
+BUSINESS_HEADINGS = {
+    "event_day": "Date de l'event",
+    "quarter_hour": "Quart d'heure de l'event",
+    "tweet_count": "Nbre de Tweets par QH",
+    "retweet_count": "Nbre de Retweets par QH",
+    "retweet_rate": "Niveau de ReTweet (en %)",
+}
+
 
 def parse_tweets(
     records: DataFrame, fields: Iterable[str] = TWEET_FIELDS, languages: Sequence[str] = LANGUAGES
@@ -148,6 +159,30 @@ def kpi_per_tweet(records: DataFrame, run_time: datetime, date_only: bool = Fals
     return repeat_rows(figures, "rows", order=["quarter_hour", "event_day"])
 
 
+def export_kpi_report(
+    records: DataFrame, folder: str, run_time: datetime, business_headings: bool = False
+) -> None:
+    """Overwrite a CSV folder with one line per day and quarter hour, however late its tweets."""
+    lines = sum_per_key(kpi_terms(records), ["quarter_start"]).select(*kpi_columns(run_time))
+    lines = lines.orderBy("event_day", "quarter_hour")
+    write_csv(lines.withColumnsRenamed(BUSINESS_HEADINGS if business_headings else {}), folder)
+
+
+def daily_summary(spark: SparkSession, report_folder: str) -> DataFrame:
+    """Each day of an exported report with its figures and its first busiest quarter."""
+    plain = {heading: name for name, heading in BUSINESS_HEADINGS.items()}
+    tweets, retweets = F.col("tweet_count").cast("bigint"), F.col("retweet_count").cast("bigint")
+    lines = read_csv(spark, report_folder).withColumnsRenamed(plain)
+    return lines.groupBy("event_day").agg(
+        F.sum(tweets).alias("tweet_count"),
+        F.sum(retweets).alias("retweet_count"),
+        percentage(F.sum(retweets), F.sum(tweets)).alias("retweet_rate"),
+        F.count("*").cast("int").alias("quarter_count"),
+        F.min(F.struct(-tweets, "quarter_hour"))["quarter_hour"].alias("peak_quarter"),
+        F.max(tweets).alias("peak_tweets"),
+    )
+
+
 def lateness(records: DataFrame, batch_seconds: int = KPI_BATCH_SECONDS) -> DataFrame:
     """Per quarter hour: how late its tweets were published, and over how many batches."""
     delay = F.unix_micros("record_ts") - F.unix_micros("event_date")
@@ -181,6 +216,14 @@ def kpi_quarter_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi_per_tweet(archived_log(spark, data_dir).read([TWEET_TOPIC]), times.REPORTING_TIME)
 
 
+def kpi_daily_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days of the quarter-hour report, after it was exported under its business headings."""
+    folder = new_work_folder(spark, "kpi-report")
+    records = archived_log(spark, data_dir).read([TWEET_TOPIC])
+    export_kpi_report(records, folder, times.REPORTING_TIME, business_headings=True)
+    return daily_summary(spark, folder)
+
+
 def tweet_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late the tweets of each quarter hour reach the tweet topic."""
     return lateness(archived_log(spark, data_dir).read([TWEET_TOPIC]))

@@ -45,3 +45,15 @@ FROM (SELECT *, {sql.floor_time("event_date", 900)} AS quarter_start FROM ({KEPT
 WHERE event_date IS NOT NULL
 GROUP BY quarter_start
 """
+
+KPI_DAILY_REPORT_JOB = f"""
+SELECT event_day, sum(tweets)::BIGINT AS tweet_count, sum(retweets)::BIGINT AS retweet_count,
+       {RATE_COLUMN}, count(*)::INTEGER AS quarter_count,
+       first(quarter_hour ORDER BY tweets DESC, quarter_hour) AS peak_quarter,
+       max(tweets) AS peak_tweets
+FROM (
+    SELECT {QUARTER_COLUMNS}, count(id) AS tweets, count(*) FILTER (retweetcount > 0) AS retweets
+    FROM ({KEPT_TWEETS}) GROUP BY event_day, quarter_hour
+)
+GROUP BY event_day
+"""

@@ -23,6 +23,8 @@ DEFAULTS = {
     # Let batches and iterations reuse the code generated for the ones before them.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Up to this many folders are listed sooner than a job to list them would start.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     # Streams build their plans anew for each batch; spare them recording every Python line.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

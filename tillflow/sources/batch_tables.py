@@ -39,6 +39,17 @@ class Storage:
 PARQUET = Storage()
 
 
+def looked_up_by(column: str) -> Storage:
+    """Parquet in small row groups with bloom filters, so that a filter on a column skips most."""
+    options = {
+        f"parquet.bloom.filter.enabled#{column}": "true",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        f"parquet.bloom.filter.fpp#{column}": "0.0001",
+        "parquet.block.size": str(8 * 2**20),
+    }
+    return Storage(options=options)
+
+
 @dataclass(frozen=True)
 class AppendTable:
     """A table to which each batch adds its rows."""
@@ -57,6 +68,11 @@ class AppendTable:
         """Whether a batch is stored."""
         return filesystem.exists(self.spark, self._folder(batch_id))
 
+    def last_batch_id(self) -> int | None:
+        """The id of the last stored batch, if there is one."""
+        name = filesystem.last_matching_name(self.spark, self.path, "batch-*")
+        return name and int(name.removeprefix("batch-"))
+
     def read(self) -> DataFrame:
         """The rows of all stored batches."""
         if not filesystem.exists(self.spark, self.path):
@@ -122,6 +138,10 @@ class KeyedTable:
             self._compact(spans)
         self._store(rows, _Span(batch_id, batch_id))
 
+    def next_batch_id(self) -> int:
+        """One more than the id of the last merged batch."""
+        return max((span.last + 1 for span in self._spans()), default=0)
+
     def read(self) -> DataFrame:
         """The current row of each key."""
         spans = self._spans()
@@ -132,6 +152,17 @@ class KeyedTable:
         """The stored rows, not yet folded. The bounds can tell the newest batch from the rest."""
         return self._load([s for s in self._spans() if since <= s.first and s.last < before])
 
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace all folders by one with the changed rows. This takes the place of a batch."""
+        if spans := self._spans():
+            self._store(change(self.read()), _Span(spans[0].first, spans[-1].last + 1))
+
+    def replaced_folders(self) -> list[str]:
+        """The folders that no later reader needs. A run removes only those it wrote itself."""
+        names = filesystem.matching_names(self._spark, self._path, "batches-*")
+        current = {span.name for span in self._spans()}
+        return [posixpath.join(self._path, name) for name in names if name not in current]
+
     def _compact(self, spans: list[_Span]) -> None:
         # What the previous compaction replaced has been kept until now for running readers.
         self._own_folders.keep_only(map(self._folder, spans))

@@ -30,6 +30,7 @@ class ExpiringTable:
     ) -> None:
         last_write = partial(latest_per_key, keys=keys, version=["written_at", *tie_breakers])
         stored = f"{schema}, expires_at timestamp"
+        self._identity = {*keys, "written_at", *tie_breakers, "expires_at"}
         self._table = KeyedTable(spark, path, stored, last_write, storage)
 
     def upsert(self, writes: DataFrame, ttl_seconds: int) -> None:
@@ -40,3 +41,18 @@ class ExpiringTable:
     def read(self, as_of: datetime) -> DataFrame:
         """The rows that expire after ``as_of``. An expired row never uncovers an older write."""
         return self._table.read().where(F.col("expires_at") > F.lit(as_of))
+
+    def shed_expired(self, as_of: datetime) -> list[str]:
+        """Rewrite the table without the content of expired rows, and list the folders so freed.
+
+        The key and version of an expired row stay, so that an older write which comes late still
+        loses to it. The table can no longer be read as of an earlier time.
+        """
+
+        def without_content(rows: DataFrame) -> DataFrame:
+            live = F.col("expires_at") > F.lit(as_of)
+            content = set(rows.columns) - self._identity
+            return rows.withColumns({name: F.when(live, F.col(name)) for name in content})
+
+        self._table.rewrite(without_content)
+        return self._table.replaced_folders()

@@ -1,13 +1,17 @@
 """CSV, text and ORC files, with options under which any text survives a round trip."""
 
+import csv
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tillflow.functions.fields import is_well_quoted
-from tillflow.operators.layout import estimated_bytes
+from tillflow.functions.fields import ends_inside_quotes
+from tillflow.sources.csv_records import data_records
+from tillflow.sources.inputs import file_name_of, readable_paths
 
 # Quotes inside a field are doubled, white space is data and times are UTC.
 CSV_DIALECT = {
@@ -19,11 +23,6 @@ CSV_DIALECT = {
 }
 
 
-def file_name_of(uri: Column) -> Column:
-    """The last part of a file's URI, unescaped. Unlike in a web form, ``+`` stands for itself."""
-    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
-
-
 def read_csv(
     spark: SparkSession,
     paths: str | list[str],
@@ -31,35 +30,79 @@ def read_csv(
     *,
     separator: str = ",",
     with_file_name: bool = False,
-    split_above_bytes: int = 8 * 2**20,
 ) -> DataFrame:
     """Read separated files that start with a header. Empty and unreadable values are null.
 
-    With a ``schema`` the fields are taken by position; without one they are text and named by the
-    header. Quoted fields may hold line breaks, which forces Spark to read a file in one task. So
-    files large enough to hold up the job are first checked, in parallel, and split if they can be.
+    With a ``schema`` the fields are taken by position. Without one they are text, and each file's
+    own header names them; all files must have the same names, in any order. A record ends at a
+    line feed outside quotes, with or without a carriage return before it. Any other carriage
+    return is data, and empty lines are skipped.
+
+    Every file is split like any Spark input. A first scan finds the files in which each line is a
+    record, which Spark's reader takes as they are. The others have their records put together.
     """
+    paths = readable_paths(spark, paths)
+    options = {**CSV_DIALECT, "sep": separator, "recursiveFileLookup": "true"}
+    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+    parts = []
+    for header, one_per_line, chosen in _kinds_of_files(lines, separator, schema is None):
+        fields = schema or _named_by(header, separator)
+        if one_per_line:
+            rows = spark.read.options(**options).csv(paths, fields).where(chosen)
+            parts.append(rows.select(_source_file_name(), "*") if with_file_name else rows)
+        else:
+            rows = data_records(lines.where(chosen), separator).select(
+                file_name_of(F.col("file")).alias("file_name"),
+                F.from_csv("record", _as_ddl(fields), options).alias("row"),
+            )
+            parts.append(rows.select(["file_name", "row.*"] if with_file_name else ["row.*"]))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def read_written_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """What `write_csv` has written with commas. A file came from one task, and goes to one."""
+    return spark.read.options(**CSV_DIALECT).csv(folder, schema, multiLine=True, lineSep="\n")
+
+
+def _kinds_of_files(
+    lines: DataFrame, separator: str, by_header: bool
+) -> list[tuple[str | None, bool, Column]]:
+    """Each kind's header if that matters, whether its lines are records, and a filter for it."""
+    line, file = F.col("value"), F.col("_metadata.file_path")
+    lines = lines.where(~line.isin("", "\r"))
+    # Spark's reader would also end a line at a lone carriage return, and skip one of only blanks.
+    irregular = (
+        ends_inside_quotes(line, separator)
+        | (line.contains("\r") & line.rlike(r"\r(?!\z)"))
+        | ((line < "!") & line.rlike(r"\A[\x00-\x20]++\z"))
+    )
+    if not by_header:
+        odd = [path for (path,) in lines.where(irregular).select(file).distinct().collect()]
+        regular = (None, True, ~file.isin(odd))
+        return [regular, (None, False, file.isin(odd))] if odd else [regular]
+    files = (
+        lines.groupBy(file, "_metadata.file_block_start")
+        .agg(F.first(line).alias("first"), F.bool_or(irregular).alias("irregular"))
+        .groupBy("file_path")
+        .agg(F.min_by("first", "file_block_start"), ~F.bool_or("irregular"))
+    )
+    kinds = defaultdict(list)
+    for path, *kind in sorted(files.collect()):
+        kinds[tuple(kind)].append(path)
+    if not kinds:
+        raise ValueError("none of the files has a header")
+    several = len(kinds) > 1
+    return [(*kind, file.isin(paths) if several else F.lit(True)) for kind, paths in kinds.items()]
 
-    def read(whole_files: bool, wanted: Column) -> DataFrame:
-        reader = spark.read.options(**CSV_DIALECT)
-        rows = reader.csv(paths, schema, sep=separator, multiLine=whole_files).where(wanted)
-        return rows.select(_source_file_name(), "*") if with_file_name else rows
 
-    unsplit = read(True, F.lit(True))
-    size = estimated_bytes(unsplit)
-    if size <= split_above_bytes:
-        return unsplit
-    fair_share = int(1.5 * size / spark.sparkContext.defaultParallelism)
-    oversized = F.col("_metadata.file_size") > max(split_above_bytes, fair_share)
-    lines = spark.read.text(paths, recursiveFileLookup=True).where(oversized)
-    if not lines.where(~_is_whole_record(F.col("value"), separator)).isEmpty():
-        return unsplit
-    return read(False, oversized).union(read(True, ~oversized))
+def _named_by(header: str, separator: str) -> StructType:
+    (cells,) = csv.reader([header], delimiter=separator)
+    names = [cell or f"_c{position}" for position, cell in enumerate(cells)]
+    return StructType([StructField(name, StringType()) for name in names])
 
 
-def _is_whole_record(line: Column, separator: str) -> Column:
-    """Whether a line reads the same in a split file, where lines of only blanks are skipped."""
-    return is_well_quoted(line, separator) & ~line.rlike(r"\A[\x00-\x20]++\z")
+def _as_ddl(schema: StructType | str) -> str:
+    return schema if isinstance(schema, str) else schema.toDDL()
 
 
 def _source_file_name() -> Column:
@@ -90,7 +133,7 @@ def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
 
     Only a line feed ends a line.
     """
-    lines = spark.read.text(pattern, lineSep="\n")
+    lines = spark.read.text(readable_paths(spark, pattern), lineSep="\n")
     return lines.select(_source_file_name(), F.col("value").alias("line_text"))
 
 

@@ -7,6 +7,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow import filesystem
+from tillflow.session import ship_package
 from tillflow.sources.inline import inline_rows
 
 LISTING_SCHEMA = (
@@ -14,6 +15,13 @@ LISTING_SCHEMA = (
 )
 
 
+def arrow_location(location: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path under which a task reaches a qualified Hadoop path."""
+    if location.startswith("file:"):
+        return fs.LocalFileSystem(), location.removeprefix("file:")
+    return fs.FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
 def list_folders(spark: SparkSession, root: str) -> DataFrame:
     """One row per file in the folders directly below ``root``. Executors list them in parallel.
 
@@ -21,14 +29,10 @@ def list_folders(spark: SparkSession, root: str) -> DataFrame:
     are the very files one looks for in a landing area. Arrow's file systems show them all.
     """
     root = filesystem.qualified(spark, root)
+    ship_package(spark)
 
-    # The helpers are nested so that they travel with the tasks and need no installed package.
     def entries(location):
-        if location.startswith("file:"):
-            system, path = fs.LocalFileSystem(), location.removeprefix("file:")
-        else:
-            uri = quote(location.replace("s3a://", "s3://", 1), safe=":/@")
-            system, path = fs.FileSystem.from_uri(uri)
+        system, path = arrow_location(location)
         return system.get_file_info(fs.FileSelector(path))
 
     def folders_of(roots):

@@ -24,6 +24,7 @@ from tillflow.sources.inline import inline_rows
 RECORD_SCHEMA = tables.SCHEMAS["topic_records"]
 
 _END_OFFSETS = "_end_offsets.json"
+_HEAD = "_markers/head"
 
 logger = logging.getLogger(__name__)
 
@@ -36,8 +37,11 @@ class MessageLog(Protocol):
     def read(self, topics: Sequence[str] | None = None) -> DataFrame:
         """The records now in the topics, by default in all of them."""
 
-    def stream(self, topics: Sequence[str] | None = None) -> DataFrame:
-        """The records of the topics as a stream, from the earliest."""
+    def stream(self, topics: Sequence[str] | None = None, gapless: bool = False) -> DataFrame:
+        """The records of the topics as a stream, from the earliest.
+
+        If ``gapless``, no record waits for a later batch than a greater offset of its partition.
+        """
 
     def publish(self, messages: DataFrame, topic: str, batch_key: str) -> None:
         """Append ``record_key`` and ``record_value`` rows. ``batch_key`` identifies a resend."""
@@ -48,7 +52,8 @@ class ParquetLog:
     """A log kept as Parquet files at or below ``path``.
 
     A topic takes one publisher at a time. One that was overtaken while writing fails and can send
-    again, but there is no lock against two that finish in the same instant.
+    again, but there is no lock against two that finish in the same instant. Markers name the
+    last batch and the batch of each key, so publishing never lists a topic's history.
     """
 
     spark: SparkSession
@@ -62,9 +67,11 @@ class ParquetLog:
         reader = self.spark.read.schema(RECORD_SCHEMA)
         return _of_topics(reader.parquet(self.path, recursiveFileLookup=True), topics)
 
-    def stream(self, topics: Sequence[str] | None = None) -> DataFrame:
-        """The records of the topics as a stream, from the earliest."""
-        records = tables.stream_parquet(self.spark, self.path, RECORD_SCHEMA, self.files_per_batch)
+    def stream(self, topics: Sequence[str] | None = None, gapless: bool = False) -> DataFrame:
+        """The records as a stream. Files come in any order, so a ``gapless`` batch takes all."""
+        records = tables.stream_parquet(
+            self.spark, self.path, RECORD_SCHEMA, self.files_per_batch, bounded=not gapless
+        )
         return _of_topics(records, topics)
 
     def publish(self, messages: DataFrame, topic: str, batch_key: str) -> None:
@@ -80,7 +87,8 @@ class ParquetLog:
         placed = messages.select(
             F.col("record_key").cast("string"), F.col("record_value").cast("string")
         ).withColumn("partition_no", self._partition_no())
-        folder = posixpath.join(self._topic_folder(topic), f"{sequence:010d}={_safe(batch_key)}")
+        name = f"{sequence:010d}={_safe(batch_key)}"
+        folder = posixpath.join(self._topic_folder(topic), name)
         with dense_numbers(placed, "partition_no", "number") as (numbered, counts):
             if not counts:
                 return
@@ -99,6 +107,8 @@ class ParquetLog:
                 filesystem.write_text(self.spark, f"{draft}/{_END_OFFSETS}", json.dumps(ends))
                 if self._position(topic) != (sequence, starts):
                     raise RuntimeError(f"another publisher has appended to {topic!r} meanwhile")
+                for marker in (_HEAD, _key_marker(batch_key)):
+                    self._mark(topic, marker, name)
 
     def stored_batch(self, topic: str, batch_key: str) -> DataFrame:
         """The records that a batch was stored as; none unless it is stored."""
@@ -116,7 +126,8 @@ class ParquetLog:
     def _position(self, topic: str) -> tuple[int, list[int]]:
         """The sequence number of the topic's next batch, and the next offset of each partition."""
         folder = self._topic_folder(topic)
-        last = filesystem.last_matching_name(self.spark, folder, "[0-9]*=*")
+        last = self._marked(topic, _HEAD)
+        last = last or filesystem.last_matching_name(self.spark, folder, "[0-9]*=*")
         if last is None:
             return 0, [0] * self.partitions
         ends = json.loads(filesystem.read_text(self.spark, f"{folder}/{last}/{_END_OFFSETS}"))
@@ -126,9 +137,17 @@ class ParquetLog:
         return posixpath.join(self.path, f"topic-{_safe(topic)}")
 
     def _batch_folder(self, topic: str, batch_key: str) -> str | None:
+        name = self._marked(topic, _key_marker(batch_key))
+        return name and posixpath.join(self._topic_folder(topic), name)
+
+    def _mark(self, topic: str, marker: str, name: str) -> None:
+        filesystem.write_marker(self.spark, f"{self._topic_folder(topic)}/{marker}", name)
+
+    def _marked(self, topic: str, marker: str) -> str | None:
+        """The batch that a marker names, if it exists. Markers are written before their batch."""
         folder = self._topic_folder(topic)
-        name = filesystem.last_matching_name(self.spark, folder, f"*={_safe(batch_key)}")
-        return name and posixpath.join(folder, name)
+        name = filesystem.read_marker(self.spark, f"{folder}/{marker}")
+        return name if name and filesystem.exists(self.spark, f"{folder}/{name}") else None
 
 
 @dataclass(frozen=True)
@@ -147,8 +166,8 @@ class KafkaLog:
         """The records now in the topics, by default in all of them."""
         return self._records(self.spark.read, topics)
 
-    def stream(self, topics: Sequence[str] | None = None) -> DataFrame:
-        """The records of the topics as a stream, from the earliest."""
+    def stream(self, topics: Sequence[str] | None = None, gapless: bool = False) -> DataFrame:
+        """The records of the topics as a stream, from the earliest. It is always gapless."""
         return self._records(self.spark.readStream, topics)
 
     def publish(self, messages: DataFrame, topic: str, batch_key: str) -> None:
@@ -217,5 +236,9 @@ def _of_topics(records: DataFrame, topics: Sequence[str] | None) -> DataFrame:
     return records if topics is None else records.where(F.col("topic").isin(*topics))
 
 
+def _key_marker(batch_key: str) -> str:
+    return f"_markers/key-{_safe(batch_key)}"
+
+
 def _safe(name: str) -> str:
     return quote(name, safe="")

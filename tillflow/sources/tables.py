@@ -53,6 +53,7 @@ SCHEMAS = {
 
 # A stream that starts on a large backlog works through it in batches of this size per core.
 BATCH_BYTES_PER_CORE = 512 * 2**20
+_FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -85,18 +86,21 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    files_per_batch: int | None = None,
+    bounded: bool = True,
 ) -> DataFrame:
-    """Follow the Parquet files at or below a path."""
-    options = file_stream_options(spark, files_per_batch)
+    """Follow the Parquet files at or below a path, in ``bounded`` batches or all new at once."""
+    options = file_stream_options(spark, files_per_batch) if bounded else _FILES_OF_ANY_AGE
     reader = spark.readStream.schema(schema).options(**options)
     return reader.parquet(path, recursiveFileLookup=True)
 
 
 def file_stream_options(spark: SparkSession, files_per_batch: int | None) -> dict[str, str]:
     """Options that bound a file stream's batches and make it accept files of any age."""
-    options = {"maxFileAge": "36500d"}
     if files_per_batch:
-        return {**options, "maxFilesPerTrigger": str(files_per_batch)}
+        return {**_FILES_OF_ANY_AGE, "maxFilesPerTrigger": str(files_per_batch)}
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return {**options, "maxBytesPerTrigger": str(batch_bytes)}
+    return {**_FILES_OF_ANY_AGE, "maxBytesPerTrigger": str(batch_bytes)}

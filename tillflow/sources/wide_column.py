@@ -118,18 +118,27 @@ class WideColumnTable:
         """The table's own folder."""
         return posixpath.join(self.root, self.catalogue.namespace, self.catalogue.table)
 
-    def create(self, rows: DataFrame, regions: int, written_at: datetime) -> None:
+    def create(
+        self, rows: DataFrame, regions: int, written_at: datetime, keys: DataFrame | None = None
+    ) -> None:
         """Write rows as a new table with regions of about equal size. It must not exist yet.
 
         Every task writes its own share of each region, so few regions don't mean few writers.
+        The regions' bounds are sampled from the rows, or from ``keys`` if those are cheaper to get.
         """
-        keys = rows.select(_as_text(rows, self.catalogue.key).alias("rowkey")).dropna()
+        if keys is None:
+            keys = rows.select(_as_text(rows, self.catalogue.key).alias("rowkey"))
         passed = [(F.col("rowkey") >= key).cast("int") for key in _split_keys(keys, regions)]
         cells = self.catalogue.to_cells(rows).withColumns(
             {"cell_ts": F.lit(written_at), "region_no": sum(passed, F.lit(0))}
         )
         cells.write.partitionBy("region_no").parquet(self.path)
 
+    def copy_from(self, cells: DataFrame, regions: int, written_at: datetime) -> None:
+        """`create` the table from the newest version of some cells, which are grouped only once."""
+        keys = self.catalogue.mapped_cells(cells).select("rowkey").distinct()
+        self.create(self.catalogue.to_rows(cells), regions, written_at, keys)
+
     def cells(self) -> DataFrame:
         """The stored cells, each with its ``region_no``."""
         return self.spark.read.schema(f"{CELL_SCHEMA}, region_no int").parquet(self.path)
@@ -147,6 +156,6 @@ def _as_text(rows: DataFrame, column: CellColumn) -> Column:
 
 def _split_keys(keys: DataFrame, regions: int) -> list[str]:
     """The first key of each region but the lowest, taken from a sample of fixed size."""
-    shuffled = keys.orderBy(F.xxhash64("rowkey"))
+    shuffled = keys.dropna().orderBy(F.xxhash64("rowkey"))
     sample = sorted(row.rowkey for row in shuffled.take(regions * _SAMPLED_KEYS_PER_REGION))
     return [sample[len(sample) * region // regions] for region in range(1, regions) if sample]

@@ -1,14 +1,17 @@
 """Consumer groups: reading topics from committed offsets, and committing what was processed."""
 
+import json
 import logging
 import posixpath
+from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.filesystem import new_work_folder
+from tillflow import filesystem
+from tillflow.operators.layout import cached
 from tillflow.plans.log_health import offset_ranges
 from tillflow.sources.batch_tables import AppendTable
 from tillflow.sources.group_offsets import GROUP_PARTITION, OffsetStore
@@ -34,8 +37,8 @@ class Consumer:
 
     A group starts at its committed offsets, and where it has none at the ``start`` position. The
     offsets are kept in the job's folder, or at ``offsets_path`` so that another job can take the
-    group over once this one has caught up. Like Spark's Kafka source, a job consults them only
-    when it first starts: from then on its checkpoint knows best.
+    group over. Like Spark's Kafka source, a job consults them only when it first starts: from then
+    on its checkpoint knows best.
     """
 
     log: MessageLog
@@ -65,48 +68,102 @@ class Consumer:
         folder: str,
         pace: Pace = CATCH_UP,
         on_idle: Callable[[], None] = lambda: None,
+        flush: Callable[[], None] = lambda: None,
     ) -> None:
         """Pass each non-empty batch of records, with their ``group_id``, to ``handle``.
 
-        Only after it has returned are the batch's offset ranges logged and committed.
+        A backlog is worked off in bounded batches, which may leave lesser offsets waiting. So the
+        offsets are committed only when no record waits: after the backlog, and then after each
+        live batch. ``flush`` is called before, to finish whatever ``handle`` has put off.
         """
-        offsets = self.offsets(folder)
+        spark, offsets = self.log.spark, self.offsets(folder)
+        starts = self._start_offsets(offsets, folder)
+        marker = posixpath.join(folder, "uncommitted.json")
+        ends = {tuple(key): end for *key, end in filesystem.read_marker(spark, marker) or []}
+
+        def commit() -> None:
+            flush()
+            if ends:
+                offsets.commit(inline_rows(spark, _as_rows(ends), _OFFSET_SCHEMA))
+                ends.clear()
+                filesystem.write_marker(spark, marker, [])
 
         def consume(batch: MicroBatch) -> None:
-            ranges = sorted(offset_ranges(batch.rows, ["group_id"]).collect())
-            if not ranges:
-                on_idle()
-                return
-            handle(batch)
-            ends = [(row.group_id, row.topic, row.partition_no, row.until_offset) for row in ranges]
-            offsets.commit(inline_rows(self.log.spark, ends, _OFFSET_SCHEMA))
+            with cached(batch.rows):
+                ranges = sorted(offset_ranges(batch.rows, ["group_id"]).collect())
+                if not ranges:
+                    on_idle()
+                    return
+                handle(batch)
             logger.info("batch %d: %d records", batch.id, sum(row.record_count for row in ranges))
             for row in ranges:
                 logger.info("group %s read %s-%d from offset %d until %d: %d records", *row)
+                ends[row[:3]] = max(ends.get(row[:3], row.until_offset), row.until_offset)
+            filesystem.write_marker(spark, marker, _as_rows(ends))
 
-        commit = F.col("committed_offset")
-        unread = (
-            self.log.stream(self.topics)
-            .join(self.subscriptions, "topic")
-            .join(self._start_offsets(offsets, folder), GROUP_PARTITION, "left")
-            .where(commit.isNull() | (F.col("record_offset") >= commit))
+        def consume_and_commit(batch: MicroBatch) -> None:
+            consume(batch)
+            commit()
+
+        backlog = self.unread(self.log.stream(self.topics), starts)
+        run_stream(backlog, consume, folder, CATCH_UP, on_idle)
+        commit()
+        if pace.batch_seconds is not None:
+            live = self.unread(self.log.stream(self.topics, gapless=True), starts)
+            run_stream(live, consume_and_commit, folder, pace, on_idle)
+
+    def unread(self, records: DataFrame, starts: Sequence[Sequence]) -> DataFrame:
+        """Each record once for every group that has yet to read it, given rows of offsets.
+
+        What all groups have read is ruled out by plain comparisons, which reach the scan.
+        """
+        subscribed = records.join(self.subscriptions, "topic")
+        if not starts:
+            return subscribed
+        groups = Counter(row.topic for row in self.subscriptions.collect())
+        commits = defaultdict(list)
+        for _, topic, partition, offset in starts:
+            commits[topic, partition].append(offset)
+        offset, commit = F.col("record_offset"), F.col("committed_offset")
+        wanted = [
+            (F.col("topic") != topic) | (F.col("partition_no") != number) | (offset >= min(known))
+            for (topic, number), known in commits.items()
+            if len(known) == groups[topic]
+        ]
+        return (
+            subscribed.where(_all_of(wanted))
+            .join(inline_rows(self.log.spark, starts, _OFFSET_SCHEMA), GROUP_PARTITION, "left")
+            .where(commit.isNull() | (offset >= commit))
             .drop("committed_offset")
         )
-        run_stream(unread, consume, folder, pace, on_idle)
 
-    def _start_offsets(self, offsets: OffsetStore, folder: str) -> DataFrame:
-        """Where the groups stood when the job first started.
+    def _start_offsets(self, offsets: OffsetStore, folder: str) -> list[list]:
+        """Where the groups stood when the job first started, a row for each of their commits.
 
         Files need not arrive in offset order, so filtering by later commits could skip records.
         """
-        pinned = AppendTable(self.log.spark, posixpath.join(folder, "start"), _OFFSET_SCHEMA)
-        if not pinned.has_batch(0):
+        spark, pinned = self.log.spark, posixpath.join(folder, "first-offsets")
+        if not filesystem.exists(spark, pinned):
             if self.start == "latest":
                 ends = self.subscriptions.join(offset_ranges(self.log.read(self.topics)), "topic")
                 ends = ends.join(offsets.read(), GROUP_PARTITION, "anti")
                 offsets.commit(ends.withColumnRenamed("until_offset", "committed_offset"))
-            pinned.append(offsets.read(), 0)
-        return pinned.read()
+            own = offsets.read().join(self.subscriptions, ["group_id", "topic"], "semi")
+            rows = own.select(*GROUP_PARTITION, "committed_offset").dropna().collect()
+            with filesystem.atomic_folder(spark, pinned) as draft:
+                filesystem.write_text(spark, f"{draft}/offsets.json", json.dumps(rows))
+        return json.loads(filesystem.read_text(spark, f"{pinned}/offsets.json"))
+
+
+def _as_rows(ends: dict[tuple, int]) -> list[tuple]:
+    return [(*key, end) for key, end in ends.items()]
+
+
+def _all_of(conditions: list[Column]) -> Column:
+    """A conjunction as a shallow tree, which the optimizer can walk however long it is."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(True)
+    return _all_of(conditions[::2]) & _all_of(conditions[1::2])
 
 
 def deliveries(spark: SparkSession, folder: str) -> AppendTable:
@@ -125,7 +182,7 @@ def consumer_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     commits = read_table(spark, data_dir, "group_offsets")
     subscriptions = commits.select("group_id", "topic").distinct()
     consumer = Consumer(archived_log(spark, data_dir), subscriptions)
-    folder = new_work_folder(spark, "resume")
+    folder = filesystem.new_work_folder(spark, "resume")
     consumer.offsets(folder).commit(commits)
     deliver_records(consumer, folder)
     return deliveries(spark, folder).read()

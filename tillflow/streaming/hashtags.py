@@ -1,18 +1,28 @@
 """The hashtags of the live tweet feed, and their counts over sliding windows."""
 
 import math
+import posixpath
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.filesystem import new_work_folder
 from tillflow.functions.strings import hashtags
 from tillflow.functions.times import floor_time
 from tillflow.operators.groups import sum_per_key
+from tillflow.operators.joins import attach
+from tillflow.sources.batch_tables import AppendTable
 from tillflow.sources.tables import stream_table
-from tillflow.streaming.runner import CATCH_UP, Pace, RunningResult, store_rows
+from tillflow.streaming.runner import (
+    CATCH_UP,
+    MicroBatch,
+    Pace,
+    RunningResult,
+    run_stream,
+    store_rows,
+)
 
 FRENCH = "fr"
 
@@ -21,6 +31,13 @@ _PANES = RunningResult(
     "pane_start timestamp, hashtag string, occurrences bigint",
     partial(sum_per_key, keys=["pane_start", "hashtag"]),
 )
+_ARRIVALS = RunningResult(
+    "arrivals",
+    "batch_start timestamp, pane_start timestamp, hashtag string, occurrences bigint",
+    partial(sum_per_key, keys=["batch_start", "pane_start", "hashtag"]),
+)
+# Added to any instant's seconds, this gives a positive number of 14 digits.
+_ID_OF_THE_EPOCH = 2 * 10**13
 
 
 @dataclass(frozen=True)
@@ -50,15 +67,6 @@ class HashtagWindows:
         panes = _PANES.table(spark, folder).versions()
         return self._per_window(panes, "pane_start", F.sum("occurrences"))
 
-    def closed(self, tweets: DataFrame, wait_seconds: int) -> DataFrame:
-        """A stream that gives each window's counts once, for consumers that cannot revise them.
-
-        A window closes when a tweet arrives ``wait_seconds`` after its end. Its state is then
-        released, and tweets that still come for it are ignored.
-        """
-        uses = self._uses(tweets).withWatermark("received_at", f"{wait_seconds} seconds")
-        return self._per_window(uses, "received_at", F.count("*"))
-
     def contents(self, tweets: DataFrame) -> DataFrame:
         """Each use of a hashtag, once for every window that holds it. This needs no state."""
         placed = self._uses(tweets).select(self._window("received_at"), "hashtag", "status_id")
@@ -75,6 +83,77 @@ class HashtagWindows:
         return _with_bounds(groups.agg(occurrences.alias("occurrences")))
 
 
+@dataclass(frozen=True)
+class ClosingWindows(HashtagWindows):
+    """Windows along the time of writing, given once each, for readers that cannot revise them.
+
+    Tweets arrive in batches: the periods of ``batch_seconds`` of their time of receipt. A window
+    closes after the first batch with a use written ``wait_seconds`` or more after its end, and
+    whatever later batches bring for it is left out.
+    """
+
+    batch_seconds: int = 15
+    wait_seconds: int = 600
+
+    def follow(self, tweets: DataFrame, folder: str, pace: Pace = CATCH_UP) -> None:
+        """Append the counts of the windows that close. A backlog may come in any order."""
+        spark = tweets.sparkSession
+        arrivals, live = _ARRIVALS.table(spark, folder), pace.batch_seconds is not None
+        pane_seconds = math.gcd(self.length_seconds, self.slide_seconds, self.wait_seconds)
+        uses = self._uses(tweets.dropna(subset="created_at")).select(
+            floor_time(F.col("received_at"), self.batch_seconds).alias("batch_start"),
+            floor_time(F.col("created_at"), pane_seconds).alias("pane_start"),
+            "hashtag",
+            F.lit(1).alias("occurrences"),
+        )
+
+        def count(batch: MicroBatch) -> None:
+            arrivals.upsert(batch.rows, batch.id)
+
+        def close() -> None:
+            panes = arrivals.versions()
+            # More of a live feed's newest period may still come.
+            over = F.col("batch_start") < panes.agg(F.max("batch_start")).scalar()
+            self._append_closed(panes.where(over) if live else panes, self._table(spark, folder))
+
+        def count_and_close(batch: MicroBatch) -> None:
+            count(batch)
+            close()
+
+        run_stream(uses, count, folder)
+        close()
+        if live:
+            run_stream(uses, count_and_close, folder, pace)
+
+    def read(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The counts that `follow` has appended, one row per closed window and hashtag."""
+        return self._table(spark, folder).read()
+
+    def _table(self, spark: SparkSession, folder: str) -> AppendTable:
+        schema = "window_start timestamp, window_end timestamp, hashtag string, occurrences bigint"
+        return AppendTable(spark, posixpath.join(folder, "closed"), schema)
+
+    def _append_closed(self, panes: DataFrame, table: AppendTable) -> None:
+        """Each append takes the newest time of writing as its id, and goes on from the last."""
+        done, second = (table.last_batch_id() or 0) - _ID_OF_THE_EPOCH, F.unix_seconds("pane_start")
+        panes = panes.where(second > done - self.wait_seconds - self.length_seconds)
+        batches = panes.groupBy("batch_start").agg(F.max(second).alias("newest"))
+        (newest,) = batches.agg(F.max("newest")).first()
+        if newest is None or newest <= done:
+            return
+        earlier = Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -1)
+        clocks = batches.select("batch_start", F.max("newest").over(earlier).alias("clock"))
+        closes = F.unix_seconds("window.end") + self.wait_seconds
+        counts = (
+            attach(panes, clocks, ["batch_start"])
+            .withColumn("window", self._window("pane_start"))
+            .where((closes > F.greatest("clock", F.lit(done))) & (closes <= newest))
+            .groupBy("window", "hashtag")
+            .agg(F.sum("occurrences").alias("occurrences"))
+        )
+        table.append(_with_bounds(counts), _ID_OF_THE_EPOCH + newest)
+
+
 def _with_bounds(windowed: DataFrame) -> DataFrame:
     return windowed.select(
         F.col("window.start").alias("window_start"),
@@ -111,3 +190,10 @@ def sliding_3min_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The content of each three-minute window: which French tweets use which hashtags in it."""
     contents = HashtagWindows().contents(stream_table(spark, data_dir, "tweets"))
     return store_rows(contents, new_work_folder(spark, "window-contents"))
+
+
+def closed_hashtag_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hashtag counts of each three-minute window of French tweets, as it was when it closed."""
+    windows, folder = ClosingWindows(), new_work_folder(spark, "closed-windows")
+    windows.follow(stream_table(spark, data_dir, "tweets"), folder)
+    return windows.read(spark, folder)

@@ -21,3 +21,20 @@ SELECT window_start, window_end, hashtag, count(*) AS occurrences
 FROM ({SLIDING_3MIN_HASHTAGS})
 GROUP BY window_start, window_end, hashtag
 """
+
+CLOSED_HASHTAG_WINDOWS = f"""
+WITH uses AS (
+    SELECT hashtag, {sql.floor_time("created_at", 15)} AS pane_start,
+           max({sql.utc("created_at")}) OVER () AS newest,
+           max({sql.utc("created_at")}) OVER (
+               ORDER BY {sql.floor_time("received_at", 15)}
+               RANGE UNBOUNDED PRECEDING EXCLUDE GROUP) AS clock
+    FROM ({HASHTAG_USES}) WHERE lang = 'fr'
+)
+SELECT window_start, window_start + INTERVAL 3 MINUTE AS window_end, hashtag,
+       count(*) AS occurrences
+FROM (SELECT *, pane_start - to_seconds(15 * unnest(range(12))) AS window_start FROM uses)
+WHERE window_end + INTERVAL 10 MINUTE <= newest
+  AND (clock IS NULL OR window_end + INTERVAL 10 MINUTE > clock)
+GROUP BY window_start, hashtag
+"""

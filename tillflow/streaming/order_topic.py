@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.filesystem import new_work_folder
-from tillflow.functions.numbers import rounded_multiple
+from tillflow.functions.money import Money
+from tillflow.functions.numbers import as_plain_decimal
 from tillflow.operators.groups import latest_per_key, sum_per_key
 from tillflow.operators.json_messages import with_message
 from tillflow.plans.order_messages import ORDER_MESSAGE, ORDER_TOPIC
 from tillflow.plans.order_store import ORDER_CATALOGUE
+from tillflow.sources.batch_tables import looked_up_by
 from tillflow.sources.message_log import archived_log
 from tillflow.sources.tables import read_table
 from tillflow.sources.wide_column import CELL_SCHEMA
@@ -25,15 +27,18 @@ _CELLS = RunningResult(
     partial(latest_per_key, keys=["rowkey", "cf", "qualifier"], version=_CELL_VERSION),
 )
 
+_AMOUNT = Money("amount", 0)
+_MOST_LOOKED_UP_ORDERS = 1_000
 _ORDERS = RunningResult(
     "orders",
     "orderid string, version struct<record_ts timestamp, partition_no int, record_offset bigint>, "
-    "state string, city string, amount decimal(38,0)",
+    f"state string, city string, {_AMOUNT.schema}",
     partial(latest_per_key, keys=["orderid"], version=["version"]),
+    looked_up_by("orderid"),
 )
 _CITY_REPORT = RunningResult(
     "report",
-    "state string, city string, order_count bigint, priced_count bigint, amount decimal(38,0)",
+    f"state string, city string, order_count bigint, priced_count bigint, {_AMOUNT.schema}",
     partial(sum_per_key, keys=["state", "city"]),
 )
 
@@ -69,7 +74,8 @@ def follow_city_report(records: DataFrame, folder: str, pace: Pace = CATCH_UP) -
     """Keep the orders and their total per state and city, each order in its latest version.
 
     A batch doesn't recompute the report. It adds the versions that it brings, and takes back the
-    ones they replace from the groups that those were counted in.
+    ones they replace from the groups that those were counted in. A small batch looks its orders up
+    through bloom filters, so it reads only those parts of the history that hold them.
     """
     orders = _ORDERS.table(records.sparkSession, folder)
     report = _CITY_REPORT.table(records.sparkSession, folder)
@@ -77,21 +83,25 @@ def follow_city_report(records: DataFrame, folder: str, pace: Pace = CATCH_UP) -
     def update(batch: MicroBatch) -> None:
         orders.upsert(batch.rows, batch.id)
         arrived, known = orders.versions(since=batch.id), orders.versions(before=batch.id)
+        ids = arrived.select("orderid").take(_MOST_LOOKED_UP_ORDERS + 1) if batch.id else []
+        if len(ids) <= _MOST_LOOKED_UP_ORDERS:
+            known = known.where(F.col("orderid").isin([row.orderid for row in ids]))
         report.upsert(_report_changes(arrived, known), batch.id)
 
-    versions = _order_messages(records).select(
+    units, price = F.col("message.numunit"), as_plain_decimal(F.col("message.totalprice"))
+    versions = _AMOUNT.of_product(_order_messages(records), units.cast("string"), price).select(
         "message.orderid",
         F.struct("record_ts", "partition_no", "record_offset").alias("version"),
         "message.state",
         "message.city",
-        rounded_multiple(F.col("message.numunit"), F.col("message.totalprice")).alias("amount"),
+        *_AMOUNT.parts,
     )
     run_stream(versions, update, folder, pace)
 
 
 def city_report(spark: SparkSession, folder: str) -> DataFrame:
     """The report that `follow_city_report` maintains, without the places all orders have left."""
-    total = F.when(F.col("priced_count") > 0, F.col("amount").cast("double"))
+    total = F.when(F.col("priced_count") > 0, _AMOUNT.value())
     groups = _CITY_REPORT.table(spark, folder).read().where(F.col("order_count") > 0)
     return groups.select("state", "city", "order_count", total.alias("commandes_totales"))
 
@@ -115,7 +125,7 @@ def _report_changes(arrived: DataFrame, known: DataFrame) -> DataFrame:
             f"{side}.city",
             F.lit(sign).alias("order_count"),
             (F.col(f"{side}.amount").isNotNull().cast("int") * sign).alias("priced_count"),
-            (F.col(f"{side}.amount") * sign).alias("amount"),
+            *((F.col(f"{side}.{part}") * sign).alias(part) for part in _AMOUNT.parts),
         )
         for side, sign in (("new", 1), ("old", -1))
     ]

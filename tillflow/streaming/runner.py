@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillflow.sources.batch_tables import KeyedTable
+from tillflow.sources.batch_tables import PARQUET, KeyedTable, Storage
 
 
 @dataclass(frozen=True)
@@ -46,11 +46,13 @@ def run_stream(
     folder: str,
     pace: Pace = CATCH_UP,
     on_idle: Callable[[], None] = lambda: None,
+    meanwhile: Callable[[], None] = lambda: None,
 ) -> None:
     """Pass each batch to ``handle``, and return when the job stops.
 
     An error in ``handle`` stops the job with the batch uncommitted, so a restart runs it again.
     Spark makes no batch when there is no input; ``on_idle`` is called for such an interval or run.
+    ``meanwhile`` is called at every interval while a live job goes on.
     """
     had_batch = threading.Event()
 
@@ -64,6 +66,8 @@ def run_stream(
         if not busy and not had_batch.is_set():
             on_idle()
         had_batch.clear()
+        if query.isActive:
+            meanwhile()
 
     _run(stream.writeStream.foreachBatch(on_batch), folder, pace, on_interval)
 
@@ -106,10 +110,12 @@ class RunningResult:
     name: str
     schema: str
     fold: Callable[[DataFrame], DataFrame]
+    storage: Storage = PARQUET
 
     def table(self, spark: SparkSession, folder: str) -> KeyedTable:
         """The table in a job's folder. It can be read while the job runs."""
-        return KeyedTable(spark, posixpath.join(folder, self.name), self.schema, self.fold)
+        path = posixpath.join(folder, self.name)
+        return KeyedTable(spark, path, self.schema, self.fold, self.storage)
 
     def follow(self, stream: DataFrame, folder: str, pace: Pace = CATCH_UP) -> None:
         """Fold each batch of the stream into the table."""

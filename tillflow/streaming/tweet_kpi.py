@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from tillflow import filesystem
 from tillflow.functions.times import REPORTING_TIME, utc_text
 from tillflow.operators.groups import sum_per_key
+from tillflow.operators.layout import cached
 from tillflow.operators.numbering import repeat_rows
 from tillflow.plans.tweet_messages import (
+    BUSINESS_HEADINGS,
     KPI_BATCH_SECONDS,
     TWEET_TOPIC,
     batch_start,
     kpi_columns,
     kpi_terms,
 )
-from tillflow.sources.files import read_csv, write_csv
+from tillflow.sources.files import read_written_csv, write_csv
 from tillflow.sources.message_log import archived_log, empty_log
 from tillflow.sources.tables import stream_table
 from tillflow.streaming import tweet_relay
@@ -30,8 +32,11 @@ _COUNTS = "quarter_start timestamp, tweet_count bigint, retweet_count bigint"
 _RUNNING = RunningResult("figures", _COUNTS, partial(sum_per_key, keys=["quarter_start"]))
 _PER_PERIOD = RunningResult(
     "counts",
-    f"batch_start timestamp, {_COUNTS}, rows bigint",
-    partial(sum_per_key, keys=["batch_start", "quarter_start"]),
+    f"batch_start timestamp, {_COUNTS}, rows bigint, last_batch bigint",
+    lambda terms: terms.groupBy("batch_start", "quarter_start").agg(
+        *(F.sum(name).alias(name) for name in ("tweet_count", "retweet_count", "rows")),
+        F.max("last_batch").alias("last_batch"),
+    ),
 )
 _KPI_FILE = (
     "batch_start timestamp, event_day string, quarter_hour string, tweet_count bigint, "
@@ -45,37 +50,50 @@ def write_kpi_files(
     run_time: datetime,
     pace: Pace = CATCH_UP,
     period_seconds: int = KPI_BATCH_SECONDS,
+    business_headings: bool = False,
 ) -> None:
     """Write one CSV row per tweet, with the figures of its quarter hour within its period.
 
-    Each period of publication adds a folder below ``kpi``, sorted by quarter hour. If a period's
-    records come in several batches, its folder is written again from the stored counts, so its
-    figures don't depend on where the stream was cut. The tweets themselves are never shuffled.
+    Each period of publication adds a folder below ``kpi``, sorted by quarter hour. Batches only
+    add to stored counts. The periods they have touched are written when the stream has caught up,
+    and so once however many batches a backlog takes; only a record that comes later still has its
+    period written again. The tweets themselves are never shuffled.
     """
     spark = consumer.log.spark
-    counts = _PER_PERIOD.table(spark, folder)
+    counts, marker = _PER_PERIOD.table(spark, folder), posixpath.join(folder, "written.json")
     filesystem.make_folder(spark, _kpi_folder(folder))
 
-    def write(batch: MicroBatch) -> None:
-        terms = kpi_terms(batch.rows, batch_start(period_seconds), F.lit(1).alias("rows"))
-        counts.upsert(terms, batch.id)
-        touched = counts.versions().join(counts.versions(since=batch.id), "batch_start", "semi")
+    def count(batch: MicroBatch) -> None:
+        own = F.lit(1).alias("rows"), F.lit(batch.id).alias("last_batch")
+        counts.upsert(kpi_terms(batch.rows, batch_start(period_seconds), *own), batch.id)
+
+    def write() -> None:
+        unwritten, uncounted = filesystem.read_marker(spark, marker) or 0, counts.next_batch_id()
+        if unwritten == uncounted:
+            return
+        stored = counts.versions()
+        touched = stored.join(stored.where(F.col("last_batch") >= unwritten), "batch_start", "semi")
         figures = _PER_PERIOD.fold(touched).select(
             F.translate(utc_text(F.col("batch_start")), " :", "T").alias("period"),
             "batch_start",
             *kpi_columns(run_time),
             "rows",
         )
-        rows = repeat_rows(figures, "rows", order=["period", "quarter_hour", "event_day"])
-        write_csv(rows, _kpi_folder(folder), partition_by=["period"], keep_other_partitions=True)
+        order = ["period", "quarter_hour", "event_day"]
+        with cached(figures):
+            # The writer sorts by period unless it sees that order, and its own sort is not stable.
+            rows = repeat_rows(figures, "rows", order).sortWithinPartitions(*order)
+            rows = rows.withColumnsRenamed(BUSINESS_HEADINGS if business_headings else {})
+            write_csv(rows, _kpi_folder(folder), partition_by=order[:1], keep_other_partitions=True)
+        filesystem.write_marker(spark, marker, uncounted)
 
-    consumer.run(write, folder, pace, partial(write_empty_batch_notice, spark, folder))
+    consumer.run(count, folder, pace, partial(write_empty_batch_notice, spark, folder), write)
 
 
 def kpi_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows that `write_kpi_files` has written."""
+    """The rows that `write_kpi_files` has written, whatever their headings."""
     schema = f"{_KPI_FILE}, period string"
-    return read_csv(spark, _kpi_folder(folder), schema).drop("period")
+    return read_written_csv(spark, _kpi_folder(folder), schema).drop("period")
 
 
 def follow_running_kpi(records: DataFrame, folder: str, pace: Pace = CATCH_UP) -> None:
