@@ -18,16 +18,20 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tillflow import filesystem
-from tillflow.llm.arrays import ranges
+from tillflow.llm.arrays import ranges, run_bounds
 from tillflow.llm.batches import Columns, map_batches, map_groups, shard_count, slices, unpack
 from tillflow.llm.documents import ROW_KEY, cut_out, keyed_texts, merged_spans
 from tillflow.llm.suffix_levels import SuffixLevels
-from tillflow.operators.joins import attach, broadcast_if_small, count_by
+from tillflow.operators.joins import attach, broadcast_if_small
 from tillflow.operators.layout import materialize
 
 # A stretch is the bytes of a document from ``base`` on. The start of a piece is relative to it.
 _STRETCH = [*ROW_KEY, "base"]
-_PIECES = "key_id long, key_hash long, base int, start int, size int, anchor long, content long"
+# In periodic text a piece ``repeats`` right after itself. One row stands for all, up to ``end``.
+_PIECES = (
+    "key_id long, key_hash long, base int, start int, size int, repeats int, end int, "
+    "anchor long, content long"
+)
 _SPANS = "key_id long, key_hash long, start int, end int"
 _GRAM_BYTES = 8
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
@@ -73,22 +77,22 @@ def _pieces_with_shared_anchors(
 ) -> DataFrame:
     with filesystem.scratch_folder(stretches.sparkSession, "pieces") as scratch:
         pieces = materialize(map_batches(stretches, partial(_cut, length, reach), _PIECES), scratch)
-        shared = count_by(pieces, ["anchor"], "uses").where("uses > 1").select("anchor")
-        shared = broadcast_if_small(materialize(shared, scratch))
+        uses = pieces.groupBy("anchor").agg(F.sum("repeats").alias("uses"))
+        shared = broadcast_if_small(materialize(uses.where("uses > 1").select("anchor"), scratch))
         return materialize(pieces.join(shared, "anchor", "left_semi"), folder)
 
 
 def _variants(pieces: DataFrame) -> DataFrame:
     """Each distinct piece with its number of ``copies`` and the place of one of them."""
     place = (F.first(name).alias(name) for name in (*_STRETCH, "start", "size"))
-    return pieces.groupBy("anchor", "content").agg(F.count("*").alias("copies"), *place)
+    return pieces.groupBy("anchor", "content").agg(F.sum("repeats").alias("copies"), *place)
 
 
 def _copied(pieces: DataFrame, variants: DataFrame) -> DataFrame:
     """The spans of the pieces that are repeated as a whole."""
-    start = F.col("base") + F.col("start")
-    copied = pieces.join(variants.where("copies > 1"), ["anchor", "content"], "left_semi")
-    return copied.select(*ROW_KEY, start.alias("start"), (start + F.col("size")).alias("end"))
+    repeated = broadcast_if_small(variants.where("copies > 1").select("anchor", "content"))
+    copied = pieces.join(repeated, repeated.columns, "left_semi")
+    return copied.selectExpr(*ROW_KEY, "base + start AS start", "base + end AS end")
 
 
 def _contested(variants: DataFrame, stretches: DataFrame, folder: str) -> DataFrame:
@@ -110,8 +114,8 @@ def _contested(variants: DataFrame, stretches: DataFrame, folder: str) -> DataFr
             "text", F.substring("text", piece.start + 1, piece["size"])
         ),
     )
-    sources = stretches.dropDuplicates(_STRETCH).join(wanted, _STRETCH)
-    return materialize(sources.select(*ROW_KEY, F.inline(cut)), folder)
+    fetched = stretches.join(wanted, _STRETCH).select(*ROW_KEY, F.inline(cut))
+    return materialize(fetched.distinct(), folder)
 
 
 def _matched(contested: DataFrame, length: int, shards: int) -> DataFrame:
@@ -147,12 +151,18 @@ def _cut(length: int, reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator
             rows = np.searchsorted(bounds, edges[:-1] + skipped, "right") - 1
             inside = edges[:-1] + skipped + length <= bounds[rows + 1]
             rows, starts, ends = rows[inside], edges[:-1][inside], edges[1:][inside] + length - 1
+            contents = _fingerprints(data, starts, ends, seed=1)
+            runs = np.union1d(run_bounds(contents), run_bounds(rows))
+            first, rows = runs[:-1], rows[runs[:-1]]
+            shift, anchored = skipped - bounds[rows], anchors[starts[first]]
             yield (
                 *batch.select(_STRETCH).take(rows).columns,
-                starts + skipped - bounds[rows],
-                ends - starts,
-                _fingerprints(data, anchors[starts], anchors[starts] + length - reach + 1, seed=0),
-                _fingerprints(data, starts, ends, seed=1),
+                starts[first] + shift,
+                (ends - starts)[first],
+                np.diff(runs),
+                ends[runs[1:] - 1] + shift,
+                _fingerprints(data, anchored, anchored + length - reach + 1, seed=0),
+                contents[first],
             )
 
 
