@@ -6,7 +6,7 @@ proper distribution over the whole vocabulary, and cheap enough to train on ever
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -80,13 +80,16 @@ class AttentionModel:
 
     def __init__(self, counts: np.ndarray, shape: Shape = Shape(), seed: int = 0) -> None:
         """A model that gives each subword its add-one share of ``counts``, until it is trained."""
-        self.shape, self.end = shape, len(counts) - 1
         shares = (counts + 1) / (counts + 1).sum()
         by_count = np.argsort(-counts, kind="stable")
         ranks, own = np.argsort(by_count), shape.embeddings * 3 // 4
         self._rows = np.where(ranks < own, ranks, own + ranks % (shape.embeddings - own))
         before = np.cumsum(shares[by_count]) - shares[by_count]
-        self._classes = (before * shape.classes).astype(int).clip(max=shape.classes - 1)[ranks]
+        # Classes take equal shares of the tokens. A very common subword makes them fewer.
+        bands = (before[ranks] * shape.classes).astype(int)
+        used, self._classes = np.unique(bands, return_inverse=True)
+        shape = replace(shape, classes=len(used))
+        self.shape, self.end = shape, len(counts) - 1
         class_shares = np.bincount(self._classes, shares, shape.classes)
         self._within_class = np.log10(shares / class_shares[self._classes])
         self._ones = np.ones(shape.classes, np.float32)
@@ -98,7 +101,7 @@ class AttentionModel:
         self.weights = np.random.default_rng(seed).normal(0, 0.2, size).astype(np.float32)
         tensors = shape.split(self.weights)
         tensors["output"][:] = 0
-        tensors["bias"][:] = np.log(class_shares + np.exp(-_LARGEST_LOGIT))
+        tensors["bias"][:] = np.log(class_shares)
 
     def windows(
         self, ids: np.ndarray, bounds: np.ndarray, mixed: bool = False

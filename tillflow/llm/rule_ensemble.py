@@ -18,6 +18,7 @@ _THRESHOLDS = 128
 _LEAST_ROWS_IN_A_LEAF = 3
 _FEATURE_SHARE = 0.6
 _SHRINKAGE = 0.3
+_RELAXATION = 0.1
 _LASSO_STEPS = 1000
 
 
@@ -72,7 +73,12 @@ class RuleEnsemble:
         # Longer rules cost a little more, so that of two which explain the same the simpler stays.
         costs = np.array([0, *(1 + len(rule) / 10 for rule in rules)])
         penalties = costs * penalty / np.sqrt(len(labels))
-        intercept, *weights = _lasso(np.column_stack(columns), labels, penalties).tolist()
+        design = np.column_stack(columns)
+        fitted = _lasso(design, labels, penalties)
+        # The penalty that picks few rules also shrinks them, so it is then relaxed for those alone.
+        picked = (fitted != 0) | (costs == 0)
+        fitted[picked] = _lasso(design[:, picked], labels, penalties[picked] * _RELAXATION)
+        intercept, *weights = fitted.tolist()
         return cls(intercept, {rule: weight for rule, weight in zip(rules, weights) if weight})
 
     def probability(self, features: Column) -> Column:
@@ -138,7 +144,8 @@ def _lasso(design: np.ndarray, labels: np.ndarray, penalties: np.ndarray) -> np.
 
     The first column is the intercept. Equal rows are merged and columns centred, for speed.
     """
-    _, first, kinds = np.unique(np.packbits(design, 1), True, True, axis=0)
+    patterns = np.packbits(design, axis=1)
+    _, first, kinds = np.unique(patterns, return_index=True, return_inverse=True, axis=0)
     shares, positive = np.bincount(kinds) / len(labels), np.bincount(kinds, labels) / len(labels)
     means = np.append(0, design[:, 1:].mean(axis=0))
     matrix = np.subtract(design[first], means, dtype=np.float32)
