@@ -30,7 +30,7 @@ def test_only_the_first_occurrence_of_a_run_stays(spark):
 def test_report_equals_brute_force(spark, tmp_path, sample_dir, empty_corpus):
     texts = [*corpus.stored_rows(sample_dir, "documents", "text"), *corpus.odd_documents()]
     docs = [(number, row[-1]) for number, row in enumerate(texts)]
-    kept = brute_force.without_repeated_sentences(docs, 3, 15, 25)
+    kept = brute_force.without_repeated_sentences(docs, 3, 25, 30)
     lost = {n: len((text or "").encode()) - len(kept[n].encode()) for n, text in docs}
     found = queries.repeated_sentences(spark, corpus.write_folder(tmp_path, docs))
     expected = [(number, lost[number], text) for number, text in kept.items()]

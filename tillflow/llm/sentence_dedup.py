@@ -35,8 +35,8 @@ class RunLength:
     """
 
     sentences: int = 3
-    least_words: int = 15
-    ample_words: int = 25
+    least_words: int = 25
+    ample_words: int = 30
 
 
 def remove_repeated_sentences(docs: DataFrame, run: RunLength = RunLength()) -> DataFrame:
