@@ -19,6 +19,8 @@ from tillflow.session import setting, ship_package
 type Columns = Sequence[np.ndarray | pa.Array | list]
 type ArrowColumn = pa.Array | pa.ChunkedArray
 
+_MOST_TASKS_PER_CORE = 32
+
 
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
@@ -79,6 +81,12 @@ def shard_count(rows: DataFrame, total: int, per_shard: int) -> int:
     return max(1, -(-total // per_shard), min(cores, 16 * total // per_shard))
 
 
+def spread(rows: DataFrame, groups: int, *keys: str) -> DataFrame:
+    """Give each of so many costly groups a task, or several groups each if they are very many."""
+    most = _MOST_TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(min(groups, most), *keys)
+
+
 def slices(
     batches: Iterable[pa.RecordBatch], column: str, most_bytes: int
 ) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,15 @@ from xxhash import xxh3_64_intdigest
 
 from tillflow import filesystem
 from tillflow.llm.arrays import ranges, run_bounds
-from tillflow.llm.batches import Columns, map_batches, map_groups, shard_count, slices, unpack
+from tillflow.llm.batches import (
+    Columns,
+    map_batches,
+    map_groups,
+    shard_count,
+    slices,
+    spread,
+    unpack,
+)
 from tillflow.llm.documents import ROW_KEY, cut_out, keyed_texts, merged_spans
 from tillflow.llm.suffix_levels import SuffixLevels
 from tillflow.operators.joins import attach, broadcast_if_small
@@ -122,7 +130,7 @@ def _matched(contested: DataFrame, length: int, shards: int) -> DataFrame:
     """The spans that the pieces share with other pieces."""
     sharded = contested.select(F.pmod("anchor", shards).alias("shard"), *_STRETCH, "text")
     search = partial(_search_shard, length)
-    return map_groups(sharded.repartition(shards, "shard"), ["shard"], search, _SPANS)
+    return map_groups(spread(sharded, shards, "shard"), ["shard"], search, _SPANS)
 
 
 def _search_shard(length: int, pieces: pa.Table) -> Columns:

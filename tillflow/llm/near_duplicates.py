@@ -28,7 +28,15 @@ from xxhash import xxh3_128_digest
 
 from tillflow import filesystem
 from tillflow.llm.arrays import bounds_of, ranges, row_sums, run_bounds
-from tillflow.llm.batches import Columns, map_cogroups, map_groups, pack, shard_count, unpack
+from tillflow.llm.batches import (
+    Columns,
+    map_cogroups,
+    map_groups,
+    pack,
+    shard_count,
+    spread,
+    unpack,
+)
 from tillflow.llm.documents import ROW_KEY, keyed_texts, with_keys, without_keys
 from tillflow.llm.incidence import Block, overlaps
 from tillflow.operators.graphs import connected_components
@@ -95,11 +103,11 @@ def _matrix_rows(docs: DataFrame, words: int, least: Fraction, block_bytes: int)
     total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
     count = shard_count(docs, total, block_bytes)
     texts = keyed_texts(docs).withColumn("block", F.pmod(F.hash(*ROW_KEY), count))
-    blocks = texts.repartition(count, "block")
+    blocks = spread(texts, count, "block")
     local = map_groups(blocks, ["block"], partial(_count_block, words, count), _COUNTS)
-    shared = map_groups(local.repartition(count, "band"), ["band"], _total_band, _COUNTS)
+    shared = map_groups(spread(local, count, "band"), ["band"], _total_band, _COUNTS)
     describe = partial(_describe_block, words, count, least)
-    return map_cogroups(blocks, shared.repartition(count, "block"), ["block"], describe, _ROWS)
+    return map_cogroups(blocks, spread(shared, count, "block"), ["block"], describe, _ROWS)
 
 
 def _families(distinct: DataFrame, tile_rows: int, scratch: str) -> DataFrame:

@@ -24,6 +24,7 @@ from tillflow.llm.batches import (
     shard_count,
     slices,
     small_batches,
+    spread,
 )
 from tillflow.llm.bin_evolution import Island
 from tillflow.llm.documents import keyed_texts
@@ -115,7 +116,7 @@ def _place(rows: DataFrame, count: int, capacity: int, effort: Evolution) -> Dat
     for epoch in range(effort.epochs):
         arrived = _migrate(islands, effort.islands) if epoch else islands
         breed, keys = partial(_breed, capacity, effort, epoch), ["shard", "island"]
-        islands = map_groups(arrived.repartition(tasks, *keys), keys, breed, _ISLANDS)
+        islands = map_groups(spread(arrived, tasks, *keys), keys, breed, _ISLANDS)
     elite = F.struct("cost", F.col("population")[0].alias("packing"))
     best = islands.groupBy("shard").agg(F.min(elite)["packing"].alias("packing"))
     items = map_batches(shards.join(best, "shard"), _bins, _ITEMS)
