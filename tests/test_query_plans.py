@@ -16,6 +16,7 @@ from tillflow.plans import (
     tweet_feed,
     tweet_messages,
 )
+from tillflow.sources import wide_column
 
 
 @pytest.mark.parametrize(
@@ -71,3 +72,24 @@ def test_cells_are_versioned_and_pivoted_in_one_shuffle(spark, sample_dir):
 def test_largest_orders_are_found_without_a_full_sort(spark, sample_dir):
     plan = final_plan(orders.largest_orders(spark, sample_dir))
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
+
+
+def test_kpi_rows_are_sorted_before_they_are_repeated(spark, sample_dir):
+    plan = final_plan(tweet_messages.kpi_quarter_hour(spark, sample_dir))
+    assert plan.index("Generate") < plan.index("Sort [")
+
+
+def test_the_state_sales_export_scans_no_table_again(spark, sample_dir, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(sales, "write_csv", lambda rows, *_, **__: plans.append(final_plan(rows)))
+    sales.export_state_sales(sales.Shop.from_tables(spark, sample_dir), str(tmp_path))
+    assert plans[0].count("InMemoryTableScan") == 3
+
+
+def test_region_bounds_are_sampled_without_reading_values(spark, sample_dir, monkeypatch):
+    def one_region(keys, regions):
+        assert "cell_value" not in final_plan(keys)
+        return []
+
+    monkeypatch.setattr(wide_column, "_split_keys", one_region)
+    order_store.wide_orders_copy_job(spark, sample_dir)

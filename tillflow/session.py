@@ -2,6 +2,7 @@
 
 import io
 import posixpath
+import threading
 import zipfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -30,6 +31,7 @@ DEFAULTS = {
 }
 
 _contexts_with_package = WeakSet()
+_shipping = threading.Lock()
 
 
 def build_session(
@@ -56,13 +58,18 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
 def ship_package(spark: SparkSession) -> None:
     """Let the executors import this package, unless it was submitted as an archive already."""
     package, context = Path(__file__).parent, spark.sparkContext
-    if context in _contexts_with_package or not package.is_dir():
-        return
+    with _shipping:
+        if context in _contexts_with_package or not package.is_dir():
+            return
+        path = posixpath.join(filesystem.new_work_folder(spark, "package"), "tillflow-modules.zip")
+        filesystem.write_bytes(spark, path, _zipped(package))
+        context.addPyFile(filesystem.qualified(spark, path))
+        _contexts_with_package.add(context)
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = posixpath.join(filesystem.new_work_folder(spark, "package"), "tillflow-modules.zip")
-    filesystem.write_bytes(spark, path, content.getvalue())
-    context.addPyFile(filesystem.qualified(spark, path))
-    _contexts_with_package.add(context)
+    return content.getvalue()

@@ -58,7 +58,7 @@ def readable_paths(spark: SparkSession, paths: str | Sequence[str]) -> list[str]
         awkward = {entry for entry in entries if _UNREADABLE.search(posixpath.basename(entry))}
         files = sorted(entry for entry in awkward if not filesystem.is_folder(spark, entry))
         plain = [filesystem.escape_glob(entry) for entry in entries if entry not in awkward]
-        readable += plain if files else [path]
+        readable += [path] if entries and not files else plain
         unreadable += files
     return [*readable, _safe_copies(spark, unreadable)] if unreadable else readable
 
@@ -71,9 +71,12 @@ def _entries(spark: SparkSession, path: str) -> list[str]:
             return [literal]
         return [posixpath.join(literal, name) for name in input_names(spark, literal)]
     parents, pattern = posixpath.split(path)
+    folders = filesystem.matching_folders(spark, parents or ".")
+    if not folders:
+        raise FileNotFoundError(f"no folder matches {parents}")
     return [
         posixpath.join(folder, name)
-        for folder in filesystem.matching_folders(spark, parents or ".")
+        for folder in folders
         for name in input_names(spark, folder, pattern)
     ]
 

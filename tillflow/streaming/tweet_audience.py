@@ -60,7 +60,7 @@ def author_estimates(spark: SparkSession, folder: str) -> DataFrame:
 def follow_postal_codes(records: DataFrame, folder: str, pace: Pace = CATCH_UP) -> None:
     """Keep the numbers of tweets and retweeted tweets from each French postal code."""
     tweets = parse_tweets(records, ["State", "Zipcode", "retweetCount"]).where("state = 'FR'")
-    terms = tweets.dropna(subset="zipcode").select(
+    terms = tweets.where("zipcode != ''").select(
         F.col("zipcode").alias("code_postal"),
         F.lit(1).alias("tweet_count"),
         is_retweeted().cast("int").alias("retweet_count"),

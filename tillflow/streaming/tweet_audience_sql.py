@@ -16,7 +16,7 @@ WITH activity AS (
     SELECT left(zipcode, 2) AS code_departement, count(*) AS tweet_count,
            count(*) FILTER (retweetcount > 0) AS retweet_count
     FROM ({KEPT_TWEETS})
-    WHERE state = 'FR' AND zipcode IN (SELECT code_postal FROM addresses)
+    WHERE state = 'FR' AND zipcode <> '' AND zipcode IN (SELECT code_postal FROM addresses)
     GROUP BY code_departement
 ), sizes AS (
     SELECT left(code_postal, 2) AS code_departement, count(*) AS address_count
