@@ -65,7 +65,7 @@ def cut_out(texts: DataFrame, spans: DataFrame) -> DataFrame:
     )
     return (
         texts.select("doc_id", *ROW_KEY, F.col("text").cast("binary").alias("data"))
-        .join(broadcast_if_small(spans), ROW_KEY, "left")
+        .join(spans, ROW_KEY, "left")
         .withColumn("removed", F.coalesce("spans", F.array()))
         .select(
             "doc_id",

@@ -18,7 +18,7 @@ from tillflow import filesystem
 from tillflow.llm.batches import Columns, map_batches, slices, unpack
 from tillflow.llm.documents import ROW_KEY, cut_out, keyed_texts, merged_spans
 from tillflow.llm.words import Words, among, split_words
-from tillflow.operators.joins import attach, broadcast_if_small, count_by
+from tillflow.operators.joins import attach, count_by
 from tillflow.operators.layout import materialize
 
 _RUNS = "key_id long, key_hash long, start int, end int, high long, low long"
@@ -55,8 +55,7 @@ def remove_repeated_sentences(docs: DataFrame, run: RunLength = RunLength()) ->
     with filesystem.scratch_folder(docs.sparkSession, "repeated-sentences") as scratch:
         runs = materialize(map_batches(texts, partial(_hash_runs, run), _RUNS), scratch)
         shared = count_by(runs, ["high"], "uses").where("uses > 1").select("high")
-        shared = broadcast_if_small(materialize(shared, scratch))
-        runs = materialize(runs.join(shared, "high", "left_semi"), scratch)
+        runs = materialize(runs.join(materialize(shared, scratch), "high", "left_semi"), scratch)
         firsts = runs.groupBy(*_FINGERPRINT).agg(F.min(place).alias("first"))
         later = attach(runs, firsts, _FINGERPRINT).where(place != F.col("first"))
         spans = materialize(merged_spans(later, ROW_KEY))
