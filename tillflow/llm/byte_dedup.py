@@ -30,7 +30,7 @@ from tillflow.llm.batches import (
 )
 from tillflow.llm.documents import ROW_KEY, cut_out, keyed_texts, merged_spans
 from tillflow.llm.suffix_levels import SuffixLevels
-from tillflow.operators.joins import attach, broadcast_if_small
+from tillflow.operators.joins import attach
 from tillflow.operators.layout import materialize
 
 # A stretch is the bytes of a document from ``base`` on. The start of a piece is relative to it.
@@ -72,8 +72,8 @@ def remove_repeated_bytes(
             contested = _contested(variants, stretches, scratch)
             sizes = dict(contested.groupBy(crowded).agg(F.sum("size")).collect())
             shards = shard_count(docs, sizes.get(False, 0), shard_bytes)
-            found.append(_copied(pieces, variants))
-            found.append(_matched(contested.where(~crowded), length, shards))
+            matched = materialize(_matched(contested.where(~crowded), length, shards), scratch)
+            found += [matched, _copied(pieces, variants)]
             stretches = contested.where(crowded).select(*_STRETCH, "text")
             reach = max(1, reach // _REACH_DIVISOR) if sizes.get(True) else 0
         spans = materialize(merged_spans(reduce(DataFrame.union, found), ROW_KEY))
@@ -86,7 +86,7 @@ def _pieces_with_shared_anchors(
     with filesystem.scratch_folder(stretches.sparkSession, "pieces") as scratch:
         pieces = materialize(map_batches(stretches, partial(_cut, length, reach), _PIECES), scratch)
         uses = pieces.groupBy("anchor").agg(F.sum("repeats").alias("uses"))
-        shared = broadcast_if_small(materialize(uses.where("uses > 1").select("anchor"), scratch))
+        shared = materialize(uses.where("uses > 1").select("anchor"), scratch)
         return materialize(pieces.join(shared, "anchor", "left_semi"), folder)
 
 
@@ -98,8 +98,7 @@ def _variants(pieces: DataFrame) -> DataFrame:
 
 def _copied(pieces: DataFrame, variants: DataFrame) -> DataFrame:
     """The spans of the pieces that are repeated as a whole."""
-    repeated = broadcast_if_small(variants.where("copies > 1").select("anchor", "content"))
-    copied = pieces.join(repeated, repeated.columns, "left_semi")
+    copied = pieces.join(variants.where("copies > 1"), ["anchor", "content"], "left_semi")
     return copied.selectExpr(*ROW_KEY, "base + start AS start", "base + end AS end")
 
 
