@@ -30,7 +30,7 @@ from tillflow.llm.batches import (
 )
 from tillflow.llm.documents import ROW_KEY, keyed_texts
 from tillflow.llm.words import NOT_ALPHANUMERIC, split_words
-from tillflow.operators.joins import broadcast_if_small
+from tillflow.operators.joins import attach, broadcast_if_small
 from tillflow.operators.layout import materialize
 
 # An indexed row is identified by its segment and its place there.
@@ -103,7 +103,7 @@ def _rarest_first(uses: DataFrame, directory: DataFrame) -> DataFrame:
     frequencies = directory.groupBy("term").agg(F.sum("count").alias("frequency"))
     by_rarity = F.sort_array(F.collect_list(F.struct("frequency", "at", "term")))
     return (
-        uses.join(frequencies, "term", "left")
+        attach(uses, frequencies, ["term"])
         .groupBy("phrase")
         .agg(
             F.sort_array(F.collect_list(F.struct("at", "term")))["term"].alias("terms"),
