@@ -83,7 +83,7 @@ def pattern_secrets(text: str | None) -> list[tuple[str, int, int]]:
         ("hex", "[0-9a-f]+", 0, 24),
     )
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in kinds
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least

@@ -19,10 +19,11 @@ _OPERAND = re.compile(
       [rbfu]{0,2}
       (?: "{3} (.*?) "{3} | '{3} (.*?) '{3}
         | " ((?:[^"\\\n]|\\.)*+) " | ' ((?:[^'\\\n]|\\.)*+) ' | ` ([^`\n]*+) ` )
-    | (?P<bare> (?: \$\{[\w.]++\} | [^\s"'`,;&()\[\]{}<>] )++ ) (?![(\[])
+    | (?P<bare> (?: \$\{[\w.]++\} | [^\s"'`,;&()\[\]{}<>] )++ ) (?P<call> [(\[] )?
     """,
     re.VERBOSE | re.DOTALL,
 )
+_OPERATOR = re.compile("[:=]")
 _CONCATENATION = re.compile(r"[ \t]*+(?:\+|\|\|)\s*+|[ \t]++\.[ \t]++")
 _INTERPOLATION = re.compile(r"\$?\{([\w.]+)\}|\$(\w+)")
 
@@ -40,11 +41,16 @@ class Assignment:
 def read_assignments(text: str) -> list[Assignment]:
     """The assignments of a text, in order. A name means what it was last given before its use."""
     latest: dict[str, Assignment] = {}
-    assignments, position = [], 0
+    assignments, position, word_end = [], 0, 0
     while target := _TARGET.search(text, position):
         assignment, position = Assignment(target[target.lastindex]), target.end()
-        for operand in _operands(text, position):
-            _add_operand(assignment, operand, latest)
+        # A value inside a word that was read already ends at the next operator, so that
+        # ``a=b=c=...`` is not read once for each of its names.
+        inner = _OPERATOR.search(text, position, word_end)
+        for operand in _operands(text, position, inner.start() if inner else len(text)):
+            word_end = max(word_end, operand.end("bare"))
+            if not operand["call"]:
+                _add_operand(assignment, operand, latest)
             # Strings are searched too, for a connection string holds assignments of its own.
             if not assignment.quoted and not _TARGET.match(text, operand.start()):
                 position = operand.end()
@@ -64,9 +70,9 @@ def strongest_targets(
     return reached
 
 
-def _operands(text: str, position: int) -> Iterator[re.Match]:
-    """The strings, bare words and names that are concatenated from a position on."""
-    while operand := _OPERAND.match(text, position):
+def _operands(text: str, position: int, stop: int) -> Iterator[re.Match]:
+    """The strings, bare words, names and calls that are concatenated from a position on."""
+    while operand := _OPERAND.match(text, position, stop):
         yield operand
         joint = _CONCATENATION.match(text, operand.end())
         if not joint:

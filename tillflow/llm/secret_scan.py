@@ -52,26 +52,27 @@ _CHARACTER_CLASSES = tuple(map(re.compile, ("[a-z]", "[A-Z]", "[0-9]", r"[^A-Za-
 # Neither a pattern nor the lexer finds anything in a text without one of these.
 _CUES = "[:=]|#define|</|AKIA|[0-9a-f]{24}"
 _SCAN = (
-    "spans array<struct<kind: string, start: int, end: int, name: string, score: double>>, "
-    "redacted string"
+    "spans array<struct<kind: string, start: int, end: int, secret_start: int, "
+    "name: string, score: double>>, redacted string"
 )
 
 
 class Span(NamedTuple):
-    """A secret's place in code points, with the name that gives it away if the lexer found it."""
+    """A finding, in code points. The secret itself lies between ``secret_start`` and ``end``."""
 
     kind: str
     start: int
     end: int
-    name: str | None = None
+    secret_start: int
+    name: str | None = None  # the sensitive name that a literal reaches
     score: float = 1.0
 
 
 def find_secrets(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
     """Each row's ``doc_id`` and ``spans``, ordered by start and then by kind.
 
-    Matches of one pattern never overlap, while those of different kinds may. A literal is added
-    if it scores ``least_score`` or more and no pattern has covered it. A null text has no spans.
+    They are the whole matches of the patterns, and the literals that score ``least_score`` or more.
+    Matches of one pattern never overlap, while spans of different kinds may. A null text has none.
     """
     docs = use_all_cores(docs.select("doc_id", "text"))
     return docs.select("doc_id", _scan(docs, least_score, None)["spans"].alias("spans"))
@@ -108,19 +109,16 @@ def _scan_batch(
 
 def _spans(text: str, least_score: float) -> list[Span]:
     spans = [
-        Span(kind, *match.span(pattern.groups))
+        Span(kind, *match.span(), match.start(pattern.groups))
         for kind, (pattern, least_length) in PATTERNS.items()
         for match in pattern.finditer(text)
         if len(match[pattern.groups]) >= least_length
     ]
-    known = np.zeros(len(text), bool)
-    for span in spans:
-        known[span.start : span.end] = True
     for assignment, name in strongest_targets(read_assignments(text), _name_weight).items():
         for start, end in assignment.literals if _name_weight(name) else ():
             score = _name_weight(name) * _literal_weight(text[start:end], assignment.quoted)
-            if score >= least_score and not known[start:end].all():
-                spans.append(Span(LITERAL, start, end, name, score))
+            if score >= least_score:
+                spans.append(Span(LITERAL, start, end, start, name, score))
     return sorted(spans, key=lambda span: span.start)
 
 
@@ -140,11 +138,10 @@ def _literal_weight(literal: str, quoted: bool) -> float:
 
 
 def _between(text: str, spans: list[Span]) -> Iterator[str]:
-    """The stretches of a text around the runs of its sorted spans."""
-    yield text[: spans[0].start]
-    reached = spans[0].end
-    for span in spans:
-        if span.start > reached:
-            yield text[reached : span.start]
-        reached = max(reached, span.end)
+    """The stretches of a text around its runs of secrets."""
+    reached = None
+    for start, end in sorted((span.secret_start, span.end) for span in spans):
+        if reached is None or start > reached:
+            yield text[reached:start]
+        reached = max(reached or 0, end)
     yield text[reached:]
