@@ -4,6 +4,7 @@ import csv
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,15 +81,14 @@ def _kinds_of_files(
         odd = [path for (path,) in lines.where(irregular).select(file).distinct().collect()]
         regular = (None, True, ~file.isin(odd))
         return [regular, (None, False, file.isin(odd))] if odd else [regular]
-    files = (
-        lines.groupBy(file, "_metadata.file_block_start")
-        .agg(F.first(line).alias("first"), F.bool_or(irregular).alias("irregular"))
-        .groupBy("file_path")
-        .agg(F.min_by("first", "file_block_start"), ~F.bool_or("irregular"))
+    # With a set among its figures the aggregate is hashed; otherwise Spark would sort all lines.
+    blocks = lines.groupBy(file, "_metadata.file_block_start").agg(
+        F.first(line).alias("first"), F.array_max(F.collect_set(irregular)).alias("irregular")
     )
     kinds = defaultdict(list)
-    for path, *kind in sorted(files.collect()):
-        kinds[tuple(kind)].append(path)
+    for path, own in groupby(sorted(blocks.collect()), key=lambda block: block.file_path):
+        own = list(own)
+        kinds[own[0].first, not any(block.irregular for block in own)].append(path)
     if not kinds:
         raise ValueError("none of the files has a header")
     several = len(kinds) > 1
