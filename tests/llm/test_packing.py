@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from tests.llm import corpus
 from tests.support import assert_rows, rows_of
-from tillflow.llm import queries
+from tillflow.llm import queries, worker_memory
 from tillflow.llm.bin_evolution import Island
 from tillflow.llm.packing import Evolution, cut_pieces, pack_pieces, sequences
 from tillflow.llm.subwords import Encoder, default_tokenizer
@@ -59,6 +59,16 @@ def test_remembered_words_give_the_ids_of_the_tokenizer(name):
     check()
 
 
+def test_a_worker_keeps_its_cache_for_one_step_only(monkeypatch):
+    def cache_in(step):
+        worker_memory.begin_step(step)
+        return worker_memory.kept_for_step("words", object)
+
+    monkeypatch.setattr(worker_memory, "_caches_by_step", {})
+    first, second, other, later = map(cache_in, ["encode", "encode", "join", "encode"])
+    assert first is second and first is not other and first is not later
+
+
 def test_evolution_improves_on_best_fit_where_bins_take_three_items():
     random = np.random.default_rng(0)
     first, second = random.integers(380, 490, 60), random.integers(250, 260, 60)

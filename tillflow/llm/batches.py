@@ -3,6 +3,7 @@
 The functions given to the ``map_`` helpers return or yield columns in the order of the schema.
 """
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager
 
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillflow.llm import worker_memory
 from tillflow.llm.arrays import portions
 from tillflow.session import setting, ship_package
 
@@ -27,13 +29,13 @@ def map_batches(
 ) -> DataFrame:
     """Apply a generator to the batches of each task."""
     ship_package(rows.sparkSession)
-    fields = _arrow_fields(schema)
+    fields, step = _arrow_fields(schema), uuid.uuid4().hex
 
     def per_task(batches):
+        worker_memory.begin_step(step)
         for columns in function(batches):
             yield from pa.table(list(columns), schema=fields).to_batches()
-        # The worker lives on, and should not sit on this task's peak memory.
-        pa.default_memory_pool().release_unused()
+        worker_memory.release()
 
     return rows.mapInArrow(per_task, schema)
 
@@ -43,9 +45,10 @@ def map_groups(
 ) -> DataFrame:
     """Apply a function to each group. The caller's keys must bound the size of a group."""
     ship_package(rows.sparkSession)
-    fields = _arrow_fields(schema)
+    fields, step = _arrow_fields(schema), uuid.uuid4().hex
 
     def per_group(group):
+        worker_memory.begin_step(step)
         return pa.table(list(function(group)), schema=fields)
 
     return rows.groupBy(*keys).applyInArrow(per_group, schema)
@@ -60,9 +63,10 @@ def map_cogroups(
 ) -> DataFrame:
     """Like `map_groups`, for each group of ``left`` with its rows of ``right``, if any."""
     ship_package(left.sparkSession)
-    fields = _arrow_fields(schema)
+    fields, step = _arrow_fields(schema), uuid.uuid4().hex
 
     def per_cogroup(ours, theirs):
+        worker_memory.begin_step(step)
         if not ours.num_rows:
             return fields.empty_table()
         return pa.table(list(function(ours, theirs)), schema=fields)

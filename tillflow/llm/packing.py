@@ -36,7 +36,7 @@ SEQUENCE_LENGTH = 4096
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _ISLANDS = "shard long, island int, sizes array<int>, population array<binary>, cost double"
 _ITEMS = "number long, size int, sequence_id long"
-_BYTES_READ_AT_ONCE = 4 * 2**20
+_BYTES_READ_AT_ONCE = 2 * 2**20
 _ISLANDS_PER_TASK = 16
 
 

@@ -26,6 +26,7 @@ from tillflow.llm.batches import (
     nest,
     pack,
     slices,
+    small_batches,
     unpack,
 )
 from tillflow.llm.documents import ROW_KEY, keyed_texts
@@ -62,7 +63,8 @@ class PhraseIndex:
     def build(cls, docs: DataFrame, path: str, segment_bytes: int = 8 * 2**20) -> "PhraseIndex":
         """Index the ``text`` of all rows in a new folder. A null text has no words."""
         index_segments = partial(_index_segments, segment_bytes)
-        map_batches(keyed_texts(docs), index_segments, _POSTINGS).write.parquet(path)
+        with small_batches(docs.sparkSession):
+            map_batches(keyed_texts(docs), index_segments, _POSTINGS).write.parquet(path)
         return cls.open(docs.sparkSession, path)
 
     @classmethod

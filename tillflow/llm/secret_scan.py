@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from tillflow.llm import worker_memory
 from tillflow.llm.assignments import read_assignments, strongest_targets
 from tillflow.operators.layout import use_all_cores
 from tillflow.session import ship_package
@@ -91,6 +92,7 @@ def _scan(docs: DataFrame, least_score: float, mask: str | None) -> Column:
 
     @F.arrow_udf(result)
     def scan(texts: pa.Array) -> pa.Array:
+        worker_memory.begin_step("secrets")
         return scan_batch(texts)
 
     return scan(F.make_valid_utf8("text"))

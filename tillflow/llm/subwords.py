@@ -8,7 +8,6 @@ other tokenizer fails a probe and is given whole texts.
 import os
 import string
 from array import array
-from functools import lru_cache
 from itertools import batched, islice, pairwise
 
 import numpy as np
@@ -18,6 +17,7 @@ from tokenizers import Tokenizer
 from tillflow.llm.arrays import bounds_of, ranges
 from tillflow.llm.batches import ArrowColumn, pack, unpack
 from tillflow.llm.words import among, split_words
+from tillflow.llm.worker_memory import kept_for_step
 
 ID_TYPE = np.dtype("<u4")
 _MOST_REMEMBERED_WORDS = 600_000
@@ -91,10 +91,9 @@ class Encoder:
         return [array("I", encoding.ids).tobytes() for encoding in encodings]
 
 
-@lru_cache(maxsize=1)
 def encoder_for(definition: str) -> Encoder:
-    """This process's encoder for the content of a tokenizer file; it outlives a task."""
-    return Encoder(definition)
+    """The encoder for the content of a tokenizer file, shared by a worker's tasks of one step."""
+    return kept_for_step(definition, lambda: Encoder(definition))
 
 
 def _stems_and_marks(words: pa.Array) -> pa.Array:

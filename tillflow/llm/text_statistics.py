@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.llm import worker_memory
 from tillflow.llm.arrays import owners, portions, run_bounds
 from tillflow.llm.batches import unpack
 from tillflow.llm.words import among, split_words
@@ -41,6 +42,7 @@ def text_statistics(docs: DataFrame) -> Column:
 
     @F.arrow_udf(", ".join(f"{name} double" for name in STATISTICS))
     def statistics(texts: pa.Array) -> pa.Array:
+        worker_memory.begin_step("statistics")
         parts = portions(pc.binary_length(texts).to_numpy() + 1, _BYTES_READ_AT_ONCE)
         return pa.concat_arrays([_measure(texts[rows]) for rows in parts])
 
