@@ -1,5 +1,6 @@
 """Path operations on whichever file system Spark uses. No table data passes through here."""
 
+import atexit
 import json
 import posixpath
 import re
@@ -185,7 +186,9 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillflow-"))
+    own_folder = tempfile.TemporaryDirectory(prefix="tillflow-", ignore_cleanup_errors=True)
+    atexit.register(own_folder.cleanup)
+    context.setCheckpointDir(own_folder.name)
     return context.getCheckpointDir()
 
 
