@@ -143,6 +143,8 @@ def test_numbers_in_text_fields_keep_their_digits_and_no_tail_is_accepted(spark)
     tokens = ["12345678.5", "0.0001", "1.50", "1.5", "-0", "1e2", "1E+999", "7"]
     cases = {f'{{"n": 2.50, "id" : {token}}}': (token, 2.5) for token in tokens} | {
         '{"id": "1.0", "other": {"id": 2.00}}': ("1.0", None),
+        '{"id": {"id": 2.5}}': ('{"id":2.5}', None),
+        '{"id": 1.}': None,
         '{"id":"7"},null] junk': None,
         '{"id":"7"},{}] junk': None,
     }

@@ -12,14 +12,15 @@ from tillflow.operators.layout import once
 _LOW_DIGITS = 24
 
 _A, _B = "translate(_left, '+-.', '')", "translate(_right, '+-.', '')"
+_WHOLE = "try_cast(replace({}, '.') AS BIGINT)"
 _SIGN = "if(startswith(_left, '-') = startswith(_right, '-'), '', '-')"
 _DECIMALS = "if(contains({0}, '.'), length({0}) - instr({0}, '.'), 0)"
-_SCALE = f"({_DECIMALS.format('_left')} + {_DECIMALS.format('_right')})"
+_SCALE = f"{_DECIMALS.format('_left')} + {_DECIMALS.format('_right')}"
 _GROUPS = "transform(regexp_extract_all(reverse({}), '.{{1,6}}', 0), g -> bigint(reverse(g)))"
 # The digits of the product: by 64-bit arithmetic if they fit, and else by long multiplication in
 # groups of six digits.
 _DIGITS = f"""coalesce(
-    string(try_multiply(try_cast({_A} AS BIGINT), try_cast({_B} AS BIGINT))),
+    replace(string(try_multiply({_WHOLE.format("_left")}, {_WHOLE.format("_right")})), '-'),
     transform(
         array(named_struct('a', {_GROUPS.format(_A)}, 'b', {_GROUPS.format(_B)})),
         f -> aggregate(
@@ -71,16 +72,17 @@ class Money:
         scale would round them first, so their digits are multiplied and the point is put back.
         """
         readable = is_plain_decimal(F.col("_left")) & is_plain_decimal(F.col("_right"))
-        kept = f"({_SCALE} + {_LOW_DIGITS - self.places})"
-        low = F.expr(f"concat({_SIGN}, right(_digits, {kept}), 'E-', {_SCALE})")
-        leading = f"double({_SIGN} || left(_digits, length(_digits) - {kept}))"
+        kept = f"(_scale + {_LOW_DIGITS - self.places})"
+        low = f"concat(_sign, right(_digits, {kept}), 'E-', _scale)"
+        leading = f"double(_sign || left(_digits, length(_digits) - {kept}))"
+        digits = once(F.when(readable, F.expr(_DIGITS))).alias("_digits")
         return (
             rows.withColumns({"_left": F.trim(left), "_right": F.trim(right)})
-            .withColumn("_digits", once(F.when(readable, F.expr(_DIGITS))))
+            .select("*", digits, F.expr(f"{_SIGN} AS _sign"), F.expr(f"{_SCALE} AS _scale"))
             .select(
                 *rows.columns,
-                once(low.cast(f"decimal(38,{self.places})")).alias(self.name),
-                F.expr(f"if(length(_digits) > {kept}, {leading}, 0D)").alias(self.high),
+                F.expr(f"CAST({low} AS DECIMAL(38, {self.places})) AS {self.name}"),
+                F.expr(f"if(length(_digits) > {kept}, {leading}, 0D) AS {self.high}"),
             )
         )
 

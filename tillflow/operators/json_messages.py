@@ -1,15 +1,16 @@
 """Strict JSON messages: one complete object per value."""
 
+import re
 import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
 
 from tillflow.operators.layout import once
 
 _SEAL = f"seal_{uuid.uuid4().hex}"
-_RESPELLED = r'\A(?:-?[0-9]++\.[0-9]++(?:E-?[0-9]++)?|0|"-?Infinity")\z'
+_RESPELLED = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][-+]?\d++)?+|-0"
+_IN_INNER_OBJECT = r'(?:[^"{}]++|"(?:[^"\\]++|\\.)*+")*+\}\s*+\S'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _LOSSLESS = {
     "ignoreNullFields": "false",
@@ -28,23 +29,19 @@ def with_message(rows: DataFrame, schema: str, source: str = "record_value") ->
     """
     # from_json stops after the first value and would accept trailing garbage. As the first item
     # of a list, the object must be followed by the seal, which no message can know.
-    as_list = F.concat(F.lit("["), F.col(source), F.lit(f',{{"{_SEAL}":true}}]'))
+    text = _quote_numbers(F.col(source), re.findall(r"(\w+) string", schema))
+    as_list = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":true}}]'))
     items = F.from_json(as_list, f"array<struct<{schema}, {_SEAL} boolean>>", _STRICT)
     sealed = f"size(message) = 2 AND get(message, 1).{_SEAL}"
     message = F.expr(f"if({sealed}, get(message, 0), NULL)").dropFields(_SEAL)
-    for field in StructType.fromDDL(schema):
-        if field.dataType == StringType():
-            message = message.withField(field.name, _as_written(field.name, source))
-    return rows.withColumn("message", once(items)).withColumn("message", once(message))
-
-
-def _as_written(field: str, source: str) -> Column:
-    """A text field, with the digits that the message has where Spark has respelled a number."""
-    parsed = f"get(message, 0).{field}"
-    token = rf"""regexp_extract({source}, r'"{field}"\s*:\s*(-?[0-9][-+.0-9eE]*)')"""
-    same = f"""try_cast({token} AS DOUBLE) = try_cast(btrim({parsed}, '"') AS DOUBLE)"""
-    respelled = f"{parsed} < ':' AND {parsed} RLIKE r'{_RESPELLED}' AND {same}"
-    return F.expr(f"if({respelled}, {token}, {parsed})")
+    return rows.withColumn("message", once(items)).withColumn("message", message)
+
+
+def _quote_numbers(text: Column, fields: list[str]) -> Column:
+    """Quote the numbers in these fields that Spark would respell, as ``1.50`` to ``1.5``."""
+    pattern = rf'("(?:{"|".join(fields)})"\s*+:\s*+)({_RESPELLED})(?!{_IN_INNER_OBJECT})'
+    quoted = F.regexp_replace(text, pattern, '$1"$2"')
+    return F.when(text.rlike(rf'"\s*+:\s*+(?:{_RESPELLED})'), quoted).otherwise(text)
 
 
 def json_object(*fields: Column | str) -> Column:
