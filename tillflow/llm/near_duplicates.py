@@ -37,9 +37,9 @@ from tillflow.llm.batches import (
     spread,
     unpack,
 )
+from tillflow.llm.components import label_components, least_connected
 from tillflow.llm.documents import ROW_KEY, keyed_texts, with_keys, without_keys
 from tillflow.llm.incidence import Block, overlaps
-from tillflow.operators.graphs import connected_components
 from tillflow.operators.joins import attach, broadcast_if_small, count_by
 from tillflow.operators.layout import materialize
 
@@ -81,7 +81,7 @@ def near_duplicate_classes(
         distinct = linkable.join(chosen, "node", "left_semi")
         members = _families(distinct, tile_rows, scratch)
         links = _links(members, least, tile_rows, scratch)
-        return materialize(_classes(rows, sets, connected_components(links)))
+        return materialize(_classes(rows, sets, label_components(links, scratch)))
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
@@ -114,8 +114,7 @@ def _families(distinct: DataFrame, tile_rows: int, scratch: str) -> DataFrame:
     """The rows that have kin, with their ``family``, its ``leader`` and its count of ``blocks``."""
     uses = distinct.select(F.col("node").alias("source"), F.explode("rarest").alias("column"))
     firsts = uses.groupBy("column").agg(F.min("source").alias("target"))
-    kin = connected_components(attach(uses, firsts, ["column"])).toDF("node", "family")
-    kin = kin.union(kin.select("family", "family").distinct())
+    kin = label_components(attach(uses, firsts, ["column"]), scratch).toDF("node", "family")
     members = distinct.select("node", "n_shingles", "oddity").join(kin, "node")
     families = members.groupBy("family").agg(
         F.min(F.struct("oddity", "node"))["node"].alias("leader"),
@@ -246,22 +245,10 @@ def _similar(left: pa.Table, right: pa.Table, least: Fraction) -> tuple[np.ndarr
     return np.nonzero(overlaps(ours, theirs) * (least.numerator + least.denominator) >= needed)
 
 
-def _roots(count: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """For each of ``count`` nodes, the least node that the links connect it with."""
-    roots = np.arange(count)
-    while (apart := sources != targets).any():
-        sources, targets = sources[apart], targets[apart]
-        np.minimum.at(roots, np.maximum(sources, targets), np.minimum(sources, targets))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-        sources, targets = roots[sources], roots[targets]
-    return roots
-
-
 def _diagonal_tile(least: Fraction, tile: pa.Table) -> Columns:
     nodes, places = np.unique(tile["node"].to_numpy(), return_inverse=True)
     sources, targets = _similar(tile, tile, least)
-    roots = _roots(len(nodes), places[sources], places[targets])
+    roots = least_connected(len(nodes), places[sources], places[targets])
     return nodes, nodes[roots], roots == roots[places[tile["leads"].to_numpy()]]
 
 
@@ -269,6 +256,6 @@ def _outer_tile(least: Fraction, tile: pa.Table) -> Columns:
     nodes, places = np.unique(tile["node"].to_numpy(), return_inverse=True)
     left = tile["left"].to_numpy()
     sources, targets = _similar(tile.filter(left), tile.filter(~left), least)
-    roots = _roots(len(nodes), places[left][sources], places[~left][targets])
+    roots = least_connected(len(nodes), places[left][sources], places[~left][targets])
     linked = roots != np.arange(len(nodes))
     return nodes[linked], nodes[roots[linked]], np.ones(linked.sum(), bool)
