@@ -1,12 +1,17 @@
 """The Jaccard join and its matrix product."""
 
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from tests.llm import brute_force, corpus
 from tests.support import assert_matches_sql, assert_rows
 from tillflow.llm import queries, queries_sql
 from tillflow.llm.arrays import bounds_of
+from tillflow.llm.column_totals import MESSAGES, Butterfly
 from tillflow.llm.incidence import Block, overlaps
 from tillflow.llm.near_duplicates import near_duplicate_classes
 
@@ -25,7 +30,32 @@ def test_the_product_counts_shared_columns_both_rare_and_common(heights):
     assert overlaps(left, right).tolist() == expected
 
 
-def test_odd_documents_equal_brute_force(spark):
+@pytest.mark.parametrize(("blocks", "hops"), [(1, 1), (8192, 1), (8193, 2), (16_000_000, 2)])
+def test_a_block_has_a_bounded_number_of_receivers(blocks, hops):
+    exchange = Butterfly.between(blocks, 8192)
+    assert exchange.hops == hops and exchange.fan_out <= 8192
+    assert blocks <= exchange.fan_out**hops <= 1.1 * blocks
+
+
+@pytest.mark.parametrize(("most_receivers", "hops"), [(7, 1), (3, 2), (2, 3)])
+def test_column_totals_are_the_same_over_any_number_of_hops(spark, most_receivers, hops):
+    random, exchange = np.random.default_rng(0), Butterfly.between(7, most_receivers)
+    columns = random.integers(0, 2**64, 900, np.uint64)
+    blocks = [random.choice(columns, cells) for cells in (300, 0, 1, 300, 50, 300, 300)]
+    sent = [exchange.send(pa.scalar(number), block) for number, block in enumerate(blocks)]
+    assert exchange.hops == hops and max(len(own[0]) for own in sent) <= most_receivers
+
+    names = ["block", "band", "columns", "counts"]
+    messages = pa.concat_tables(pa.table(list(own), names) for own in sent).combine_chunks()
+    replies = exchange.replies(spark.createDataFrame(messages, MESSAGES)).toArrow()
+    expected = Counter(np.concatenate(blocks).tolist())
+    for number, block in enumerate(blocks):
+        totals = exchange.totals(block, replies.filter(pc.field("block") == number))
+        assert totals.tolist() == [expected[column] for column in block.tolist()]
+
+
+@pytest.mark.parametrize("most_receivers", [8192, 3])
+def test_odd_documents_equal_brute_force(spark, most_receivers):
     def numbered(first, after):
         return " ".join(f"w{number}" for number in range(first, after))
 
@@ -34,7 +64,9 @@ def test_odd_documents_equal_brute_force(spark):
     docs = [*corpus.odd_documents(), *on_the_bound, *below_it]
     expected = brute_force.jaccard_classes(docs, 4, 0.85)
     assert [row[2] for row in expected[-4:]] == [50, 50, 52, 53]
-    found = near_duplicate_classes(corpus.documents(spark, docs), 4, 0.85, block_bytes=40_000)
+    found = near_duplicate_classes(
+        corpus.documents(spark, docs), 4, 0.85, block_bytes=40_000, most_receivers=most_receivers
+    )
     assert_rows(found.select(*CLASS), expected)
 
 

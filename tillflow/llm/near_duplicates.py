@@ -21,13 +21,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tillflow import filesystem
-from tillflow.llm.arrays import bounds_of, ranges, row_sums, run_bounds
+from tillflow.llm.arrays import bounds_of, ranges, row_sums
 from tillflow.llm.batches import (
     Columns,
     map_cogroups,
@@ -37,13 +36,13 @@ from tillflow.llm.batches import (
     spread,
     unpack,
 )
+from tillflow.llm.column_totals import MESSAGES, Butterfly
 from tillflow.llm.components import label_components, least_connected
 from tillflow.llm.documents import ROW_KEY, keyed_texts, with_keys, without_keys
 from tillflow.llm.incidence import Block, overlaps
 from tillflow.operators.joins import attach, broadcast_if_small, count_by
 from tillflow.operators.layout import materialize
 
-_COUNTS = "block int, band int, columns binary, counts binary"
 _ROWS = (
     "doc_id long, key_id long, key_hash long, n_shingles long, node long, digest binary, "
     "oddity double, rarest array<long>, shingles binary"
@@ -58,6 +57,7 @@ def near_duplicate_classes(
     similarity: float = 0.8,
     block_bytes: int = 6 * 2**20,
     tile_rows: int = 1024,
+    most_receivers: int = 8192,
 ) -> DataFrame:
     """Group the documents that links of at least this Jaccard ``similarity`` connect.
 
@@ -65,13 +65,15 @@ def near_duplicate_classes(
     key, ``n_shingles``, the least id of its class as ``component_id``, and whether its key is the
     ``first`` of the class. A text that is null or has no words links with nothing. A null id links
     like any other but never names a class that has another id. Repeated rows are copies.
-    ``block_bytes`` and ``tile_rows`` bound the work of a task and do not change the result.
+    ``block_bytes`` and ``tile_rows`` bound the work of a task, and ``most_receivers`` the messages
+    that a block's counts are divided into. None of the three changes the result.
     """
     if not 0 < similarity <= 1:
         raise ValueError("similarity must be above 0 and at most 1")
     least = Fraction(similarity).limit_denominator(10**6)
     with filesystem.scratch_folder(docs.sparkSession, "near-duplicates") as scratch:
-        rows = materialize(_matrix_rows(docs, shingle_words, least, block_bytes), scratch)
+        rows = _matrix_rows(docs, shingle_words, least, block_bytes, most_receivers)
+        rows = materialize(rows, scratch)
         linkable = rows.where("oddity IS NOT NULL")
         sets = linkable.groupBy("digest").agg(
             F.min("node").alias("node"), F.min(F.struct(*ROW_KEY, "doc_id")).alias("head")
@@ -98,16 +100,18 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     return kept.union(with_keys(docs, twins).dropDuplicates(["doc_id", "text"]))
 
 
-def _matrix_rows(docs: DataFrame, words: int, least: Fraction, block_bytes: int) -> DataFrame:
+def _matrix_rows(
+    docs: DataFrame, words: int, least: Fraction, block_bytes: int, most_receivers: int
+) -> DataFrame:
     """A row for each document. Those that may have a link keep their shingles."""
     total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
     count = shard_count(docs, total, block_bytes)
     texts = keyed_texts(docs).withColumn("block", F.pmod(F.hash(*ROW_KEY), count))
-    blocks = spread(texts, count, "block")
-    local = map_groups(blocks, ["block"], partial(_count_block, words, count), _COUNTS)
-    shared = map_groups(spread(local, count, "band"), ["band"], _total_band, _COUNTS)
-    describe = partial(_describe_block, words, count, least)
-    return map_cogroups(blocks, spread(shared, count, "block"), ["block"], describe, _ROWS)
+    blocks, exchange = spread(texts, count, "block"), Butterfly.between(count, most_receivers)
+    messages = map_groups(blocks, ["block"], partial(_count_block, words, exchange), MESSAGES)
+    replies = spread(exchange.replies(messages), count, "block")
+    describe = partial(_describe_block, words, exchange, least)
+    return map_cogroups(blocks, replies, ["block"], describe, _ROWS)
 
 
 def _families(distinct: DataFrame, tile_rows: int, scratch: str) -> DataFrame:
@@ -175,47 +179,15 @@ def _classes(rows: DataFrame, sets: DataFrame, components: DataFrame) -> DataFra
     )
 
 
-def _slots(columns: np.ndarray, bands: int) -> np.ndarray:
-    """Where columns are counted: a band, and 32 bits there. Sharing a slot only loosens bounds."""
-    return (((columns >> 32) * np.uint64(bands)) >> 32 << 32 | columns & 0xFFFFFFFF).view(np.int64)
-
-
-def _count_block(words: int, bands: int, block: pa.Table) -> Columns:
-    slots = np.sort(_slots(Block.of_texts(block["text"], words).columns, bands))
-    runs = run_bounds(slots)
-    slots, counts = slots[runs[:-1]], np.diff(runs).clip(max=255).astype(np.uint8)
-    bounds = run_bounds(slots >> 32)
-    numbers = pa.repeat(block["block"][0], len(bounds) - 1)
-    columns = pack(slots.astype("<u4"), bounds)
-    return numbers, slots[bounds[:-1]] >> 32, columns, pack(counts, bounds)
-
-
-def _total_band(band: pa.Table) -> Columns:
-    """Tell each block the totals of those of its columns that have more than one row."""
-    columns, bounds = unpack(band["columns"], "<u4")
-    keys = np.sort(columns.astype(np.uint64) << 32 | np.arange(len(columns), dtype=np.uint64))
-    order, runs = keys.astype(np.uint32), run_bounds(keys >> 32)
-    totals = np.empty(len(columns), "<u4")
-    sums = row_sums(unpack(band["counts"])[0][order], runs).clip(max=2**32 - 1)
-    totals[order] = np.repeat(sums, np.diff(runs))
-    shared = totals > 1
-    bounds = bounds_of(row_sums(shared, bounds))
-    return band["block"], band["band"], pack(columns[shared], bounds), pack(totals[shared], bounds)
-
-
-def _column_totals(slots: np.ndarray, shared: pa.Table) -> np.ndarray:
-    shared = shared.sort_by("band")
-    columns, bounds = unpack(shared["columns"], "<u4")
-    bands = np.repeat(shared["band"].to_numpy().astype(np.int64), np.diff(bounds))
-    places = pc.index_in(slots, pa.array(bands << 32 | columns)).fill_null(-1).to_numpy()
-    return np.append(unpack(shared["counts"], "<u4")[0], np.uint32(1))[places]
+def _count_block(words: int, exchange: Butterfly, texts: pa.Table) -> Columns:
+    return exchange.send(texts["block"][0], Block.of_texts(texts["text"], words).columns)
 
 
 def _describe_block(
-    words: int, bands: int, least: Fraction, texts: pa.Table, shared: pa.Table
+    words: int, exchange: Butterfly, least: Fraction, texts: pa.Table, replies: pa.Table
 ) -> Columns:
     block = Block.of_texts(texts["text"], words)
-    totals = _column_totals(_slots(block.columns, bands), shared)
+    totals = exchange.totals(block.columns, replies)
     # A partner may lack at most this many of a row's shingles.
     spare = block.sizes * (least.denominator - least.numerator) // least.denominator
     private = row_sums(totals == 1, block.bounds)
