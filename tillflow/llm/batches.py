@@ -5,7 +5,6 @@ The functions given to the ``map_`` helpers return or yield columns in the order
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
@@ -16,19 +15,22 @@ from pyspark.sql.types import StructType
 
 from tillflow.llm import worker_memory
 from tillflow.llm.arrays import portions
-from tillflow.session import setting, ship_package
+from tillflow.session import ship_package
 
 type Columns = Sequence[np.ndarray | pa.Array | list]
 type ArrowColumn = pa.Array | pa.ChunkedArray
 
 _MOST_TASKS_PER_CORE = 32
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Just under a power of two, to which Arrow rounds its buffers up.
+_BATCH_BYTES = "7m"
 
 
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Apply a generator to the batches of each task."""
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     fields, step = _arrow_fields(schema), uuid.uuid4().hex
 
     def per_task(batches):
@@ -44,7 +46,7 @@ def map_groups(
     rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
     """Apply a function to each group. The caller's keys must bound the size of a group."""
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     fields, step = _arrow_fields(schema), uuid.uuid4().hex
 
     def per_group(group):
@@ -62,7 +64,7 @@ def map_cogroups(
     schema: str,
 ) -> DataFrame:
     """Like `map_groups`, for each group of ``left`` with its rows of ``right``, if any."""
-    ship_package(left.sparkSession)
+    prepare_session(left.sparkSession)
     fields, step = _arrow_fields(schema), uuid.uuid4().hex
 
     def per_cogroup(ours, theirs):
@@ -74,9 +76,15 @@ def map_cogroups(
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(per_cogroup, schema)
 
 
-def small_batches(spark: SparkSession) -> AbstractContextManager:
-    """Have the actions of a block send Python a few megabytes at a time, to bound its memory."""
-    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "7m")
+def prepare_session(spark: SparkSession) -> None:
+    """Ship the package, and have Python sent a few megabytes at a time to bound its memory.
+
+    Spark reads that size when a result is computed, which may be long after an operator has
+    returned, so it stays set for the session. A size that the user has set is left alone.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
 
 def shard_count(rows: DataFrame, total: int, per_shard: int) -> int:

@@ -16,16 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.llm.arrays import bounds_of, owners, ranges
-from tillflow.llm.batches import (
-    Columns,
-    map_batches,
-    map_groups,
-    pack,
-    shard_count,
-    slices,
-    small_batches,
-    spread,
-)
+from tillflow.llm.batches import Columns, map_batches, map_groups, pack, shard_count, slices, spread
 from tillflow.llm.bin_evolution import Island
 from tillflow.llm.documents import keyed_texts
 from tillflow.llm.subwords import encoder_for
@@ -77,8 +68,7 @@ def pack_pieces(
         F.col("length").cast("int").alias("size"),
         F.struct("*").alias("piece"),
     )
-    with small_batches(pieces.sparkSession):
-        rows, size = materialize(rows), F.col("size")
+    rows, size = materialize(rows), F.col("size")
     fits = F.coalesce(size.between(1, capacity), F.lit(False))
     short, misfits = rows.agg(F.count_if(size < capacity), F.count_if(~fits)).first()
     if misfits:

@@ -20,8 +20,8 @@ from pyspark.sql.types import StructType
 
 from tillflow.llm import worker_memory
 from tillflow.llm.assignments import read_assignments, strongest_targets
+from tillflow.llm.batches import prepare_session
 from tillflow.operators.layout import use_all_cores
-from tillflow.session import ship_package
 
 # Each kind's pattern, whose last group is the secret, and the least length of that secret.
 PATTERNS = {
@@ -86,7 +86,7 @@ def redact_secrets(docs: DataFrame, least_score: float = 0.5, mask: str = "<SECR
 
 
 def _scan(docs: DataFrame, least_score: float, mask: str | None) -> Column:
-    ship_package(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     result = StructType.fromDDL(_SCAN)
     scan_batch = partial(_scan_batch, least_score, mask, to_arrow_type(result))
 

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from tillflow.llm import worker_memory
 from tillflow.llm.arrays import owners, portions, run_bounds
-from tillflow.llm.batches import unpack
+from tillflow.llm.batches import prepare_session, unpack
 from tillflow.llm.words import among, split_words
-from tillflow.session import ship_package
 
 # Kinds of characters whose share of the words' bytes is a statistic.
 _CHARACTERS = {
@@ -38,7 +37,7 @@ _BYTES_READ_AT_ONCE = 2**20
 
 def text_statistics(docs: DataFrame) -> Column:
     """A struct of the `STATISTICS` of ``text``. All are 0 for a null text or one without words."""
-    ship_package(docs.sparkSession)
+    prepare_session(docs.sparkSession)
 
     @F.arrow_udf(", ".join(f"{name} double" for name in STATISTICS))
     def statistics(texts: pa.Array) -> pa.Array:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillflow import filesystem
 from tillflow.llm.arrays import bounds_of, row_sums
-from tillflow.llm.batches import Columns, map_batches, nest, slices, small_batches
+from tillflow.llm.batches import Columns, map_batches, nest, slices
 from tillflow.llm.documents import ROW_KEY, keyed_texts
 from tillflow.llm.words import split_words
 from tillflow.operators.layout import materialize
@@ -44,7 +44,7 @@ def unigram_scores(docs: DataFrame, training: DataFrame, common_words: int = 2**
     time. Without training rows every score is 0. ``common_words`` does not change the result.
     """
     spark = docs.sparkSession
-    with filesystem.scratch_folder(spark, "unigrams") as scratch, small_batches(spark):
+    with filesystem.scratch_folder(spark, "unigrams") as scratch:
         counts = materialize(token_counts(training), scratch)
         total, distinct, common = _summary(counts, common_words)
         scored = map_batches(keyed_texts(docs), partial(_score_common, common), _PARTLY_SCORED)
