@@ -46,9 +46,8 @@ class Butterfly:
 
     def send(self, block: pa.Scalar, columns: np.ndarray) -> Columns:
         """The `MESSAGES` of a block, given the 64-bit column of each of its cells."""
-        slots = np.sort(self._slots(columns))
-        runs = run_bounds(slots)
-        return _messages(block, slots[runs[:-1]], np.diff(runs), self._first_width)
+        slots, counts = np.unique(self._slots(columns), return_counts=True)
+        return _messages(block, slots, counts, self._first_width)
 
     def replies(self, messages: DataFrame) -> DataFrame:
         """Each message with the totals of those of its columns that have more than one row."""

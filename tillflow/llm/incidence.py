@@ -8,13 +8,14 @@ from xxhash import xxh3_64_intdigest
 
 from tillflow.llm.arrays import bounds_of, owners, portions, ranges, row_sums, run_bounds
 from tillflow.llm.batches import ArrowColumn
-from tillflow.llm.words import split_words
+from tillflow.llm.words import coded_words
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 # A column that fills more than this share of a product is multiplied as a dense vector.
 _DENSE_SHARE = 1 / 256
 _DENSE_COLUMNS_AT_ONCE = 2048
 _SPARSE_CELLS_AT_ONCE = 2**20
+_WORDS_SHINGLED_AT_ONCE = 2**16
 
 
 @dataclass(frozen=True)
@@ -27,19 +28,29 @@ class Block:
     @classmethod
     def of_texts(cls, texts: ArrowColumn, size: int) -> "Block":
         """Shingles of ``size`` words. A shorter text has one of all its words, if it has any."""
-        words = split_words(texts)
-        distinct, codes = words.encode()
+        distinct, codes, bounds = coded_words(texts)
         hashes = map(xxh3_64_intdigest, distinct.to_numpy(zero_copy_only=False))
+        hashes, counts = np.fromiter(hashes, np.uint64), np.diff(bounds)
+        columns, sizes, filled = np.empty(len(codes), np.uint64), np.zeros_like(counts), 0
+        for rows in portions(counts + size, _WORDS_SHINGLED_AT_ONCE):
+            words = hashes[codes[bounds[rows.start] : bounds[rows.stop]]]
+            part = cls._of_words(words, counts[rows], size)
+            columns[filled : filled + len(part.columns)] = part.columns
+            sizes[rows], filled = part.sizes, filled + len(part.columns)
+        return cls(columns[:filled], bounds_of(sizes))
+
+    @classmethod
+    def _of_words(cls, words: np.ndarray, n_words: np.ndarray, size: int) -> "Block":
         # Each text is followed by blanks, which fill up the one shingle of a short text.
-        starts = bounds_of(words.counts + size)
+        starts = bounds_of(n_words + size)
         padded = np.zeros(starts[-1], np.uint64)
-        padded[ranges(starts[:-1], words.counts)] = np.fromiter(hashes, np.uint64)[codes]
+        padded[ranges(starts[:-1], n_words)] = words
         mixed = np.zeros(len(padded) - size, np.uint64)
         for offset in range(size):
             mixed ^= mixed >> 29
             mixed += padded[offset : offset + len(mixed)]
             mixed *= _GOLDEN_RATIO
-        counts = np.maximum(words.counts - size + 1, words.counts > 0)
+        counts = np.maximum(n_words - size + 1, n_words > 0)
         columns, bounds = mixed[ranges(starts[:-1], counts)], bounds_of(counts)
         for start, end in pairwise(bounds.tolist()):
             columns[start:end].sort()

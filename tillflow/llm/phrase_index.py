@@ -29,7 +29,7 @@ from tillflow.llm.batches import (
     unpack,
 )
 from tillflow.llm.documents import ROW_KEY, keyed_texts
-from tillflow.llm.words import NOT_ALPHANUMERIC, split_words
+from tillflow.llm.words import NOT_ALPHANUMERIC, coded_words
 from tillflow.operators.joins import attach, broadcast_if_small
 from tillflow.operators.layout import materialize
 
@@ -116,17 +116,20 @@ def _rarest_first(uses: DataFrame, directory: DataFrame) -> DataFrame:
 def _index_segments(segment_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     first_segment = TaskContext.get().partitionId() << 32
     for segment, batch in enumerate(slices(batches, "text", segment_bytes), first_segment):
-        words = split_words(batch["text"], NOT_ALPHANUMERIC)
-        texts = batch.select(["doc_id", *ROW_KEY]).append_column("n_words", pa.array(words.counts))
-        one_row = np.array([0, len(batch)])
-        gaps, described = _gaps(words.bounds[:-1], one_row), nest(texts.to_struct_array(), one_row)
-        yield [segment], [_TEXT_STARTS], [len(batch)], gaps, described
-
-        terms, codes = words.encode()
-        counts = np.bincount(codes)
-        positions = np.sort(codes << 32 | np.arange(len(codes))) & 0xFFFFFFFF
-        gaps, blank = _gaps(positions, bounds_of(counts)), pa.nulls(len(terms), described.type)
-        yield np.full(len(terms), segment), terms, counts, gaps, blank
+        yield from _index_segment(segment, batch)
+
+
+def _index_segment(segment: int, batch: pa.RecordBatch) -> Iterator[Columns]:
+    terms, codes, bounds = coded_words(batch["text"], NOT_ALPHANUMERIC)
+    texts = batch.select(["doc_id", *ROW_KEY]).append_column("n_words", pa.array(np.diff(bounds)))
+    one_row = np.array([0, len(batch)])
+    gaps, described = _gaps(bounds[:-1], one_row), nest(texts.to_struct_array(), one_row)
+    yield [segment], [_TEXT_STARTS], [len(batch)], gaps, described
+
+    counts = np.bincount(codes)
+    positions = np.sort(codes.astype(np.int64) << 32 | np.arange(len(codes))).astype(np.int32)
+    gaps, blank = _gaps(positions, bounds_of(counts)), pa.nulls(len(terms), described.type)
+    yield np.full(len(terms), segment), terms, counts, gaps, blank
 
 
 def _gaps(positions: np.ndarray, bounds: np.ndarray) -> pa.Array:

@@ -8,7 +8,7 @@ other tokenizer fails a probe and is given whole texts.
 import os
 import string
 from array import array
-from itertools import batched, islice, pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +16,11 @@ from tokenizers import Tokenizer
 
 from tillflow.llm.arrays import bounds_of, ranges
 from tillflow.llm.batches import ArrowColumn, pack, unpack
-from tillflow.llm.words import among, split_words
-from tillflow.llm.worker_memory import kept_for_step
+from tillflow.llm.word_cache import WordCache
+from tillflow.llm.words import among, coded_words
+from tillflow.llm.worker_memory import kept_for_step, release
 
 ID_TYPE = np.dtype("<u4")
-_MOST_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED_WORD = 32
 _WORDS_PER_CALL = 128
 _DIVIDER = "\x01"
 _MARKS = b".,;:!?"
@@ -42,8 +41,10 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
         self.size = self._tokenizer.get_vocab_size()
+        self._cache = WordCache(self.size)
+        # Parsing the definition takes far more memory than the tokenizer keeps.
+        release()
         whole, self._divider = self._ids([_PROBE, _DIVIDER])
         divisible = len(self._divider) == ID_TYPE.itemsize
         self._by_word = divisible and self._encode_words(pa.array([_PROBE]))[0].tobytes() == whole
@@ -57,26 +58,17 @@ class Encoder:
         return _concatenated(self._ids(whole))
 
     def _encode_words(self, texts: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
-        words = split_words(texts, lower=False)
-        distinct, codes = words.encode()
+        distinct, codes, text_bounds = coded_words(texts, lower=False)
         parts = _stems_and_marks(distinct).dictionary_encode()
-        found = _concatenated(self._look_up(parts.dictionary.to_numpy(zero_copy_only=False)))
+        found = self._cache.look_up(parts.dictionary, self._encode_unknown)
         ids, bounds = _take_rows(*found, parts.indices.to_numpy())
         ids, bounds = _take_rows(ids, bounds[::2], codes)
-        return ids, bounds[words.bounds]
-
-    def _look_up(self, words: np.ndarray) -> list[bytes]:
-        if len(self._known) > _MOST_REMEMBERED_WORDS:
-            # Common words are met early, so the later half is the one to forget.
-            self._known = dict(islice(self._known.items(), _MOST_REMEMBERED_WORDS // 2))
-        found = list(map(self._known.get, words))
-        for places in batched((i for i, ids in enumerate(found) if ids is None), _WORDS_PER_CALL):
-            new = [words[place].decode(errors="replace") for place in places]
-            for place, ids in zip(places, self._ids_of_words(new)):
-                found[place] = ids
-                if len(words[place]) <= _LONGEST_REMEMBERED_WORD:
-                    self._known[words[place]] = ids
-        return found
+        return ids, bounds[text_bounds]
+
+    def _encode_unknown(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        texts = (word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False))
+        calls = map(list, batched(texts, _WORDS_PER_CALL))
+        return _concatenated([ids for call in calls for ids in self._ids_of_words(call)])
 
     def _ids_of_words(self, words: list[str]) -> list[bytes]:
         """One text of many words costs far less than many texts, if its ids can be divided."""

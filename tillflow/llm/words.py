@@ -8,13 +8,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from tillflow.llm.arrays import bounds_of
+from tillflow.llm.arrays import bounds_of, portions
 from tillflow.llm.batches import ArrowColumn, pack, unpack
 
 WHITE_SPACE = string.whitespace.encode()
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 _LOWER_CASE = bytes(range(256)).lower()
+_BYTES_SPLIT_AT_ONCE = 2**18
 
 
 @dataclass(frozen=True)
@@ -51,6 +53,22 @@ def split_words(texts: ArrowColumn, separators: bytes = WHITE_SPACE, lower: bool
     return Words(values, starts, ends, np.searchsorted(starts, text_bounds))
 
 
+def coded_words(
+    texts: ArrowColumn, separators: bytes = WHITE_SPACE, lower: bool = True
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words of many texts, each word's place among them, and the texts' bounds.
+
+    Splitting needs many times the memory of its input, so a few texts are split at a time.
+    """
+    values, counts = [pa.array([], pa.binary())], np.zeros(len(texts), np.int64)
+    for rows in portions(pc.binary_length(texts).to_numpy(), _BYTES_SPLIT_AT_ONCE):
+        words = split_words(texts[rows], separators, lower)
+        values.append(words.values.cast(pa.binary()))
+        counts[rows] = words.counts
+    encoded = pa.chunked_array(values).dictionary_encode().combine_chunks()
+    return encoded.dictionary, encoded.indices.to_numpy(), bounds_of(counts)
+
+
 def among(raw: bytes, members: bytes) -> np.ndarray:
     """For each byte, whether it is one of ``members``."""
     return np.frombuffer(raw.translate(bytes(code in members for code in range(256))), bool)

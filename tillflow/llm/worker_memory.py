@@ -19,6 +19,8 @@ def begin_step(step: str) -> None:
         _caches_by_step.clear()
         _caches_by_step[step] = {}
         release()
+        # With one allocator, NumPy can reuse what Arrow has freed and the other way round.
+        pa.set_memory_pool(pa.system_memory_pool())
 
 
 def kept_for_step[T](key: Hashable, make: Callable[[], T]) -> T:
