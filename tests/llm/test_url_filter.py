@@ -52,6 +52,11 @@ def all_rules(examples, least_examples, least_confidence):
     ]
 
 
+def labelled_paths(spark, paths):
+    rows = [(":///" + "/".join(words), verdict) for words, verdict in paths]
+    return spark.createDataFrame(corpus.table(rows, url=pa.string(), verdict=pa.string()))
+
+
 def test_mined_rules_equal_brute_force_and_block_a_combination(spark):
     draw, rows, examples = random.Random(0), [("http://win.example/free", None)], []
     for number in range(400):
@@ -74,7 +79,35 @@ def test_mined_rules_equal_brute_force_and_block_a_combination(spark):
 def test_a_frequent_url_of_many_words_does_not_explode(spark):
     url = "://host/" + "/".join(a + b for a in "abcdefgh" for b in "abcdefgh")
     examples = spark.createDataFrame(pa.table({"url": [url] * 20, "verdict": [BLOCK] * 20}))
-    assert mine_url_rules(examples, most_tokens=5).count() == 5
+    tokens = ["host:host", *(f"path:{word}" for word in url.split("/")[3:])]
+    assert_rows(mine_url_rules(examples), [((token,), BLOCK, 1.0, 1.0) for token in tokens])
+
+
+def test_rules_of_long_urls_equal_brute_force(spark):
+    draw, paths = random.Random(1), []
+    for _ in range(150):
+        words = [*"abcdef", *draw.sample("ghijk", 4)]
+        words += [word for group in ("uv", "xy") if draw.random() < 0.5 for word in group]
+        blocked = ("u" in words) == ("x" in words) or draw.random() < 0.1
+        paths.append((words, BLOCK if blocked else ALLOW))
+    examples = [([f"path:{word}" for word in words], verdict) for words, verdict in paths]
+    expected = all_rules(examples, 10, 0.8)
+    assert (("path:v", "path:y"), BLOCK, 1.0) in [rule[:3] for rule in expected]
+    assert_rows(mine_url_rules(labelled_paths(spark, paths)), expected)
+
+
+def test_long_urls_count_against_a_rule(spark):
+    paths = [(["promo"], BLOCK)] * 20 + [([*"abcdefghijkl", "promo"], ALLOW)] * 80
+    expected = [((f"path:{word}",), ALLOW, 1.0, 0.8) for word in "abcdefghijkl"]
+    expected.append((("path:promo",), ALLOW, 0.8, 0.8))
+    assert_rows(mine_url_rules(labelled_paths(spark, paths)), expected)
+
+
+def test_certain_rules_are_not_extended(spark):
+    words = [a + b for a in "abcdefgh" for b in "abcde"]
+    paths = [(kept, BLOCK) for kept in combinations(words, 39)] + [([], ALLOW)] * 10
+    expected = [((f"path:{word}",), BLOCK, 1.0, 39 / 50) for word in words]
+    assert_rows(mine_url_rules(labelled_paths(spark, paths)), expected)
 
 
 def test_report_applies_the_longest_written_rule(spark, tmp_path, empty_corpus):

@@ -1,13 +1,16 @@
 """Allowing and blocking URLs, by a written policy and by association rules mined from labels.
 
-Everything here is a DataFrame operation or Spark's own FP-growth; no Python runs on the executors.
+Rules grow from conditional pattern bases as in FP-growth, one length at a time, so that a pattern
+which can only lead to redundant rules is not extended. Spark's own FP-growth would list every
+subset of a frequent long URL. All steps are DataFrame operations; no Python runs on the executors.
 """
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import count
 from typing import NamedTuple
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from tillflow.operators.layout import materialize
 
 ALLOW, BLOCK = "allow", "block"
 _AFTER_SCHEME = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
+_PATTERN = ["verdict", "items"]
 
 
 class PolicyRule(NamedTuple):
@@ -53,40 +57,27 @@ def mine_url_rules(
     least_support: float = 0.002,
     least_examples: int = 10,
     least_confidence: float = 0.8,
-    most_tokens: int = 10,
 ) -> DataFrame:
-    """Mine rules ``tokens`` -> ``verdict`` from all rows of ``url`` and ``verdict``.
+    """Mine rules ``tokens`` -> ``verdict`` from all tokens of all rows of ``url`` and ``verdict``.
 
     A rule needs the given ``support``, as a share and as a number of examples, and ``confidence``.
-    It is pruned if dropping one of its tokens leaves a rule that is no less sure. An example
-    brings the ``most_tokens`` frequent tokens that say most about verdicts, which bounds the
-    combinations in a very long URL. Rows without a verdict are ignored, and repeated ones count
-    each time. Without examples there are no rules.
+    It is pruned if dropping one of its tokens leaves a rule that is no less sure. Rows without a
+    verdict are ignored, and repeated ones count each time. Without examples there are no rules.
     """
-    spark = examples.sparkSession
-    with filesystem.scratch_folder(spark, "url-rules") as scratch:
-        examples = examples.where(F.col("verdict").isin(ALLOW, BLOCK)).select(
-            F.monotonically_increasing_id().alias("example"),
-            "verdict",
-            url_tokens("url").alias("tokens"),
+    with filesystem.scratch_folder(examples.sparkSession, "url-rules") as scratch:
+        baskets = (
+            examples.where(F.col("verdict").isin(ALLOW, BLOCK))
+            .groupBy(F.col("verdict").alias("label"), url_tokens("url").alias("tokens"))
+            .agg(F.count("*").alias("copies"))
         )
-        examples = materialize(examples, scratch)
-        total, blocked = examples.agg(F.count("*"), F.count_if(F.col("verdict") == BLOCK)).first()
-        needed = max(least_examples, least_support * total)
-        baskets = _baskets(examples, needed, blocked / max(total, 1), most_tokens, scratch)
-        miner = FPGrowth(
-            minSupport=min(1.0, (needed - 1e-6) / max(total, 1)),
-            minConfidence=least_confidence,
-            numPartitions=int(spark.conf.get("spark.sql.shuffle.partitions")),
-        )
-        rules = miner.fit(materialize(baskets, scratch)).associationRules.select(
-            F.sort_array("antecedent").alias("tokens"),
-            F.col("consequent")[0].alias("verdict"),
-            "confidence",
-            "support",
-        )
-        rules = materialize(rules.where(F.col("verdict").isin(ALLOW, BLOCK)), scratch)
-        return materialize(_without_redundant(rules))
+        baskets = _numbered(baskets, scratch)
+        total = baskets.agg(F.sum("copies")).first()[0] or 1
+        needed = max(least_examples, least_support * total) - 1e-6
+        levels = _grow(_first_bases(baskets, needed, scratch), needed, scratch)
+        confidence = F.col("confidence")
+        sure = (confidence >= least_confidence) & (confidence > F.col("to_beat"))
+        rules = [_rules(found.where(sure), length, total) for length, found in enumerate(levels, 1)]
+        return materialize(reduce(DataFrame.union, rules))
 
 
 def judge_urls(
@@ -121,36 +112,100 @@ def _url_part(url: Column | str, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _AFTER_SCHEME, group)
 
 
-def _baskets(
-    examples: DataFrame, needed: float, blocked_share: float, most_tokens: int, scratch: str
-) -> DataFrame:
-    """For each example, ``items``: its verdict and its most telling frequent tokens."""
-    uses = examples.select("example", "verdict", F.explode_outer("tokens").alias("token"))
-    surprise = F.count_if(F.col("verdict") == BLOCK) - blocked_share * F.count("*")
+def _numbered(baskets: DataFrame, scratch: str) -> DataFrame:
+    return materialize(baskets.withColumn("basket", F.monotonically_increasing_id()), scratch)
+
+
+def _totals() -> list[Column]:
+    return [F.sum("hits").alias("hits"), F.sum("misses").alias("misses")]
+
+
+def _first_bases(baskets: DataFrame, needed: float, scratch: str) -> DataFrame:
+    """Each basket's frequent items, as ``hits`` of its own verdict and ``misses`` of the other.
+
+    Tokens that always occur together make one item, in which spaces separate them. They are
+    recognised by a 128-bit fingerprint of the baskets that hold them.
+    """
+    uses = baskets.select("basket", "label", "copies", F.explode("tokens").alias("token"))
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(half) for half in ("high", "low")]
     frequent = (
         uses.groupBy("token")
-        .agg(F.count("*").alias("uses"), (-F.abs(surprise) / F.sqrt(F.count("*"))).alias("rank"))
+        .agg(F.sum("copies").alias("uses"), *halves)
         .where(F.col("uses") >= needed)
+        .groupBy("uses", "high", "low")
+        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+        .select(F.col("tokens")[0].alias("token"), F.array_join("tokens", " ").alias("item"))
     )
-    ranked = F.sort_array(F.collect_list(F.when(F.col("uses") > 0, F.struct("rank", "token"))))
-    items = F.array_append(F.slice(ranked["token"], 1, most_tokens), F.col("verdict"))
+    hits = F.when(F.col("label") == F.col("verdict"), F.col("copies")).otherwise(0)
+    return (
+        uses.join(broadcast_if_small(materialize(frequent, scratch)), "token")
+        .groupBy("basket", "label", "copies")
+        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
+        .withColumn("verdict", F.explode(F.array(F.lit(ALLOW), F.lit(BLOCK))))
+        .withColumn("items", F.array().cast("array<string>"))
+        .withColumns({"hits": hits, "misses": F.col("copies") - hits})
+    )
+
+
+def _grow(bases: DataFrame, needed: float, scratch: str) -> Iterator[DataFrame]:
+    """The frequent patterns of one item, of two, and so on, each with a confidence ``to_beat``.
+
+    A row of ``bases`` stands for the examples that hold ``items`` and can go on with ``rest``.
+    If an item rules out no miss that the other items let through, every rule with them all is as
+    sure without it. Such a pattern is not extended, and neither is one without misses.
+    """
+    growing = None
+    for length in count(1):
+        bases = _numbered(bases.groupBy(*_PATTERN, "rest").agg(*_totals()), scratch)
+        steps = bases.withColumn("item", F.explode("rest")).withColumns(
+            {"stem": F.col("items"), "items": F.array_append("items", F.col("item"))}
+        )
+        found = steps.groupBy(*_PATTERN).agg(*_totals()).where(F.col("hits") >= needed)
+        found = found.withColumn("confidence", F.expr("hits / (hits + misses)"))
+        found = materialize(_against_shorter(found, growing, length), scratch)
+        yield found
+        growing = found.where("misses > 0")
+        if growing.count() <= length:
+            return
+        bases = (
+            steps.join(broadcast_if_small(growing.select(*_PATTERN)), _PATTERN, "left_semi")
+            .groupBy("basket", "verdict", "stem", "hits", "misses")
+            .agg(F.sort_array(F.collect_list("item")).alias("rest"))
+            .select("*", F.posexplode("rest").alias("place", "item"))
+            .withColumn("items", F.array_append("stem", F.col("item")))
+            .withColumn("rest", F.slice("rest", F.col("place") + 2, F.size("rest")))
+            .where(F.size("rest") > 0)
+        )
+
+
+def _against_shorter(found: DataFrame, growing: DataFrame | None, length: int) -> DataFrame:
+    """The patterns that, without any one item, are still ``growing`` and have more misses."""
+    if growing is None:
+        return found.withColumn("to_beat", F.lit(0.0))
+    shorter = F.transform("items", lambda item: F.array_remove("items", item))
+    simpler = growing.select(*_PATTERN, "misses", "confidence")
+    simpler = simpler.toDF("verdict", "shorter", "let_through", "to_beat")
     return (
-        uses.join(broadcast_if_small(materialize(frequent, scratch)), "token", "left")
-        .groupBy("example", "verdict")
-        .agg(items.alias("items"))
-        .select("items")
+        found.withColumn("shorter", F.explode(shorter))
+        .join(broadcast_if_small(simpler), ["verdict", "shorter"])
+        .where("misses < let_through")
+        .groupBy(*found.columns)
+        .agg(F.count("*").alias("useful_items"), F.max("to_beat").alias("to_beat"))
+        .where(F.col("useful_items") == length)
     )
 
 
-def _without_redundant(rules: DataFrame) -> DataFrame:
-    shorter = F.transform("tokens", lambda token: F.array_remove("tokens", token))
-    simpler = rules.select("tokens", "verdict", "confidence").toDF("shorter", "verdict", "to_beat")
-    redundant = (
-        rules.withColumn("shorter", F.explode(shorter))
-        .join(simpler, ["shorter", "verdict"])
-        .where("confidence <= to_beat")
+def _rules(patterns: DataFrame, length: int, total: int) -> DataFrame:
+    """A rule for each way to take one token from each of a pattern's items."""
+    tokens = [f"token_{place}" for place in range(length)]
+    for place, token in enumerate(tokens):
+        patterns = patterns.withColumn(token, F.explode(F.split(F.col("items")[place], " ")))
+    return patterns.select(
+        F.sort_array(F.array(*tokens)).alias("tokens"),
+        "verdict",
+        "confidence",
+        (F.col("hits") / total).alias("support"),
     )
-    return rules.join(redundant.select("tokens", "verdict"), ["tokens", "verdict"], "left_anti")
 
 
 def _best_rules(token_sets: DataFrame, mined: DataFrame) -> DataFrame:
