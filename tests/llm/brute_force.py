@@ -4,7 +4,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import combinations, groupby
+from itertools import accumulate, combinations, groupby
 
 import numpy as np
 
@@ -138,7 +138,7 @@ def jaccard_classes(docs: list[tuple], size: int, similarity: float) -> list[tup
 
 def without_repeated_sentences(docs: list[tuple], sentences: int, least: int, ample: int) -> dict:
     """The remaining text of each id, for rows of (distinct id, text)."""
-    seen, result = set(), {}
+    seen, result = {}, {}
     for doc_id, text in sorted(docs):
         lead, parts = re.match(r"(?a)\s*", text or "")[0], [""]
         for word, space in re.findall(r"(?a)(\S+)(\s*)", text or ""):
@@ -146,12 +146,23 @@ def without_repeated_sentences(docs: list[tuple], sentences: int, least: int, am
             if "\n" in space or re.search(r"""[.!?]["')\]]?$""", word):
                 parts.append("")
         parts, removed = [part for part in parts if part], set()
-        for start in range(len(parts)):
-            for end in range(start + 1, len(parts) + 1):
-                run = words("".join(parts[start:end]))
-                if len(run) >= least and (end - start >= sentences or len(run) >= ample):
-                    removed.update(range(start, end) if "".join(run) in seen else ())
-                    seen.add("".join(run))
+        have, bounds = words(text), [0, *accumulate(len(words(part)) for part in parts)]
+        numbers = {place: number for number, place in enumerate(bounds)}
+        passages = {
+            (first, first + least)
+            for first in range(len(have) - least + 1)
+            if sum(place in numbers for place in range(first, first + least + 1)) > sentences
+        }
+        for start in range(len(bounds)):
+            for end in range(start + 1, len(bounds)):
+                size = bounds[end] - bounds[start]
+                if size >= least and (end - start >= sentences or size >= ample):
+                    passages.add((bounds[start], bounds[end]))
                     break
+        for first, after in sorted(passages):
+            inside = [numbers[place] for place in range(first, after + 1) if place in numbers]
+            here = (doc_id, inside[0])
+            if seen.setdefault("".join(have[first:after]), here) != here:
+                removed.update(inside[:-1])
         result[doc_id] = lead + "".join(part for i, part in enumerate(parts) if i not in removed)
     return result

@@ -6,6 +6,16 @@ from tillflow.llm import queries
 from tillflow.llm.sentence_dedup import RunLength, remove_repeated_sentences
 
 
+def phrase(stem, words):
+    return " ".join(f"{stem}{number}" for number in range(words))
+
+
+def assert_kept(spark, cases):
+    docs = corpus.documents(spark, [(number, text) for number, (text, _) in enumerate(cases)])
+    expected = [(number, kept) for number, (_, kept) in enumerate(cases)]
+    assert_rows(remove_repeated_sentences(docs).select("doc_id", "text"), expected)
+
+
 def test_only_the_first_occurrence_of_a_run_stays(spark):
     run = 'Oné a. Two b! "Three c?" '
     cases = [
@@ -27,6 +37,20 @@ def test_only_the_first_occurrence_of_a_run_stays(spark):
     assert_rows(found.select("doc_id", "text"), [(doc_id, kept) for doc_id, _, kept in cases])
 
 
+def test_the_word_floor_applies_to_the_whole_shared_passage(spark):
+    before, after = phrase("a", 24).split(), phrase("b", 24).split()
+    run = "One two. Three four. Five six. "
+
+    def quote(own, left, right, middle=run):
+        opening, closing = [own, *before[24 - left :]], [*after[:right], own]
+        return f"{' '.join(opening)}. {middle}{' '.join(closing)}."
+
+    spared = [("stock", 0, 0), ("first", 24, 24), ("again", 0, 0), ("short", 9, 9)]
+    cut = [("whole", 24, 24), ("both", 9, 10), ("left", 19, 0), ("right", 0, 19)]
+    cases = [(quote(*case), quote(*case)) for case in spared]
+    assert_kept(spark, cases + [(quote(*case), quote(*case, middle="")) for case in cut])
+
+
 def test_report_equals_brute_force(spark, tmp_path, sample_dir, empty_corpus):
     texts = [*corpus.stored_rows(sample_dir, "documents", "text"), *corpus.odd_documents()]
     docs = [(number, row[-1]) for number, row in enumerate(texts)]

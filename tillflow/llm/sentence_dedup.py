@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tillflow import filesystem
+from tillflow.llm.arrays import ranges, run_bounds
 from tillflow.llm.batches import Columns, map_batches, slices, unpack
 from tillflow.llm.documents import ROW_KEY, cut_out, keyed_texts, merged_spans
 from tillflow.llm.words import Words, among, split_words
@@ -32,6 +33,9 @@ class RunLength:
 
     It takes ``sentences`` sentences, or fewer if they already have ``ample_words``. It takes more
     until it has ``least_words``, so that a few stock phrases in a row are no repeat.
+
+    That floor is one on the repeated passage as a whole: ``sentences`` sentences of fewer words
+    are a repeat too if equal words before and after them, in whole sentences or not, make it up.
     """
 
     sentences: int = 3
@@ -66,7 +70,8 @@ def _hash_runs(run: RunLength, batches: Iterator[pa.RecordBatch]) -> Iterator[Co
     for batch in slices(batches, "text", _BYTES_READ_AT_ONCE):
         data, text_bounds = unpack(batch["text"])
         words = split_words(batch["text"])
-        first, after = _runs(_sentence_bounds(data, words), run)
+        bounds = _sentence_bounds(data, words)
+        first, after = _passages(bounds, run)
         rows = np.searchsorted(words.bounds, first, "right") - 1
         within = after <= words.bounds[rows + 1]
         rows, first, after = rows[within], first[within], after[within]
@@ -75,6 +80,9 @@ def _hash_runs(run: RunLength, batches: Iterator[pa.RecordBatch]) -> Iterator[Co
         letters = letters.tobytes()
         stretches = zip(word_bounds[first].tolist(), word_bounds[after].tolist())
         digests = b"".join([xxh3_128_digest(letters[a:b]) for a, b in stretches])
+        # All of a passage must match, but only its whole sentences are removed.
+        first = bounds[np.searchsorted(bounds, first)]
+        after = bounds[np.searchsorted(bounds, after, "right") - 1]
         ends = np.minimum(np.append(words.starts, len(data))[after], text_bounds[rows + 1])
         yield (
             *batch.select(ROW_KEY).take(rows).columns,
@@ -95,6 +103,14 @@ def _sentence_bounds(data: np.ndarray, words: Words) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def _passages(bounds: np.ndarray, run: RunLength) -> tuple[np.ndarray, np.ndarray]:
+    """The first word of each distinct stretch to compare, and the word after it."""
+    kinds = (_runs(bounds, run), _around_short_runs(bounds, run))
+    base = bounds[-1] + run.least_words + 1
+    codes = np.sort(np.concatenate([first * base + after for first, after in kinds]))
+    return np.divmod(codes[run_bounds(codes)[:-1]], base)
+
+
 def _runs(bounds: np.ndarray, run: RunLength) -> tuple[np.ndarray, np.ndarray]:
     """The first word of each sentence's run and the word after it, heedless of where texts end."""
     first = bounds[:-1]
@@ -103,3 +119,12 @@ def _runs(bounds: np.ndarray, run: RunLength) -> tuple[np.ndarray, np.ndarray]:
     after = np.maximum(after, np.searchsorted(bounds, first + run.least_words))
     complete = after < len(bounds)
     return first[complete], bounds[after[complete]]
+
+
+def _around_short_runs(bounds: np.ndarray, run: RunLength) -> tuple[np.ndarray, np.ndarray]:
+    """Every stretch of ``least_words`` that holds ``sentences`` whole ones: at most one a word."""
+    ends = bounds[run.sentences :]
+    starts, after_previous = bounds[: len(ends)], np.append(0, bounds + 1)[: len(ends)]
+    earliest = np.maximum(ends - run.least_words, after_previous)
+    first = ranges(earliest, np.maximum(starts - earliest + 1, 0))
+    return first, first + run.least_words
