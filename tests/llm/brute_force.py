@@ -154,11 +154,12 @@ def without_repeated_sentences(docs: list[tuple], sentences: int, least: int, am
             if sum(place in numbers for place in range(first, first + least + 1)) > sentences
         }
         for start in range(len(bounds)):
-            for end in range(start + 1, len(bounds)):
-                size = bounds[end] - bounds[start]
-                if size >= least and (end - start >= sentences or size >= ample):
-                    passages.add((bounds[start], bounds[end]))
-                    break
+            for ends in (range(start + 1, len(bounds)), reversed(range(start))):
+                for end in ends:
+                    size = abs(bounds[end] - bounds[start])
+                    if size >= least and (abs(end - start) >= sentences or size >= ample):
+                        passages.add(tuple(sorted((bounds[start], bounds[end]))))
+                        break
         for first, after in sorted(passages):
             inside = [numbers[place] for place in range(first, after + 1) if place in numbers]
             here = (doc_id, inside[0])

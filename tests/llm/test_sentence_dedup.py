@@ -51,6 +51,12 @@ def test_the_word_floor_applies_to_the_whole_shared_passage(spark):
     assert_kept(spark, cases + [(quote(*case), quote(*case, middle="")) for case in cut])
 
 
+def test_a_later_exact_copy_keeps_nothing(spark):
+    texts = [f"{phrase('a', 32)}. {phrase('b', 12)}. {phrase('c', 12)}."]
+    texts += [corpus.prose(seed, 30 + 7 * seed) for seed in range(30)]
+    assert_kept(spark, [(text, text) for text in texts] + [(text, "") for text in texts])
+
+
 def test_report_equals_brute_force(spark, tmp_path, sample_dir, empty_corpus):
     texts = [*corpus.stored_rows(sample_dir, "documents", "text"), *corpus.odd_documents()]
     docs = [(number, row[-1]) for number, row in enumerate(texts)]

@@ -29,7 +29,7 @@ _BYTES_READ_AT_ONCE = 2**20
 
 @dataclass(frozen=True)
 class RunLength:
-    """How far the run that begins with a sentence goes.
+    """How far the run that begins with a sentence goes, and the one that ends with it goes back.
 
     It takes ``sentences`` sentences, or fewer if they already have ``ample_words``. It takes more
     until it has ``least_words``, so that a few stock phrases in a row are no repeat.
@@ -105,7 +105,7 @@ def _sentence_bounds(data: np.ndarray, words: Words) -> np.ndarray:
 
 def _passages(bounds: np.ndarray, run: RunLength) -> tuple[np.ndarray, np.ndarray]:
     """The first word of each distinct stretch to compare, and the word after it."""
-    kinds = (_runs(bounds, run), _around_short_runs(bounds, run))
+    kinds = (_runs(bounds, run), _backward_runs(bounds, run), _around_short_runs(bounds, run))
     base = bounds[-1] + run.least_words + 1
     codes = np.sort(np.concatenate([first * base + after for first, after in kinds]))
     return np.divmod(codes[run_bounds(codes)[:-1]], base)
@@ -121,6 +121,12 @@ def _runs(bounds: np.ndarray, run: RunLength) -> tuple[np.ndarray, np.ndarray]:
     return first[complete], bounds[after[complete]]
 
 
+def _backward_runs(bounds: np.ndarray, run: RunLength) -> tuple[np.ndarray, np.ndarray]:
+    """Like `_runs`, for the run that ends with each sentence. These cover the end of a passage."""
+    after, first = _runs(bounds[-1] - bounds[::-1], run)
+    return bounds[-1] - first, bounds[-1] - after
+
+
 def _around_short_runs(bounds: np.ndarray, run: RunLength) -> tuple[np.ndarray, np.ndarray]:
     """Every stretch of ``least_words`` that holds ``sentences`` whole ones: at most one a word."""
     ends = bounds[run.sentences :]
