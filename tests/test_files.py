@@ -132,6 +132,17 @@ def test_listing_includes_empty_and_hidden_files(spark, tmp_path, scheme):
     assert_rows(list_folders(spark, f"{scheme}{tmp_path}"), expected)
 
 
+def test_all_tasks_share_the_files_of_one_large_folder(spark, tmp_path):
+    (tmp_path / "busy" / "no file").mkdir(parents=True)
+    expected = [(f"{number}.csv", number % 7) for number in range(2500)]
+    for name, size in expected:
+        (tmp_path / "busy" / name).write_bytes(b"x" * size)
+    listing = list_folders(spark, str(tmp_path))
+    assert_rows(listing.select("file_name", "size_bytes"), expected)
+    tasks = listing.selectExpr("spark_partition_id()").distinct().count()
+    assert tasks == spark.sparkContext.defaultParallelism
+
+
 def test_a_failed_draft_leaves_nothing(spark, tmp_path):
     with pytest.raises(KeyError), filesystem.atomic_folder(spark, f"{tmp_path}/new") as draft:
         filesystem.write_text(spark, f"{draft}/half", "written")

@@ -1,10 +1,16 @@
 """File listings as a table."""
 
+import os
+from collections.abc import Iterable, Iterator
+from itertools import batched
 from urllib.parse import quote
 
 import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillflow import filesystem
 from tillflow.session import ship_package
@@ -13,6 +19,7 @@ from tillflow.sources.inline import inline_rows
 LISTING_SCHEMA = (
     "folder string, file_name string, size_bytes bigint, file_path string, modified_at timestamp"
 )
+_FILES_PER_BATCH = 1000
 
 
 def arrow_location(location: str) -> tuple[fs.FileSystem, str]:
@@ -27,35 +34,71 @@ def list_folders(spark: SparkSession, root: str) -> DataFrame:
 
     Spark's ``binaryFile`` source hides empty files and names that start with ``.`` or ``_``, which
     are the very files one looks for in a landing area. Arrow's file systems show them all.
+
+    The names in a mounted folder are streamed and dealt out to all tasks, which look up sizes and
+    times. Other stores give those with the names, and Arrow reads a whole folder of them at once.
     """
     root = filesystem.qualified(spark, root)
     ship_package(spark)
-
-    def entries(location):
-        system, path = arrow_location(location)
-        return system.get_file_info(fs.FileSelector(path))
+    fields = to_arrow_schema(StructType.fromDDL(LISTING_SCHEMA))
 
     def folders_of(roots):
         for batch in roots:
-            for location in batch["root"]:
-                names = [entry.base_name for entry in entries(location) if not entry.is_file]
+            for system, path in map(arrow_location, batch["root"]):
+                entries = system.get_file_info(fs.FileSelector(path))
+                names = [entry.base_name for entry in entries if not entry.is_file]
                 yield pd.DataFrame({"folder": pd.Series(names, dtype=object)})
 
-    def files_of(folders):
+    def entries_of(folders):
         for batch in folders:
-            for folder in batch["folder"]:
-                location = f"{root.rstrip('/')}/{folder}"
-                files = [
-                    (folder, file.base_name, file.size, f"{location}/{file.base_name}", file.mtime)
-                    for file in entries(location)
-                    if file.is_file
-                ]
-                if files:
-                    yield pd.DataFrame(files)
+            for folder in batch["folder"].to_pylist():
+                yield from _in_batches(_entries(root, folder), fields)
+
+    def files_of(entries):
+        rows = (row for batch in entries for row in batch.to_pylist())
+        return _in_batches(_measured(rows), fields)
 
     return (
         inline_rows(spark, [(root,)], "root string")
         .mapInPandas(folders_of, "folder string")
         .repartition(spark.sparkContext.defaultParallelism)
-        .mapInPandas(files_of, LISTING_SCHEMA)
+        .mapInArrow(entries_of, LISTING_SCHEMA)
+        .repartition(spark.sparkContext.defaultParallelism)
+        .mapInArrow(files_of, LISTING_SCHEMA)
     )
+
+
+def _entries(root: str, folder: str) -> Iterator[dict]:
+    """A folder's rows, without size and time where those take a look-up of their own."""
+    location = f"{root.rstrip('/')}/{folder}"
+    system, path = arrow_location(location)
+
+    def named(name):
+        return {"folder": folder, "file_name": name, "file_path": f"{location}/{name}"}
+
+    if isinstance(system, fs.LocalFileSystem):
+        with os.scandir(path) as entries:
+            yield from (named(entry.name) for entry in entries)
+    else:
+        entries = system.get_file_info(fs.FileSelector(path))
+        yield from (named(file.base_name) | _figures(file) for file in entries if file.is_file)
+
+
+def _measured(rows: Iterable[dict]) -> Iterator[dict]:
+    """The rows that are files, each with its size and time."""
+    for row in rows:
+        if row["size_bytes"] is None:
+            system, path = arrow_location(row["file_path"])
+            if not (file := system.get_file_info(path)).is_file:
+                continue
+            row |= _figures(file)
+        yield row
+
+
+def _figures(file: fs.FileInfo) -> dict:
+    return {"size_bytes": file.size, "modified_at": file.mtime}
+
+
+def _in_batches(rows: Iterable[dict], fields: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for batch in batched(rows, _FILES_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(list(batch), schema=fields)
