@@ -1,9 +1,10 @@
 """The removal of repeated runs of sentences."""
 
 from tests.llm import brute_force, corpus
-from tests.support import assert_rows
-from tillflow.llm import queries
+from tests.support import assert_rows, rows_of
+from tillflow.llm import queries, sentence_dedup
 from tillflow.llm.sentence_dedup import RunLength, remove_repeated_sentences
+from tillflow.operators.joins import count_by
 
 
 def phrase(stem, words):
@@ -57,6 +58,22 @@ def test_a_later_exact_copy_keeps_nothing(spark):
     assert_kept(spark, [(text, text) for text in texts] + [(text, "") for text in texts])
 
 
+def test_a_large_corpus_is_shuffled_a_share_at_a_time_with_the_same_result(spark, monkeypatch):
+    docs, shuffled = corpus.documents(spark, corpus.odd_documents()), []
+
+    def counting(runs, *arguments):
+        shuffled.append(runs.count())
+        return count_by(runs, *arguments)
+
+    monkeypatch.setattr(sentence_dedup, "count_by", counting)
+    at_once = rows_of(remove_repeated_sentences(docs))
+    monkeypatch.setattr(sentence_dedup, "_BYTES_WORTH_A_PASS", 1)
+    assert_rows(remove_repeated_sentences(docs), at_once)
+    total, *shares = shuffled
+    assert sum(shares) == total
+    assert max(shares) < 0.3 * total
+
+
 def test_report_equals_brute_force(spark, tmp_path, sample_dir, empty_corpus):
     texts = [*corpus.stored_rows(sample_dir, "documents", "text"), *corpus.odd_documents()]
     docs = [(number, row[-1]) for number, row in enumerate(texts)]

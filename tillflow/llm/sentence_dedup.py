@@ -1,12 +1,14 @@
 """Removing runs of sentences that have occurred before, anywhere in the corpus.
 
 Only fingerprints are shuffled to find them. Each is reduced to its first occurrence by an
-aggregate, so a passage that a third of the corpus shares makes no hot task.
+aggregate, so a passage that a third of the corpus shares makes no hot task. The fingerprints of a
+large corpus outweigh its text, so they are compared in several passes. Equal ones meet in the same
+pass, whose shuffle files are freed before the next begins.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +22,13 @@ from tillflow.llm.batches import Columns, map_batches, slices, unpack
 from tillflow.llm.documents import ROW_KEY, cut_out, keyed_texts, merged_spans
 from tillflow.llm.words import Words, among, split_words
 from tillflow.operators.joins import attach, count_by
-from tillflow.operators.layout import materialize
+from tillflow.operators.layout import estimated_bytes, materialize
 
 _RUNS = "key_id long, key_hash long, start int, end int, high long, low long"
 _FINGERPRINT = ["high", "low"]
 _BYTES_READ_AT_ONCE = 2**20
+_BYTES_WORTH_A_PASS = 2**27
+_MOST_PASSES = 4
 
 
 @dataclass(frozen=True)
@@ -55,15 +59,25 @@ def remove_repeated_sentences(docs: DataFrame, run: RunLength = RunLength()) ->
     Gives each row's ``doc_id``, ``n_bytes``, maximal ``removed`` spans in UTF-8 bytes, and the
     remaining ``text``. A null text is empty, and a text too short for a run is left alone.
     """
-    texts, place = keyed_texts(docs), F.struct(*ROW_KEY, "start")
+    texts = keyed_texts(docs)
     with filesystem.scratch_folder(docs.sparkSession, "repeated-sentences") as scratch:
         runs = materialize(map_batches(texts, partial(_hash_runs, run), _RUNS), scratch)
+        passes = min(_MOST_PASSES, 1 + estimated_bytes(runs) // _BYTES_WORTH_A_PASS)
+        shares = (runs.where(F.pmod("high", passes) == number) for number in range(passes))
+        found = [_later_spans(share, scratch) for share in shares]
+        spans = materialize(merged_spans(reduce(DataFrame.union, found), ROW_KEY))
+    return cut_out(texts, spans).withColumn("text", F.col("kept").cast("string")).drop("kept")
+
+
+def _later_spans(runs: DataFrame, folder: str) -> DataFrame:
+    """The spans covered by the runs that are not the first with their fingerprint."""
+    place = F.struct(*ROW_KEY, "start")
+    with filesystem.scratch_folder(runs.sparkSession, "shared-runs") as scratch:
         shared = count_by(runs, ["high"], "uses").where("uses > 1").select("high")
         runs = materialize(runs.join(materialize(shared, scratch), "high", "left_semi"), scratch)
         firsts = runs.groupBy(*_FINGERPRINT).agg(F.min(place).alias("first"))
         later = attach(runs, firsts, _FINGERPRINT).where(place != F.col("first"))
-        spans = materialize(merged_spans(later, ROW_KEY))
-    return cut_out(texts, spans).withColumn("text", F.col("kept").cast("string")).drop("kept")
+        return materialize(merged_spans(later, ROW_KEY), folder).select(*ROW_KEY, F.inline("spans"))
 
 
 def _hash_runs(run: RunLength, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
