@@ -105,6 +105,19 @@ def repeated_bytes(docs: list[tuple], length: int) -> list[tuple]:
     return result
 
 
+def repeated_words(docs: list[tuple], length: int) -> list[list[tuple]]:
+    """For each row of (id, text), the runs of its words that lie in repeated passages."""
+    texts = [(text or "").encode().split() for _, text in docs]
+    passages = [[tuple(row[i : i + length]) for i in range(len(row) - length + 1)] for row in texts]
+    counts, result = Counter(passage for row in passages for passage in row), []
+    for text, row in zip(texts, passages):
+        marks = np.zeros(len(text), bool)
+        for start, end in runs_of(counts[passage] > 1 for passage in row):
+            marks[start : end - 1 + length] = True
+        result.append(runs_of(marks.tolist()))
+    return result
+
+
 def unigram_scores(docs: list[tuple], training: list[tuple]) -> list[tuple]:
     """(id, tokens, known tokens, training tokens, score) for rows of (id, text)."""
     counts = Counter(token for _, text in training for token in [*words(text), None])

@@ -56,11 +56,34 @@ def test_a_passage_in_every_document_is_cut_finer_and_still_exact(spark):
     assert_rows(found, brute_force.repeated_bytes(docs, 32))
 
 
+def test_passages_of_odd_and_of_crowded_documents_equal_brute_force(spark):
+    draw = random.Random(0)
+
+    def noise():
+        return " ".join(draw.choices(["x", "X", "é"], k=12))
+
+    passage = corpus.prose(62, 7)
+    crowd = [(100 + number, f"{noise()} {passage}\n{noise()}") for number in range(150)]
+    docs = [*corpus.odd_documents(), *crowd, (40, "ha " * 12), (41, "ho " * 13), (42, "a b " * 99)]
+    cuts, passages = brute_force.repeated_bytes(docs, 400), brute_force.repeated_words(docs, 12)
+    found = remove_repeated_bytes(corpus.documents(spark, docs), most_rivals=8, passage_words=12)
+    assert_rows(found, [(*cut, runs) for cut, runs in zip(cuts, passages)])
+
+
+def test_report_counts_passages_that_are_too_short_to_be_removed(spark, tmp_path):
+    over, under = [f"a{number}" for number in range(51)], [f"b{number}" for number in range(50)]
+    texts = [f"x {' '.join(over)} y", "\n".join(over), " ".join(under), f"z {' '.join(under)}"]
+    report = queries.repeated_bytes(spark, corpus.write_folder(tmp_path, list(enumerate(texts))))
+    found = report.select("doc_id", "n_removed", "n_repeated_words")
+    assert_rows(found, [(0, 0, 51), (1, 0, 51), (2, 0, 0), (3, 0, 0)])
+
+
 def test_report_equals_brute_force(spark, small_corpus, empty_corpus):
     docs = corpus.stored_rows(small_corpus, "documents", "doc_id", "text")
+    counts = [sum(b - a for a, b in runs) for runs in brute_force.repeated_words(docs, 51)]
     expected = [
-        (doc_id, size, size - len(kept), len(runs), sha256(kept).hexdigest())
-        for doc_id, size, runs, kept in brute_force.repeated_bytes(docs, 400)
+        (doc_id, size, size - len(kept), len(runs), sha256(kept).hexdigest(), count)
+        for (doc_id, size, runs, kept), count in zip(brute_force.repeated_bytes(docs, 400), counts)
     ]
     assert_rows(queries.repeated_bytes(spark, small_corpus), expected)
     assert queries.repeated_bytes(spark, empty_corpus).isEmpty()

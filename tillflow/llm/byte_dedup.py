@@ -6,6 +6,8 @@ form one piece of text. Equal strings have equal anchors, so the pieces can be s
 each shard searched on its own by `SuffixLevels`. Before any text is moved, pieces with a unique
 anchor are set aside and identical pieces are counted as one. The pieces of a crowded anchor are
 cut again, with longer anchors, until no shard can be hot.
+
+The search counts in symbols of ``width`` bytes: the bytes of a text, or its words' fingerprints.
 """
 
 from collections.abc import Iterator
@@ -23,6 +25,7 @@ from tillflow.llm.batches import (
     Columns,
     map_batches,
     map_groups,
+    pack,
     shard_count,
     slices,
     spread,
@@ -30,11 +33,13 @@ from tillflow.llm.batches import (
 )
 from tillflow.llm.documents import ROW_KEY, cut_out, keyed_texts, merged_spans
 from tillflow.llm.suffix_levels import SuffixLevels
+from tillflow.llm.words import coded_words
 from tillflow.operators.joins import attach
 from tillflow.operators.layout import materialize
 
-# A stretch is the bytes of a document from ``base`` on. The start of a piece is relative to it.
+# A stretch is the symbols of a document from ``base`` on. The start of a piece is relative to it.
 _STRETCH = [*ROW_KEY, "base"]
+_STRETCHES = "key_id long, key_hash long, base int, text binary"
 # In periodic text a piece ``repeats`` right after itself. One row stands for all, up to ``end``.
 _PIECES = (
     "key_id long, key_hash long, base int, start int, size int, repeats int, end int, "
@@ -42,14 +47,20 @@ _PIECES = (
 )
 _SPANS = "key_id long, key_hash long, start int, end int"
 _GRAM_BYTES = 8
+_WORD_BYTES = 8
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
-_BYTES_CUT_AT_ONCE = 2**17
+_SYMBOLS_CUT_AT_ONCE = 2**17
+_BYTES_CODED_AT_ONCE = 2**21
 _BYTES_SORTED_AT_ONCE = 2**24
 _REACH_DIVISOR = 16
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, length: int = 400, shard_bytes: int = 2**21, most_rivals: int = 512
+    docs: DataFrame,
+    length: int = 400,
+    shard_bytes: int = 2**21,
+    most_rivals: int = 512,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Remove each UTF-8 byte that lies in a string of ``length`` bytes which also starts elsewhere.
 
@@ -58,33 +69,52 @@ def remove_repeated_bytes(
     may end inside a character. A null text is empty, and a repeated row is a copy like any other.
     ``shard_bytes`` and ``most_rivals``, the different pieces that one anchor may bring to a shard,
     shape the tasks and never the result.
+
+    A copied passage stays if its words are short or spaced differently. With ``passage_words``, the
+    column ``passages`` shows those too: the maximal spans, counted in words, that are covered by so
+    many words in a row which also occur elsewhere, with any ASCII white space between them.
     """
     if length < _GRAM_BYTES:
         raise ValueError(f"length must be at least {_GRAM_BYTES}")
+    if passage_words is not None and passage_words < 1:
+        raise ValueError("passage_words must be at least 1")
     texts = keyed_texts(docs)
     stretches = texts.select(*ROW_KEY, F.lit(0).alias("base"), F.col("text").cast("binary"))
-    reach = length - max(_GRAM_BYTES, length // 3) + 1
+    spans = _repeated_spans(stretches, length, 1, shard_bytes, most_rivals)
+    if passage_words is None:
+        return cut_out(texts, spans)
+    words = map_batches(stretches, _code_words, _STRETCHES)
+    passages = _repeated_spans(words, passage_words, _WORD_BYTES, shard_bytes, most_rivals)
+    spans = spans.join(passages.withColumnRenamed("spans", "passages"), ROW_KEY, "full")
+    return cut_out(texts, spans, F.coalesce("passages", F.array()).alias("passages"))
+
+
+def _repeated_spans(
+    stretches: DataFrame, length: int, width: int, shard_bytes: int, most_rivals: int
+) -> DataFrame:
+    """Each document's maximal ``spans`` that are covered by repeats of ``length`` symbols."""
+    reach = length - max(_GRAM_BYTES // width, length // 3) + 1
     found, crowded = [], F.col("rivals") > most_rivals
-    with filesystem.scratch_folder(docs.sparkSession, "repeated-bytes") as scratch:
+    with filesystem.scratch_folder(stretches.sparkSession, "repeated-bytes") as scratch:
         while reach:
-            pieces = _pieces_with_shared_anchors(stretches, length, reach, scratch)
+            pieces = _pieces_with_shared_anchors(stretches, length, width, reach, scratch)
             variants = materialize(_variants(pieces), scratch)
-            contested = _contested(variants, stretches, scratch)
-            sizes = dict(contested.groupBy(crowded).agg(F.sum("size")).collect())
-            shards = shard_count(docs, sizes.get(False, 0), shard_bytes)
-            matched = materialize(_matched(contested.where(~crowded), length, shards), scratch)
-            found += [matched, _copied(pieces, variants)]
+            contested = _contested(variants, stretches, width, scratch)
+            sizes = dict(contested.groupBy(crowded).agg(F.sum("size") * width).collect())
+            shards = shard_count(stretches, sizes.get(False, 0), shard_bytes)
+            matched = _matched(contested.where(~crowded), length, width, shards)
+            found += [materialize(matched, scratch), _copied(pieces, variants)]
             stretches = contested.where(crowded).select(*_STRETCH, "text")
             reach = max(1, reach // _REACH_DIVISOR) if sizes.get(True) else 0
-        spans = materialize(merged_spans(reduce(DataFrame.union, found), ROW_KEY))
-    return cut_out(texts, spans)
+        return materialize(merged_spans(reduce(DataFrame.union, found), ROW_KEY))
 
 
 def _pieces_with_shared_anchors(
-    stretches: DataFrame, length: int, reach: int, folder: str
+    stretches: DataFrame, length: int, width: int, reach: int, folder: str
 ) -> DataFrame:
+    cut = partial(_cut, length, width, reach)
     with filesystem.scratch_folder(stretches.sparkSession, "pieces") as scratch:
-        pieces = materialize(map_batches(stretches, partial(_cut, length, reach), _PIECES), scratch)
+        pieces = materialize(map_batches(stretches, cut, _PIECES), scratch)
         uses = pieces.groupBy("anchor").agg(F.sum("repeats").alias("uses"))
         shared = materialize(uses.where("uses > 1").select("anchor"), scratch)
         return materialize(pieces.join(shared, "anchor", "left_semi"), folder)
@@ -102,7 +132,7 @@ def _copied(pieces: DataFrame, variants: DataFrame) -> DataFrame:
     return copied.selectExpr(*ROW_KEY, "base + start AS start", "base + end AS end")
 
 
-def _contested(variants: DataFrame, stretches: DataFrame, folder: str) -> DataFrame:
+def _contested(variants: DataFrame, stretches: DataFrame, width: int, folder: str) -> DataFrame:
     """As new stretches, the variants of each anchor that has several, not all of them copied."""
     anchors = (
         variants.groupBy("anchor")
@@ -118,25 +148,25 @@ def _contested(variants: DataFrame, stretches: DataFrame, folder: str) -> DataFr
     cut = F.transform(
         "wanted",
         lambda piece: piece.withField("base", F.col("base") + piece.start).withField(
-            "text", F.substring("text", piece.start + 1, piece["size"])
+            "text", F.substring("text", piece.start * width + 1, piece["size"] * width)
         ),
     )
     fetched = stretches.join(wanted, _STRETCH).select(*ROW_KEY, F.inline(cut))
     return materialize(fetched.distinct(), folder)
 
 
-def _matched(contested: DataFrame, length: int, shards: int) -> DataFrame:
+def _matched(contested: DataFrame, length: int, width: int, shards: int) -> DataFrame:
     """The spans that the pieces share with other pieces."""
     sharded = contested.select(F.pmod("anchor", shards).alias("shard"), *_STRETCH, "text")
-    search = partial(_search_shard, length)
+    search = partial(_search_shard, length, width)
     return map_groups(spread(sharded, shards, "shard"), ["shard"], search, _SPANS)
 
 
-def _search_shard(length: int, pieces: pa.Table) -> Columns:
-    data, bounds = unpack(pieces["text"])
+def _search_shard(length: int, width: int, pieces: pa.Table) -> Columns:
+    data, bounds = unpack(pieces["text"], f"<u{width}")
     starts = ranges(bounds[:-1], np.diff(bounds) - length + 1)
     index = SuffixLevels(data, length)
-    for batch in np.array_split(starts, -(-len(starts) * length // _BYTES_SORTED_AT_ONCE)):
+    for batch in np.array_split(starts, -(-len(starts) * length * width // _BYTES_SORTED_AT_ONCE)):
         index.add(batch)
     edges = np.flatnonzero(np.diff(index.repeated, prepend=False, append=False))
     first, after = edges[::2], edges[1::2]
@@ -145,12 +175,23 @@ def _search_shard(length: int, pieces: pa.Table) -> Columns:
     return *pieces.select(ROW_KEY).take(rows).columns, first + shift, after - 1 + length + shift
 
 
-def _cut(length: int, reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Cut stretches into pieces. A string's anchor begins within its first ``reach`` bytes."""
-    for batch in slices(batches, "text", _BYTES_CUT_AT_ONCE):
-        whole, bounds = unpack(batch["text"])
-        for skipped in range(0, len(whole) - length + 1, _BYTES_CUT_AT_ONCE):
-            data = whole[skipped : skipped + _BYTES_CUT_AT_ONCE + length - 1].tobytes()
+def _code_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Replace the text of each stretch by the fingerprints of its words."""
+    for batch in slices(batches, "text", _BYTES_CODED_AT_ONCE):
+        words, places, bounds = coded_words(batch["text"], lower=False)
+        letters, edges = unpack(words)
+        codes = _fingerprints(letters, edges[:-1], edges[1:], seed=0)
+        yield *batch.select(_STRETCH).columns, pack(codes[places], bounds)
+
+
+def _cut(
+    length: int, width: int, reach: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
+    """Cut stretches into pieces. A string's anchor begins within its first ``reach`` symbols."""
+    for batch in slices(batches, "text", _SYMBOLS_CUT_AT_ONCE * width):
+        whole, bounds = unpack(batch["text"], f"<u{width}")
+        for skipped in range(0, len(whole) - length + 1, _SYMBOLS_CUT_AT_ONCE):
+            data = whole[skipped : skipped + _SYMBOLS_CUT_AT_ONCE + length - 1]
             anchors = _anchors(data, len(data) - length + 1, reach)
             text_edges = np.concatenate([bounds, bounds - length + 1]) - skipped
             changes = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1
@@ -173,9 +214,9 @@ def _cut(length: int, reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator
             )
 
 
-def _anchors(data: bytes, count: int, reach: int) -> np.ndarray:
+def _anchors(data: np.ndarray, count: int, reach: int) -> np.ndarray:
     """For each of ``count`` places, where the least of the next ``reach`` grams first begins."""
-    grams = np.ndarray(count + reach - 1, "<u8", data, strides=(1,))
+    grams = np.ndarray(count + reach - 1, "<u8", data, strides=(data.itemsize,))
     least = (grams * _GOLDEN_RATIO) >> 32 << 32 | np.arange(len(grams), dtype=np.uint64)
     seen = 1
     while seen < reach:
@@ -184,6 +225,7 @@ def _anchors(data: bytes, count: int, reach: int) -> np.ndarray:
     return least.astype(np.uint32)
 
 
-def _fingerprints(data: bytes, starts: np.ndarray, ends: np.ndarray, seed: int) -> np.ndarray:
-    hashes = [xxh3_64_intdigest(data[a:b], seed) for a, b in zip(starts.tolist(), ends.tolist())]
+def _fingerprints(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int) -> np.ndarray:
+    raw, starts, ends = data.tobytes(), starts * data.itemsize, ends * data.itemsize
+    hashes = [xxh3_64_intdigest(raw[a:b], seed) for a, b in zip(starts.tolist(), ends.tolist())]
     return np.array(hashes, np.uint64).view(np.int64)

@@ -52,10 +52,11 @@ def covered(spans: Column | str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
 
 
-def cut_out(texts: DataFrame, spans: DataFrame) -> DataFrame:
+def cut_out(texts: DataFrame, spans: DataFrame, *more: Column) -> DataFrame:
     """Remove merged byte ``spans`` from keyed texts.
 
-    Gives ``doc_id``, ``n_bytes``, the ``removed`` spans and the ``kept`` bytes of each row.
+    Gives ``doc_id``, ``n_bytes``, the ``removed`` spans and the ``kept`` bytes of each row, and
+    then ``more``, which may use further columns of ``spans``.
     """
     data, removed = F.col("data"), F.col("removed")
     gaps = F.zip_with(
@@ -72,6 +73,7 @@ def cut_out(texts: DataFrame, spans: DataFrame) -> DataFrame:
             F.length(data).cast("long").alias("n_bytes"),
             removed,
             F.array_join(gaps, "").cast("binary").alias("kept"),
+            *more,
         )
     )
 

@@ -83,9 +83,16 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses to repeated strings of 400 bytes, and a digest of what it keeps."""
-    cut = remove_repeated_bytes(read_corpus_table(spark, data_dir, "documents"))
-    return cut.select(*_losses(), F.sha2("kept", 256).alias("kept_sha256"))
+    """What each document loses to repeated strings of 400 bytes, and a digest of what it keeps.
+
+    ``n_repeated_words`` counts its words in repeated passages of over 50 words, removed or not.
+    """
+    cut = remove_repeated_bytes(read_corpus_table(spark, data_dir, "documents"), passage_words=51)
+    return cut.select(
+        *_losses(),
+        F.sha2("kept", 256).alias("kept_sha256"),
+        covered("passages").alias("n_repeated_words"),
+    )
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ class _SuffixArray(NamedTuple):
 
 
 class SuffixLevels:
-    """Finds the suffixes of a buffer that agree with another in their first ``depth`` bytes.
+    """Finds the suffixes of an array that agree with another in their first ``depth`` elements.
 
     Level ``n`` holds the distinct suffixes of ``2**n`` batches. A new batch is sorted and scanned
     against every level. Levels of equal size then merge, like the carries of a binary counter, so
@@ -22,10 +22,10 @@ class SuffixLevels:
     """
 
     def __init__(self, data: np.ndarray, depth: int) -> None:
-        count = len(data) - depth + 1
-        self._suffixes = np.ndarray(count, f"S{depth}", data, strides=(1,))
-        self._heads = np.ndarray(count, f"S{min(depth, _HEAD_BYTES)}", data, strides=(1,))
-        self._compared_at_once = max(1, _BYTES_COMPARED_AT_ONCE // depth)
+        count, size, strides = len(data) - depth + 1, depth * data.itemsize, (data.itemsize,)
+        self._suffixes = np.ndarray(count, f"S{size}", data, strides=strides)
+        self._heads = np.ndarray(count, f"S{min(size, _HEAD_BYTES)}", data, strides=strides)
+        self._compared_at_once = max(1, _BYTES_COMPARED_AT_ONCE // size)
         self.levels: dict[int, _SuffixArray] = {}
         self.repeated = np.zeros(count, bool)
 
