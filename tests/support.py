@@ -1,5 +1,6 @@
 """Helpers for building small frames and comparing results as bags of rows."""
 
+import json
 import math
 import uuid
 from collections import Counter, defaultdict
@@ -109,6 +110,27 @@ def final_plan(frame: DataFrame) -> str:
     return "\n".join(lines)
 
 
+def task_metrics(spark: SparkSession, action: Callable[[], object], folder: Path) -> list[dict]:
+    """Run an action with an event log in a folder, and return the metrics of its tasks."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    conf = context.getConf()
+    conf.set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), conf
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "events").read_bytes().splitlines())
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
+
+
 def data_files(folder: Path) -> list[Path]:
     """The files that Spark's tasks have written at or below a folder."""
     return sorted(folder.rglob("part-*"))

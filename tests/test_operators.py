@@ -7,7 +7,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, final_plan, rows_of, session_settings, utc
+from tests.support import assert_rows, final_plan, rows_of, session_settings, task_metrics, utc
 from tillflow.operators import layout, type_inference
 from tillflow.operators.diff import bag_difference
 from tillflow.operators.frequent_words import frequent_words
@@ -118,6 +118,53 @@ def test_dense_numbers_count_each_key_from_zero(spark):
         assert sorted(number for _, owner, number in found if owner == key) == list(range(count))
 
 
+def test_dense_numbers_hold_no_rows_while_storing_them(spark, tmp_path):
+    def number():
+        rows = spark.range(0, 20_000, 1, 2).withColumn("key", F.col("id") % 6)
+        with dense_numbers(rows, "key", "number") as (_, counts):
+            assert sum(counts.values()) == 20_000
+
+    tasks = task_metrics(spark, number, tmp_path)
+    storing = [task for task in tasks if task["Output Metrics"]["Records Written"] == 10_000]
+    assert [task["Peak Execution Memory"] for task in storing] == [0, 0]
+
+
+@pytest.mark.parametrize(
+    ("keys", "settings"),
+    [
+        (["", " ", "a", "A", "a/b=c", None], {}),
+        ([str(number) for number in range(40)], {}),
+        (["a", "a", "b"], {"spark.sql.files.maxRecordsPerFile": "1"}),
+        ([], {}),
+    ],
+    ids=["odd keys", "many keys", "several files per task", "no rows"],
+)
+def test_dense_numbers_follow_the_order_of_the_rows(spark, keys, settings):
+    rows = [(key, value) for value in ("z", None, "", "z", "a", None) for key in keys]
+    expected, seen = [], Counter()
+    for key, value in rows:
+        if key is not None:
+            expected.append((key, value, seen[key]))
+        seen[key] += 1
+    frame = inline_rows(spark, rows, "key string, value string")
+    with (
+        session_settings(spark, settings),
+        dense_numbers(frame.coalesce(2), "key", "number") as (numbered, counts),
+    ):
+        assert_rows(numbered, expected)
+    assert counts == seen
+
+
+def test_dense_numbers_carry_on_across_the_splits_of_a_long_run(spark):
+    padding = F.sha2(F.col("id").cast("string"), 512).alias("padding")
+    rows = spark.range(0, 100_000, 1, 1).select("id", F.lit(0).alias("key"), padding)
+    with (
+        session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2MB"}),
+        dense_numbers(rows, "key", "number") as (numbered, _),
+    ):
+        assert numbered.where("number = id").count() == 100_000
+
+
 def test_repeated_rows_are_sorted_and_shared_evenly(spark):
     counts = [("c", 1), ("b", 50_001), ("a", 0), (None, 2)]
     repeated = repeat_rows(inline_rows(spark, counts, "key string, n bigint"), "n", order=["key"])

tweet_elements_relay_job: number messages without sorting them

Symptom: Publishing a large batch to a Parquet topic filled the tasks' memory and spilled to disk.
Evidence: To give out offsets, each task sorted all its messages by topic partition. On 14 MB of tweets (46 million messages) that stage held up to 352 MB in a task and made all 111 MB of the spill.
Fix: Each task streams its messages into one file per partition, and an offset comes from the row's index in that file, in the same order as before. Only a task that meets 32 or more partitions still sorts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1352 -> 1487 s, shuffle 0.00 -> 0.00 GB, spill 1.71 -> 0.00 GB, read 4.85 -> 0.92 GB, longest task 65 -> 85 s, peak JVM execution memory of a task 705 -> 36 MB; at 6 GB of input CPU 6374 -> 6301 s, shuffle 0.02 -> 0.02 GB, spill 11.63 -> 0.00 GB, read 29.16 -> 5.55 GB, longest task 165 -> 140 s, peak JVM execution memory of a task 1376 -> 38 MB; with hot keys, at 1 GB of input CPU 1334 -> 1208 s, shuffle 0.00 -> 0.00 GB, spill 1.71 -> 0.00 GB, read 4.85 -> 0.92 GB, longest task 67 -> 62 s, peak JVM execution memory of a task 705 -> 36 MB.

@@ -13,6 +13,7 @@ from tillflow.session import setting
 
 _BYTES_WORTH_A_TASK = 256 * 2**10
 _BYTES_OF_A_SPLIT = 128 * 2**20
+_MOST_OPEN_FILES = 32
 
 
 @contextmanager
@@ -25,20 +26,35 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, folder: str | None = None, by: str | None = None) -> DataFrame:
     """Write rows to shared storage and read them back, by default in a new work folder.
 
     This cuts lineage in a way that survives the loss of executors, freezes values that would
     differ if computed again, and gives the optimizer the true size of the rows. The shuffle files
     that led to them are freed at once, since nothing can read those again.
+
+    With ``by``, each task writes the rows of each value of that column to a file of their own.
+    The values name folders, so they should be few, and empty text comes back as null.
     """
     spark = rows.sparkSession
     path = posixpath.join(folder or filesystem.new_work_folder(spark, "table"), uuid.uuid4().hex)
     with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        rows.write.parquet(path)
+        if by is None:
+            rows.write.parquet(path)
+        else:
+            _write_partitioned(rows, path, by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _write_partitioned(rows: DataFrame, path: str, by: str) -> None:
+    # Spark sorts a task's rows unless it may keep a file open for each value. Every open file
+    # buffers a row group, so they share the room that a single file would take.
+    writer = rows.write.option("parquet.block.size", _BYTES_OF_A_SPLIT // _MOST_OPEN_FILES)
+    open_files = str(_MOST_OPEN_FILES)
+    with setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", open_files):
+        writer.parquet(path, partitionBy=by)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the size of rows. For a scan it comes from the files' sizes."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

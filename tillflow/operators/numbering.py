@@ -17,22 +17,21 @@ def dense_numbers(rows: DataFrame, key: str, name: str) -> Iterator[tuple[DataFr
     """Yield the rows numbered 0, 1, 2, ... per key in column ``name``, and each key's row count.
 
     ``key`` must be non-null and have few values, such as the partitions of a topic. Each task
-    numbers its own run of each key, and only the lengths of the runs are shuffled to find where
-    each run starts. The runs are stored first, so a retried task cannot number a row differently.
+    streams its run of each key into a file, so it holds no rows to sort them, and a row's number
+    is its index in that file plus the lengths of the earlier runs. Only those lengths are
+    shuffled. As the runs are stored first, a retried task cannot number a row differently.
     """
     with filesystem.scratch_folder(rows.sparkSession, "numbering") as scratch:
-        in_runs = rows.sortWithinPartitions(key).withColumns(
-            {"_task": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+        # Not every key can name a folder, but its hash can.
+        in_folders = rows.withColumn("_folder", F.xxhash64(key))
+        stored = materialize(in_folders, scratch, by="_folder").withColumns(
+            {"_file": F.col("_metadata.file_name"), "_index": F.col("_metadata.row_index")}
         )
-        stored = materialize(in_runs, scratch)
-        lengths = stored.groupBy(key, "_task").agg(
-            F.min("_position").alias("first"), F.count("*").alias("length")
-        )
-        end = F.sum("length").over(Window.partitionBy(key).orderBy("_task"))
-        shift = end - F.col("length") - F.col("first")
-        runs = materialize(lengths.withColumn("_shift", shift), scratch)
-        numbered = stored.join(runs.select(key, "_task", "_shift"), [key, "_task"]).select(
-            *rows.columns, (F.col("_position") + F.col("_shift")).alias(name)
+        lengths = stored.groupBy(key, "_file").agg(F.count("*").alias("length"))
+        end = F.sum("length").over(Window.partitionBy(key).orderBy("_file"))
+        runs = materialize(lengths.withColumn("_start", end - F.col("length")), scratch)
+        numbered = stored.join(runs.select(key, "_file", "_start"), [key, "_file"]).select(
+            *rows.columns, (F.col("_start") + F.col("_index")).alias(name)
         )
         yield numbered, dict(runs.groupBy(key).sum("length").collect())
 
