@@ -13,7 +13,14 @@ from tillflow.operators.diff import bag_difference
 from tillflow.operators.frequent_words import frequent_words
 from tillflow.operators.gaps import find_gaps
 from tillflow.operators.groups import latest_per_key, top_per_key
-from tillflow.operators.joins import attach, broadcast_if_small, count_by, salted_join
+from tillflow.operators.joins import (
+    attach,
+    broadcast_if_small,
+    can_hash_join,
+    count_by,
+    hash_join,
+    salted_join,
+)
 from tillflow.operators.json_messages import json_object, with_message
 from tillflow.operators.numbering import dense_numbers, repeat_rows
 from tillflow.sources.inline import inline_rows
@@ -61,6 +68,29 @@ def test_salted_join_equals_a_plain_join_and_spreads_the_hot_key(spark):
         assert largest_task(joined) < 10_000
 
 
+def test_hash_join_sorts_nothing_and_lets_spark_split_a_hot_key(spark):
+    tiny_limits = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
+    }
+    many = skewed(spark).withColumn("padding", F.md5(F.col("id").cast("string")))
+    partners = [(0, "a"), (0, "b"), (1, "c"), (None, "d"), (-5, "e")]
+    few = inline_rows(spark, partners, "key bigint, partner string")
+    with session_settings(spark, SHUFFLE_JOINS | tiny_limits):
+        joined = hash_join(many, few, "key")
+        assert_rows(joined, rows_of(many.join(few, "key")))
+        assert "Sort" not in final_plan(joined)
+        assert largest_task(joined) < 5_000
+
+
+def test_only_a_smaller_side_with_a_bounded_share_is_hashed(spark):
+    many, few = spark.range(10**9), spark.range(10**8)
+    assert not can_hash_join(many, few)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        assert can_hash_join(many, few)
+        assert not can_hash_join(few, many)
+
+
 def test_only_a_small_scan_is_spread_over_the_cores(spark):
     small, large = (spark.range(0, rows, 1, 1) for rows in (10**5, 10**12))
     tasks = layout.use_all_cores(small).rdd.getNumPartitions()

top_products_by_state: shuffle the order lines once, not twice

Symptom: Ranking each state's products wrote 52 MB and read 60 MB of shuffle for 15 MB of input.
Evidence: The lines were shuffled by order and product (21 MB) for a sum that kept 1.10 of 1.21 million rows, and then again by order (20 MB) for the join.
Fix: Lines go straight to the join and stream past a hash of their partition's orders, so a dominant order is not held in memory. No broadcast is forced, and orders too large to hash keep the previous plan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 310 -> 284 s, shuffle 0.51 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 185 -> 69 MB; at 6 GB of input CPU 886 -> 630 s, shuffle 2.96 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 504 -> 101 MB; with hot keys, at 1 GB of input CPU 304 -> 257 s, shuffle 0.40 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 180 -> 69 MB.

@@ -35,6 +35,24 @@ def broadcast_if_small(rows: DataFrame, most_bytes: int = 16 * 2**20) -> DataFra
     return F.broadcast(rows) if measured <= most_bytes else rows
 
 
+def can_hash_join(many: DataFrame, few: DataFrame, most_bytes: int = 8 * 2**20) -> bool:
+    """Whether ``few`` is estimated to be smaller, and within ``most_bytes`` a shuffle partition."""
+    partitions = many.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
+    return estimated_bytes(few) <= min(estimated_bytes(many), most_bytes * partitions)
+
+
+def hash_join(many: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """An inner join in which the rows of ``many`` stream past ``few`` without being sorted.
+
+    A task holds only its share of ``few``, however hot a key is in ``many``, and Spark can still
+    split that key's partition. The share cannot spill, so ask `can_hash_join` first.
+    """
+    conf = many.sparkSession._jsparkSession.sessionState().conf()
+    if estimated_bytes(few) <= conf.autoBroadcastJoinThreshold():
+        return many.join(few, key)
+    return many.join(few.hint("shuffle_hash"), key)
+
+
 def salted_join(
     many: DataFrame, few: DataFrame, key: str, salt_by: str, rows_per_shard: int = 50_000
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.money import Money
 from tillflow.functions.numbers import to_bigint
 from tillflow.operators.groups import sum_per_key, top_per_key
-from tillflow.operators.joins import attach, count_by, salted_join
+from tillflow.operators.joins import attach, can_hash_join, count_by, hash_join, salted_join
 from tillflow.operators.layout import cached, materialize
 from tillflow.sources.files import read_csv, read_written_csv, write_csv
 from tillflow.sources.tables import SCHEMAS, overwrite_catalogue_table, read_table
@@ -78,7 +78,12 @@ def sales_totals(shop: Shop, by: list[str], amount: Money) -> DataFrame:
     sold = amount.of_product(listed, "numunits", "totalprice")
     sold = sold.select(*line_keys, "line_count", *_times(amount.parts, "line_count"))
     orders = count_by(shop.orders, order_keys, "copies")
-    placed = sum_per_key(sold, line_keys).join(orders, "orderid")
+    # Sums per order share the join's shuffle. Sums per order and product need another, and an
+    # order rarely repeats a product, so they only pay where a dominant order would be sorted.
+    if "productid" in by and can_hash_join(shop.lines, orders):
+        placed = hash_join(sold, orders, "orderid")
+    else:
+        placed = sum_per_key(sold, line_keys).join(orders, "orderid")
     return sum_per_key(placed.select(*by, *_times(["line_count", *amount.parts], "copies")), by)
 
 
